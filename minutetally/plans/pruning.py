@@ -1,0 +1,45 @@
+"""Restrict a read of history to the times that a micro-batch touches."""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from minutetally.functions.times import periods_since_epoch
+
+_MAX_PERIODS = 10_000
+_MAX_SPANS = 8
+
+# From a first instant up to, but not including, a second.
+Span = tuple[Column, Column]
+
+
+def touched_spans(rows: DataFrame, instant: Column, period: int, margin: int = 0) -> list[Span]:
+    """Return a few spans that cover every ``instant`` of ``rows``, with ``margin`` to either side.
+
+    One span from the least to the greatest would be useless, since a single wrong clock stretches
+    it over all history. So the touched periods are split at their widest gaps. Only when there are
+    too many periods to fetch does this fall back to the single span.
+    """
+    numbers = rows.select(periods_since_epoch(instant, period).alias("number")).dropna()
+    touched = sorted(row.number for row in numbers.distinct().take(_MAX_PERIODS + 1))
+    if len(touched) > _MAX_PERIODS:
+        runs = [tuple(numbers.agg(F.min("number"), F.max("number")).first())]
+    else:
+        gaps = [(left, right) for left, right in zip(touched, touched[1:]) if right - left > 1]
+        cuts = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1])
+        edges = [*touched[:1], *(edge for cut in cuts for edge in cut), *touched[-1:]]
+        runs = zip(edges[::2], edges[1::2])
+    return [
+        (
+            F.timestamp_micros(F.lit(first * period - margin)),
+            F.timestamp_micros(F.lit((last + 1) * period + margin)),
+        )
+        for first, last in runs
+    ]
+
+
+def overlaps(first: Column, last: Column, spans: list[Span]) -> Column:
+    """Whether ``first`` through ``last`` meets any span; a filter that Parquet scans can apply."""
+    return reduce(or_, ((last >= start) & (first < end) for start, end in spans), F.lit(False))
