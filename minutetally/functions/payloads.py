@@ -58,7 +58,7 @@ def string_or_number(payload: Column, name: str, text: Column) -> Column:
     Only the rare texts that look like one of those pay for a second parse.
     """
     doubtful = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
-    return F.when(~doubtful, text).when(is_string_field(payload, name), text)
+    return F.when(doubtful, F.when(is_string_field(payload, name), text)).otherwise(text)
 
 
 def field_kinds(payload: Column) -> Column:

@@ -7,9 +7,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutetally.functions.times import HOUR, shift
+from minutetally.functions.times import DAY, HOUR, floor_time, shift
 from minutetally.models.rhythm import fit_rhythm, hourly_activity, rhythm_at
 from minutetally.operators.counts import sum_where
+from minutetally.operators.reports import active_days
 from minutetally.storage import materialize
 
 _HOUR_KEY = ["event_type", "hour_start"]
@@ -30,8 +31,9 @@ def _surprise(seen: Column, expected: Column) -> Column:
 def hour_features(hours: DataFrame, table: DataFrame) -> DataFrame:
     """Describe how each type and hour, and the two hours beside it, depart from the expected.
 
-    The expected volume is the type's daily rhythm at the level of the surrounding days. Volumes are
-    measured in clumps, which are closer to independent than single events.
+    The expected volume is the type's daily rhythm at the level of the surrounding hours. A day that
+    the table does not cover is unknown rather than quiet, and is left out. Volumes are measured in
+    clumps, which are closer to independent than single events.
     """
     hourly = hourly_activity(table)
     rhythms = hourly.groupBy("event_type").agg(*fit_rhythm())
@@ -44,8 +46,9 @@ def hour_features(hours: DataFrame, table: DataFrame) -> DataFrame:
         .withColumn("offset", F.explode(F.sequence(F.lit(-_FARTHEST), F.lit(_FARTHEST))))
         .withColumn("at", shift("hour_start", F.col("offset") * HOUR))
         .join(hourly.withColumnRenamed("hour_start", "at"), ["event_type", "at"], "left")
+        .join(F.broadcast(active_days(table)), floor_time("at", DAY) == F.col("day"), "left")
         .withColumn("clumps", F.zeroifnull(F.col("event_count") / F.col("clump")))
-        .withColumn("rhythm", rhythm_at("at"))
+        .withColumn("rhythm", F.when(F.isnotnull("day"), rhythm_at("at")).otherwise(0.0))
         .groupBy(*_HOUR_KEY)
         .agg(
             sum_where(parts["own"], F.zeroifnull("active_minutes")).alias("active_minutes"),
@@ -56,7 +59,7 @@ def hour_features(hours: DataFrame, table: DataFrame) -> DataFrame:
             ),
         )
     )
-    level = F.col("clumps_around") / F.col("rhythm_around")
+    level = F.zeroifnull(F.try_divide("clumps_around", "rhythm_around"))
     seen, expected = F.col("clumps_own"), level * F.col("rhythm_own")
     empty = (seen == 0).cast("double")
     features = F.array(
@@ -76,8 +79,8 @@ def score_hours(reviews: DataFrame, table: DataFrame, cut: datetime) -> DataFram
 
     Without verdicts of both kinds there is nothing to learn, and every score is one half.
     """
-    described = materialize(reviews.join(hour_features(reviews, table), _HOUR_KEY), "reviews")
-    examples = described.withColumn("features", array_to_vector("features"))
+    features = materialize(hour_features(reviews, table), "hour-features")
+    examples = reviews.join(features, _HOUR_KEY).withColumn("features", array_to_vector("features"))
     is_past = F.col("hour_start") < cut
     training = examples.where(is_past & F.isnotnull("incident")).select(
         "features", F.col("incident").cast("double").alias("label")

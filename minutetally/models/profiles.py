@@ -30,7 +30,8 @@ def _assign(profiles: DataFrame, groups: int, restarts: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=groups, predictionCol="cluster_id")
+    # The block solver fails when there are fewer different profiles than groups.
+    k_means = KMeans(k=groups, predictionCol="cluster_id", solver="row")
     models = (k_means.setSeed(seed).fit(points) for seed in range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -18,16 +18,18 @@ def read_fields(messages: DataFrame) -> DataFrame:
     ``event_id`` and ``event_type`` are null unless the field is a string or a number.
     ``timestamp_text`` is the field of any kind, since only a string can pass for a time.
     ``is_object`` is false if the payload holds anything but white space or a JSON object.
+    Put a ``fence`` on these columns before filtering on them.
     """
     payload, fields = F.col("payload"), F.col("_fields")
-    # A generator of one row, so that no later filter or projection can repeat the parse.
-    parsed = messages.withColumn("_fields", F.explode(F.array(payloads.event_fields(payload))))
-    return parsed.select(
+    is_object = fields["unparsed"].isNull()
+    # After some syntax errors, Spark still returns the fields that it could read.
+    texts = {name: F.when(is_object, fields[name]) for name in ("id", "timestamp", "type")}
+    return messages.withColumn("_fields", payloads.event_fields(payload)).select(
         *messages.columns,
-        fields["unparsed"].isNull().alias("is_object"),
-        payloads.string_or_number(payload, "id", fields["id"]).alias("event_id"),
-        fields["timestamp"].alias("timestamp_text"),
-        payloads.string_or_number(payload, "type", fields["type"]).alias("event_type"),
+        is_object.alias("is_object"),
+        payloads.string_or_number(payload, "id", texts["id"]).alias("event_id"),
+        texts["timestamp"].alias("timestamp_text"),
+        payloads.string_or_number(payload, "type", texts["type"]).alias("event_type"),
     )
 
 
@@ -74,7 +76,7 @@ def compare_readings(messages: DataFrame) -> DataFrame:
         text.isNotNull(), payloads.is_string_field(F.col("payload"), "timestamp")
     )
     return (
-        read_fields(messages)
+        fence(read_fields(messages), "timestamp_text")
         .where(is_string)
         .select(
             "message_id",

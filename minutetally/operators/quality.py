@@ -38,8 +38,9 @@ def recover_counts(messages: DataFrame) -> DataFrame:
         .toDF("payload")
     )
     repaired = F.regexp_replace("timestamp_text", r"^(.{10}) ", "$1T")
-    events = read_fields(candidates).withColumn("event_ts", parse_timestamp(repaired))
-    return count_by_type(events.where(is_event())).withColumnRenamed("event_count", "recovered")
+    parsed = read_fields(candidates).withColumn("event_ts", parse_timestamp(repaired))
+    events = fence(parsed, *EVENT_COLUMNS).where(is_event())
+    return count_by_type(events).withColumnRenamed("event_count", "recovered")
 
 
 def publisher_health(messages: DataFrame) -> DataFrame:
