@@ -5,6 +5,8 @@
 of each string literal; the first character of a value then gives its kind.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def is_blank(payload: Column) -> Column:
     return payload.isNull() | payload.rlike(r"^[ \t\r\n]*+\z")
 
 
+def opens_with(payload: Column, bracket: str) -> Column:
+    """Whether the first character after any JSON white space is ``bracket``."""
+    return payload.rlike(rf"^[ \t\r\n]*+{re.escape(bracket)}")
+
+
 def event_fields(payload: Column) -> Column:
     """Parse the object that a payload starts with into ``id``, ``timestamp`` and ``type`` texts.
 
@@ -61,6 +68,17 @@ def string_or_number(payload: Column, name: str, text: Column) -> Column:
     return F.when(doubtful, F.when(is_string_field(payload, name), text)).otherwise(text)
 
 
+def outline(payload: Column) -> Column:
+    """Empty the plain string values and cut numbers short, keeping names, kinds and any errors.
+
+    Messages from one producer then mostly have the same text.
+    """
+    plain_value = r'(")[^"\\\x00-\x1f]*+(")(?![ \t\r\n]*+:)'
+    other_string = r'("(?:[^"\\]++|\\.)*+"?)'
+    digits = r"([1-9])\d++"
+    return F.regexp_replace(payload, f"(?s){plain_value}|{other_string}|{digits}", "$1$2$3$4")
+
+
 def field_kinds(payload: Column) -> Column:
     """List an object's top-level fields as ``(field_name, json_kind)``, repeated names included."""
     fields = F.from_json(_mark_strings(payload), "MAP<STRING, STRING>", _STRICT)
@@ -83,4 +101,4 @@ def array_objects(payload: Column) -> Column:
         F.from_json(_mark_strings(payload), "ARRAY<STRING>", _STRICT),
         lambda text, marked: F.when(marked.startswith("{"), text),
     )
-    return F.when(payload.rlike(r"^[ \t\r\n]*+\["), F.array_compact(objects))
+    return F.when(opens_with(payload, "["), F.array_compact(objects))

@@ -14,14 +14,17 @@ from minutetally.functions.times import MINUTE
 from minutetally.operators.counts import label_minutes
 from minutetally.operators.series import in_blocks, numbered_minutes
 from minutetally.plans.shipping import ship_by_value
+from minutetally.session import shuffle_partitions
 
 ship_by_value(__name__)
 
 _BLOCK_MINUTES = 1440
 _MARGIN_MINUTES = 60
 _SMOOTH_STEPS = 3
-_MAX_STEPS = 200
-_MISFIT = 2.0
+_MIN_PROGRESS = 0.005
+
+# Errors are scaled so that counting noise gives them a mean square of 1; twice that is a misfit.
+_NOISE = 2.0
 
 
 def shift_shares() -> np.ndarray:
@@ -39,29 +42,34 @@ def _trace_back(stored: np.ndarray, rates: np.ndarray, shares: np.ndarray) -> np
 
 
 def _true_rates(stored: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Sharpen a little everywhere, then further only near misfits that noise cannot explain."""
-    rates = np.correlate(stored, shares)
+    """Sharpen a little everywhere, then further only near misfits that noise cannot explain.
+
+    This ends when no misfit is left, or when sharpening no longer makes the misfits smaller.
+    """
+    rates, previous = np.correlate(stored, shares), np.inf
     for _ in range(_SMOOTH_STEPS):
         rates = _trace_back(stored, rates, shares)
-    for _ in range(_MAX_STEPS):
+    while True:
         errors = 2 * (np.sqrt(stored + 0.375) - np.sqrt(np.convolve(rates, shares) + 0.375))
-        misfit = np.correlate(errors**2, shares) > _MISFIT
-        if not misfit.any():
-            break
+        misfit = np.maximum(np.correlate(errors**2, shares) - _NOISE, 0)
+        if not 0 < misfit.sum() < (1 - _MIN_PROGRESS) * previous:
+            return rates
         near_misfit = np.convolve(misfit, np.ones(2 * len(shares) - 1), "same") > 0
         rates = np.where(near_misfit, _trace_back(stored, rates, shares), rates)
-    return rates
+        previous = misfit.sum()
 
 
 def _restore_blocks(offsets: pd.Series, counts: pd.Series) -> pd.DataFrame:
     """Trace back each block's own counts. Its margins only inform, so no event is used twice."""
     shares, restored = shift_shares(), []
     for offset, count in zip(offsets, counts):
-        stored = np.bincount(offset + _MARGIN_MINUTES, count, _BLOCK_MINUTES + 2 * _MARGIN_MINUTES)
-        own = np.pad(stored[_MARGIN_MINUTES:-_MARGIN_MINUTES], _MARGIN_MINUTES)
+        first, last = offset.min() - 2 * len(shares), offset.max() + 2 * len(shares)
+        is_own = (offset >= 0) & (offset < _BLOCK_MINUTES)
+        stored = np.bincount(offset - first, count, last - first)
+        own = np.bincount(offset - first, count * is_own, last - first)
         estimate = _trace_back(own, _true_rates(stored, shares), shares)
         places = np.flatnonzero(estimate)
-        restored.append((places - _MARGIN_MINUTES, estimate[places]))
+        restored.append((places + first, estimate[places]))
     return pd.DataFrame(restored, columns=["offset", "estimated_count"])
 
 
@@ -77,12 +85,13 @@ def restore_history(table: DataFrame) -> DataFrame:
     entry = F.struct((F.col("minute") - block_start).alias("offset"), "event_count")
     estimates = (
         in_blocks(sound, _BLOCK_MINUTES, lead_in=_MARGIN_MINUTES, lead_out=_MARGIN_MINUTES)
+        # Blocks are few bytes but much work, so their partitions must not be merged by size.
+        .repartition(shuffle_partitions(table.sparkSession), "event_type", "block")
         .groupBy("event_type", "block")
         .agg(F.collect_list(entry).alias("series"))
         .withColumn("restored", restore("series.offset", "series.event_count"))
-        .select("*", F.inline_outer(F.arrays_zip("restored.offset", "restored.estimated_count")))
+        .select("*", F.inline(F.arrays_zip("restored.offset", "restored.estimated_count")))
         .select((block_start + F.col("offset")).alias("minute"), "event_type", "estimated_count")
-        .dropna(subset="minute")
     )
     both = (
         estimates.unionByName(numbered_minutes(sound), allowMissingColumns=True)

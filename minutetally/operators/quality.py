@@ -68,23 +68,28 @@ def publisher_health(messages: DataFrame) -> DataFrame:
     )
 
 
+def _arrival_span() -> list[Column]:
+    return [
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
+    ]
+
+
 def field_profile(messages: DataFrame) -> DataFrame:
     """Show schema drift: each top-level field and JSON kind, how often it came and since when.
 
-    Messages are first counted by their list of fields, of which there are usually only a few.
+    Messages are first counted by their outline, so that each of the few outlines is parsed once.
     """
-    arrivals = [
-        F.min("first_arrival").alias("first_arrival"),
-        F.max("last_arrival").alias("last_arrival"),
-    ]
+    payload = F.col("payload")
     shapes = (
-        messages.select(
-            payloads.field_kinds(F.col("payload")).alias("fields"),
-            F.col("arrival_ts").alias("first_arrival"),
-            F.col("arrival_ts").alias("last_arrival"),
+        messages.where(payloads.opens_with(payload, "{"))
+        .groupBy(payloads.outline(payload).alias("outline"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("arrival_ts").alias("first_arrival"),
+            F.max("arrival_ts").alias("last_arrival"),
         )
-        .groupBy("fields")
-        .agg(F.count("*").alias("messages"), *arrivals)
+        .withColumn("fields", payloads.field_kinds(F.col("outline")))
     )
     fields, names = F.col("fields"), F.col("fields.field_name")
     last_of_each_name = F.filter(
@@ -97,7 +102,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     return (
         shapes.select("*", F.inline(F.when(repeats_a_name, last_of_each_name).otherwise(fields)))
         .groupBy("field_name", "json_kind")
-        .agg(F.sum("messages").alias("messages"), *arrivals)
+        .agg(F.sum("messages").alias("messages"), *_arrival_span())
     )
 
 
@@ -108,11 +113,7 @@ def repeated_ids(events: DataFrame) -> DataFrame:
     ``contents`` that a publisher retried, and several ``contents`` that the id was reused. Each
     level is combined before its shuffle, so a placeholder id shared by many events does no harm.
     """
-    carried = [
-        F.sum("deliveries").alias("deliveries"),
-        F.min("first_arrival").alias("first_arrival"),
-        F.max("last_arrival").alias("last_arrival"),
-    ]
+    carried = [F.sum("deliveries").alias("deliveries"), *_arrival_span()]
     per_message = events.groupBy(*EVENT_COLUMNS, "message_id").agg(
         F.count("*").alias("deliveries"),
         F.min("arrival_ts").alias("first_arrival"),

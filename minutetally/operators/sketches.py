@@ -18,6 +18,9 @@ _QUANTILE_SKETCH_SIZE = 4096
 _IDS_PER_WORD = 4
 _BITS_PER_ID = 6
 
+# The ids that a filter of a million words, the most that is broadcast, can tell apart.
+_BROADCAST_CAPACITY = 4_000_000
+
 
 def hourly_id_sketches(events: DataFrame) -> DataFrame:
     """Summarise each hour's events as their exact number and a HyperLogLog sketch of their ids."""
@@ -64,7 +67,7 @@ def delay_quantiles(events: DataFrame, percents: tuple[int, ...] = (50, 90, 99))
 def _id_bits(words: Column) -> list[Column]:
     """The ``word`` of the filter that an id belongs to, and the ``bits`` that it sets there."""
     digest = F.xxhash64("event_id", F.lit("bits"))
-    # A shift uses the low six bits of its distance, so each takes its own part of the digest.
+    # Six bits of the digest pick one of the 64 places.
     places = (F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_ID))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     return [
@@ -73,12 +76,20 @@ def _id_bits(words: Column) -> list[Column]:
     ]
 
 
+def _filter_words(capacity: int) -> Column:
+    return F.lit(capacity // _IDS_PER_WORD + 1).cast("bigint")
+
+
+def _all_bits_set() -> Column:
+    return F.col("set_bits").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
+
+
 def id_filter(events: DataFrame, capacity: int) -> DataFrame:
     """Build a blocked Bloom filter for up to ``capacity`` ids, as a table of 64-bit words.
 
     As a table, it is built, stored and probed in parallel and never has to fit on one machine.
     """
-    words = F.lit(capacity // _IDS_PER_WORD + 1).cast("bigint")
+    words = _filter_words(capacity)
     return (
         events.select(*_id_bits(words))
         .groupBy("word")
@@ -90,12 +101,26 @@ def id_filter(events: DataFrame, capacity: int) -> DataFrame:
 def screen_ids(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     """Test each different ``event_id`` against an ``id_filter``. False proves it was never seen."""
     size = seen.select("words").first()
-    all_set = F.col("set_bits").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
     return (
         candidates.select("event_id")
         .dropna()
         .distinct()
         .select("event_id", *_id_bits(F.lit(size.words if size else 1)))
         .join(seen, "word", "left")
-        .select("event_id", all_set.alias("maybe_seen"))
+        .select("event_id", _all_bits_set().alias("maybe_seen"))
+    )
+
+
+def thin_to_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep every row whose ``event_id`` is among ``wanted``, and drop most others, with no shuffle.
+
+    The filter has a fixed size, so it is safe to broadcast. Given more ids than it is meant for, it
+    only lets more of the other rows through.
+    """
+    small_filter = F.broadcast(id_filter(wanted, _BROADCAST_CAPACITY).drop("words"))
+    return (
+        rows.select("*", *_id_bits(_filter_words(_BROADCAST_CAPACITY)))
+        .join(small_filter, "word")
+        .where(_all_bits_set())
+        .select(*rows.columns)
     )

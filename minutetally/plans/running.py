@@ -10,6 +10,8 @@ from minutetally.storage import materialize
 # An aggregate that can be applied to its own results (sum, min or max), and the value to fold.
 Fold = tuple[Callable[[str], Column], Column]
 
+_LOG_BLOCK_ROWS = 16
+
 
 def with_running(
     rows: DataFrame,
@@ -56,10 +58,10 @@ def with_running(
 
 
 def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``block``, which cuts the rows into runs of similar size along ``order``.
+    """Add ``block``, which cuts the rows along ``order`` into runs of bounded size.
 
     For orders with no natural unit to round to. The cuts come from a sample, so the result is
     written out: every later read must see the same blocks.
     """
-    numbered = rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
-    return materialize(numbered, "range-blocks")
+    block = F.shiftright(F.monotonically_increasing_id(), _LOG_BLOCK_ROWS)
+    return materialize(rows.orderBy(*order).withColumn("block", block), "range-blocks")

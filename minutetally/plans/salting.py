@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minutetally.session import shuffle_partitions
+
 
 def salt(rows: DataFrame, spread_by: str) -> Column:
     """Deal rows out by a column's value into as many lots as there are shuffle partitions."""
-    lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(spread_by), F.lit(lots))
+    return F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
 
 
 def with_group_aggregates(

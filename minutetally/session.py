@@ -1,13 +1,49 @@
 """A Spark session set up for these jobs."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_SESSION_DEFAULTS = {
+    # The library works in any zone; UTC only makes printed times match the buckets.
+    "spark.sql.session.timeZone": "UTC",
+    # Parsing costs far more than opening a file, so small inputs are worth splitting finely.
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
+
+def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the ``defaults`` for which nobody has chosen a value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
-    """Get or create a session. Without ``master``, that of ``spark-submit`` applies.
+    """Get or create a session. Without ``master``, that of ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName("minutetally")
+    builder = builder.config(map={"spark.ui.enabled": "false", **settings})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in left_open(spark, _SESSION_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
-    The library works in any session; UTC here only makes printed times match the buckets.
-    """
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("minutetally").config(map=defaults | settings)
-    return (builder.master(master) if master else builder).getOrCreate()
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to a session for the length of a ``with`` block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

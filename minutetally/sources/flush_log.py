@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,10 @@ class Flush(NamedTuple):
     writer: str
     number: int = 0
 
+    def wrote(self) -> Column:
+        """Whether a row of a log belongs to this flush."""
+        return (F.col("writer") == self.writer) & (F.col("flush") == self.number)
+
 
 SNAPSHOT = Flush("snapshot")
 
@@ -72,6 +76,11 @@ class FlushLog:
         numbers = {writer: values(f"{self.path}/writer={writer}", "flush") for writer in writers}
         return [Flush(writer, max(map(int, found))) for writer, found in numbers.items() if found]
 
+    def require_sole_writer(self, flush: Flush) -> None:
+        """Refuse a new writer, for logs whose flushes build on the state of the ones before."""
+        if flush.number == 0 and any(last.writer != flush.writer for last in self.latest_flushes()):
+            raise ValueError(f"{self.path} was written from another checkpoint")
+
     def read_latest(self) -> DataFrame:
         """The rows of each writer's last flush."""
         folders = map(self._folder, self.latest_flushes())
@@ -84,8 +93,9 @@ class FlushLog:
         one's last flush stays apart, because a stream that stopped uncleanly will replay it.
         """
         replayable = [flush for flush in self.latest_flushes() if flush != SNAPSHOT]
-        names = [f"{flush.writer}/{flush.number}" for flush in replayable]
-        settled = self.read().where(~F.concat_ws("/", "writer", "flush").isin(names))
+        settled = self.read()
+        for flush in replayable:
+            settled = settled.where(~flush.wrote())
 
         def write(folder: str) -> None:
             compacted = FlushLog(self.spark, folder, self.schema)

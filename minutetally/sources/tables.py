@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from minutetally import schemas
+from minutetally.operators.events import parse_events
 
 TABLES = {
     "topic_messages": schemas.MESSAGES,
@@ -26,3 +27,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of ``TABLES`` from a data folder."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid events of a data folder's topic, with their envelopes."""
+    return parse_events(read_table(spark, data_dir, "topic_messages"))

@@ -36,6 +36,7 @@ class ThresholdAlerts:
         return start_flushing(both, run, self._write, mode="update")
 
     def _write(self, batch: DataFrame, flush: Flush) -> None:
+        self._log.require_sole_writer(flush)
         with cached(batch):
             if not self._log.append(self._alerts(batch), flush):
                 advance_state(batch)
@@ -86,6 +87,7 @@ class SilenceAlerts:
         return start_flushing(messages.select("publisher_id", "arrival_ts"), run, self._write)
 
     def _write(self, batch: DataFrame, flush: Flush) -> None:
+        self._log.require_sole_writer(flush)
         carried = (
             self._log.read_previous(flush)
             .where(F.isnull("resumed_at"))
@@ -138,7 +140,8 @@ class BaselineSurges:
         factor: int = 3,
     ):
         self._days, self._floor, self._factor = days, floor, factor
-        self._history = materialize(hourly_totals(history), "hourly-history")
+        self._usual = materialize(self._usual_counts(history), "usual-counts")
+        self._known_types = materialize(history.select("event_type").distinct(), "known-types")
         self._log = FlushLog(
             spark,
             path,
@@ -155,19 +158,21 @@ class BaselineSurges:
         )
         return start_logging(totals, run, self._log, self._entries)
 
-    def _entries(self, updated: DataFrame) -> DataFrame:
-        usual = (
-            self._history.withColumn("days", F.explode(F.sequence(F.lit(1), F.lit(self._days))))
+    def _usual_counts(self, history: DataFrame) -> DataFrame:
+        return (
+            hourly_totals(history)
+            .withColumn("days", F.explode(F.sequence(F.lit(1), F.lit(self._days))))
             .groupBy(shift("hour_start", F.col("days") * DAY).alias("hour_start"), "event_type")
             .agg(F.sum("event_count").alias("week_count"))
         )
-        known = self._history.select("event_type", F.lit(True).alias("known")).distinct()
+
+    def _entries(self, updated: DataFrame) -> DataFrame:
         count = F.col("event_count")
         surge = (count >= self._floor) & (count * self._days > F.col("week_count") * self._factor)
         status = F.when(F.isnull("known"), "new_type").when(surge, "surge").otherwise("normal")
         return (
-            updated.join(usual, ["hour_start", "event_type"], "left")
-            .join(known, "event_type", "left")
+            updated.join(self._usual, ["hour_start", "event_type"], "left")
+            .join(self._known_types.withColumn("known", F.lit(True)), "event_type", "left")
             .fillna({"week_count": 0})
             .withColumn("status", status)
         )

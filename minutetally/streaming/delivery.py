@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from minutetally.functions.times import MINUTE, SECOND, floor_time, shift
 from minutetally.operators.events import parse_events
+from minutetally.operators.sketches import thin_to_ids
 from minutetally.plans.pruning import overlaps, touched_spans
 from minutetally.plans.running import with_running
 from minutetally.sources.flush_log import Flush, FlushLog
@@ -20,8 +21,8 @@ class DeliveryMatch:
 
     A stream-stream join would need a watermark, which one wrong clock drags along, and it would
     pair all uses of a reused id with each other. Instead, both sides are logged as *sightings*, and
-    each flush recounts the logged events near the times that it touches. A recount never finds too
-    many arrivals, so the greatest one is right, whichever side came first.
+    each flush recounts the logged events that are new or near its arrivals. A recount never finds
+    too many arrivals, so the greatest one is right, whichever side came first.
     """
 
     def __init__(
@@ -45,21 +46,18 @@ class DeliveryMatch:
 
     def _write(self, batch: DataFrame, flush: Flush) -> None:
         self._sightings.append(batch, flush)
-        at = F.col("at")
-        new = self._sightings.read_flush(flush)
-        spans = touched_spans(new, at, MINUTE, margin=self._early + self._late)
-        nearby = self._sightings.read().where(overlaps(at, at, spans))
-        self._matches.append(self._recount(nearby), flush)
+        at, is_sent, reach = F.col("at"), F.col("sent"), self._early + self._late
+        new, history = self._sightings.read_flush(flush), self._sightings.read()
+        near_arrivals = overlaps(at, at, touched_spans(new.where(~is_sent), at, MINUTE, reach))
+        near_either = overlaps(at, at, touched_spans(new, at, MINUTE, reach))
+        affected = history.where(is_sent & (near_arrivals | flush.wrote()))
+        arrived = thin_to_ids(history.where(~is_sent & near_either), affected)
+        self._matches.append(self._recount(affected, arrived), flush)
 
-    def _recount(self, sightings: DataFrame) -> DataFrame:
+    def _recount(self, logged: DataFrame, arrived: DataFrame) -> DataFrame:
         """Count arrivals in an interval as those after its start less those after its end."""
-        sent = sightings.where("sent").select("event_id", F.col("at").alias("event_ts")).distinct()
-        arrivals = (
-            sightings.where(~F.col("sent"))
-            .join(sent, "event_id", "left_semi")
-            .groupBy("event_id", "at", F.lit(_ARRIVES).alias("step"))
-            .count()
-        )
+        sent = logged.select("event_id", F.col("at").alias("event_ts")).distinct()
+        arrivals = arrived.groupBy("event_id", "at", F.lit(_ARRIVES).alias("step")).count()
         opens = F.col("step") == _OPENS
         ends = sent.withColumn("step", F.explode(F.lit([_OPENS, _CLOSES]))).withColumn(
             "at", shift("event_ts", F.when(opens, -self._early).otherwise(self._late))

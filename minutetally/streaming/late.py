@@ -97,6 +97,7 @@ class LateRouting:
         return shift(floor_time(instant, MINUTE), self._open_for)
 
     def _write(self, batch: DataFrame, flush: Flush) -> None:
+        self._counts.require_sole_writer(flush)
         is_late = F.col("arrival_ts") >= self._deadline("event_ts")
         with cached(batch):
             self._late.append(batch.where(is_late), flush)

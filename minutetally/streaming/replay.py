@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from minutetally import schemas, storage
+from minutetally.session import shuffle_partitions
 from minutetally.sources.topic import read_messages
 from minutetally.streaming.runs import Run
 
 PARTS = 3
 _MIN_FILE_ROWS = 10_000
+_MIN_PARTITION_ROWS = 100_000
 
 Job = Callable[[DataFrame, Run], StreamingQuery]
 
@@ -29,7 +31,8 @@ class Replay:
         size, cuts = rows.agg(F.count("*"), F.percentile_approx(micros, shares, 100)).first()
         part = sum((F.when(micros > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0))
         # Enough files for every core to have a share of each part.
-        file_rows = size // (parts * self._spark.sparkContext.defaultParallelism)
+        self._part_rows, self._cores = size // parts, self._spark.sparkContext.defaultParallelism
+        file_rows = self._part_rows // self._cores
         writer = rows.withColumn("part", part).write.partitionBy("part")
         writer.option("maxRecordsPerFile", max(file_rows, _MIN_FILE_ROWS)).parquet(self._waiting)
         storage.make_folder(self._spark, self.inbox)
@@ -40,6 +43,20 @@ class Replay:
         reader = self._spark.readStream.schema(self._schema)
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
+    def draining(self, checkpoint: str) -> Run:
+        """How to run a job over each part.
+
+        Stateful shuffles are not merged at run time, so they get no more partitions than a part
+        fills. Windows that a part closes are left to the next one, which saves an empty batch.
+        """
+        useful = max(self._cores, self._part_rows // _MIN_PARTITION_ROWS)
+        partitions = min(useful, shuffle_partitions(self._spark))
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        return Run(checkpoint, drain=True, spark_settings=settings)
+
     def deliveries(self) -> Iterator[int]:
         """Deliver the next part at each step, and yield its number."""
         for part in range(self._parts):
@@ -53,20 +70,25 @@ def replay_in_order(messages: DataFrame, job: Job, checkpoint: str) -> None:
     """Stream messages through a job in arrival order, stopping and restarting it between parts."""
     with storage.temporary_folder(messages.sparkSession, "replay") as folder:
         replay = Replay(messages, "arrival_ts", folder)
-        stream = replay.stream()
+        stream, run = replay.stream(), replay.draining(checkpoint)
         for _ in replay.deliveries():
-            job(stream, Run(checkpoint, drain=True)).awaitTermination()
+            job(stream, run).awaitTermination()
 
 
-def as_glob(path: str) -> str:
-    """A pattern that matches just ``path``. Streams accept a single file only in this form."""
+def as_glob(spark: SparkSession, path: str) -> str:
+    """A pattern that matches just ``path``. Streams accept a single file only in this form.
+
+    A pattern that matches nothing would pass for an empty stream, so the path must exist.
+    """
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
     parent, slash, name = re.sub(r"([\\*?\[\]{}])", r"\\\1", path).rpartition("/")
     return f"{parent}{slash}{{{name}}}"
 
 
 def stream_in_place(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Stream a Parquet table of messages, one file or a folder, from where it lies."""
-    return read_messages(spark, as_glob(path), "parquet", **options)
+    return read_messages(spark, as_glob(spark, path), "parquet", **options)
 
 
 def replay_in_batches(spark: SparkSession, path: str, job: Job, checkpoint: str) -> None:

@@ -1,12 +1,12 @@
 """How a streaming job is run: where it records progress, when it flushes and how it keeps state."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from minutetally.session import configured, left_open
 from minutetally.sources.flush_log import Flush, FlushLog
 
 # Totals never expire, so state goes to disk and only its changes are checkpointed.
@@ -28,12 +28,14 @@ class Run:
         drain: Process what has arrived and stop, instead of running until stopped.
         flush_interval: How often a live job writes.
         after_flush: Called when a flush has been written, before its progress is recorded.
+        spark_settings: Session settings that apply to this job's flushes alone.
     """
 
     checkpoint: str
     drain: bool = False
     flush_interval: str = "1 minute"
     after_flush: Callable[[Flush], None] | None = None
+    spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.checkpoint:
@@ -45,19 +47,6 @@ class Run:
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open; a query copies them when it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
-
-
 def start_flushing(
     stream: DataFrame, run: Run, write: Callable[[DataFrame, Flush], object], mode: str = "append"
 ) -> StreamingQuery:
@@ -70,7 +59,9 @@ def start_flushing(
         if run.after_flush:
             run.after_flush(flush)
 
-    with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+    # A query copies the session's settings when it starts.
+    spark = stream.sparkSession
+    with configured(spark, {**left_open(spark, _STATE_DEFAULTS), **run.spark_settings}):
         return run.writer(stream).outputMode(mode).foreachBatch(on_batch).start()
 
 
@@ -84,6 +75,7 @@ def start_logging(
     """Append to ``log`` the ``entries`` made from each batch of a stateful aggregation."""
 
     def write(batch: DataFrame, flush: Flush) -> None:
+        log.require_sole_writer(flush)
         if not log.append(entries(batch), flush):
             advance_state(batch)
 

@@ -1,8 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from minutetally.session import build_session
+from minutetally.session import build_session, configured
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 
@@ -41,16 +42,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of a test."""
-    changed = []
-
-    def change(settings):
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-            changed.append(key)
-
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture

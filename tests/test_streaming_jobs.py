@@ -76,6 +76,15 @@ def test_seen_events_are_remembered_across_restarts(spark, feed):
     assert tuples(distinct.read()) == [(NOON, "Green", 2, 2)]
 
 
+@pytest.mark.parametrize("job_type", [RevisionLog, LateRouting, SilenceAlerts, ThresholdAlerts])
+def test_a_job_with_state_refuses_the_output_of_another_checkpoint(spark, feed, job_type):
+    job = job_type(spark, feed.output)
+    feed.run(job.start, message("12:00", "12:01"))
+    feed.checkpoint += "-fresh"
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        feed.run(job.start)
+
+
 def test_rollups_agree_again_after_a_crash_between_their_writes(spark, feed, monkeypatch):
     rollups, append = Rollups(spark, feed.output), FlushLog.append
 
