@@ -8,14 +8,39 @@ from pyspark.sql import functions as F
 
 from minutetally.backfill import recount_archive
 from minutetally.functions.timestamps import Reading
+from minutetally.queries.catalog import all_queries
 from minutetally.session import build_session
 from minutetally.sources.counts_table import CountsTable
 from minutetally.sources.export import export_in_key_order
-from minutetally.sources.topic import SOURCE_FORMATS, create_topic
+from minutetally.sources.topic import SOURCE_FORMATS, create_topic, read_messages
 from minutetally.storage import exists
+from minutetally.streaming.alerts import SilenceAlerts, ThresholdAlerts
+from minutetally.streaming.bursts import TypeBursts
 from minutetally.streaming.counting import CountingSettings, start_counting
+from minutetally.streaming.dedup import DistinctCounts
 from minutetally.streaming.generator import generate_events
+from minutetally.streaming.heavy_types import HeavyTypes
+from minutetally.streaming.intake import MessageArchive, Quarantine, Throughput
+from minutetally.streaming.late import LateRouting, RevisionLog
 from minutetally.streaming.runs import Run
+from minutetally.streaming.windows import ArrivalWindows, Rollups, SlidingCounts
+
+# The streaming jobs that need nothing but a source and an output location.
+_STREAM_JOBS = {
+    "archive": MessageArchive,
+    "arrival-windows": ArrivalWindows,
+    "bursts": TypeBursts,
+    "dedup": DistinctCounts,
+    "heavy-types": HeavyTypes,
+    "late-routing": LateRouting,
+    "quarantine": Quarantine,
+    "revisions": RevisionLog,
+    "rollups": Rollups,
+    "silence-alerts": SilenceAlerts,
+    "sliding": SlidingCounts,
+    "threshold-alerts": ThresholdAlerts,
+    "throughput": Throughput,
+}
 
 
 def _existing_table(spark: SparkSession, path: str) -> CountsTable:
@@ -49,6 +74,22 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     start_counting(spark, settings).awaitTermination()
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the other streaming jobs."""
+    messages = read_messages(spark, args.source, args.format, **dict(args.option))
+    run = Run(args.checkpoint, args.drain, args.flush_interval)
+    _STREAM_JOBS[args.job](spark, args.table).start(messages, run).awaitTermination()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a query over a folder of tables; show its first rows or write it as Parquet."""
+    result = all_queries()[args.name](spark, args.data_dir)
+    if args.target:
+        result.write.parquet(args.target)
+    else:
+        result.show()
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recount an archive and replace the minutes that it covers."""
     first, last = recount_archive(spark, args.archive, args.table, args.format, args.reading)
@@ -94,18 +135,21 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--per-second", type=int, default=1000, help="the rate when endless")
 
     count = command("count", _count, "source", "table", "checkpoint")
-    count.add_argument("--format", choices=SOURCE_FORMATS, default="text")
-    count.add_argument(
-        "--option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "VALUE"),
-        help="an option for Spark's stream reader; may be repeated",
-    )
     count.add_argument("--column-family", help="write text cells in this family")
-    count.add_argument("--flush-interval", default=Run.flush_interval)
-    count.add_argument("--drain", action="store_true", help="stop once the backlog is counted")
+    stream = command("stream", _stream, "source", "table", "checkpoint")
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    for options in (count, stream):
+        options.add_argument("--format", choices=SOURCE_FORMATS, default="text")
+        options.add_argument(
+            "--option",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "VALUE"),
+            help="an option for Spark's stream reader; may be repeated",
+        )
+        options.add_argument("--flush-interval", default=Run.flush_interval)
+        options.add_argument("--drain", action="store_true", help="stop once the backlog is read")
 
     backfill = command("backfill", _backfill, "archive", "table")
     backfill.add_argument("--format", choices=("json", "parquet"), default="json")
@@ -117,6 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     command("lookup", _lookup, "table", "bucket", "type")
     command("export", _export, "table", "target")
     command("compact", _compact, "table", "target")
+
+    query = command("query", _query, "data-dir")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
+    query.add_argument("--target", help="a new folder for the result")
     return parser
 
 

@@ -35,20 +35,20 @@ def _draining(spark: SparkSession, source: str, **settings) -> CountingSettings:
     return CountingSettings(source, f"{folder}/table", run, source_format="parquet", **settings)
 
 
-def _topic(data_dir: str) -> str:
-    return as_glob(table_path(data_dir, "topic_messages"))
+def _source(spark: SparkSession, data_dir: str, name: str = "topic_messages") -> str:
+    return as_glob(spark, table_path(data_dir, name))
 
 
 def streaming_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, drop malformed messages, and add counts by minute and type into a table."""
-    settings = _draining(spark, _topic(data_dir))
+    settings = _draining(spark, _source(spark, data_dir))
     start_counting(spark, settings).awaitTermination()
     return settings.open_table(spark).read()
 
 
 def streaming_counts_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the counting job with the compat reading, to match tables written that way."""
-    settings = _draining(spark, _topic(data_dir), reading=Reading.COMPAT)
+    settings = _draining(spark, _source(spark, data_dir), reading=Reading.COMPAT)
     start_counting(spark, settings).awaitTermination()
     return settings.open_table(spark).read().drop("created_at", "updated_at")
 
@@ -107,7 +107,7 @@ def streaming_counts_to_cells(
 ) -> DataFrame:
     """Add the topic, with the compat reading, into a copy of a store of text cells."""
     settings = _draining(
-        spark, _topic(data_dir), reading=Reading.COMPAT, column_family=family, clock=clock
+        spark, _source(spark, data_dir), reading=Reading.COMPAT, column_family=family, clock=clock
     )
     store = settings.open_table(spark)
     store.load(read_table(spark, data_dir, "count_cells"))
@@ -136,7 +136,7 @@ def store_counts(spark: SparkSession, data_dir: str, clock: datetime = WRITE_CLO
     """Stream the producers' log of typed events straight into the accumulating sink."""
     folder = scratch_path(spark, "counts")
     table = CountsTable(spark, f"{folder}/table")
-    log = spark.readStream.schema(EVENTS).parquet(as_glob(table_path(data_dir, "sent_events")))
+    log = spark.readStream.schema(EVENTS).parquet(_source(spark, data_dir, "sent_events"))
     run = Run(f"{folder}/progress", drain=True)
     counting.store_counts(log.where(is_event()), table, run, clock).awaitTermination()
     return table.read()

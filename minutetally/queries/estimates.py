@@ -12,9 +12,8 @@ from minutetally.models.unshift import restore_history
 from minutetally.operators import sketches
 from minutetally.operators.cells import decode_cells
 from minutetally.operators.reports import between
-from minutetally.queries.parsing import topic_events
 from minutetally.queries.reports import PERIOD_END, PERIOD_START
-from minutetally.sources.tables import read_table
+from minutetally.sources.tables import read_table, topic_events
 from minutetally.storage import scratch_path, write_table
 
 FORECAST_DAY = datetime(2024, 3, 9, tzinfo=UTC)

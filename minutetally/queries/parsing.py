@@ -7,12 +7,7 @@ from minutetally.functions import cell_text, keys, timestamps
 from minutetally.operators import counts, events
 from minutetally.plans.fences import fence
 from minutetally.queries.shared_sql import AUDIT, BUCKET, COUNTS, MESSAGES, SENT, WIRE
-from minutetally.sources.tables import read_table
-
-
-def topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid events of a data folder's topic, with their envelopes."""
-    return events.parse_events(read_table(spark, data_dir, "topic_messages"))
+from minutetally.sources.tables import read_table, topic_events
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:

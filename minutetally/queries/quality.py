@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from minutetally.operators import lateness, quality
-from minutetally.queries.parsing import topic_events
 from minutetally.queries.shared_sql import BUCKET, MESSAGES, SENT, iso_time, json_field
-from minutetally.sources.tables import read_table
+from minutetally.sources.tables import read_table, topic_events
 
 
 def recover_rejected_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from minutetally.cli import main
 from minutetally.operators.events import parse_events
-from minutetally.queries import publishing
+from minutetally.queries import counting, publishing
 from minutetally.sources.counts_table import CountsTable
 from minutetally.sources.tables import read_table
 from minutetally.sources.topic import topic_content
@@ -88,6 +88,11 @@ def test_the_job_refuses_to_start_without_its_locations():
         main(["count", "--source", "topic", "--table", "counts"])
 
 
+def test_a_missing_topic_is_an_error_not_an_empty_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        counting.streaming_counts(spark, str(tmp_path))
+
+
 def test_the_command_line_from_new_topic_to_scan(spark, tmp_path, capsys):
     topic, table, copy = (str(tmp_path / name) for name in ("topic", "table", "copy"))
     count = ["count", "--source", topic, "--checkpoint", str(tmp_path / "progress"), "--drain"]

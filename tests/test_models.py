@@ -16,9 +16,8 @@ from minutetally.operators.counts import count_by_type, event_minute
 from minutetally.operators.events import parse_events
 from minutetally.operators.reports import between
 from minutetally.queries import estimates
-from minutetally.queries.parsing import topic_events
 from minutetally.queries.reports import PERIOD_END, PERIOD_START
-from minutetally.sources.tables import read_table
+from minutetally.sources.tables import read_table, topic_events
 from tests.rows import at, count_row, frame, minutes, payload, tuples
 
 

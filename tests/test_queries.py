@@ -4,41 +4,16 @@ import inspect
 
 import pytest
 
-from minutetally.queries import (
-    cells,
-    counting,
-    estimates,
-    parsing,
-    publishing,
-    quality,
-    reports,
-    streams,
-    tables,
-)
+from minutetally.queries import counting, parsing
+from minutetally.queries.catalog import all_queries
 from tests.compare import assert_same, run_sql
 
-STATED = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (cells, counting, parsing, publishing, quality, reports, streams, tables)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if hasattr(module, f"{name.upper()}_SQL")
-]
-
-UNSTATED = [
-    counting.streaming_counts,
-    estimates.approx_delay_quantiles,
-    estimates.approx_distinct_ids,
-    estimates.approx_seen_ids,
-    estimates.cluster_daily_profiles,
-    estimates.detect_incidents,
-    estimates.forecast_hourly_counts,
-    estimates.nowcast_bucket_totals,
-    estimates.restore_shifted_history,
-    publishing.generate_events,
-    reports.level_shifts,
-    reports.robust_baselines,
-    streams.approx_heavy_types,
-]
+STATEMENTS = {
+    query: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
+    for name, query in all_queries().items()
+}
+STATED = [pytest.param(query, sql, id=query.__name__) for query, sql in STATEMENTS.items() if sql]
+UNSTATED = [query for query, sql in STATEMENTS.items() if not sql]
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED)

@@ -9,8 +9,7 @@ from datetime import timedelta
 import pytest
 
 from minutetally.queries import estimates, streams
-from minutetally.queries.parsing import topic_events
-from minutetally.sources.tables import read_table
+from minutetally.sources.tables import read_table, topic_events
 from tests.rows import at, minutes, payload, tuples, write_tables
 
 pytestmark = pytest.mark.parametrize(
