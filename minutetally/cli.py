@@ -12,6 +12,7 @@ from minutetally.queries.catalog import all_queries
 from minutetally.session import build_session
 from minutetally.sources.counts_table import CountsTable
 from minutetally.sources.export import export_in_key_order
+from minutetally.sources.flush_log import merge_files
 from minutetally.sources.topic import SOURCE_FORMATS, create_topic, read_messages
 from minutetally.storage import exists
 from minutetally.streaming.alerts import SilenceAlerts, ThresholdAlerts
@@ -43,10 +44,14 @@ _STREAM_JOBS = {
 }
 
 
-def _existing_table(spark: SparkSession, path: str) -> CountsTable:
+def _existing(spark: SparkSession, path: str) -> str:
     if not exists(spark, path):
         raise FileNotFoundError(f"table {path} does not exist")
-    return CountsTable(spark, path)
+    return path
+
+
+def _existing_table(spark: SparkSession, path: str) -> CountsTable:
+    return CountsTable(spark, _existing(spark, path))
 
 
 def _create_topic(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +122,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _existing_table(spark, args.table).compact_into(args.target)
 
 
+def _merge_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy another job's tables into few large files; the stopped job can resume on the copy."""
+    merge_files(spark, _existing(spark, args.table), args.target)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="minutetally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -161,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     command("lookup", _lookup, "table", "bucket", "type")
     command("export", _export, "table", "target")
     command("compact", _compact, "table", "target")
+    command("merge-files", _merge_files, "table", "target")
 
     query = command("query", _query, "data-dir")
     query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")

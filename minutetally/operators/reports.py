@@ -39,7 +39,7 @@ def active_days(table: DataFrame) -> DataFrame:
 
 def enclosing_periods(hour: str) -> Column:
     """Generate the ``(grain, period)`` of an hour's label, of its day and of all time."""
-    periods = {"hour": F.col(hour), "day": F.substring(hour, 1, DAY_LENGTH), "all": F.lit("all")}
+    periods = {"hour": F.col(hour), "day": F.substring_index(hour, "T", 1), "all": F.lit("all")}
     rows = [
         F.struct(F.lit(grain).alias("grain"), period.alias("period"))
         for grain, period in periods.items()

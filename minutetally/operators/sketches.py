@@ -13,6 +13,7 @@ _HLL_LOG_REGISTERS = 15
 
 # Values kept by a quantile sketch, which puts its rank error at about 0.07%.
 _QUANTILE_SKETCH_SIZE = 4096
+_MERGE_LANES = 256
 
 # 16 bits per id, 6 of them set within one 64-bit word: about 0.4% false positives.
 _IDS_PER_WORD = 4
@@ -49,15 +50,22 @@ def delay_quantiles(events: DataFrame, percents: tuple[int, ...] = (50, 90, 99))
     """Estimate quantiles of each type's delay between event and arrival, in microseconds.
 
     A KLL sketch keeps 64-bit values as they are, so each estimate is a delay that really occurred.
+    A busy type has a sketch from every input task, so they are merged in two steps.
     """
     delay = micros_between("event_ts", "arrival_ts")
-    sketch = F.kll_sketch_agg_bigint(delay, _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
     ranks = F.lit([percent / 100 for percent in percents])
     return (
-        events.groupBy("event_type")
+        events.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("event_type", "lane")
         .agg(
-            F.count("*").alias("event_count"),
-            F.kll_sketch_get_quantile_bigint(sketch, ranks).alias("delays"),
+            F.count("*").alias("events"),
+            F.kll_sketch_agg_bigint(delay, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("event_type")
+        .agg(
+            F.sum("events").alias("event_count"),
+            F.kll_sketch_get_quantile_bigint(merged, ranks).alias("delays"),
         )
         .withColumns({f"p{percent}_us": F.col("delays")[i] for i, percent in enumerate(percents)})
         .drop("delays")

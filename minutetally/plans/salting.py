@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from minutetally.session import shuffle_partitions
 
+_MAX_LOTS = 1024
+
 
 def salt(rows: DataFrame, spread_by: str) -> Column:
-    """Deal rows out by a column's value into as many lots as there are shuffle partitions."""
-    return F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    """Deal rows out by a column's value into lots, no more than there are shuffle partitions."""
+    lots = min(shuffle_partitions(rows.sparkSession), _MAX_LOTS)
+    return F.pmod(F.xxhash64(spread_by), F.lit(lots))
 
 
 def with_group_aggregates(

@@ -1,5 +1,7 @@
 """The other streaming jobs, each run over the whole topic in several batches."""
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 
 from minutetally.queries.shared_sql import COUNTS, MESSAGES, SENT
@@ -249,7 +251,7 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_folder(spark, "replay") as folder:
         log = Replay(read_table(spark, data_dir, "sent_events"), "event_ts", f"{folder}/log")
         topic = Replay(messages, "arrival_ts", f"{folder}/topic")
-        for _ in zip(log.deliveries(), topic.deliveries(), strict=True):
+        for _ in zip_longest(log.deliveries(), topic.deliveries()):
             matching.start(log.stream(), topic.stream(), run).awaitTermination()
     return matching.read()
 

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutetally.functions.keys import bucket_start, minute_bucket
@@ -14,6 +14,18 @@ from minutetally.schemas import CELLS, DEFAULT_FAMILY
 from minutetally.sources.flush_log import SNAPSHOT, Flush, FlushLog
 
 
+def _near(counts: DataFrame) -> Column:
+    """A filter on ``row_key``, fit for the Parquet scan, that passes the rows of these counts.
+
+    A year outside 0 to 9999 is printed with a sign, and so sorts before all others.
+    """
+    key, ranges = F.col("row_key"), []
+    for span in touched_spans(counts, bucket_start(), HOUR):
+        start, end = map(minute_bucket, span)
+        ranges.append((start, F.when(end < "0", "~").otherwise(end)))
+    return overlaps(key, key, ranges) | (key < "0")
+
+
 class CellStore:
     """Cells with all their versions, for consumers that expect the wide-column layout.
 
@@ -37,11 +49,9 @@ class CellStore:
         """
         if self._cells.has(flush):
             return False
-        clock, key = F.lit(now or datetime.now(UTC)), F.col("row_key")
+        clock = F.lit(now or datetime.now(UTC))
         with cached(counts):
-            spans = touched_spans(counts, bucket_start(), HOUR)
-            key_ranges = [(minute_bucket(start), minute_bucket(end)) for start, end in spans]
-            nearby = self._cells.read().where(overlaps(key, key, key_ranges))
+            nearby = self._cells.read().where(_near(counts))
             with cached(plan_additions(nearby, counts, self.family)) as planned:
                 self._set_aside.append(planned.where("damaged"), flush)
                 return self._cells.append(added_versions(planned, clock, self.family), flush)

@@ -24,6 +24,11 @@ class Flush(NamedTuple):
 SNAPSHOT = Flush("snapshot")
 
 
+def _partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
+    names = storage.subfolders(spark, folder) if storage.exists(spark, folder) else []
+    return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+
+
 class FlushLog:
     """A Parquet table partitioned by ``writer`` and ``flush``, whose partitions never change.
 
@@ -66,14 +71,12 @@ class FlushLog:
         return self.read_flush(Flush(flush.writer, flush.number - 1))
 
     def latest_flushes(self) -> list[Flush]:
-        """The last flush of each writer."""
-
-        def values(folder: str, column: str) -> list[str]:
-            names = storage.subfolders(self.spark, folder)
-            return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
-
-        writers = values(self.path, "writer") if storage.exists(self.spark, self.path) else []
-        numbers = {writer: values(f"{self.path}/writer={writer}", "flush") for writer in writers}
+        """The last flush of each writer. The snapshot, which stands for the past, is none."""
+        writers = set(_partitions(self.spark, self.path, "writer")) - {SNAPSHOT.writer}
+        numbers = {
+            writer: _partitions(self.spark, f"{self.path}/writer={writer}", "flush")
+            for writer in writers
+        }
         return [Flush(writer, max(map(int, found))) for writer, found in numbers.items() if found]
 
     def require_sole_writer(self, flush: Flush) -> None:
@@ -92,7 +95,7 @@ class FlushLog:
         Stop the writers first, and restart them on ``target`` with their old checkpoints. Each
         one's last flush stays apart, because a stream that stopped uncleanly will replay it.
         """
-        replayable = [flush for flush in self.latest_flushes() if flush != SNAPSHOT]
+        replayable = self.latest_flushes()
         settled = self.read()
         for flush in replayable:
             settled = settled.where(~flush.wrote())
@@ -105,3 +108,16 @@ class FlushLog:
 
         if not storage.write_once(self.spark, target, write):
             raise FileExistsError(f"{target} already exists")
+
+
+def merge_files(spark: SparkSession, path: str, target: str) -> None:
+    """Compact the logs in any job's output folder, keeping every row but in few large files."""
+    if not _partitions(spark, path, "writer"):
+        names = storage.subfolders(spark, path)
+        if not names:
+            raise ValueError(f"{path} holds no flushes")
+        for name in names:
+            merge_files(spark, f"{path}/{name}", f"{target}/{name}")
+        return
+    schema = spark.read.parquet(path).drop("writer", "flush").schema.toDDL()
+    FlushLog(spark, path, schema).compact_into(target, lambda rows: rows.hint("rebalance"))

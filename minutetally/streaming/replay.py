@@ -13,30 +13,49 @@ from minutetally.session import shuffle_partitions
 from minutetally.sources.topic import read_messages
 from minutetally.streaming.runs import Run
 
-PARTS = 3
+# A table is replayed in a few batches, and in more if that keeps each to a few hundred gigabytes.
+_MIN_BATCHES, _MAX_BATCHES = 3, 300
+_BATCH_ROWS = 4_000_000_000
+_BATCH_FILES = 4_000
+
 _MIN_FILE_ROWS = 10_000
 _MIN_PARTITION_ROWS = 100_000
 
 Job = Callable[[DataFrame, Run], StreamingQuery]
 
 
+def _size_and_cuts(rows: DataFrame, time_column: str) -> tuple[int, list[int]]:
+    """Count the rows, and find the times, in microseconds, that cut them into even parts."""
+    # As SQL text, the array takes one call to the JVM instead of several per element.
+    shares = F.expr(f"array{tuple(n / _MAX_BATCHES for n in range(_MAX_BATCHES))}")
+    quantiles = F.percentile_approx(F.unix_micros(time_column), shares, _MAX_BATCHES)
+    size, times = rows.agg(F.count("*"), quantiles).first()
+    parts = min(max(size // _BATCH_ROWS, _MIN_BATCHES), _MAX_BATCHES)
+    return size, [times[n * _MAX_BATCHES // parts] if times else 0 for n in range(1, parts)]
+
+
 class Replay:
-    """Delivers a table's rows, unchanged, to a stream in parts that follow each other in time."""
+    """Delivers a table's rows, unchanged, to a stream in parts that follow each other in time.
+
+    The rows are copied once, without a shuffle. Those without a time come last.
+    """
 
-    def __init__(self, rows: DataFrame, time_column: str, folder: str, parts: int = PARTS):
+    def __init__(self, rows: DataFrame, time_column: str, folder: str):
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
+        size, cuts = _size_and_cuts(rows, time_column)
+        self._parts = len(cuts) + 1
+        self._part_rows = size // self._parts
+        self._cores = self._spark.sparkContext.defaultParallelism
+
         micros = F.unix_micros(time_column)
-        shares = [part / parts for part in range(1, parts)]
-        size, cuts = rows.agg(F.count("*"), F.percentile_approx(micros, shares, 100)).first()
-        part = sum((F.when(micros > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0))
+        earliest_fit = (F.when(micros <= cut, number) for number, cut in enumerate(cuts))
+        parts = rows.withColumn("part", F.coalesce(*earliest_fit, F.lit(len(cuts))))
         # Enough files for every core to have a share of each part.
-        self._part_rows, self._cores = size // parts, self._spark.sparkContext.defaultParallelism
-        file_rows = self._part_rows // self._cores
-        writer = rows.withColumn("part", part).write.partitionBy("part")
-        writer.option("maxRecordsPerFile", max(file_rows, _MIN_FILE_ROWS)).parquet(self._waiting)
+        file_rows = max(self._part_rows // self._cores, _MIN_FILE_ROWS)
+        writer = parts.write.partitionBy("part").option("maxRecordsPerFile", file_rows)
+        writer.parquet(self._waiting)
         storage.make_folder(self._spark, self.inbox)
-        self._parts = parts
 
     def stream(self) -> DataFrame:
         """The stream of the rows delivered."""
@@ -50,9 +69,8 @@ class Replay:
         fills. Windows that a part closes are left to the next one, which saves an empty batch.
         """
         useful = max(self._cores, self._part_rows // _MIN_PARTITION_ROWS)
-        partitions = min(useful, shuffle_partitions(self._spark))
         settings = {
-            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.shuffle.partitions": str(min(useful, shuffle_partitions(self._spark))),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
         return Run(checkpoint, drain=True, spark_settings=settings)
@@ -86,20 +104,21 @@ def as_glob(spark: SparkSession, path: str) -> str:
     return f"{parent}{slash}{{{name}}}"
 
 
-def stream_in_place(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def stream_in_place(spark: SparkSession, path: str, batch_files: int = _BATCH_FILES) -> DataFrame:
     """Stream a Parquet table of messages, one file or a folder, from where it lies."""
-    return read_messages(spark, as_glob(spark, path), "parquet", **options)
+    pattern = as_glob(spark, path)
+    return read_messages(spark, pattern, "parquet", maxFilesPerTrigger=str(batch_files))
 
 
 def replay_in_batches(spark: SparkSession, path: str, job: Job, checkpoint: str) -> None:
     """Stream a Parquet table of messages through a job in several batches, in any order.
 
-    The table is copied only if it has too few files to make the batches from.
+    The table is copied only if it has too few files to keep every core busy in every batch.
     """
     messages = spark.read.schema(schemas.MESSAGES).parquet(path)
-    files = len(messages.inputFiles())
-    if files < PARTS:
-        replay_in_order(messages, job, checkpoint)
-    else:
-        stream = stream_in_place(spark, path, maxFilesPerTrigger=str(math.ceil(files / PARTS)))
+    batch_files = min(math.ceil(len(messages.inputFiles()) / _MIN_BATCHES), _BATCH_FILES)
+    if batch_files > 1 and batch_files >= min(spark.sparkContext.defaultParallelism, _BATCH_FILES):
+        stream = stream_in_place(spark, path, batch_files)
         job(stream, Run(checkpoint, drain=True)).awaitTermination()
+    else:
+        replay_in_order(messages, job, checkpoint)

@@ -12,7 +12,7 @@ from minutetally.streaming.runs import Run
 from tests.rows import arrow_table
 
 
-def crash(_flush) -> None:
+def fail(_flush) -> None:
     raise RuntimeError("crash made up for the test")
 
 
@@ -35,9 +35,13 @@ class Feed:
             self.send(*rows)
         job(self.stream, Run(self.checkpoint, drain=True)).awaitTermination()
 
-    def run_with_crash(self, job, *rows: tuple) -> None:
-        """As ``run``, but the job fails after its write and has to replay the batch."""
+    def crash(self, job, *rows: tuple) -> None:
+        """Send the rows, and fail the job after its write but before its progress is recorded."""
         self.send(*rows)
         with pytest.raises(StreamingQueryException, match="crash made up"):
-            job(self.stream, Run(self.checkpoint, drain=True, after_flush=crash)).awaitTermination()
+            job(self.stream, Run(self.checkpoint, drain=True, after_flush=fail)).awaitTermination()
+
+    def run_with_crash(self, job, *rows: tuple) -> None:
+        """As ``run``, but the job crashes once and has to replay the batch."""
+        self.crash(job, *rows)
         self.run(job)

@@ -18,6 +18,7 @@ from minutetally.sources.topic import topic_content
 from minutetally.streaming.counting import CountingSettings, start_counting
 from minutetally.streaming.generator import generate_events
 from minutetally.streaming.runs import Run
+from minutetally.streaming.windows import SlidingCounts
 from tests.feed import Feed
 from tests.rows import bucket, message, tuples
 
@@ -118,6 +119,17 @@ def test_the_command_line_from_new_topic_to_scan(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "export")).count() == len(rows)
 
 
+def test_other_jobs_and_queries_run_from_the_command_line(spark, feed, sample_dir, tmp_path):
+    feed.send(message("12:00", "12:00"))
+    locations = ["--source", str(feed.source), "--table", feed.output]
+    options = ["--checkpoint", feed.checkpoint, "--format", "parquet", "--drain"]
+    main(["stream", "sliding", *locations, *options, "--option", "maxFilesPerTrigger", "1"])
+    assert SlidingCounts(spark, feed.output).read().count() == 5
+
+    main(["query", "type_summary", "--data-dir", sample_dir, "--target", str(tmp_path / "types")])
+    assert spark.read.parquet(str(tmp_path / "types")).where("documented").count() == 5
+
+
 def test_generated_events_are_fresh_unique_and_evenly_typed(spark, sample_dir):
     started = datetime.now(UTC)
     ids, times, types = zip(*tuples(publishing.generate_events(spark, sample_dir)))

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from minutetally import schemas, storage
 from minutetally.sources import topic as topics
@@ -58,6 +59,17 @@ def test_a_log_takes_each_flush_once_and_ignores_abandoned_attempts(spark, tmp_p
     assert tuples(log.read_latest()) == [(1,)]
 
 
+def test_tasks_that_fail_midway_and_are_retried_double_nothing(spark, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor loss made up for the test")
+
+    log = FlushLog(spark, str(tmp_path), "id BIGINT")
+    log.append(spark.range(0, 100, 1, 4).mapInArrow(fail_at_first, "id BIGINT"), Flush("a"))
+    assert tuples(log.read_latest()) == [(number,) for number in range(100)]
+
+
 def test_publishing_needs_a_topic_and_keeps_earlier_messages(spark, tmp_path):
     topic, lines = str(tmp_path / "topic"), frame(spark, [("é",)], "payload STRING")
     with pytest.raises(FileNotFoundError):

@@ -4,7 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from minutetally import schemas
-from minutetally.sources.flush_log import FlushLog
+from minutetally.sources.flush_log import FlushLog, merge_files
+from minutetally.sources.tables import read_table, table_path
+from minutetally.streaming import replay
 from minutetally.streaming.alerts import BaselineSurges, SilenceAlerts, ThresholdAlerts
 from minutetally.streaming.bursts import TypeBursts
 from minutetally.streaming.dedup import DistinctCounts
@@ -12,9 +14,10 @@ from minutetally.streaming.delivery import DeliveryMatch
 from minutetally.streaming.heavy_types import HeavyTypes
 from minutetally.streaming.intake import MessageArchive, Quarantine, Throughput
 from minutetally.streaming.late import LateRouting, RevisionLog
+from minutetally.streaming.runs import start_flushing
 from minutetally.streaming.windows import ArrivalWindows, Rollups
-from tests.feed import Feed, crash
-from tests.rows import at, bucket, count_row, frame, message, tuples
+from tests.feed import Feed, fail
+from tests.rows import at, bucket, count_row, frame, message, tuples, write_tables
 
 NOON = bucket("12:00")
 # A malformed message, made up for the tests.
@@ -68,6 +71,55 @@ def test_a_minute_is_published_after_its_grace_and_never_revised(spark, feed):
     assert tuples(routing.read()) == [(NOON, "Green", 1, 1), (bucket("23:00"), "Green", 1, 0)]
 
 
+def test_a_job_resumes_on_its_merged_files_even_after_a_crash(spark, feed):
+    routing = LateRouting(spark, feed.output)
+    feed.run(routing.start, message("11:00", "11:00"), message("23:00", "11:00"))
+    feed.run(routing.start, message("11:00", "12:00"), message("12:00", "12:00"))
+    feed.crash(routing.start, message("11:00", "12:01"), message("12:00", "12:01"))
+    merge_files(spark, feed.output, f"{feed.output}-merged")
+
+    resumed = LateRouting(spark, f"{feed.output}-merged")
+    feed.run(resumed.start, message("12:00", "12:02"))
+    resumed.close()
+    assert tuples(resumed.read().drop("event_type")) == [
+        (bucket("11:00"), 1, 2),
+        (NOON, 3, 0),
+        (bucket("23:00"), 1, 0),
+    ]
+
+
+def test_state_goes_to_rocksdb_and_the_session_is_left_as_it_was(spark, feed, tmp_path):
+    before = spark.conf.getAll
+    feed.run(RevisionLog(spark, feed.output).start, message("12:00", "12:00"))
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == before
+
+
+def test_a_large_table_is_replayed_in_more_parts(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "_BATCH_ROWS", 200)
+    messages, batches = read_table(spark, awkward_dir, "topic_messages").select("arrival_ts"), []
+
+    def job(stream, run):
+        return start_flushing(stream, run, lambda batch, _: batches.append(tuples(batch)))
+
+    replay.replay_in_order(messages, job, str(tmp_path))
+    assert len(batches) == messages.count() // 200
+    assert [row for batch in batches for row in batch] == tuples(messages)
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(replay, "Replay")
+    files, sizes = 6 * spark.sparkContext.defaultParallelism, []
+    data_dir = write_tables(tmp_path / "data", files, topic_messages=[JUNK] * files)
+
+    def job(stream, run):
+        return start_flushing(stream, run, lambda batch, _: sizes.append(batch.count()))
+
+    topic = table_path(data_dir, "topic_messages")
+    replay.replay_in_batches(spark, topic, job, str(tmp_path / "progress"))
+    assert sizes == [files // 3] * 3
+
+
 def test_seen_events_are_remembered_across_restarts(spark, feed):
     distinct = DistinctCounts(spark, feed.output)
     event = message("12:00:10", "12:00:11")
@@ -89,7 +141,7 @@ def test_rollups_agree_again_after_a_crash_between_their_writes(spark, feed, mon
     rollups, append = Rollups(spark, feed.output), FlushLog.append
 
     def append_except_days(log, rows, flush):
-        return crash(flush) if log.path.endswith("day") else append(log, rows, flush)
+        return fail(flush) if log.path.endswith("day") else append(log, rows, flush)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(FlushLog, "append", append_except_days)

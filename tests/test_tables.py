@@ -15,13 +15,14 @@ from minutetally.sources.flush_log import Flush
 from minutetally.sources.tables import read_table
 from tests.rows import at, bucket, count_row, frame, message, tuples
 
+NEW_COUNTS = "bucket STRING, event_type STRING, event_count BIGINT"
 NOON, T1, T2 = at("12:00"), at("13:00"), at("14:00")
 STORED = [count_row(NOON, "Green", 3, T1, T1), count_row(NOON, "Red", 1, T1, T1)]
 
 
 def counts(spark, **by_type):
     rows = [(bucket(NOON), event_type, count) for event_type, count in by_type.items()]
-    return frame(spark, rows, "bucket STRING, event_type STRING, event_count BIGINT")
+    return frame(spark, rows, NEW_COUNTS)
 
 
 def log(spark, *rows):
@@ -132,6 +133,15 @@ def test_a_cell_store_adds_once_and_sets_damaged_rows_aside(spark, tmp_path):
     assert tuples(store.set_aside()) == [(STORED[1][0], 10)]
 
 
+def test_a_cell_store_finds_rows_dated_at_the_end_of_the_calendar(spark, tmp_path):
+    buckets = ["+10007-03-01T00:00:00.000", "-0001-11-30T00:00:00.000", "9999-12-31T23:59:00.000"]
+    additions = frame(spark, [(label, "Red", 1) for label in buckets], NEW_COUNTS)
+    store = CellStore(spark, str(tmp_path))
+    for number in range(2):
+        store.add(additions, Flush("job", number))
+    assert tuples(store.read().where("qualifier = 'Count'").select("cell_value")) == [("2",)] * 3
+
+
 def test_exported_files_list_the_rows_in_key_order(spark, awkward_dir, tmp_path, many_partitions):
     table = read_table(spark, awkward_dir, "stored_counts")
     listing = export_in_key_order(table, str(tmp_path / "export"))
