@@ -23,8 +23,14 @@ _MARGIN_MINUTES = 60
 _SMOOTH_STEPS = 3
 _MIN_PROGRESS = 0.005
 
-# Errors are scaled so that counting noise gives them a mean square of 1; twice that is a misfit.
+# The mean square error of a misfit, and the error of a peak, in units of counting noise.
 _NOISE = 2.0
+_PEAK = 3.0
+
+# Blurred counts have no more than this share of their events in unexplained peaks.
+_MAX_PEAK_SHARE = 0.1
+
+_RESTORED = "offset ARRAY<BIGINT>, estimated_count ARRAY<DOUBLE>, looks_shifted BOOLEAN"
 
 
 def shift_shares() -> np.ndarray:
@@ -41,6 +47,11 @@ def _trace_back(stored: np.ndarray, rates: np.ndarray, shares: np.ndarray) -> np
     return rates * np.correlate(ratio, shares)
 
 
+def _errors(stored: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Differences on the Anscombe scale, where counting noise has a mean square of 1."""
+    return 2 * (np.sqrt(stored + 0.375) - np.sqrt(expected + 0.375))
+
+
 def _true_rates(stored: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Sharpen a little everywhere, then further only near misfits that noise cannot explain.
 
@@ -50,7 +61,7 @@ def _true_rates(stored: np.ndarray, shares: np.ndarray) -> np.ndarray:
     for _ in range(_SMOOTH_STEPS):
         rates = _trace_back(stored, rates, shares)
     while True:
-        errors = 2 * (np.sqrt(stored + 0.375) - np.sqrt(np.convolve(rates, shares) + 0.375))
+        errors = _errors(stored, np.convolve(rates, shares))
         misfit = np.maximum(np.correlate(errors**2, shares) - _NOISE, 0)
         if not 0 < misfit.sum() < (1 - _MIN_PROGRESS) * previous:
             return rates
@@ -59,6 +70,11 @@ def _true_rates(stored: np.ndarray, shares: np.ndarray) -> np.ndarray:
         previous = misfit.sum()
 
 
+def _looks_shifted(stored: np.ndarray, expected: np.ndarray) -> bool:
+    peaks = _errors(stored, expected) > _PEAK
+    return bool((stored - expected)[peaks].sum() <= _MAX_PEAK_SHARE * stored.sum())
+
+
 def _restore_blocks(offsets: pd.Series, counts: pd.Series) -> pd.DataFrame:
     """Trace back each block's own counts. Its margins only inform, so no event is used twice."""
     shares, restored = shift_shares(), []
@@ -67,10 +83,12 @@ def _restore_blocks(offsets: pd.Series, counts: pd.Series) -> pd.DataFrame:
         is_own = (offset >= 0) & (offset < _BLOCK_MINUTES)
         stored = np.bincount(offset - first, count, last - first)
         own = np.bincount(offset - first, count * is_own, last - first)
-        estimate = _trace_back(own, _true_rates(stored, shares), shares)
+        rates = _true_rates(stored, shares)
+        estimate = _trace_back(own, rates, shares)
         places = np.flatnonzero(estimate)
-        restored.append((places + first, estimate[places]))
-    return pd.DataFrame(restored, columns=["offset", "estimated_count"])
+        plausible = _looks_shifted(stored, np.convolve(rates, shares))
+        restored.append((places + first, estimate[places], plausible))
+    return pd.DataFrame(restored, columns=["offset", "estimated_count", "looks_shifted"])
 
 
 def restore_history(table: DataFrame) -> DataFrame:
@@ -78,9 +96,12 @@ def restore_history(table: DataFrame) -> DataFrame:
 
     Estimates are never negative and each type's total is kept. Counts below 1 are damage and are
     left out. Each day of each type is restored on its own, so no task sees a whole series.
+    ``looks_shifted`` is false on a day with peaks sharper than the blur could have left: it was
+    probably written with the correct reading, and its stored counts are the better guess.
     """
     sound = table.where(F.col("event_count") > 0)
-    restore = F.pandas_udf(_restore_blocks, "offset ARRAY<BIGINT>, estimated_count ARRAY<DOUBLE>")
+    # Marked as not deterministic only so that the optimizer never evaluates it twice.
+    restore = F.pandas_udf(_restore_blocks, _RESTORED).asNondeterministic()
     block_start = F.col("block") * _BLOCK_MINUTES
     entry = F.struct((F.col("minute") - block_start).alias("offset"), "event_count")
     estimates = (
@@ -91,7 +112,8 @@ def restore_history(table: DataFrame) -> DataFrame:
         .agg(F.collect_list(entry).alias("series"))
         .withColumn("restored", restore("series.offset", "series.event_count"))
         .select("*", F.inline(F.arrays_zip("restored.offset", "restored.estimated_count")))
-        .select((block_start + F.col("offset")).alias("minute"), "event_type", "estimated_count")
+        .withColumn("minute", block_start + F.col("offset"))
+        .select("minute", "event_type", "estimated_count", "restored.looks_shifted")
     )
     both = (
         estimates.unionByName(numbered_minutes(sound), allowMissingColumns=True)
@@ -99,6 +121,7 @@ def restore_history(table: DataFrame) -> DataFrame:
         .agg(
             F.zeroifnull(F.sum("event_count")).alias("stored_count"),
             F.zeroifnull(F.sum("estimated_count")).alias("estimated_count"),
+            F.coalesce(F.bool_and("looks_shifted"), F.lit(False)).alias("looks_shifted"),
         )
     )
     return label_minutes(both.withColumn("minute", F.timestamp_micros(F.col("minute") * MINUTE)))

@@ -43,7 +43,8 @@ def approx_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_shifted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the true minute counts behind a cell dump written with the compat reading."""
-    return restore_history(decode_cells(read_table(spark, data_dir, "count_cells")))
+    table = decode_cells(read_table(spark, data_dir, "count_cells"))
+    return restore_history(table)
 
 
 def forecast_hourly_counts(

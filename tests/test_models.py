@@ -142,12 +142,25 @@ def restoration_errors(messages):
 
 
 def test_restoring_brings_shifted_counts_close_to_the_true_ones(spark, sample_dir):
-    errors, restored = restoration_errors(read_table(spark, sample_dir, "topic_messages"))
+    messages = read_table(spark, sample_dir, "topic_messages")
+    errors, restored = restoration_errors(messages)
     assert errors.estimated_count <= 0.25 * errors.stored_count
     totals = restored.groupby("event_type")[["stored_count", "estimated_count"]].sum()
     assert totals.estimated_count.tolist() == pytest.approx(totals.stored_count.tolist())
     assert (restored.estimated_count >= 0).all()
 
+    # The compat reading hardly moves a type whose timestamps are mostly whole seconds.
+    events = pandas(parse_events(messages))
+    fractions = events.event_ts.dt.microsecond.groupby(events.event_type).median()
+    unmoved, busy = fractions.index[fractions == 0], totals.index[totals.stored_count >= 100]
+    assert set(restored.event_type[~restored.looks_shifted]) == set(unmoved) & set(busy)
+
+
+def test_counts_that_were_never_shifted_are_flagged(spark, sample_dir):
+    restored = pandas(restore_history(read_table(spark, sample_dir, "stored_counts")))
+    assert restored.stored_count[restored.looks_shifted].sum() < 0.01 * restored.stored_count.sum()
+    assert restored.looks_shifted.mean() < 0.1
+
 
 def test_a_burst_blurred_across_midnight_is_put_back(spark):
     burst, chance = at("23:55"), np.random.default_rng(2)
