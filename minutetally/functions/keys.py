@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from minutetally.functions.times import MINUTE, utc_instant, utc_seconds_text
+from minutetally.functions.times import utc_instant, utc_minute_text
 
 # A row key is the bucket, this separator and the event type.
 KEY_SEPARATOR = ":"
@@ -20,7 +20,7 @@ _KEY_START = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:00\.000" + KEY_SEPARATOR
 
 def minute_bucket(instant: Column | str) -> Column:
     """The bucket that holds an instant: its UTC minute, as ``yyyy-MM-ddTHH:mm:00.000``."""
-    return F.concat(utc_seconds_text(instant, MINUTE), F.lit(".000"))
+    return F.concat(utc_minute_text(instant), F.lit(":00.000"))
 
 
 def bucket_of(instant: datetime) -> str:

@@ -62,20 +62,26 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(periods_since_epoch(instant, DAY).cast("int"))
 
 
-def utc_seconds_text(instant: Column | str, duration: int = SECOND) -> Column:
-    """Round an instant down to ``duration`` and print it in UTC as ``yyyy-MM-ddTHH:mm:ss``.
+def _digits(instant: Column | str, unit: int, within: int, width: int = 2) -> Column:
+    units = F.call_function("div", time_into(instant, within), F.lit(unit))
+    return F.lpad(units.cast("string"), width, "0")
 
-    ``date_format`` would go through the session zone even for a time without one; a cast does not.
-    """
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    clock = F.timestamp_add("MICROSECOND", F.unix_micros(floor_time(instant, duration)), epoch)
-    return F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
+
+def utc_hour_text(instant: Column | str) -> Column:
+    """Print an instant as ``yyyy-MM-ddTHH``. ``date_format`` would apply the session's zone."""
+    return F.concat(utc_date(instant).cast("string"), F.lit("T"), _digits(instant, HOUR, DAY))
+
+
+def utc_minute_text(instant: Column | str) -> Column:
+    """Print an instant as ``yyyy-MM-ddTHH:mm``."""
+    return F.concat(utc_hour_text(instant), F.lit(":"), _digits(instant, MINUTE, HOUR))
 
 
 def utc_text(instant: Column | str, fraction_digits: int) -> Column:
-    """Print an instant in UTC, in ISO form with no zone and its fraction cut to so many digits."""
-    micros = F.lpad(time_into(instant, SECOND).cast("string"), 6, "0")
-    return F.concat(utc_seconds_text(instant), F.lit("."), F.substring(micros, 1, fraction_digits))
+    """Print an instant as ``yyyy-MM-ddTHH:mm:ss.S``, with its fraction cut to so many digits."""
+    seconds = _digits(instant, SECOND, MINUTE)
+    fraction = _digits(instant, SECOND // 10**fraction_digits, SECOND, fraction_digits)
+    return F.concat(utc_minute_text(instant), F.lit(":"), seconds, F.lit("."), fraction)
 
 
 def utc_instant(text: Column | str) -> Column:

@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutetally.functions.times import SECOND, floor_time
 from minutetally.operators.counts import as_count_rows, merged_columns
 from minutetally.plans.running import with_running
 from minutetally.schemas import KEY
@@ -103,7 +102,6 @@ def change_feed(table: DataFrame, log: DataFrame) -> DataFrame:
         history,
         KEY,
         order=["written_at", "batch_id"],
-        block=floor_time("written_at", SECOND),
         before={"old_count": (F.sum, F.col("event_count"))},
     )
     return totals.where(F.isnotnull("batch_id")).select(

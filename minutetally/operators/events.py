@@ -22,14 +22,16 @@ def read_fields(messages: DataFrame) -> DataFrame:
     """
     payload, fields = F.col("payload"), F.col("_fields")
     is_object = fields["unparsed"].isNull()
-    # After some syntax errors, Spark still returns the fields that it could read.
-    texts = {name: F.when(is_object, fields[name]) for name in ("id", "timestamp", "type")}
+    texts = {
+        "event_id": payloads.string_or_number(payload, "id", fields["id"]),
+        "timestamp_text": fields["timestamp"],
+        "event_type": payloads.string_or_number(payload, "type", fields["type"]),
+    }
     return messages.withColumn("_fields", payloads.event_fields(payload)).select(
         *messages.columns,
         is_object.alias("is_object"),
-        payloads.string_or_number(payload, "id", texts["id"]).alias("event_id"),
-        texts["timestamp"].alias("timestamp_text"),
-        payloads.string_or_number(payload, "type", texts["type"]).alias("event_type"),
+        # After some syntax errors, Spark still returns the fields that it could read.
+        *(F.when(is_object, text).alias(name) for name, text in texts.items()),
     )
 
 

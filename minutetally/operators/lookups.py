@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutetally.functions.keys import row_key
-from minutetally.functions.times import SECOND, floor_time
 from minutetally.operators.cells import count_versions
-from minutetally.plans.running import with_range_blocks, with_running
+from minutetally.plans.running import with_running
 from minutetally.schemas import DEFAULT_FAMILY, KEY
 
 
@@ -51,7 +50,6 @@ def lookup_counts_as_of(
         versions.unionByName(requests, allowMissingColumns=True),
         ["row_key"],
         order=["at", "lookup_id"],
-        block=floor_time("at", SECOND),
         before={"seen": (F.max, F.col("version"))},
         after={"newest": (F.max, F.col("version"))},
     )
@@ -86,16 +84,12 @@ def range_totals(scans: DataFrame, table: DataFrame) -> DataFrame:
     bounds = scans.select(
         "scan_id", "event_type", F.posexplode(F.array(start, stop)).alias("side", "key")
     )
-    # A bound has no event_count, so it sorts ahead of the row with the same key.
-    order = ["key", "event_count", "scan_id"]
     stored_key = F.when(F.isnull("scan_id"), F.col("key"))
+    # A bound has no event_count, so it sorts ahead of the row with the same key.
     sequence = with_running(
-        with_range_blocks(
-            rows.unionByName(bounds, allowMissingColumns=True), ["event_type", *order]
-        ),
+        rows.unionByName(bounds, allowMissingColumns=True),
         ["event_type"],
-        order,
-        block=F.col("block"),
+        order=["key", "event_count", "scan_id"],
         before={
             "rows_before": (F.sum, F.isnull("scan_id").cast("bigint")),
             "events_before": (F.sum, F.col("event_count")),

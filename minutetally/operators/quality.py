@@ -10,7 +10,6 @@ from minutetally.operators.counts import count_by_type, event_minute, label_minu
 from minutetally.operators.events import EVENT_COLUMNS, is_event, parse_messages, read_fields
 from minutetally.plans.fences import fence
 from minutetally.plans.quantiles import exact_quantile, with_places
-from minutetally.plans.running import with_range_blocks
 
 
 def rejection_reason() -> Column:
@@ -52,13 +51,8 @@ def publisher_health(messages: DataFrame) -> DataFrame:
         .groupBy("publisher_id", "delay")
         .agg(F.count("*").alias("messages"))
     )
-    placed = with_places(
-        with_range_blocks(delays, ["publisher_id", "delay"]),
-        ["publisher_id"],
-        value="delay",
-        weight=F.when(delay.isNotNull(), F.col("messages")).otherwise(0),
-        block=F.col("block"),
-    )
+    valid_messages = F.when(delay.isNotNull(), F.col("messages")).otherwise(0)
+    placed = with_places(delays, ["publisher_id"], value="delay", weight=valid_messages)
     return placed.groupBy("publisher_id").agg(
         F.sum("messages").alias("messages"),
         sum_where(delay.isNull(), "messages").alias("dropped"),

@@ -1,11 +1,9 @@
 """Approximate answers from small summaries that merge across tasks, hours and runs."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutetally.functions.times import HOUR, floor_time, micros_between, utc_seconds_text
+from minutetally.functions.times import HOUR, floor_time, micros_between, utc_hour_text
 from minutetally.operators.reports import enclosing_periods
 
 # 2**15 HyperLogLog registers: a standard error of 0.6% in at most 32 KB.
@@ -30,7 +28,7 @@ def hourly_id_sketches(events: DataFrame) -> DataFrame:
     return (
         events.groupBy(floor_time("event_ts", HOUR).alias("hour"))
         .agg(F.count("*").alias("event_count"), ids.alias("ids"))
-        .withColumn("hour", F.substring_index(utc_seconds_text("hour"), ":", 1))
+        .withColumn("hour", utc_hour_text("hour"))
     )
 
 
@@ -74,14 +72,10 @@ def delay_quantiles(events: DataFrame, percents: tuple[int, ...] = (50, 90, 99))
 
 def _id_bits(words: Column) -> list[Column]:
     """The ``word`` of the filter that an id belongs to, and the ``bits`` that it sets there."""
-    digest = F.xxhash64("event_id", F.lit("bits"))
-    # Six bits of the digest pick one of the 64 places.
-    places = (F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_ID))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    return [
-        F.pmod(F.xxhash64("event_id"), words).alias("word"),
-        reduce(lambda left, right: left.bitwiseOR(right), bits).alias("bits"),
-    ]
+    # Each six bits of a second hash pick one of the word's 64 places.
+    places = (f"shiftright(xxhash64(event_id, 'bits'), {6 * n}) & 63" for n in range(_BITS_PER_ID))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({place}))" for place in places))
+    return [F.pmod(F.xxhash64("event_id"), words).alias("word"), bits.alias("bits")]
 
 
 def _filter_words(capacity: int) -> Column:

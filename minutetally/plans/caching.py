@@ -5,11 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from minutetally.session import configured
+
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. The lineage stays, so lost blocks are computed again."""
-    rows.persist()
+    with configured(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

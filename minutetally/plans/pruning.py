@@ -1,8 +1,5 @@
 """Restrict a read of history to the times that a micro-batch touches."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +8,8 @@ from minutetally.functions.times import periods_since_epoch
 _MAX_PERIODS = 10_000
 _MAX_SPANS = 8
 
-# From a first instant up to, but not including, a second.
-Span = tuple[Column, Column]
+# From one time up to, but not including, another, in microseconds since the epoch.
+Span = tuple[int, int]
 
 
 def touched_spans(rows: DataFrame, instant: Column, period: int, margin: int = 0) -> list[Span]:
@@ -31,15 +28,13 @@ def touched_spans(rows: DataFrame, instant: Column, period: int, margin: int = 0
         cuts = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1])
         edges = [*touched[:1], *(edge for cut in cuts for edge in cut), *touched[-1:]]
         runs = zip(edges[::2], edges[1::2])
-    return [
-        (
-            F.timestamp_micros(F.lit(first * period - margin)),
-            F.timestamp_micros(F.lit((last + 1) * period + margin)),
-        )
-        for first, last in runs
-    ]
-
-
-def overlaps(first: Column, last: Column, spans: list[Span]) -> Column:
-    """Whether ``first`` through ``last`` meets any span; a filter that Parquet scans can apply."""
-    return reduce(or_, ((last >= start) & (first < end) for start, end in spans), F.lit(False))
+    return [(first * period - margin, (last + 1) * period + margin) for first, last in runs]
+
+
+def overlaps(first: str, last: str, spans: list[Span]) -> Column:
+    """Whether the time from one column to another meets any span. Parquet scans can apply this."""
+    tests = (
+        f"`{last}` >= timestamp_micros({start}) AND `{first}` < timestamp_micros({end})"
+        for start, end in spans
+    )
+    return F.expr(" OR ".join(tests) or "false")

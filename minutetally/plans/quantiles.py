@@ -9,7 +9,11 @@ from minutetally.plans.running import with_running
 
 
 def with_places(
-    frequencies: DataFrame, keys: Sequence[str], value: str, weight: Column, block: Column
+    frequencies: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: Column,
+    block: Column | None = None,
 ) -> DataFrame:
     """Prepare a table of distinct values and their weights for ``exact_quantile``.
 

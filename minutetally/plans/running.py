@@ -17,7 +17,7 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None = None,
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
@@ -25,9 +25,15 @@ def with_running(
 
     The result is that of a window partitioned by ``keys`` and sorted by ``order``, but the window
     runs on one block of a key at a time. What lies in the other blocks reaches it as a single
-    summary row, computed from map-side partial aggregates. ``block`` must never decrease along
-    ``order``: a time rounded down will do, as will the column that ``with_range_blocks`` adds.
+    summary row, computed from map-side partial aggregates.
+
+    By default the blocks come from ``with_range_blocks``. Its extra pass can be saved by giving a
+    ``block`` that never decreases along ``order`` and is known to hold few rows: for a key's
+    distinct times, their second will do.
     """
+    if block is None:
+        ranged = with_range_blocks(rows, [*keys, *order])
+        return with_running(ranged, keys, order, F.col("block"), before, after).drop("block")
     before, after = before or {}, after or {}
     folds = {**before, **after}
 
@@ -60,8 +66,7 @@ def with_running(
 def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``block``, which cuts the rows along ``order`` into runs of bounded size.
 
-    For orders with no natural unit to round to. The cuts come from a sample, so the result is
-    written out: every later read must see the same blocks.
+    The cuts come from a sample, so the result is written out: every read must see the same blocks.
     """
     block = F.shiftright(F.monotonically_increasing_id(), _LOG_BLOCK_ROWS)
     return materialize(rows.orderBy(*order).withColumn("block", block), "range-blocks")

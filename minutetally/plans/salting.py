@@ -13,7 +13,8 @@ _MAX_LOTS = 1024
 def salt(rows: DataFrame, spread_by: str) -> Column:
     """Deal rows out by a column's value into lots, no more than there are shuffle partitions."""
     lots = min(shuffle_partitions(rows.sparkSession), _MAX_LOTS)
-    return F.pmod(F.xxhash64(spread_by), F.lit(lots))
+    # If the salt could be null, a join would filter one side for it and so compute its input twice.
+    return F.zeroifnull(F.pmod(F.xxhash64(spread_by), F.lit(lots)))
 
 
 def with_group_aggregates(

@@ -9,7 +9,7 @@ from minutetally.functions.keys import bucket_start, minute_bucket
 from minutetally.functions.times import HOUR
 from minutetally.operators.cells import added_versions, current_cells, plan_additions
 from minutetally.plans.caching import cached
-from minutetally.plans.pruning import overlaps, touched_spans
+from minutetally.plans.pruning import touched_spans
 from minutetally.schemas import CELLS, DEFAULT_FAMILY
 from minutetally.sources.flush_log import SNAPSHOT, Flush, FlushLog
 
@@ -19,11 +19,12 @@ def _near(counts: DataFrame) -> Column:
 
     A year outside 0 to 9999 is printed with a sign, and so sorts before all others.
     """
-    key, ranges = F.col("row_key"), []
+    key = F.col("row_key")
+    near = key < "0"
     for span in touched_spans(counts, bucket_start(), HOUR):
-        start, end = map(minute_bucket, span)
-        ranges.append((start, F.when(end < "0", "~").otherwise(end)))
-    return overlaps(key, key, ranges) | (key < "0")
+        start, end = (minute_bucket(F.timestamp_micros(F.lit(micros))) for micros in span)
+        near |= (key >= start) & ((key < end) | (end < "0"))
+    return near
 
 
 class CellStore:

@@ -1,7 +1,6 @@
 """The durable table of counts by minute and type."""
 
 import time
-import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from minutetally.sources.flush_log import SNAPSHOT, Flush, FlushLog
 
 _ENTRIES = (
     "bucket STRING, event_type STRING, event_count BIGINT, created_at TIMESTAMP, "
-    "updated_at TIMESTAMP, write_order BIGINT, batch_id BIGINT"
+    "updated_at TIMESTAMP, first_write BIGINT, last_write BIGINT, batch_id BIGINT"
 )
 
 
@@ -24,9 +23,10 @@ def _fold(entries: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(
             F.sum("event_count").alias("event_count"),
-            F.min_by("created_at", "write_order").alias("created_at"),
-            F.max_by("updated_at", "write_order").alias("updated_at"),
-            F.max("write_order").alias("write_order"),
+            F.min_by("created_at", "first_write").alias("created_at"),
+            F.max_by("updated_at", "last_write").alias("updated_at"),
+            F.min("first_write").alias("first_write"),
+            F.max("last_write").alias("last_write"),
         )
         .where(F.col("event_count") != 0)
     )
@@ -56,7 +56,8 @@ class CountsTable:
     def _append(self, entries: DataFrame, flush: Flush) -> bool:
         if "batch_id" not in entries.columns:
             entries = entries.withColumn("batch_id", F.lit(None).cast("bigint"))
-        return self._log.append(entries.withColumn("write_order", F.lit(time.time_ns())), flush)
+        order = dict.fromkeys(["first_write", "last_write"], F.lit(time.time_ns()))
+        return self._log.append(entries.withColumns(order), flush)
 
     def load(self, rows: DataFrame) -> bool:
         """Start the table from the rows of an existing one. Only the first load has any effect."""
@@ -86,7 +87,7 @@ class CountsTable:
         )
         new_receipts = fresh.drop("change").withColumnRenamed("written_at", "updated_at")
         entries = totals.unionByName(new_receipts, allowMissingColumns=True)
-        self._append(entries, Flush(f"merge-{uuid.uuid4().hex}"))
+        self._append(entries, Flush("merge", time.time_ns()))
 
     def replace_span(
         self, counts: DataFrame, first: str, last: str, now: datetime | None = None
@@ -104,7 +105,7 @@ class CountsTable:
             .agg(F.sum("event_count").alias("event_count"))
             .where(F.col("event_count") != 0)
         )
-        self.add(differences, Flush(f"recount-{uuid.uuid4().hex}"), now)
+        self.add(differences, Flush("recount", time.time_ns()), now)
 
     def compact_into(self, target: str) -> "CountsTable":
         """Write the table to a new location as few large files in key order, and return it."""

@@ -16,7 +16,8 @@ def export_in_key_order(table: DataFrame, path: str) -> DataFrame:
         "*", "_metadata.file_name", "_metadata.row_index"
     )
     sizes = exported.groupBy("file_name").count()
-    rows_before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
+    task = F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("bigint")
+    rows_before = F.sum("count").over(Window.orderBy(task, "file_name")) - F.col("count")
     offsets = sizes.select("file_name", rows_before.alias("rows_before"))
     position = F.col("rows_before") + F.col("row_index") + 1
     return exported.join(offsets, "file_name", "left").select(

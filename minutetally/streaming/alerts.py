@@ -99,6 +99,7 @@ class SilenceAlerts:
             .groupBy("publisher_id", floor_time("arrival_ts", self._patience))
             .agg(F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen"))
         )
+        # Using both columns lets this subquery share the shuffle of the slots.
         clock = slots.agg(F.max(F.greatest("first_seen", "last_seen"))).scalar()
         in_turn = Window.partitionBy("publisher_id").orderBy("last_seen")
         quiet_for = micros_between("last_seen", F.coalesce("resumed_at", clock))

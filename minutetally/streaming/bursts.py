@@ -53,7 +53,7 @@ class TypeBursts:
         )
         with cached(slots):
             spans = touched_spans(slots, F.col("first_ts"), HOUR, margin=2 * self._gap)
-            in_reach = self._log.read().where(overlaps(F.col("first_ts"), F.col("last_ts"), spans))
+            in_reach = self._log.read().where(overlaps("first_ts", "last_ts", spans))
             nearby = _net(in_reach.join(slots, "event_type", "left_semi"))
             withdrawn = nearby.withColumn("event_count", -F.col("event_count"))
             formed = self._join_up(slots.unionByName(nearby))

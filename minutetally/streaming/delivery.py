@@ -48,8 +48,8 @@ class DeliveryMatch:
         self._sightings.append(batch, flush)
         at, is_sent, reach = F.col("at"), F.col("sent"), self._early + self._late
         new, history = self._sightings.read_flush(flush), self._sightings.read()
-        near_arrivals = overlaps(at, at, touched_spans(new.where(~is_sent), at, MINUTE, reach))
-        near_either = overlaps(at, at, touched_spans(new, at, MINUTE, reach))
+        near_arrivals = overlaps("at", "at", touched_spans(new.where(~is_sent), at, MINUTE, reach))
+        near_either = overlaps("at", "at", touched_spans(new, at, MINUTE, reach))
         affected = history.where(is_sent & (near_arrivals | flush.wrote()))
         arrived = thin_to_ids(history.where(~is_sent & near_either), affected)
         self._matches.append(self._recount(affected, arrived), flush)

@@ -40,10 +40,10 @@ def skewed(spark):
 @pytest.mark.parametrize("by_range", [False, True])
 def test_running_aggregates_equal_a_plain_window(skewed, many_partitions, by_range):
     found = with_running(
-        with_range_blocks(skewed, ["key", "place"]) if by_range else skewed,
+        skewed,
         ["key"],
         ["place"],
-        block=F.col("block") if by_range else F.floor(F.col("place") / 7),
+        block=None if by_range else F.floor(F.col("place") / 7),
         before={"total": (F.sum, F.col("value"))},
         after={"least": (F.min, F.col("value"))},
     )
@@ -54,7 +54,7 @@ def test_running_aggregates_equal_a_plain_window(skewed, many_partitions, by_ran
             "least": F.min("value").over(whole_key.rowsBetween(1, Window.unboundedFollowing)),
         }
     )
-    assert tuples(found.drop("block")) == tuples(expected)
+    assert tuples(found) == tuples(expected)
 
 
 def test_range_blocks_split_a_hot_key(skewed, many_partitions):
@@ -74,10 +74,11 @@ def test_spans_cover_every_touched_time(spark, monkeypatch, fetched, prunes):
     monkeypatch.setattr(pruning, "_MAX_PERIODS", fetched)
     times = [(at("12:00") + minutes(step**3),) for step in range(20)]
     times += [(at("00:00", "1970-01-01"),), (at("00:00", "2036-01-01"),)]
-    touched, far = frame(spark, times, "at TIMESTAMP"), F.lit(at("00:00", "2000-01-01"))
-    spans = pruning.touched_spans(touched, F.col("at"), MINUTE)
-    assert touched.where(pruning.overlaps(F.col("at"), F.col("at"), spans)).count() == len(times)
-    assert touched.where(pruning.overlaps(far, far, spans)).isEmpty() == prunes
+    touched = frame(spark, times, "at TIMESTAMP")
+    near = pruning.overlaps("at", "at", pruning.touched_spans(touched, F.col("at"), MINUTE))
+    assert touched.where(near).count() == len(times)
+    untouched = frame(spark, [(at("00:00", "2000-01-01"),)], "at TIMESTAMP")
+    assert untouched.where(near).isEmpty() == prunes
 
 
 def test_counting_reads_one_column_and_shuffles_only_partial_counts(spark, sample_dir, plan):

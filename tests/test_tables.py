@@ -63,12 +63,13 @@ def test_merging_takes_each_delta_once_even_after_compaction(spark, table, tmp_p
 
 
 def test_compaction_keeps_the_rows_and_still_knows_a_replay(spark, table, tmp_path):
+    table.add(counts(spark, Green=1), Flush("earlier-stream"), T2)
     for number in range(3):
         table.add(counts(spark, Green=1), Flush("stream", number), T2)
     compacted = table.compact_into(str(tmp_path / "compact"))
     assert not compacted.add(counts(spark, Green=1), Flush("stream", 2), T2)
     assert tuples(compacted.read()) == tuples(table.read())
-    assert len(list(tmp_path.glob("compact/*/flush=*"))) == 2
+    assert len(list(tmp_path.glob("compact/*/flush=*"))) == 3
     with pytest.raises(FileExistsError):
         table.compact_into(str(tmp_path / "compact"))
 
