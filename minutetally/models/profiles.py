@@ -51,6 +51,7 @@ def cluster_profiles(
     )
     squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # One row per group.
     return assigned.join(F.broadcast(means), "cluster_id").select(
         "event_type", "event_count", "cluster_id", distance.alias("distance")
     )

@@ -102,6 +102,25 @@ SELECT row_key, bucket, event_type, coalesce(event_count, 0) + coalesce(events,
 FROM counts FULL JOIN added USING (row_key, bucket, event_type)"""
 
 
+def compact_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintenance drill: stop the counting job, compact its table, and resume on the copy."""
+    with temporary_folder(spark, "replay") as folder:
+        replay = Replay(read_table(spark, data_dir, "topic_messages"), "arrival_ts", folder)
+        settings = _draining(spark, replay.inbox)
+        settings.open_table(spark).load(read_table(spark, data_dir, "stored_counts"))
+        for part in replay.deliveries():
+            start_counting(spark, settings).awaitTermination()
+            if part == 1:
+                compacted = f"{settings.table}-compacted"
+                settings.open_table(spark).compact_into(compacted)
+                settings = replace(settings, table=compacted)
+    return settings.open_table(spark).read().drop("created_at", "updated_at")
+
+
+COMPACT_COUNTS_TABLE_SQL = f"""
+SELECT * EXCLUDE (created_at, updated_at) FROM ({STREAMING_COUNTS_RESTART_SQL})"""
+
+
 def streaming_counts_to_cells(
     spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY, clock: datetime = WRITE_CLOCK
 ) -> DataFrame:

@@ -68,6 +68,7 @@ def read_messages(
     if source_format in ("parquet", "json"):
         return reader.load(source, schema=schemas.MESSAGES, recursiveFileLookup=True)
     if source_format == "text":
+        require_topic(spark, source)
         messages = _text_messages(reader.load(source, recursiveFileLookup=True))
     elif source_format == "kafka":
         messages = kafka_messages(reader.load(subscribe=source))

@@ -74,7 +74,8 @@ class LateRouting:
 
     A minute closes by the clock of arrival time. A watermark on event time would instead be dragged
     years ahead by one wrong clock. Each flush hands the counts of the open minutes on to the next,
-    so its work does not grow with history. Messages must come in arrival order.
+    so its work does not grow with history. An event that the source holds back until after its
+    minute has closed is late too, whatever its arrival time says.
     """
 
     def __init__(self, spark: SparkSession, path: str, grace_minutes: int = 10):
@@ -83,7 +84,8 @@ class LateRouting:
         self._counts = FlushLog(
             spark,
             f"{path}/counts",
-            "minute TIMESTAMP, event_type STRING, on_time BIGINT, published BOOLEAN",
+            "minute TIMESTAMP, event_type STRING, on_time BIGINT, arrival_ts TIMESTAMP, "
+            "published BOOLEAN",
         )
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
@@ -98,28 +100,31 @@ class LateRouting:
 
     def _write(self, batch: DataFrame, flush: Flush) -> None:
         self._counts.require_sole_writer(flush)
-        is_late = F.col("arrival_ts") >= self._deadline("event_ts")
+        previous = self._counts.read_previous(flush)
+        clock_before = previous.agg(F.max("arrival_ts")).scalar()
+        is_late = F.greatest("arrival_ts", clock_before) >= self._deadline("event_ts")
         with cached(batch):
             self._late.append(batch.where(is_late), flush)
-            clock = batch.agg(F.max("arrival_ts")).scalar()
-            is_due = F.coalesce(clock >= self._deadline("minute"), F.lit(False))
+            arrivals = batch.withColumns({"minute": event_minute(), "on_time": F.lit(1)})
+            clock = F.greatest(clock_before, batch.agg(F.max("arrival_ts")).scalar())
             counts = (
-                batch.where(~is_late)
-                .select(event_minute(), "event_type", F.lit(1).alias("on_time"))
-                .unionByName(self._pending(self._counts.read_previous(flush)))
+                self._still_open(arrivals, ~is_late)
+                .unionByName(self._still_open(previous, ~F.col("published")))
                 .groupBy("minute", "event_type")
-                .agg(F.sum("on_time").alias("on_time"))
-                .withColumn("published", is_due)
+                .agg(F.sum("on_time").alias("on_time"), F.max("arrival_ts").alias("arrival_ts"))
+                .withColumn("published", clock >= self._deadline("minute"))
             )
             self._counts.append(counts, flush)
 
     @staticmethod
-    def _pending(counts: DataFrame) -> DataFrame:
-        return counts.where(~F.col("published")).drop("published")
+    def _still_open(rows: DataFrame, is_open: Column) -> DataFrame:
+        """Blank the other rows rather than drop them: folded into one, they carry the clock on."""
+        counted = ("minute", "event_type", "on_time")
+        return rows.select("arrival_ts", *(F.when(is_open, rows[n]).alias(n) for n in counted))
 
     def close(self) -> None:
         """Once the input has ended and the job has stopped, publish the minutes still open."""
-        pending = self._pending(self._counts.read_latest())
+        pending = self._counts.read_latest().where(~F.col("published"))
         self._counts.append(pending.withColumn("published", F.lit(True)), END_OF_INPUT)
 
     def published(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """How a streaming job is run: where it records progress, when it flushes and how it keeps state."""
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -18,6 +19,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Jobs that share a session start one at a time, so that none sees another's settings.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Run:
@@ -61,7 +65,7 @@ def start_flushing(
 
     # A query copies the session's settings when it starts.
     spark = stream.sparkSession
-    with configured(spark, {**left_open(spark, _STATE_DEFAULTS), **run.spark_settings}):
+    with _STARTING, configured(spark, {**left_open(spark, _STATE_DEFAULTS), **run.spark_settings}):
         return run.writer(stream).outputMode(mode).foreachBatch(on_batch).start()
 
 

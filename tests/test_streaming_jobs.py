@@ -71,6 +71,14 @@ def test_a_minute_is_published_after_its_grace_and_never_revised(spark, feed):
     assert tuples(routing.read()) == [(NOON, "Green", 1, 1), (bucket("23:00"), "Green", 1, 0)]
 
 
+def test_an_event_held_back_by_the_source_does_not_reopen_its_minute(spark, feed):
+    routing = LateRouting(spark, feed.output)
+    feed.run(routing.start, message("12:00", "12:00"), message("12:00", "12:20"))
+    feed.run(routing.start, JUNK)
+    feed.run(routing.start, message("12:00", "12:01"))
+    assert tuples(routing.read()) == [(NOON, "Green", 1, 2)]
+
+
 def test_a_job_resumes_on_its_merged_files_even_after_a_crash(spark, feed):
     routing = LateRouting(spark, feed.output)
     feed.run(routing.start, message("11:00", "11:00"), message("23:00", "11:00"))
