@@ -10,6 +10,7 @@ from minutetally.storage import materialize
 # An aggregate that can be applied to its own results (sum, min or max), and the value to fold.
 Fold = tuple[Callable[[str], Column], Column]
 
+# A range block has at most 2**16 rows.
 _LOG_BLOCK_ROWS = 16
 
 

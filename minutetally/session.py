@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's own default, INT96, has no statistics, so filters on time could not skip any data.
+PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _SESSION_DEFAULTS = {
+    **PARQUET_DEFAULTS,
     # The library works in any zone; UTC only makes printed times match the buckets.
     "spark.sql.session.timeZone": "UTC",
     # Parsing costs far more than opening a file, so small inputs are worth splitting finely.

@@ -55,7 +55,8 @@ class CellStore:
             nearby = self._cells.read().where(_near(counts))
             with cached(plan_additions(nearby, counts, self.family)) as planned:
                 self._set_aside.append(planned.where("damaged"), flush)
-                return self._cells.append(added_versions(planned, clock, self.family), flush)
+                in_key_order = planned.sortWithinPartitions("row_key")
+                return self._cells.append(added_versions(in_key_order, clock, self.family), flush)
 
     def read(self) -> DataFrame:
         """The current value of every cell in the store's family."""

@@ -1,6 +1,7 @@
 """An append-only Parquet table to which each flush is added exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,7 +52,7 @@ class FlushLog:
 
     def append(self, rows: DataFrame, flush: Flush) -> bool:
         """Add the rows of a flush all at once, or return False if it has been written before."""
-        write = rows.select(*self._columns).write.parquet
+        write = partial(storage.write_parquet, rows.select(*self._columns))
         return storage.write_once(self.spark, self._folder(flush), write)
 
     def _read(self, folder: str, schema: str) -> DataFrame:
@@ -71,7 +72,7 @@ class FlushLog:
         return self.read_flush(Flush(flush.writer, flush.number - 1))
 
     def latest_flushes(self) -> list[Flush]:
-        """The last flush of each writer. The snapshot, which stands for the past, is none."""
+        """The last flush of each writer. The snapshot of a compacted log does not count."""
         writers = set(_partitions(self.spark, self.path, "writer")) - {SNAPSHOT.writer}
         numbers = {
             writer: _partitions(self.spark, f"{self.path}/writer={writer}", "flush")

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from minutetally.session import PARQUET_DEFAULTS, configured, left_open
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
@@ -78,9 +80,16 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     return True
 
 
+def write_parquet(rows: DataFrame, path: str, **options: str | int) -> None:
+    """Write ``rows`` to a new folder; ``options`` are those of ``DataFrameWriter.save``."""
+    spark = rows.sparkSession
+    with configured(spark, left_open(spark, PARQUET_DEFAULTS)):
+        rows.write.save(path, "parquet", **options)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it as read back. ``path`` must not exist."""
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -57,7 +57,8 @@ class TypeBursts:
             nearby = _net(in_reach.join(slots, "event_type", "left_semi"))
             withdrawn = nearby.withColumn("event_count", -F.col("event_count"))
             formed = self._join_up(slots.unionByName(nearby))
-            self._log.append(_net(formed.unionByName(withdrawn)), flush)
+            changes = _net(formed.unionByName(withdrawn))
+            self._log.append(changes.sortWithinPartitions("first_ts"), flush)
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         in_turn = Window.partitionBy("event_type").orderBy("first_ts")

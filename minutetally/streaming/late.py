@@ -31,12 +31,16 @@ class RevisionLog:
         )
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Count a stream per key, and per key and arrival window, in one stateful aggregation."""
-        key = ["minute", "event_type"]
+        """Count a stream per key (with no window) and per late window, in a single aggregation."""
+        window, no_window = F.col("window_start"), F.lit(None).cast("timestamp")
+        counted_in = F.when(window > F.col("minute"), F.array(no_window, window)).otherwise(
+            F.array(no_window)
+        )
         counts = (
             parse_events(messages)
             .select(event_minute(), "event_type", arrival_window())
-            .groupingSets([key, [*key, "window_start"]], *key, "window_start")
+            .withColumn("window_start", F.explode(counted_in))
+            .groupBy("minute", "event_type", "window_start")
             .count()
         )
         return start_logging(counts, run, self._log, self._entries)
@@ -51,9 +55,12 @@ class RevisionLog:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         total = F.sum(F.when(F.isnull("window_start"), count).otherwise(-count)).over(later)
-        lateness = minutes_between("minute", "window_start")
-        changes = updated.withColumns({"minutes_late": lateness, "added": count, "total": total})
-        return label_minutes(changes.dropna(subset="window_start"))
+        entry = {
+            "minutes_late": minutes_between("minute", "window_start"),
+            "added": F.when(F.isnotnull("window_start"), count),
+            "total": F.coalesce(total, count),
+        }
+        return label_minutes(updated.withColumns(entry))
 
     def totals(self) -> DataFrame:
         """The current total of every key."""

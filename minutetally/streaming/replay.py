@@ -53,8 +53,7 @@ class Replay:
         parts = rows.withColumn("part", F.coalesce(*earliest_fit, F.lit(len(cuts))))
         # Enough files for every core to have a share of each part.
         file_rows = max(self._part_rows // self._cores, _MIN_FILE_ROWS)
-        writer = parts.write.partitionBy("part").option("maxRecordsPerFile", file_rows)
-        writer.parquet(self._waiting)
+        storage.write_parquet(parts, self._waiting, partitionBy="part", maxRecordsPerFile=file_rows)
         storage.make_folder(self._spark, self.inbox)
 
     def stream(self) -> DataFrame:
@@ -67,11 +66,13 @@ class Replay:
 
         Stateful shuffles are not merged at run time, so they get no more partitions than a part
         fills. Windows that a part closes are left to the next one, which saves an empty batch.
+        State is saved whole, because each restart would otherwise redo all the changes so far.
         """
         useful = max(self._cores, self._part_rows // _MIN_PARTITION_ROWS)
         settings = {
             "spark.sql.shuffle.partitions": str(min(useful, shuffle_partitions(self._spark))),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
         }
         return Run(checkpoint, drain=True, spark_settings=settings)
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -42,6 +43,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert not Path(folder).exists()
 
 
+def test_times_are_written_with_statistics_to_prune_by(spark, tmp_path):
+    rows = frame(spark, [(at("12:00"),)], "at TIMESTAMP").coalesce(1)
+    storage.write_table(rows, str(tmp_path / "out"))
+    (file,) = tmp_path.glob("out/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).statistics.max == at("12:00")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
