@@ -1,11 +1,11 @@
 """A durable store of versioned text cells, laid out like a wide-column table."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutetally.functions.keys import bucket_start, minute_bucket
+from minutetally.functions.keys import bucket_of, bucket_start
 from minutetally.functions.times import HOUR
 from minutetally.operators.cells import added_versions, current_cells, plan_additions
 from minutetally.plans.caching import cached
@@ -14,6 +14,14 @@ from minutetally.schemas import CELLS, DEFAULT_FAMILY
 from minutetally.sources.flush_log import SNAPSHOT, Flush, FlushLog
 
 
+def _key_bound(micros: int) -> str:
+    """Text that sorts just before the row keys of a time, or beyond all dated keys."""
+    try:
+        return bucket_of(datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros))
+    except OverflowError:
+        return "" if micros < 0 else "~"
+
+
 def _near(counts: DataFrame) -> Column:
     """A filter on ``row_key``, fit for the Parquet scan, that passes the rows of these counts.
 
@@ -21,9 +29,8 @@ def _near(counts: DataFrame) -> Column:
     """
     key = F.col("row_key")
     near = key < "0"
-    for span in touched_spans(counts, bucket_start(), HOUR):
-        start, end = (minute_bucket(F.timestamp_micros(F.lit(micros))) for micros in span)
-        near |= (key >= start) & ((key < end) | (end < "0"))
+    for start, end in touched_spans(counts, bucket_start(), HOUR):
+        near |= (key >= _key_bound(start)) & (key < _key_bound(end))
     return near
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from minutetally.session import build_session, configured
 from tests.awkward import awkward_tables
-from tests.rows import write_tables
+from tests.rows import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,10 +51,4 @@ def configure(spark):
 
 @pytest.fixture
 def many_partitions(configure):
-    """Plan small tables as if they were large: no merged partitions, no automatic broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_IF_LARGE)

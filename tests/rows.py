@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from minutetally.sources.tables import TABLES, table_path
 
+# Settings that plan small tables like large ones: no merged partitions, no automatic broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "BOOLEAN": pa.bool_(),

@@ -1,12 +1,15 @@
 """Every query against the SQL statement beside it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from minutetally.queries import counting, parsing
 from minutetally.queries.catalog import all_queries
+from minutetally.session import configured
 from tests.compare import assert_same, run_sql
+from tests.rows import AS_IF_LARGE
 
 STATEMENTS = {
     query: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
@@ -17,15 +20,21 @@ UNSTATED = [query for query, sql in STATEMENTS.items() if not sql]
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED)
-class TestQueryMatchesItsSql:
-    def test_on_the_sample(self, spark, sample_dir, query, statement):
-        assert_same(query(spark, sample_dir), run_sql(statement, sample_dir))
-
-    def test_on_awkward_rows(self, spark, awkward_dir, many_partitions, query, statement):
-        assert_same(query(spark, awkward_dir), run_sql(statement, awkward_dir))
-
-    def test_on_empty_tables(self, spark, empty_dir, query, statement):
-        assert_same(query(spark, empty_dir), run_sql(statement, empty_dir))
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, query, statement):
+    """The three data folders are checked side by side, since none of them fills the cores."""
+
+    def check(data_dir, settings):
+        session = spark.newSession()
+        try:
+            with configured(session, settings):
+                assert_same(query(session, data_dir), run_sql(statement, data_dir))
+        except BaseException as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    cases = {sample_dir: {}, awkward_dir: AS_IF_LARGE, empty_dir: {}}
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, cases, cases.values()))
 
 
 @pytest.mark.parametrize("tables_fixture", ["sample_dir", "awkward_dir"])
