@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutetally.functions.keys import bucket_start
@@ -11,6 +11,7 @@ from minutetally.operators.counts import sum_where
 from minutetally.storage import materialize
 
 _HOURS = range(24)
+_NEIGHBOURS = 2
 
 
 def daily_profiles(table: DataFrame, min_events: int) -> DataFrame:
@@ -26,10 +27,19 @@ def daily_profiles(table: DataFrame, min_events: int) -> DataFrame:
     )
 
 
+def _smoothed(profile: Column) -> Column:
+    """Average each hour with its neighbours, so that types group by their rhythm, not by noise."""
+    offsets = range(-_NEIGHBOURS, _NEIGHBOURS + 1)
+    return F.transform(
+        profile,
+        lambda _, hour: sum(profile[(hour + n + 24) % 24] for n in offsets) / len(offsets),
+    )
+
+
 def _assign(profiles: DataFrame, groups: int, restarts: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("profile"))
+    points = profiles.withColumn("features", array_to_vector(_smoothed(F.col("profile"))))
     # The block solver fails when there are fewer different profiles than groups.
     k_means = KMeans(k=groups, predictionCol="cluster_id", solver="row")
     models = (k_means.setSeed(seed).fit(points) for seed in range(restarts))

@@ -6,7 +6,7 @@ rhythms of all types are learned in one aggregation.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutetally.functions.times import DAY, time_into
@@ -15,12 +15,21 @@ from minutetally.operators.reports import hourly_totals
 # For each harmonic, the active minutes at which it gets half its weight. Rare types stay flat.
 _HALF_TRUST = {1: 8, 2: 128}
 _QUIETEST = 0.1
+_BUSY_QUANTILE = 0.9
+_FLOOD_FACTOR = 2.0
 _WAVES = {"cos": F.cos, "sin": F.sin}
 
 
 def hourly_activity(table: DataFrame) -> DataFrame:
-    """Each type's events and active minutes per hour."""
-    return hourly_totals(table, F.count("*").alias("active_minutes"))
+    """Each type's events and active minutes per hour.
+
+    ``tamed_count`` is the count held to a few times that of the type's busy hours, so that one
+    flood or corrupt count cannot set the whole rhythm.
+    """
+    busy_hour = F.percentile_approx("event_count", _BUSY_QUANTILE)
+    ceiling = busy_hour.over(Window.partitionBy("event_type")) * _FLOOD_FACTOR
+    hourly = hourly_totals(table, F.count("*").alias("active_minutes"))
+    return hourly.withColumn("tamed_count", F.least("event_count", ceiling))
 
 
 def _terms(hour: Column | str) -> dict[str, tuple[int, Column]]:
@@ -37,11 +46,11 @@ def fit_rhythm() -> list[Column]:
 
     Events come in clumps; the mean count of an active minute stands for their size.
     """
-    events, minutes = F.sum("event_count"), F.sum("active_minutes")
+    events, minutes = F.sum("tamed_count"), F.sum("active_minutes")
     coefficients = []
     for name, (harmonic, wave) in _terms("hour_start").items():
         trust = minutes / (minutes + _HALF_TRUST[harmonic])
-        coefficients.append((trust * 2 * F.sum(wave * F.col("event_count")) / events).alias(name))
+        coefficients.append((trust * 2 * F.sum(wave * F.col("tamed_count")) / events).alias(name))
     return [*coefficients, (events / minutes).alias("clump")]
 
 

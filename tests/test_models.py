@@ -119,7 +119,7 @@ def test_incident_scores_rank_later_verdicts(spark, sample_dir):
     verdicts = pandas(read_table(spark, sample_dir, "reviewed_hours").dropna())
     scored = pandas(estimates.detect_incidents(spark, sample_dir)).merge(verdicts, on="review_id")
     margins = np.subtract.outer(*(scored.score[scored.incident == kind].values for kind in (1, 0)))
-    assert np.mean(np.sign(margins) + 1) / 2 >= 0.8
+    assert np.mean(np.sign(margins) + 1) / 2 >= 0.88
 
 
 def test_later_verdicts_do_not_affect_incident_scores(spark, awkward_dir):

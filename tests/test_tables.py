@@ -153,6 +153,13 @@ def test_exported_files_list_the_rows_in_key_order(spark, awkward_dir, tmp_path,
     assert tuples(listing["position", "row_key"]) == list(enumerate(exported, start=1))
 
 
+def test_the_busiest_spelling_wins_and_a_tie_goes_to_the_least(spark):
+    totals = {"red": 2, "Red ": 2, "RED": 1, "\tred": 1, "Écru": 1, "écru": 5, "e\u0301cru": 1}
+    table = frame(spark, [count_row(NOON, *entry) for entry in totals.items()], schemas.COUNTS)
+    merged = dict(tuples(maintenance.merge_spellings(table)["event_type", "event_count"]))
+    assert merged == {"Red ": 5, "\tred": 1, "écru": 6, "e\u0301cru": 1}
+
+
 @pytest.mark.parametrize(
     ("name", "prepare", "rewrite"),
     [
