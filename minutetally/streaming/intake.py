@@ -21,7 +21,10 @@ class MessageArchive:
         self._spark, self._path = spark, path
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Archive a stream. Spark's file sink records its files, so a restart doubles nothing."""
+        """Archive a stream. Spark's file sink records its files, so a restart doubles nothing.
+
+        Only the checkpoint and the trigger of ``run`` apply to that sink.
+        """
         arrival = F.col("arrival_ts")
         folders = {"arrival_date": utc_date(arrival), "arrival_hour": hour_of_day(arrival)}
         writer = run.writer(messages.withColumns(folders)).partitionBy(*folders)
