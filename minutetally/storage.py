@@ -36,15 +36,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """List the names of the folders directly inside ``path``."""
+def _names(spark: SparkSession, path: str, folders: bool) -> list[str]:
     file_system, location = _locate(spark, path)
     entries = file_system.listStatus(location)
-    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory() == folders]
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """List the names of the folders directly inside ``path``."""
+    return _names(spark, path, folders=True)
+
+
+def files(spark: SparkSession, path: str) -> list[str]:
+    """List the names of the files directly inside ``path``."""
+    return _names(spark, path, folders=False)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder."""
+    """Rename a file or folder."""
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
