@@ -1,12 +1,25 @@
 """The operators with production settings, each applied to the whole of a table in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutetally.llm.capture_index import capture_histories, index_archives
 from minutetally.llm.decontamination import find_contamination
+from minutetally.llm.licences import fit_licence_model, scan_licences
 from minutetally.llm.near_duplicates import find_near_duplicates
+from minutetally.llm.neighbours import build_graph, search_graph
+from minutetally.llm.packing import cut_pieces, pack_pieces
+from minutetally.llm.quality import score_quality
 from minutetally.llm.repeats import find_repeats
 from minutetally.llm.tables import read_table
+from minutetally.llm.tokenizer import load_encoder
+from minutetally.llm.warc import write_archives
+from minutetally.storage import temporary_folder
+
+# The lowest score of a document that counts as good.
+GOOD_SCORE = 0.3
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +36,74 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that each document states, with the paragraphs that state them."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licences(docs, fit_licence_model(docs))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share four fifths of their word pairs, and keep each group's first."""
     docs = read_table(spark, data_dir, "documents")
     return find_near_duplicates(docs, shingle_words=2).drop("version")
 
 
+def _held_out() -> Column:
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 5, F.lit(0))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels to learn from. A fifth of the ids is held out, to measure the classifier by."""
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model learned from the training labels."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, training_labels(spark, data_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 nearest for each whose id is divisible by 20."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return search_graph(build_graph(rows), rows.where("vec_id % 20 = 0"), k=20)
+
+
+def archived_captures(
+    spark: SparkSession, data_dir: str, crawled_at: datetime = datetime(2024, 3, 10, tzinfo=UTC)
+) -> DataFrame:
+    """Write the pages as WARC archives, and list the captures as read back from their merged index."""
+    pages = read_table(spark, data_dir, "pages").withColumn("fetched_at", F.lit(crawled_at))
+    with temporary_folder(spark, "crawl") as folder:
+        write_archives(pages, f"{folder}/archives")
+        index = index_archives(spark, f"{folder}/archives")
+    return capture_histories(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "visit"
+    )
+
+
+ARCHIVED_CAPTURES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha1(coalesce(html, '')) AS payload_digest
+    FROM pages
+), grouped AS (
+    SELECT *, max(page_id) OVER (PARTITION BY payload_digest) AS original,
+           payload_bytes >= 1000 AND page_id IS DISTINCT FROM original AS revisits
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN revisits THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN revisits THEN original END AS refers_to
+FROM grouped
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 50-byte string that an earlier document holds, and digest what is left."""
     removed = F.aggregate(
@@ -41,3 +116,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 2,048 tokens; give each piece's place and checksum."""
+    pieces = cut_pieces(docs, load_encoder(docs.sparkSession))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``packing_layout`` of all documents."""
+    return packing_layout(read_table(spark, data_dir, "documents"))
