@@ -123,6 +123,8 @@ def _encode_each(tokenizer: Tokenizer, token_bytes: np.ndarray, texts: pa.Array)
     Neighbours go to the tokenizer as one text wherever it would split them again, and are then told
     apart by the number of bytes that their tokens stand for.
     """
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     data, bounds = flat_bytes(texts)
     separate = ~np.isin(bounds, _cuts(data, bounds[:0]), kind="table")
     separate[::_PER_TEXT] = separate[-1] = True
