@@ -10,13 +10,34 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parser's own limits on depth and length would reject an event for a field that is ignored.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
+# Its limit on the length of a field name is the one that cannot be lifted.
+_MAX_NAME_LENGTH = 50_000
 _MARKER = "s"
-_STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"?'
 
 
 def _mark_strings(payload: Column) -> Column:
-    return F.regexp_replace(payload, _STRING_LITERAL, f'"{_MARKER}$1')
+    return F.regexp_replace(payload, f'(?s)"({_STRING_REST})', f'"{_MARKER}$1')
+
+
+def _without_long_names(payload: Column) -> Column:
+    """In a payload large enough to exceed the limit, empty the valid names that no event needs."""
+    character = r'[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}'
+    long_name = rf'(")(?:{character}){{16,}}+(")(?=[ \t\r\n]*+:)'
+    emptied = F.regexp_replace(payload, f'(?s){long_name}|("{_STRING_REST})', "$1$2$3")
+    return F.when(F.octet_length(payload) >= _MAX_NAME_LENGTH, emptied).otherwise(payload)
+
+
+def _quote_fractions(payload: Column) -> Column:
+    """Turn the numbers of a valid payload that are not whole into strings, as they are written."""
+    skipped = rf'(?:"{_STRING_REST}|-?\d++(?![.eE])|[^"\d-]++)*+'
+    return F.regexp_replace(payload, rf"(?s)\G({skipped})(-?\d[\d.eE+-]*+)", '$1"$2"')
 
 
 def _kind(marked_value: Column) -> Column:
@@ -47,25 +68,37 @@ def event_fields(payload: Column) -> Column:
     ``unparsed`` field is set if the payload starts with anything but a complete, strict object.
     """
     return F.from_json(
-        payload,
+        _without_long_names(payload),
         "id STRING, timestamp STRING, type STRING, unparsed STRING",
         {**_STRICT, "columnNameOfCorruptRecord": "unparsed"},
     )
 
 
+def _string_field(payload: Column, name: str) -> Column:
+    """A top-level field if it is a JSON string, else null. This parses the payload again."""
+    marked = _mark_strings(_without_long_names(payload))
+    value = F.from_json(marked, f"{_MARKER}{name} STRING", _STRICT)[f"{_MARKER}{name}"]
+    return F.get(F.regexp_extract_all(value, F.lit(f"(?s)^{_MARKER}(.*)")), 0)
+
+
 def is_string_field(payload: Column, name: str) -> Column:
     """Whether a top-level field is a JSON string. This parses the payload again."""
-    marked = F.from_json(_mark_strings(payload), f"{_MARKER}{name} STRING", _STRICT)
-    return marked[f"{_MARKER}{name}"].startswith(_MARKER)
+    return _string_field(payload, name).isNotNull()
 
 
 def string_or_number(payload: Column, name: str, text: Column) -> Column:
-    """Keep the ``text`` of field ``name`` unless the field is a boolean, an object or an array.
+    """The ``text`` of field ``name`` if it is a string or a number, the latter as it was written.
 
-    Only the rare texts that look like one of those pay for a second parse.
+    Only rare texts pay for a second parse: those that look like a boolean, an object or an array,
+    or like what the parser prints for a number that is not whole.
     """
-    doubtful = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
-    return F.when(doubtful, F.when(is_string_field(payload, name), text)).otherwise(text)
+    doubtful = (
+        text.isin("true", "false", '"Infinity"', '"-Infinity"')
+        | text.startswith("{")
+        | text.startswith("[")
+        | (text.contains(".") & text.rlike(r"^-?\d++\.\d++(E-?\d++)?\z"))
+    )
+    return F.when(doubtful, _string_field(_quote_fractions(payload), name)).otherwise(text)
 
 
 def outline(payload: Column) -> Column:
@@ -94,11 +127,13 @@ def field_kinds(payload: Column) -> Column:
 def array_objects(payload: Column) -> Column:
     """The JSON texts of the objects directly inside the array that a payload starts with.
 
-    Null if the payload does not start with a complete, strict array.
+    Numbers that are not whole become strings, to keep their spelling. Null if the payload does not
+    start with a complete, strict array.
     """
+    readable = _without_long_names(payload)
     objects = F.zip_with(
-        F.from_json(payload, "ARRAY<STRING>", _STRICT),
-        F.from_json(_mark_strings(payload), "ARRAY<STRING>", _STRICT),
+        F.from_json(_quote_fractions(readable), "ARRAY<STRING>", _STRICT),
+        F.from_json(_mark_strings(readable), "ARRAY<STRING>", _STRICT),
         lambda text, marked: F.when(marked.startswith("{"), text),
     )
     return F.when(opens_with(payload, "["), F.array_compact(objects))

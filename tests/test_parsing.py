@@ -71,6 +71,27 @@ def test_which_messages_are_kept_and_why_the_others_are_not(spark):
     assert found == [(event_type, reason) for _, event_type, reason in CASES]
 
 
+def test_ignored_fields_may_exceed_the_usual_limits_of_the_parser(spark):
+    name = "n\\u00e9" * 26_000
+    valid = [f'"x":{"[" * 1100}{"]" * 1100}', f'"x":{"7" * 1100}', f'"x":{{"{name}" :1}}']
+    invalid = [f'"{name}\\q":1', f'"{name}\t":1']
+    payloads = [f'{{{extra},"id":1.50,{STAMP},"type":"{name}"}}' for extra in valid + invalid]
+    kept = events.parse_events(messages(spark, payloads))["message_id", "event_id", "event_type"]
+    assert tuples(kept) == [(number, "1.50", "né" * 26_000) for number in range(len(valid))]
+
+
+def test_numbers_are_kept_as_they_were_written(spark):
+    numbers = "1.50 1e2 12345678.5 0.12345678901234567890 1e400 -0.0 -1E-400 7".split()
+    payloads = [f'{{"x":"1.0\\"","id":{text},{STAMP},"type": {text} }} 1.' for text in numbers]
+    parsed = events.parse_events(messages(spark, payloads))["event_id", "event_type"]
+    assert tuples(parsed) == sorted(zip(numbers, numbers))
+
+    arrays = [f"[{text.removesuffix(' 1.')}]" for text in payloads]
+    spaced = [text.replace("T12", " 12") for text in payloads]
+    recovered = quality.recover_counts(messages(spark, arrays + spaced))
+    assert tuples(recovered.drop("bucket")) == sorted((text, 2) for text in numbers)
+
+
 def strict_value(text, kind):
     def refuse(name):
         raise ValueError(name)
