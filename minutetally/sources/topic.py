@@ -9,6 +9,13 @@ from minutetally import schemas, storage
 
 SOURCE_FORMATS = ("text", "parquet", "json", "kafka")
 
+# Spark would skip files over a week older than the newest, such as those of a restored archive.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
+# A backlog is read in batches of this size, so that a crash loses no more work than one of them.
+BATCH_BYTES = 256 << 30
+_BATCH_RECORDS = 1_000_000_000
+
 
 def create_topic(spark: SparkSession, topic: str) -> None:
     """Create an empty topic folder, which must not exist yet."""
@@ -63,8 +70,16 @@ def read_messages(
     ``text`` is a topic folder, where a message arrives when its file is written. ``parquet`` and
     ``json`` are folders of messages with their envelopes. ``kafka`` names a topic and needs Spark's
     Kafka connector. A source without an envelope gives null message and publisher ids.
+
+    Files of any age are read, and batches are bounded unless ``options`` bound them otherwise.
     """
-    reader = spark.readStream.format(source_format).options(**options)
+    if source_format == "kafka":
+        defaults = {"maxOffsetsPerTrigger": _BATCH_RECORDS}
+    elif "maxfilespertrigger" in map(str.lower, options):
+        defaults = ANY_FILE_AGE
+    else:
+        defaults = {**ANY_FILE_AGE, "maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.format(source_format).options(**defaults).options(**options)
     if source_format in ("parquet", "json"):
         return reader.load(source, schema=schemas.MESSAGES, recursiveFileLookup=True)
     if source_format == "text":
