@@ -14,9 +14,11 @@ from minutetally.streaming.runs import Run, start_flushing
 def random_events(rows: DataFrame) -> DataFrame:
     """Make an event per row: a random UUID, the current time and a documented type at random."""
     choice = F.floor(F.rand() * len(DOCUMENTED_TYPES)).cast("int")
+    # ``current_timestamp`` is read once per query, which would put a whole load into one minute.
+    now = F.reflect(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp")
     return rows.select(
         F.uuid().alias("event_id"),
-        F.current_timestamp().alias("event_ts"),
+        now.alias("event_ts"),
         F.get(F.lit(list(DOCUMENTED_TYPES)), choice).alias("event_type"),
     )
 
