@@ -9,17 +9,15 @@ from minutetally.functions.times import MINUTE, micros_between
 from minutetally.operators.counts import event_minute, label_minutes
 from minutetally.storage import materialize
 
-# A minute with over three times the 90th percentile is a flood, which drains at its own pace.
-_FLOOD_QUANTILE = 0.9
-_FLOOD_FACTOR = 3
 
-
-def _fit_late_events(settled: DataFrame) -> tuple[float, float]:
+def _fit_late_events(
+    settled: DataFrame, flood_quantile: float, flood_factor: float
+) -> tuple[float, float]:
     """Regress the events still to come on the early count; return intercept and slope."""
-    usual = settled.agg(F.percentile("settled_count", _FLOOD_QUANTILE)).scalar()
+    usual = settled.agg(F.percentile("settled_count", flood_quantile)).scalar()
     late = F.col("settled_count") - F.col("early_count")
     intercept, slope, mean = (
-        settled.where(F.col("settled_count") <= usual * _FLOOD_FACTOR)
+        settled.where(F.col("settled_count") <= usual * flood_factor)
         .agg(F.regr_intercept(late, "early_count"), F.regr_slope(late, "early_count"), F.avg(late))
         .first()
     )
@@ -27,12 +25,18 @@ def _fit_late_events(settled: DataFrame) -> tuple[float, float]:
 
 
 def nowcast_totals(
-    events: DataFrame, start: datetime, end: datetime, settle_minutes: int = 60
+    events: DataFrame,
+    start: datetime,
+    end: datetime,
+    settle_minutes: int = 60,
+    flood_quantile: float = 0.9,
+    flood_factor: float = 3,
 ) -> DataFrame:
     """Predict the totals of the minutes from ``start`` until ``end``, beside their true values.
 
     A total counts as settled ``settle_minutes`` after its minute starts. The model learns only from
-    minutes that had settled by ``start``.
+    minutes that had settled by ``start``, and not from floods, which drain at their own pace: those
+    above ``flood_factor`` times the ``flood_quantile`` of all minutes.
     """
     age, early = micros_between("minute", "arrival_ts"), F.col("early_count")
     minutes = materialize(
@@ -47,7 +51,8 @@ def nowcast_totals(
     )
     minute = F.col("minute")
     last_settled = start - timedelta(minutes=settle_minutes)
-    intercept, slope = _fit_late_events(minutes.where(minute <= last_settled))
+    settled = minutes.where(minute <= last_settled)
+    intercept, slope = _fit_late_events(settled, flood_quantile, flood_factor)
     predicted = early + F.greatest(early * slope + intercept, F.lit(0.0))
     wanted = minutes.where((minute >= start) & (minute < end))
     return label_minutes(wanted.withColumn("predicted", predicted))

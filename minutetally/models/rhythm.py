@@ -15,19 +15,19 @@ from minutetally.operators.reports import hourly_totals
 # For each harmonic, the active minutes at which it gets half its weight. Rare types stay flat.
 _HALF_TRUST = {1: 8, 2: 128}
 _QUIETEST = 0.1
-_BUSY_QUANTILE = 0.9
-_FLOOD_FACTOR = 2.0
 _WAVES = {"cos": F.cos, "sin": F.sin}
 
 
-def hourly_activity(table: DataFrame) -> DataFrame:
+def hourly_activity(
+    table: DataFrame, busy_quantile: float = 0.9, flood_factor: float = 2.0
+) -> DataFrame:
     """Each type's events and active minutes per hour.
 
-    ``tamed_count`` is the count held to a few times that of the type's busy hours, so that one
-    flood or corrupt count cannot set the whole rhythm.
+    ``tamed_count`` is the count held to ``flood_factor`` times the ``busy_quantile`` of the type's
+    hours, so that one flood or corrupt count cannot set the whole rhythm.
     """
-    busy_hour = F.percentile_approx("event_count", _BUSY_QUANTILE)
-    ceiling = busy_hour.over(Window.partitionBy("event_type")) * _FLOOD_FACTOR
+    busy_hour = F.percentile_approx("event_count", busy_quantile)
+    ceiling = busy_hour.over(Window.partitionBy("event_type")) * flood_factor
     hourly = hourly_totals(table, F.count("*").alias("active_minutes"))
     return hourly.withColumn("tamed_count", F.least("event_count", ceiling))
 

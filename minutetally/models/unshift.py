@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutetally.functions.times import MINUTE
-from minutetally.operators.counts import label_minutes
+from minutetally.functions.timestamps import Reading, parse_timestamp
+from minutetally.operators.counts import event_minute, label_minutes
+from minutetally.operators.events import is_event, parse_messages
 from minutetally.operators.series import in_blocks, numbered_minutes
+from minutetally.plans.fences import fence
 from minutetally.plans.shipping import ship_by_value
+from minutetally.schemas import KEY
 from minutetally.session import shuffle_partitions
+from minutetally.storage import materialize
 
 ship_by_value(__name__)
 
 _BLOCK_MINUTES = 1440
-_MARGIN_MINUTES = 60
 _SMOOTH_STEPS = 3
 _MIN_PROGRESS = 0.005
 
@@ -84,28 +88,29 @@ def _restore_blocks(offsets: pd.Series, counts: pd.Series) -> pd.DataFrame:
         stored = np.bincount(offset - first, count, last - first)
         own = np.bincount(offset - first, count * is_own, last - first)
         rates = _true_rates(stored, shares)
-        estimate = _trace_back(own, rates, shares)
-        places = np.flatnonzero(estimate)
         plausible = _looks_shifted(stored, np.convolve(rates, shares))
+        estimate = _trace_back(own, rates, shares) if plausible else own
+        places = np.flatnonzero(np.correlate(own, shares))
         restored.append((places + first, estimate[places], plausible))
     return pd.DataFrame(restored, columns=["offset", "estimated_count", "looks_shifted"])
 
 
-def restore_history(table: DataFrame) -> DataFrame:
+def restore_history(table: DataFrame, margin_minutes: int = 60, min_count: int = 1) -> DataFrame:
     """Give each minute and type its ``stored_count`` and the ``estimated_count`` of true events.
 
-    Estimates are never negative and each type's total is kept. Counts below 1 are damage and are
-    left out. Each day of each type is restored on its own, so no task sees a whole series.
+    There is a row for every minute from which a stored event can have come. Estimates are never
+    negative and each type's total is kept. Counts below ``min_count`` are damage and are left out.
+    Each day of each type is restored on its own, seeing ``margin_minutes`` of the days beside it.
     ``looks_shifted`` is false on a day with peaks sharper than the blur could have left: it was
-    probably written with the correct reading, and its stored counts are the better guess.
+    probably written with the correct reading, so its stored counts are its estimates.
     """
-    sound = table.where(F.col("event_count") > 0)
+    sound = table.where(F.col("event_count") >= min_count)
     # Marked as not deterministic only so that the optimizer never evaluates it twice.
     restore = F.pandas_udf(_restore_blocks, _RESTORED).asNondeterministic()
     block_start = F.col("block") * _BLOCK_MINUTES
     entry = F.struct((F.col("minute") - block_start).alias("offset"), "event_count")
     estimates = (
-        in_blocks(sound, _BLOCK_MINUTES, lead_in=_MARGIN_MINUTES, lead_out=_MARGIN_MINUTES)
+        in_blocks(sound, _BLOCK_MINUTES, lead_in=margin_minutes, lead_out=margin_minutes)
         # Blocks are few bytes but much work, so their partitions must not be merged by size.
         .repartition(shuffle_partitions(table.sparkSession), "event_type", "block")
         .groupBy("event_type", "block")
@@ -125,3 +130,26 @@ def restore_history(table: DataFrame) -> DataFrame:
         )
     )
     return label_minutes(both.withColumn("minute", F.timestamp_micros(F.col("minute") * MINUTE)))
+
+
+def backtest_restoration(messages: DataFrame) -> DataFrame:
+    """Count the messages that both readings accept; restore the compat counts beside the true."""
+    compat_ts = parse_timestamp(F.col("timestamp_text"), Reading.COMPAT)
+    events = fence(parse_messages(messages).withColumn("compat_ts", compat_ts), "compat_ts")
+    counts = (
+        events.where(is_event() & F.isnotnull("compat_ts"))
+        .selectExpr("event_type", "stack(2, compat_ts, true, event_ts, false) (event_ts, shifted)")
+        .groupBy(event_minute(), "event_type")
+        .agg(
+            F.count_if("shifted").alias("event_count"),
+            F.count_if(~F.col("shifted")).alias("true_count"),
+        )
+    )
+    counts = materialize(label_minutes(counts), "both-readings")
+    restored = restore_history(counts.drop("true_count"))
+    return restored.join(counts.drop("event_count"), KEY, "left").select(
+        *KEY,
+        F.col("stored_count").alias("shifted_count"),
+        F.zeroifnull("true_count").alias("true_count"),
+        "estimated_count",
+    )

@@ -8,9 +8,8 @@ from minutetally.models.forecast import backtest_day
 from minutetally.models.incidents import score_hours
 from minutetally.models.nowcast import nowcast_totals
 from minutetally.models.profiles import cluster_profiles
-from minutetally.models.unshift import restore_history
+from minutetally.models.unshift import backtest_restoration
 from minutetally.operators import sketches
-from minutetally.operators.cells import decode_cells
 from minutetally.operators.reports import between
 from minutetally.queries.reports import PERIOD_END, PERIOD_START
 from minutetally.sources.tables import read_table, topic_events
@@ -42,9 +41,8 @@ def approx_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_shifted_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the true minute counts behind a cell dump written with the compat reading."""
-    table = decode_cells(read_table(spark, data_dir, "count_cells"))
-    return restore_history(table)
+    """Estimate the true minute counts behind the topic's compat counts, beside the truth."""
+    return backtest_restoration(read_table(spark, data_dir, "topic_messages"))
 
 
 def forecast_hourly_counts(

@@ -162,6 +162,26 @@ def test_counts_that_were_never_shifted_are_flagged(spark, sample_dir):
     assert restored.looks_shifted.mean() < 0.1
 
 
+def test_a_flood_that_was_never_shifted_stays_in_its_minute(spark, sample_dir):
+    restored = pandas(restore_history(count_by_type(topic_events(spark, sample_dir))))
+    flood = restored.loc[restored.stored_count.idxmax()]
+    assert flood.estimated_count == flood.stored_count
+
+
+def test_the_restoration_query_beats_the_shifted_counts_and_keeps_totals(spark, sample_dir):
+    rows = pandas(estimates.restore_shifted_history(spark, sample_dir))
+    errors = rows[["shifted_count", "estimated_count"]].sub(rows.true_count, axis=0).abs()
+    assert errors.estimated_count.pow(2).sum() <= 0.25 * errors.shifted_count.pow(2).sum()
+    assert errors.estimated_count.sum() < errors.shifted_count.sum()
+    totals = rows.groupby("event_type")[["shifted_count", "estimated_count"]].sum()
+    assert totals.estimated_count.tolist() == pytest.approx(totals.shifted_count.tolist())
+
+    keys = list(zip(pd.to_datetime(rows.bucket), rows.event_type))
+    counted = (key for key, count in zip(keys, rows.shifted_count) if count)
+    sources = {(minute - minutes(back), name) for minute, name in counted for back in range(18)}
+    assert len(keys) == len(sources) and set(keys) == sources
+
+
 def test_a_burst_blurred_across_midnight_is_put_back(spark):
     burst, chance = at("23:55"), np.random.default_rng(2)
     rows = [(0, 1, payload(burst + minutes(part)), burst) for part in chance.random(5000)]
