@@ -2,22 +2,28 @@
 
 import argparse
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from minutetally import schemas
 from minutetally.backfill import recount_archive
+from minutetally.functions.keys import KEY_SEPARATOR
 from minutetally.functions.timestamps import Reading
+from minutetally.operators.cells import CELL_KEY
+from minutetally.operators.deltas import last_writes
 from minutetally.queries.catalog import all_queries
 from minutetally.session import build_session
+from minutetally.sources.cell_store import CellStore
+from minutetally.sources.compaction import merge_files
 from minutetally.sources.counts_table import CountsTable
 from minutetally.sources.export import export_in_key_order
-from minutetally.sources.flush_log import merge_files
 from minutetally.sources.topic import SOURCE_FORMATS, create_topic, read_messages
 from minutetally.storage import exists
 from minutetally.streaming.alerts import SilenceAlerts, ThresholdAlerts
 from minutetally.streaming.bursts import TypeBursts
-from minutetally.streaming.counting import CountingSettings, start_counting
+from minutetally.streaming.counting import CountingSettings, open_table, start_counting
 from minutetally.streaming.dedup import DistinctCounts
 from minutetally.streaming.generator import generate_events
 from minutetally.streaming.heavy_types import HeavyTypes
@@ -50,8 +56,17 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _existing_table(spark: SparkSession, path: str) -> CountsTable:
-    return CountsTable(spark, _existing(spark, path))
+def _existing_table(spark: SparkSession, args: argparse.Namespace) -> CountsTable | CellStore:
+    return open_table(spark, _existing(spark, args.table), args.column_family)
+
+
+def _table_key(args: argparse.Namespace) -> list[str]:
+    return CELL_KEY if args.column_family else ["row_key"]
+
+
+def _utc_time(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
 def _create_topic(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,9 +96,25 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the other streaming jobs."""
+    if args.disorder is not None and args.job != "arrival-windows":
+        raise ValueError("--disorder applies to arrival-windows only")
+    settings = {} if args.disorder is None else {"disorder_seconds": args.disorder}
+    job = _STREAM_JOBS[args.job](spark, args.table, **settings)
+    holds_back = isinstance(job, ArrivalWindows | LateRouting)
+    if args.close and not (holds_back and args.drain):
+        raise ValueError("--close needs --drain, and arrival-windows or late-routing")
     messages = read_messages(spark, args.source, args.format, **dict(args.option))
-    run = Run(args.checkpoint, args.drain, args.flush_interval)
-    _STREAM_JOBS[args.job](spark, args.table).start(messages, run).awaitTermination()
+    job.start(messages, Run(args.checkpoint, args.drain, args.flush_interval)).awaitTermination()
+    if args.close:
+        job.close()
+    elif holds_back:
+        print("the latest minutes are still pending; add --close once the input has ended for good")
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the first rows that a streaming job has produced."""
+    job = _STREAM_JOBS[args.job](spark, _existing(spark, args.table))
+    job.read().show(args.rows, truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,29 +133,42 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the first rows of a counts table in key order."""
-    _existing_table(spark, args.table).read().orderBy("row_key").show(args.rows, truncate=False)
+    """Show the first rows of a counts table, or cells of a cell store, in key order."""
+    _existing_table(spark, args).scan().orderBy(*_table_key(args)).show(args.rows, truncate=False)
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the row of one bucket and type."""
-    wanted = (F.col("bucket") == args.bucket) & (F.col("event_type") == args.type)
-    _existing_table(spark, args.table).read().where(wanted).show(truncate=False)
+    table, key = _existing_table(spark, args), f"{args.bucket}{KEY_SEPARATOR}{args.type}"
+    request = spark.range(1).select(F.lit(key).alias("row_key"))
+    (table.lookup(request) if args.column_family else table.get(key)).show(truncate=False)
+
+
+def _put(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Overwrite rows of a counts table with the last of each key's writes in a Parquet log."""
+    writes = spark.read.schema(schemas.DELTAS).parquet(_existing(spark, args.writes))
+    CountsTable(spark, _existing(spark, args.table)).checked().put(last_writes(writes))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write all rows of a counts table as plain Parquet files in key order."""
-    export_in_key_order(_existing_table(spark, args.table).read(), args.target)
+    """Write all rows or current cells of a table as plain Parquet files in key order."""
+    export_in_key_order(_existing_table(spark, args).scan(), args.target, _table_key(args))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy a counts table with its flushes folded; the stopped job can resume on the copy."""
-    _existing_table(spark, args.table).compact_into(args.target)
+    """Copy a table with its flushes folded; the stopped job can resume on the copy."""
+    if args.expire_at and not args.column_family:
+        raise ValueError("only a cell store has versions to expire")
+    settings = {"cut": args.expire_at} if args.expire_at else {}
+    _existing_table(spark, args).compact_into(args.target, **settings)
 
 
 def _merge_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy another job's tables into few large files; the stopped job can resume on the copy."""
-    merge_files(spark, _existing(spark, args.table), args.target)
+    if args.bursts:
+        TypeBursts(spark, _existing(spark, args.table)).compact_into(args.target)
+    else:
+        merge_files(spark, _existing(spark, args.table), args.target)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -148,6 +192,10 @@ def _parser() -> argparse.ArgumentParser:
     count.add_argument("--column-family", help="write text cells in this family")
     stream = command("stream", _stream, "source", "table", "checkpoint")
     stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("--disorder", type=int, help="seconds that a window waits after its end")
+    stream.add_argument("--close", action="store_true", help="publish what is pending, for good")
+    show = command("show", _show, "table")
+    show.add_argument("job", choices=_STREAM_JOBS)
     for options in (count, stream):
         options.add_argument("--format", choices=SOURCE_FORMATS, default="text")
         options.add_argument(
@@ -167,11 +215,18 @@ def _parser() -> argparse.ArgumentParser:
     for options in (count, backfill):
         options.add_argument("--reading", type=Reading, choices=list(Reading), default=Reading.ISO)
 
-    command("scan", _scan, "table").add_argument("--rows", type=int, default=20)
-    command("lookup", _lookup, "table", "bucket", "type")
-    command("export", _export, "table", "target")
-    command("compact", _compact, "table", "target")
-    command("merge-files", _merge_files, "table", "target")
+    scan = command("scan", _scan, "table")
+    lookup = command("lookup", _lookup, "table", "bucket", "type")
+    export = command("export", _export, "table", "target")
+    compact = command("compact", _compact, "table", "target")
+    compact.add_argument("--expire-at", type=_utc_time, help="drop versions superseded by then")
+    for options in (scan, lookup, export, compact):
+        options.add_argument("--column-family", help="the table is a cell store with this family")
+    for options in (scan, show):
+        options.add_argument("--rows", type=int, default=20)
+    command("put", _put, "table", "writes")
+    merge = command("merge-files", _merge_files, "table", "target")
+    merge.add_argument("--bursts", action="store_true", help="also drop withdrawn bursts")
 
     query = command("query", _query, "data-dir")
     query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
@@ -185,5 +240,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.action(build_session(), args)
-    except (FileExistsError, FileNotFoundError, ValueError) as problem:
+    except (FileExistsError, FileNotFoundError, RuntimeError, ValueError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")

@@ -4,6 +4,8 @@ A cell's *current* value is that of its greatest ``version_ts``, even if it is n
 an older version never stands in.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ CREATED_AT = "CreatedAt"
 UPDATED_AT = "UpdatedAt"
 COUNT = "Count"
 
+# The columns that identify a cell.
+CELL_KEY = ["row_key", "column_family", "qualifier"]
+
 
 def _four_cells(family: str, created: Column, updated: Column, count: Column) -> list[Column]:
     values = {
@@ -49,11 +54,30 @@ def current_cells(cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
     )
 
 
+def newest_versions(cells: DataFrame, *within: Column) -> DataFrame:
+    """The newest version of every cell in every family, or of each group ``within`` a cell."""
+    newest = F.max(F.struct("version_ts", "cell_value")).alias("newest")
+    versions = cells.groupBy(*CELL_KEY, *within).agg(newest)
+    return versions.select(*CELL_KEY, "newest.cell_value", "newest.version_ts")
+
+
+def expire_versions(cells: DataFrame, cut: datetime) -> DataFrame:
+    """Keep each cell's versions after ``cut`` and its newest one up to then, each just once."""
+    return newest_versions(cells, F.greatest("version_ts", F.lit(cut)))
+
+
 def _current(qualifier: str, value: Column) -> Column:
     wanted = F.col("qualifier") == qualifier
     return F.max_by(F.when(wanted, value), F.when(wanted, F.col("version_ts")))
 
 
+def current_rows(cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
+    """The four current texts of every row that has a cell in a family, readable or not."""
+    names = {EVENT_TYPE: "type", COUNT: "count", CREATED_AT: "created", UPDATED_AT: "updated"}
+    texts = [_current(cell, F.col("cell_value")).alias(f"{names[cell]}_text") for cell in names]
+    return cells.where(F.col("column_family") == family).groupBy("row_key").agg(*texts)
+
+
 def inspect_rows(cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
     """Decode every row of a family, giving the first ``reason``, if any, why it is unreadable."""
     key, text = F.col("row_key"), F.col("cell_value")

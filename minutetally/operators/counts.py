@@ -33,11 +33,17 @@ def count_by_type(events: DataFrame) -> DataFrame:
     return label_minutes(minute_counts(events))
 
 
+def bucket_tallies(events: DataFrame) -> DataFrame:
+    """Give each arrival window's group for a bucket as a row per type, however large the group."""
+    groups = events.groupBy(arrival_window(), event_minute(), "event_type")
+    return label_minutes(groups.agg(F.count("*").alias("event_count")))
+
+
 def group_by_bucket(events: DataFrame) -> DataFrame:
     """List the type of every event, in order, for each arrival window and bucket.
 
     Only one count per type is shuffled and gathered; the list is spelled out last, in the output
-    row. It has an element per event, so a job that needs just the numbers should count instead.
+    row. It has an element per event, so prefer ``bucket_tallies`` where the numbers will do.
     """
     per_type = events.groupBy(arrival_window(), event_minute(), "event_type").count()
     tallies = F.sort_array(F.collect_list(F.struct("event_type", "count")))

@@ -44,9 +44,9 @@ def unapplied_deltas(log: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
-def put_counts(table: DataFrame, writes: DataFrame) -> DataFrame:
-    """Overwriting upsert: the last write of each key replaces its whole row in ``table``."""
-    winners = (
+def last_writes(writes: DataFrame) -> DataFrame:
+    """The whole row that the last write of each key stands for."""
+    return (
         writes.groupBy(*KEY)
         .agg(F.max(F.struct("written_at", "batch_id", "event_count")).alias("winner"))
         .select(
@@ -56,6 +56,11 @@ def put_counts(table: DataFrame, writes: DataFrame) -> DataFrame:
             F.col("winner.written_at").alias("updated_at"),
         )
     )
+
+
+def put_counts(table: DataFrame, writes: DataFrame) -> DataFrame:
+    """Overwriting upsert: the last write of each key replaces its whole row in ``table``."""
+    winners = last_writes(writes)
     untouched = table.join(winners, KEY, "left_anti")
     return as_count_rows(untouched).unionByName(as_count_rows(winners))
 

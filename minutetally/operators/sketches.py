@@ -11,23 +11,28 @@ _HLL_LOG_REGISTERS = 15
 
 # Values kept by a quantile sketch, which puts its rank error at about 0.07%.
 _QUANTILE_SKETCH_SIZE = 4096
-_MERGE_LANES = 256
+
+# The sketches of all tasks are first merged into this many, and only those into one.
+MERGE_LANES = 256
 
 # 16 bits per id, 6 of them set within one 64-bit word: about 0.4% false positives.
 _IDS_PER_WORD = 4
 _BITS_PER_ID = 6
 
-# The ids that a filter of a million words, the most that is broadcast, can tell apart.
-_BROADCAST_CAPACITY = 4_000_000
-
 
 def hourly_id_sketches(events: DataFrame) -> DataFrame:
-    """Summarise each hour's events as their exact number and a HyperLogLog sketch of their ids."""
+    """Summarise each hour's events as their exact number and a HyperLogLog sketch of their ids.
+
+    A busy hour has a sketch from every input task, so they are merged in two steps.
+    """
     # The sketch would skip an empty id, but not its hash.
     ids = F.hll_sketch_agg(F.xxhash64("event_id"), _HLL_LOG_REGISTERS)
     return (
-        events.groupBy(floor_time("event_ts", HOUR).alias("hour"))
+        events.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy(floor_time("event_ts", HOUR).alias("hour"), "lane")
         .agg(F.count("*").alias("event_count"), ids.alias("ids"))
+        .groupBy("hour")
+        .agg(F.sum("event_count").alias("event_count"), F.hll_union_agg("ids").alias("ids"))
         .withColumn("hour", utc_hour_text("hour"))
     )
 
@@ -54,7 +59,7 @@ def delay_quantiles(events: DataFrame, percents: tuple[int, ...] = (50, 90, 99))
     merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
     ranks = F.lit([percent / 100 for percent in percents])
     return (
-        events.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        events.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
         .groupBy("event_type", "lane")
         .agg(
             F.count("*").alias("events"),
@@ -78,10 +83,6 @@ def _id_bits(words: Column) -> list[Column]:
     return [F.pmod(F.xxhash64("event_id"), words).alias("word"), bits.alias("bits")]
 
 
-def _filter_words(capacity: int) -> Column:
-    return F.lit(capacity // _IDS_PER_WORD + 1).cast("bigint")
-
-
 def _all_bits_set() -> Column:
     return F.col("set_bits").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
 
@@ -91,7 +92,7 @@ def id_filter(events: DataFrame, capacity: int) -> DataFrame:
 
     As a table, it is built, stored and probed in parallel and never has to fit on one machine.
     """
-    words = _filter_words(capacity)
+    words = F.lit(capacity // _IDS_PER_WORD + 1).cast("bigint")
     return (
         events.select(*_id_bits(words))
         .groupBy("word")
@@ -111,18 +112,3 @@ def screen_ids(candidates: DataFrame, seen: DataFrame) -> DataFrame:
         .join(seen, "word", "left")
         .select("event_id", _all_bits_set().alias("maybe_seen"))
     )
-
-
-def thin_to_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep every row whose ``event_id`` is among ``wanted``, and drop most others, with no shuffle.
-
-    The filter has a fixed size, so it is safe to broadcast. Given more ids than it is meant for, it
-    only lets more of the other rows through.
-    """
-    small_filter = F.broadcast(id_filter(wanted, _BROADCAST_CAPACITY).drop("words"))
-    return (
-        rows.select("*", *_id_bits(_filter_words(_BROADCAST_CAPACITY)))
-        .join(small_filter, "word")
-        .where(_all_bits_set())
-        .select(*rows.columns)
-    )

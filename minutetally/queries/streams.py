@@ -1,4 +1,7 @@
-"""The other streaming jobs, each run over the whole topic in several batches."""
+"""The other streaming jobs, each run over the whole topic in several batches.
+
+Those whose result does not depend on arrival order can read the table ``in_place``, without a copy.
+"""
 
 from itertools import zip_longest
 
@@ -27,16 +30,15 @@ from minutetally.streaming.windows import ArrivalWindows, Rollups, SlidingCounts
 _CONTENT = ["payload", "arrival_ts"]
 
 
-def _in_order(spark: SparkSession, data_dir: str, job: Job, columns: list[str] = _CONTENT) -> str:
-    """Replay the topic's ``columns`` in arrival order, and return the job's checkpoint."""
-    checkpoint = scratch_path(spark, "progress")
-    replay_in_order(read_table(spark, data_dir, "topic_messages").select(columns), job, checkpoint)
-    return checkpoint
+def _in_order(spark: SparkSession, data_dir: str, job: Job, columns: list[str] = _CONTENT) -> None:
+    """Replay the topic's ``columns`` in arrival order."""
+    messages = read_table(spark, data_dir, "topic_messages").select(columns)
+    replay_in_order(messages, job, scratch_path(spark, "progress"))
 
 
-def _in_batches(spark: SparkSession, data_dir: str, job: Job) -> None:
+def _in_batches(spark: SparkSession, data_dir: str, job: Job, in_place: bool) -> None:
     topic = table_path(data_dir, "topic_messages")
-    replay_in_batches(spark, topic, job, scratch_path(spark, "progress"))
+    replay_in_batches(spark, topic, job, scratch_path(spark, "progress"), in_place)
 
 
 def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +72,10 @@ SELECT message_id, arrival_ts, payload, CASE
 FROM parsed WHERE NOT is_valid"""
 
 
-def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_throughput(spark: SparkSession, data_dir: str, in_place: bool = False) -> DataFrame:
     """Monitor each minute of arrival: messages and bytes in, events kept, dropped and late."""
     throughput = Throughput(spark, scratch_path(spark, "throughput"))
-    _in_batches(spark, data_dir, throughput.start)
+    _in_batches(spark, data_dir, throughput.start, in_place)
     return throughput.read()
 
 
@@ -90,7 +92,8 @@ FROM parsed GROUP BY ALL"""
 def arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the topic in one-minute windows of arrival time: what each window flushes."""
     windows = ArrivalWindows(spark, scratch_path(spark, "windows"))
-    windows.close(_in_order(spark, data_dir, windows.start))
+    _in_order(spark, data_dir, windows.start)
+    windows.close()
     return windows.read()
 
 
@@ -100,10 +103,10 @@ SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, bucket, eve
 FROM valid GROUP BY ALL"""
 
 
-def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_counts(spark: SparkSession, data_dir: str, in_place: bool = False) -> DataFrame:
     """Keep a five-minute count per type that advances every minute."""
     sliding = SlidingCounts(spark, scratch_path(spark, "sliding"))
-    _in_batches(spark, data_dir, sliding.start)
+    _in_batches(spark, data_dir, sliding.start, in_place)
     return sliding.read()
 
 
@@ -114,10 +117,10 @@ FROM (SELECT minute_start - to_minutes(unnest(range(5))) AS window_start, event_
 GROUP BY ALL"""
 
 
-def stream_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rollups(spark: SparkSession, data_dir: str, in_place: bool = False) -> DataFrame:
     """Keep hour and day totals up to date beside the minute counts."""
     rollups = Rollups(spark, scratch_path(spark, "rollups"))
-    _in_batches(spark, data_dir, rollups.start)
+    _in_batches(spark, data_dir, rollups.start, in_place)
     return rollups.read()
 
 
@@ -170,10 +173,10 @@ SELECT bucket, event_type, count(DISTINCT (event_id, event_ts)) AS event_count,
 FROM valid GROUP BY bucket, event_type"""
 
 
-def stream_type_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_type_sessions(spark: SparkSession, data_dir: str, in_place: bool = False) -> DataFrame:
     """Group each type's events into bursts, joining those that a late event bridges."""
     bursts = TypeBursts(spark, scratch_path(spark, "bursts"))
-    _in_batches(spark, data_dir, bursts.start)
+    _in_batches(spark, data_dir, bursts.start, in_place)
     return bursts.read()
 
 
@@ -217,11 +220,11 @@ FROM documents WHERE publisher_id IS NOT NULL
 QUALIFY coalesce(resumed_at, (SELECT max(arrival_ts) FROM documents)) > alert_at"""
 
 
-def stream_baseline_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_baseline_surges(spark: SparkSession, data_dir: str, in_place: bool = False) -> DataFrame:
     """Compare live hourly counts with the same hour of the week before in the stored table."""
     history = read_table(spark, data_dir, "stored_counts")
     surges = BaselineSurges(spark, scratch_path(spark, "surges"), history)
-    _in_batches(spark, data_dir, surges.start)
+    _in_batches(spark, data_dir, surges.start, in_place)
     return surges.read()
 
 
@@ -266,8 +269,8 @@ FROM logged LEFT JOIN valid ON valid.event_id = logged.event_id
 WHERE logged.event_id IS NOT NULL AND logged.event_ts IS NOT NULL GROUP BY ALL"""
 
 
-def approx_heavy_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_types(spark: SparkSession, data_dir: str, in_place: bool = False) -> DataFrame:
     """Track the types with at least half a percent of all events, in fixed memory."""
     heavy = HeavyTypes(spark, scratch_path(spark, "heavy-types"))
-    _in_batches(spark, data_dir, heavy.start)
+    _in_batches(spark, data_dir, heavy.start, in_place)
     return heavy.read()

@@ -1,53 +1,53 @@
 """A durable store of versioned text cells, laid out like a wide-column table."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutetally.functions.keys import bucket_of, bucket_start
-from minutetally.functions.times import HOUR
-from minutetally.operators.cells import added_versions, current_cells, plan_additions
+from minutetally import storage
+from minutetally.functions.keys import bucket_start, key_bucket
+from minutetally.operators.cells import (
+    added_versions,
+    current_cells,
+    current_rows,
+    expire_versions,
+    newest_versions,
+    plan_additions,
+)
 from minutetally.plans.caching import cached
-from minutetally.plans.pruning import touched_spans
 from minutetally.schemas import CELLS, DEFAULT_FAMILY
+from minutetally.sources.dated_log import DatedLog
 from minutetally.sources.flush_log import SNAPSHOT, Flush, FlushLog
 
-
-def _key_bound(micros: int) -> str:
-    """Text that sorts just before the row keys of a time, or beyond all dated keys."""
-    try:
-        return bucket_of(datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros))
-    except OverflowError:
-        return "" if micros < 0 else "~"
-
-
-def _near(counts: DataFrame) -> Column:
-    """A filter on ``row_key``, fit for the Parquet scan, that passes the rows of these counts.
-
-    A year outside 0 to 9999 is printed with a sign, and so sorts before all others.
-    """
-    key = F.col("row_key")
-    near = key < "0"
-    for start, end in touched_spans(counts, bucket_start(), HOUR):
-        near |= (key >= _key_bound(start)) & (key < _key_bound(end))
-    return near
+_PARTS = ("cells", "set_aside")
 
 
 class CellStore:
     """Cells with all their versions, for consumers that expect the wide-column layout.
 
-    Adding reads the current count and writes the sum, so a store takes one writer at a time.
+    Adding reads the current count and writes the sum, so a store takes one writer at a time. Cells
+    are filed by the time in their key, so that read touches only the times being added to.
     """
 
     def __init__(self, spark: SparkSession, path: str, family: str = DEFAULT_FAMILY):
-        self.family = family
-        self._cells = FlushLog(spark, f"{path}/cells", CELLS)
+        self.spark, self.path, self.family = spark, path, family
+        key_time = bucket_start(key_bucket(F.col("row_key")))
+        self._cells = DatedLog(spark, f"{path}/cells", CELLS, key_time, ["row_key"])
         self._set_aside = FlushLog(spark, f"{path}/set_aside", "row_key STRING, event_count BIGINT")
 
+    def checked(self) -> "CellStore":
+        """This store, unless its location holds something else."""
+        if storage.exists(self.spark, self.path):
+            names = storage.subfolders(self.spark, self.path) + storage.files(self.spark, self.path)
+            foreign = [name for name in names if name not in _PARTS and name[0] not in "_."]
+            if foreign or self._cells.holds_other_data():
+                raise ValueError(f"{self.path} is not a cell store")
+        return self
+
     def load(self, cells: DataFrame) -> bool:
         """Start the store from a dump of cells. Only the first load has any effect."""
-        return self._cells.append(cells, SNAPSHOT)
+        return self._cells.append(_in_key_ranges(cells), SNAPSHOT)
 
     def add(self, counts: DataFrame, flush: Flush, now: datetime | None = None) -> bool:
         """Add one ``event_count`` per key, writing the four cells of each row together.
@@ -59,11 +59,32 @@ class CellStore:
             return False
         clock = F.lit(now or datetime.now(UTC))
         with cached(counts):
-            nearby = self._cells.read().where(_near(counts))
+            nearby = self._near(counts.withColumn("row_key", F.col("bucket")))
             with cached(plan_additions(nearby, counts, self.family)) as planned:
                 self._set_aside.append(planned.where("damaged"), flush)
-                in_key_order = planned.sortWithinPartitions("row_key")
-                return self._cells.append(added_versions(in_key_order, clock, self.family), flush)
+                return self._cells.append(added_versions(planned, clock, self.family), flush)
+
+    def _near(self, keys: DataFrame) -> DataFrame:
+        return self._cells.read_slots(self._cells.touched_slots(keys))
+
+    def versions(self) -> DataFrame:
+        """Every version of every cell, in all families."""
+        return self._cells.read().drop("writer", "flush")
+
+    def scan(self) -> DataFrame:
+        """The newest version of every cell, in all families."""
+        return newest_versions(self.versions())
+
+    def lookup(self, requests: DataFrame) -> DataFrame:
+        """Add to each request whether its ``row_key`` is ``found``, and its four current texts.
+
+        The rows are written out first, so adaptive execution can split a popular key's requests.
+        """
+        asked = self._near(requests).join(requests.select("row_key").distinct(), "row_key")
+        rows = current_rows(asked, self.family).select(F.lit(True).alias("found"), "*")
+        answers = requests.join(storage.materialize(rows, "cell-rows"), "row_key", "left")
+        columns = [*requests.columns, *rows.drop("row_key").columns]
+        return answers.fillna(False, "found").select(columns)
 
     def read(self) -> DataFrame:
         """The current value of every cell in the store's family."""
@@ -73,3 +94,25 @@ class CellStore:
         """The events per damaged row that are still to be added once the row is repaired."""
         totals = self._set_aside.read().groupBy("row_key")
         return totals.agg(F.sum("event_count").alias("event_count"))
+
+    def compact_into(self, target: str, cut: datetime | None = None) -> "CellStore":
+        """Write the store to a new location as few large files in key order, and return it.
+
+        With a ``cut``, the versions that were already superseded at that time are left out.
+        """
+
+        def fold(cells: DataFrame) -> DataFrame:
+            versions = cells.drop("writer", "flush")
+            return _in_key_ranges(expire_versions(versions, cut) if cut else versions)
+
+        def write(folder: str) -> None:
+            self._cells.compact_into(f"{folder}/cells", fold)
+            self._set_aside.compact_into(f"{folder}/set_aside", lambda rows: rows.hint("rebalance"))
+
+        if not storage.write_once(self.spark, target, write):
+            raise FileExistsError(f"{target} already exists")
+        return CellStore(self.spark, target, self.family)
+
+
+def _in_key_ranges(cells: DataFrame) -> DataFrame:
+    return cells.repartitionByRange("row_key", "version_ts")

@@ -6,8 +6,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutetally.functions.keys import BUCKET_LENGTH
 from minutetally.operators.counts import as_count_rows
 from minutetally.operators.deltas import unapplied_deltas
+from minutetally.plans.caching import cached
 from minutetally.schemas import KEY
 from minutetally.sources.flush_log import SNAPSHOT, Flush, FlushLog
 
@@ -45,18 +47,39 @@ class CountsTable:
         self.spark = spark
         self._log = FlushLog(spark, path, _ENTRIES)
 
+    def checked(self) -> "CountsTable":
+        """This table, unless its location holds something else."""
+        if self._log.holds_other_data():
+            raise ValueError(f"{self._log.path} is not a counts table")
+        return self
+
     def read(self) -> DataFrame:
         """The current rows. Filters on ``bucket`` and ``event_type`` reach the Parquet scan."""
         return as_count_rows(_fold(self._log.read()))
 
+    def scan(self, start_key: str | None = None, stop_key: str | None = None) -> DataFrame:
+        """The rows from one row key up to another. Their bounds on ``bucket`` reach the scan."""
+        rows, key, bucket = self.read(), F.col("row_key"), F.col("bucket")
+        if start_key is not None:
+            rows = rows.where((bucket >= start_key[:BUCKET_LENGTH]) & (key >= start_key))
+        if stop_key is not None:
+            rows = rows.where((bucket < stop_key) & (key < stop_key))
+        return rows
+
+    def get(self, row_key: str) -> DataFrame:
+        """The row with this key, if there is one."""
+        return self.scan(row_key, f"{row_key}\0")
+
     def additions(self) -> DataFrame:
         """What each flush added to each key, with its ``writer``."""
         return self._log.read().where(F.isnull("batch_id")).select(*KEY, "event_count", "writer")
 
-    def _append(self, entries: DataFrame, flush: Flush) -> bool:
+    def _append(self, entries: DataFrame, flush: Flush, replaces: bool = False) -> bool:
         if "batch_id" not in entries.columns:
             entries = entries.withColumn("batch_id", F.lit(None).cast("bigint"))
-        order = dict.fromkeys(["first_write", "last_write"], F.lit(time.time_ns()))
+        # A replacement ranks ahead of all writes so far as well as after them, to set both times.
+        now = time.time_ns()
+        order = {"first_write": F.lit(-now if replaces else now), "last_write": F.lit(now)}
         return self._log.append(entries.withColumns(order), flush)
 
     def load(self, rows: DataFrame) -> bool:
@@ -72,6 +95,25 @@ class CountsTable:
         stamped = counts.select(*KEY, "event_count", clock.alias("created_at"))
         return self._append(stamped.withColumn("updated_at", clock), flush)
 
+    def put(self, rows: DataFrame) -> None:
+        """Insert or replace whole rows, one per key; later additions go on top of them.
+
+        The differences to the stored counts are added, so putting the same rows again changes
+        nothing. Run one put at a time; other writers may go on adding.
+        """
+        with cached(rows):
+            first, last = rows.agg(F.min("bucket"), F.max("bucket")).first()
+            stored = (
+                self.additions()
+                .where(F.col("bucket").between(first, last))
+                .join(rows, KEY, "left_semi")
+                .groupBy(*KEY)
+                .agg(F.sum("event_count").alias("stored"))
+            )
+            difference = F.col("event_count") - F.zeroifnull("stored")
+            entries = rows.join(stored, KEY, "left").withColumn("event_count", difference)
+            self._append(entries, Flush("put", time.time_ns()), replaces=True)
+
     def merge(self, log: DataFrame) -> None:
         """Add a log of flushed counts, taking each delta once however often it is offered.
 

@@ -1,18 +1,22 @@
 """Export of a counts table in row-key order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutetally.storage import write_table
 
 
-def export_in_key_order(table: DataFrame, path: str) -> DataFrame:
+def export_in_key_order(
+    table: DataFrame, path: str, key: Sequence[str] = ("row_key",)
+) -> DataFrame:
     """Write files that, read in name order, list the rows by key; return them with ``position``.
 
     A row's position is its index in its file plus the rows of all earlier files, so numbering needs
     one count per file rather than one task that sees every row.
     """
-    exported = write_table(table.orderBy("row_key"), path).select(
+    exported = write_table(table.orderBy(*key), path).select(
         "*", "_metadata.file_name", "_metadata.row_index"
     )
     sizes = exported.groupBy("file_name").count()

@@ -1,5 +1,6 @@
 """An append-only Parquet table to which each flush is added exactly once."""
 
+import copy
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -25,7 +26,8 @@ class Flush(NamedTuple):
 SNAPSHOT = Flush("snapshot")
 
 
-def _partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
+def partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of ``column`` for which ``folder`` has a partition."""
     names = storage.subfolders(spark, folder) if storage.exists(spark, folder) else []
     return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
 
@@ -52,13 +54,28 @@ class FlushLog:
 
     def append(self, rows: DataFrame, flush: Flush) -> bool:
         """Add the rows of a flush all at once, or return False if it has been written before."""
-        write = partial(storage.write_parquet, rows.select(*self._columns))
+        write = partial(self._write, rows.select(*self._columns))
         return storage.write_once(self.spark, self._folder(flush), write)
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        storage.write_parquet(rows, folder)
+
     def _read(self, folder: str, schema: str) -> DataFrame:
         folders = [folder] if storage.exists(self.spark, folder) else []
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def holds_other_data(self) -> bool:
+        """Tell whether the location is taken by anything but a log with these columns."""
+        if not storage.exists(self.spark, self.path):
+            return False
+        names = storage.subfolders(self.spark, self.path) + storage.files(self.spark, self.path)
+        if any(not name.startswith(("writer=", "_", ".")) for name in names):
+            return True
+        for folder in map(self._folder, [SNAPSHOT, *self.latest_flushes()]):
+            if storage.matches_any(self.spark, f"{storage.escape_glob(folder)}/[^_.]*"):
+                return not set(self._columns) <= set(self.spark.read.parquet(folder).columns)
+        return False
+
     def read(self) -> DataFrame:
         """The rows of all flushes so far, with their ``writer`` and ``flush``."""
         return self._read(self.path, f"{self.schema}, writer STRING, flush BIGINT")
@@ -73,9 +90,9 @@ class FlushLog:
 
     def latest_flushes(self) -> list[Flush]:
         """The last flush of each writer. The snapshot of a compacted log does not count."""
-        writers = set(_partitions(self.spark, self.path, "writer")) - {SNAPSHOT.writer}
+        writers = set(partitions(self.spark, self.path, "writer")) - {SNAPSHOT.writer}
         numbers = {
-            writer: _partitions(self.spark, f"{self.path}/writer={writer}", "flush")
+            writer: partitions(self.spark, f"{self.path}/writer={writer}", "flush")
             for writer in writers
         }
         return [Flush(writer, max(map(int, found))) for writer, found in numbers.items() if found]
@@ -102,23 +119,11 @@ class FlushLog:
             settled = settled.where(~flush.wrote())
 
         def write(folder: str) -> None:
-            compacted = FlushLog(self.spark, folder, self.schema)
+            compacted = copy.copy(self)
+            compacted.path = folder
             compacted.append(fold(settled), SNAPSHOT)
             for flush in replayable:
                 compacted.append(self.read_flush(flush), flush)
 
         if not storage.write_once(self.spark, target, write):
             raise FileExistsError(f"{target} already exists")
-
-
-def merge_files(spark: SparkSession, path: str, target: str) -> None:
-    """Compact the logs in any job's output folder, keeping every row but in few large files."""
-    if not _partitions(spark, path, "writer"):
-        names = storage.subfolders(spark, path)
-        if not names:
-            raise ValueError(f"{path} holds no flushes")
-        for name in names:
-            merge_files(spark, f"{path}/{name}", f"{target}/{name}")
-        return
-    schema = spark.read.parquet(path).drop("writer", "flush").schema.toDDL()
-    FlushLog(spark, path, schema).compact_into(target, lambda rows: rows.hint("rebalance"))

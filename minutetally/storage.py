@@ -5,10 +5,12 @@ atomically, as Spark's own streaming checkpoints also expect. Nothing here overw
 anything but a folder that the same call created.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +54,17 @@ def files(spark: SparkSession, path: str) -> list[str]:
     return _names(spark, path, folders=False)
 
 
+def escape_glob(path: str) -> str:
+    """Protect the characters of a path that a pattern would take for wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Tell whether any file or folder fits a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder."""
     file_system, location = _locate(spark, source)
@@ -102,14 +115,19 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """The stand-in for a shared folder in local mode. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="minutetally-", ignore_cleanup_errors=True)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="minutetally-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_scratch().name
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -125,13 +143,18 @@ def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
         yield path
 
 
+def application_path(spark: SparkSession, name: str) -> str:
+    """Return a new path in shared scratch space, which is freed when the application ends."""
+    folder = scratch_path(spark, name)
+    make_folder(spark, folder)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return f"{folder}/table"
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space, which is freed when the application ends.
+    """Compute ``rows`` once into an ``application_path``.
 
     This cuts the lineage, survives the loss of executors and shows the planner the true size.
     """
-    path = scratch_path(rows.sparkSession, name)
-    stored = write_table(rows, path)
-    file_system, location = _locate(rows.sparkSession, path)
-    file_system.deleteOnExit(location)
-    return stored
+    return write_table(rows, application_path(rows.sparkSession, name))

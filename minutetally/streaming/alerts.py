@@ -6,64 +6,97 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from minutetally.functions.times import DAY, HOUR, MINUTE, floor_time, micros_between, shift
+from minutetally.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    floor_time,
+    micros_between,
+    shift,
+)
 from minutetally.operators.counts import event_minute, label_minutes
 from minutetally.operators.events import parse_events
 from minutetally.operators.reports import hourly_totals
 from minutetally.plans.caching import cached
-from minutetally.sources.flush_log import Flush, FlushLog
-from minutetally.storage import materialize
-from minutetally.streaming.runs import Run, advance_state, start_flushing, start_logging
+from minutetally.plans.running import with_running
+from minutetally.sources.dated_log import DatedLog
+from minutetally.sources.flush_log import SNAPSHOT, Flush, FlushLog
+from minutetally.storage import application_path, materialize
+from minutetally.streaming.runs import Run, start_flushing
+
+_MINUTE_KEY = ["minute", "event_type"]
+_HOUR_KEY = ["hour_start", "event_type"]
 
 
 class ThresholdAlerts:
     """One alert at the arrival with which a key's running count reaches each threshold.
 
-    The running counts are streaming state and never expire. Messages must come in arrival order.
+    The running counts are kept in a log and never expire. Messages must come in arrival order.
     """
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Sequence[int] = (10, 100, 1000)):
         self._thresholds = list(thresholds)
-        self._log = FlushLog(
-            spark, path, "bucket STRING, event_type STRING, threshold INT, reached_at TIMESTAMP"
+        self._alerts = FlushLog(
+            spark,
+            f"{path}/alerts",
+            "bucket STRING, event_type STRING, threshold INT, reached_at TIMESTAMP",
+        )
+        self._counts = DatedLog(
+            spark,
+            f"{path}/counts",
+            "minute TIMESTAMP, event_type STRING, added BIGINT",
+            F.col("minute"),
+            _MINUTE_KEY,
         )
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Watch a stream. Each batch holds its arrivals and the new total of each of their keys."""
+        """Watch a stream."""
         arrivals = parse_events(messages).select(event_minute(), "event_type", "arrival_ts")
-        totals = arrivals.groupBy("minute", "event_type").agg(F.count("*").alias("total"))
-        both = arrivals.unionByName(totals, allowMissingColumns=True)
-        return start_flushing(both, run, self._write, mode="update")
+        return start_flushing(arrivals, run, self._write)
 
     def _write(self, batch: DataFrame, flush: Flush) -> None:
-        self._log.require_sole_writer(flush)
-        with cached(batch):
-            if not self._log.append(self._alerts(batch), flush):
-                advance_state(batch)
-
-    def _alerts(self, batch: DataFrame) -> DataFrame:
-        key, threshold = ["minute", "event_type"], F.col("threshold")
-        crossings = (
-            batch.groupBy(*key)
-            .agg(F.max("total").alias("total"), F.count("arrival_ts").alias("added"))
+        self._alerts.require_sole_writer(flush)
+        added = batch.groupBy(*_MINUTE_KEY).agg(F.count("*").alias("added"))
+        with cached(batch), cached(added):
+            # The alerts go first, so they are never computed from counts that include this batch.
+            with cached(self._crossings(added)) as crossings:
+                self._alerts.append(self._locate(batch, crossings), flush)
+            self._counts.append(added, flush)
+
+    def _crossings(self, added: DataFrame) -> DataFrame:
+        """The keys that reach a threshold, each with the ``place`` of the arrival that does it."""
+        before = (
+            self._counts.read_slots(self._counts.touched_slots(added))
+            .join(added, _MINUTE_KEY, "left_semi")
+            .groupBy(*_MINUTE_KEY)
+            .agg(F.sum("added").alias("before"))
+        )
+        return (
+            added.join(before, _MINUTE_KEY, "left")
             .withColumn("threshold", F.explode(F.lit(self._thresholds)))
-            .withColumn("place", threshold - F.col("total") + F.col("added"))
-            .where((F.col("place") > 0) & (threshold <= F.col("total")))
+            .withColumn("place", F.col("threshold") - F.zeroifnull("before"))
+            .where(F.col("place").between(1, F.col("added")))
         )
-        in_turn = Window.partitionBy(*key).orderBy("arrival_ts")
-        # No crossing lies beyond the top threshold, so Spark trims a flood before the shuffle.
-        ranked = (
-            batch.select(*key, "arrival_ts")
-            .dropna(subset="arrival_ts")
-            .withColumn("place", F.row_number().over(in_turn))
-            .where(F.col("place") <= max(self._thresholds))
+
+    @staticmethod
+    def _locate(batch: DataFrame, crossings: DataFrame) -> DataFrame:
+        """Rank the arrival times of the crossing keys only, a second at a time."""
+        moments = batch.join(crossings, _MINUTE_KEY, "left_semi").groupBy(*batch.columns).count()
+        ranked = with_running(
+            moments,
+            _MINUTE_KEY,
+            order=["arrival_ts"],
+            block=floor_time("arrival_ts", SECOND),
+            before={"earlier": (F.sum, F.col("count"))},
         )
-        alerts = ranked.join(crossings, [*key, "place"])
+        within = (F.col("place") - F.zeroifnull("earlier")).between(1, F.col("count"))
+        alerts = ranked.join(crossings, _MINUTE_KEY).where(within)
         return label_minutes(alerts.withColumnRenamed("arrival_ts", "reached_at"))
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self._log.read().drop("writer", "flush")
+        return self._alerts.read().drop("writer", "flush")
 
 
 class SilenceAlerts:
@@ -141,7 +174,15 @@ class BaselineSurges:
         factor: int = 3,
     ):
         self._days, self._floor, self._factor = days, floor, factor
-        self._usual = materialize(self._usual_counts(history), "usual-counts")
+        self._usual = DatedLog(
+            spark,
+            application_path(spark, "usual-counts"),
+            "hour_start TIMESTAMP, event_type STRING, week_count BIGINT",
+            F.col("hour_start"),
+            ["event_type"],
+            slot=HOUR,
+        )
+        self._usual.append(self._usual_counts(history).repartitionByRange(*_HOUR_KEY), SNAPSHOT)
         self._known_types = materialize(history.select("event_type").distinct(), "known-types")
         self._log = FlushLog(
             spark,
@@ -157,7 +198,13 @@ class BaselineSurges:
             .groupBy(floor_time("event_ts", HOUR).alias("hour_start"), "event_type")
             .agg(F.count("*").alias("event_count"))
         )
-        return start_logging(totals, run, self._log, self._entries)
+        return start_flushing(totals, run, self._write, mode="update")
+
+    def _write(self, updated: DataFrame, flush: Flush) -> None:
+        self._log.require_sole_writer(flush)
+        # Finding the touched hours computes the batch, which advances the state even in a replay.
+        with cached(updated):
+            self._log.append(self._entries(updated, self._usual.touched_slots(updated)), flush)
 
     def _usual_counts(self, history: DataFrame) -> DataFrame:
         return (
@@ -167,13 +214,15 @@ class BaselineSurges:
             .agg(F.sum("event_count").alias("week_count"))
         )
 
-    def _entries(self, updated: DataFrame) -> DataFrame:
+    def _entries(self, updated: DataFrame, hours: set[int]) -> DataFrame:
         count = F.col("event_count")
         surge = (count >= self._floor) & (count * self._days > F.col("week_count") * self._factor)
         status = F.when(F.isnull("known"), "new_type").when(surge, "surge").otherwise("normal")
+        usual = self._usual.read_slots(hours).join(updated, _HOUR_KEY, "left_semi")
+        known = self._known_types.join(updated, "event_type", "left_semi")
         return (
-            updated.join(self._usual, ["hour_start", "event_type"], "left")
-            .join(self._known_types.withColumn("known", F.lit(True)), "event_type", "left")
+            updated.join(usual, _HOUR_KEY, "left")
+            .join(known.withColumn("known", F.lit(True)), "event_type", "left")
             .fillna({"week_count": 0})
             .withColumn("status", status)
         )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from minutetally.functions.times import HOUR, MINUTE, floor_time, micros_between
+from minutetally.functions.times import DAY, MINUTE, floor_time, micros_between
 from minutetally.operators.events import parse_events
 from minutetally.plans.caching import cached
-from minutetally.plans.pruning import overlaps, touched_spans
-from minutetally.sources.flush_log import Flush, FlushLog
+from minutetally.sources.dated_log import DatedLog
+from minutetally.sources.flush_log import Flush
 from minutetally.streaming.runs import Run, start_flushing
 
 _BURST = ["event_type", "first_ts", "last_ts"]
@@ -24,15 +24,19 @@ class TypeBursts:
     """Groups each type's events into bursts, which end at a pause of over ``gap_minutes``.
 
     Spark's session windows either drop late events or emit every session with every batch. Here a
-    flush logs just the bursts that it forms and withdraws those that they extend or join.
+    flush logs just the bursts that it forms and withdraws those that they extend or join. Bursts
+    are stored cut at midnight, so a flush reads only the days of its own events.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 5):
         self._gap = gap_minutes * MINUTE
-        self._log = FlushLog(
+        self._log = DatedLog(
             spark,
             path,
             "event_type STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, event_count BIGINT",
+            F.col("first_ts"),
+            _BURST,
+            slot=DAY,
         )
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
@@ -42,8 +46,9 @@ class TypeBursts:
 
     def _write(self, batch: DataFrame, flush: Flush) -> None:
         # No pause fits inside a slot, so even a flood shrinks to one row per slot before the sort.
+        slot = F.greatest(floor_time("event_ts", self._gap), floor_time("event_ts", DAY))
         slots = (
-            batch.groupBy("event_type", floor_time("event_ts", self._gap).alias("slot"))
+            batch.groupBy("event_type", slot.alias("slot"))
             .agg(
                 F.min("event_ts").alias("first_ts"),
                 F.max("event_ts").alias("last_ts"),
@@ -52,21 +57,20 @@ class TypeBursts:
             .drop("slot")
         )
         with cached(slots):
-            spans = touched_spans(slots, F.col("first_ts"), HOUR, margin=2 * self._gap)
-            in_reach = self._log.read().where(overlaps("first_ts", "last_ts", spans))
+            in_reach = self._log.read_slots(self._log.touched_slots(slots))
             nearby = _net(in_reach.join(slots, "event_type", "left_semi"))
             withdrawn = nearby.withColumn("event_count", -F.col("event_count"))
-            formed = self._join_up(slots.unionByName(nearby))
-            changes = _net(formed.unionByName(withdrawn))
-            self._log.append(changes.sortWithinPartitions("first_ts"), flush)
+            pieces = slots.unionByName(nearby).withColumn("day", floor_time("first_ts", DAY))
+            formed = self._join_up(pieces, "event_type", "day").drop("day")
+            self._log.append(_net(formed.unionByName(withdrawn)), flush)
 
-    def _join_up(self, pieces: DataFrame) -> DataFrame:
-        in_turn = Window.partitionBy("event_type").orderBy("first_ts")
+    def _join_up(self, pieces: DataFrame, *within: str) -> DataFrame:
+        in_turn = Window.partitionBy(*within).orderBy("first_ts")
         reached = F.max("last_ts").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
         return (
             pieces.withColumn("opens", micros_between(reached, "first_ts") > self._gap)
             .withColumn("burst", F.count_if("opens").over(in_turn))
-            .groupBy("event_type", "burst")
+            .groupBy(*within, "burst")
             .agg(
                 F.min("first_ts").alias("first_ts"),
                 F.max("last_ts").alias("last_ts"),
@@ -77,4 +81,8 @@ class TypeBursts:
 
     def read(self) -> DataFrame:
         """The current bursts, open ones included."""
-        return _net(self._log.read())
+        return self._join_up(_net(self._log.read()), "event_type")
+
+    def compact_into(self, target: str) -> None:
+        """Copy the log to a new location without the bursts that have been withdrawn."""
+        self._log.compact_into(target, lambda log: _net(log).repartitionByRange("first_ts"))

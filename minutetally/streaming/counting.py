@@ -15,6 +15,11 @@ from minutetally.sources.topic import read_messages
 from minutetally.streaming.runs import Run, start_flushing
 
 
+def open_table(spark: SparkSession, path: str, family: str | None) -> CountsTable | CellStore:
+    """Open a cell store if a column family is given, else a counts table; refuse any other kind."""
+    return (CellStore(spark, path, family) if family else CountsTable(spark, path)).checked()
+
+
 @dataclass(frozen=True)
 class CountingSettings:
     """What the counting job reads and writes.
@@ -44,9 +49,7 @@ class CountingSettings:
 
     def open_table(self, spark: SparkSession) -> CountsTable | CellStore:
         """The table that the job adds to."""
-        if self.column_family:
-            return CellStore(spark, self.table, self.column_family)
-        return CountsTable(spark, self.table)
+        return open_table(spark, self.table, self.column_family)
 
 
 def store_counts(

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from minutetally.functions.times import MINUTE, SECOND, floor_time, shift
 from minutetally.operators.events import parse_events
-from minutetally.operators.sketches import thin_to_ids
-from minutetally.plans.pruning import overlaps, touched_spans
+from minutetally.plans.caching import cached
 from minutetally.plans.running import with_running
+from minutetally.sources.dated_log import DatedLog
 from minutetally.sources.flush_log import Flush, FlushLog
 from minutetally.streaming.runs import Run, start_flushing
 
@@ -21,7 +21,7 @@ class DeliveryMatch:
 
     A stream-stream join would need a watermark, which one wrong clock drags along, and it would
     pair all uses of a reused id with each other. Instead, both sides are logged as *sightings*, and
-    each flush recounts the logged events that are new or near its arrivals. A recount never finds
+    each flush recounts the logged events of its own ids near its own times. A recount never finds
     too many arrivals, so the greatest one is right, whichever side came first.
     """
 
@@ -29,8 +29,13 @@ class DeliveryMatch:
         self, spark: SparkSession, path: str, early_minutes: int = 1, late_minutes: int = 10
     ):
         self._early, self._late = early_minutes * MINUTE, late_minutes * MINUTE
-        self._sightings = FlushLog(
-            spark, f"{path}/sightings", "event_id STRING, at TIMESTAMP, sent BOOLEAN"
+        self._sightings = DatedLog(
+            spark,
+            f"{path}/sightings",
+            "event_id STRING, at TIMESTAMP, sent BOOLEAN, count BIGINT",
+            F.col("at"),
+            ["event_id"],
+            slot=4 * MINUTE,
         )
         self._matches = FlushLog(
             spark,
@@ -45,19 +50,19 @@ class DeliveryMatch:
         return start_flushing(sent.union(arrived).toDF("event_id", "at", "sent"), run, self._write)
 
     def _write(self, batch: DataFrame, flush: Flush) -> None:
-        self._sightings.append(batch, flush)
-        at, is_sent, reach = F.col("at"), F.col("sent"), self._early + self._late
-        new, history = self._sightings.read_flush(flush), self._sightings.read()
-        near_arrivals = overlaps("at", "at", touched_spans(new.where(~is_sent), at, MINUTE, reach))
-        near_either = overlaps("at", "at", touched_spans(new, at, MINUTE, reach))
-        affected = history.where(is_sent & (near_arrivals | flush.wrote()))
-        arrived = thin_to_ids(history.where(~is_sent & near_either), affected)
-        self._matches.append(self._recount(affected, arrived), flush)
+        self._sightings.append(batch.groupBy(*batch.columns).count(), flush)
+        new = self._sightings.read_flush(flush)
+        slots = self._sightings.touched_slots(new, reach=self._early + self._late)
+        history = self._sightings.read_slots(slots)
+        # Rebalanced, the ids are shuffled for the join itself, which may then split a busy one.
+        ids = new.select("event_id").distinct().hint("rebalance")
+        with cached(history.join(ids, "event_id", "left_semi")) as near:
+            self._matches.append(self._recount(near.where("sent"), near.where("NOT sent")), flush)
 
     def _recount(self, logged: DataFrame, arrived: DataFrame) -> DataFrame:
         """Count arrivals in an interval as those after its start less those after its end."""
         sent = logged.select("event_id", F.col("at").alias("event_ts")).distinct()
-        arrivals = arrived.groupBy("event_id", "at", F.lit(_ARRIVES).alias("step")).count()
+        arrivals = arrived.select("event_id", "at", F.lit(_ARRIVES).alias("step"), "count")
         opens = F.col("step") == _OPENS
         ends = sent.withColumn("step", F.explode(F.lit([_OPENS, _CLOSES]))).withColumn(
             "at", shift("event_ts", F.when(opens, -self._early).otherwise(self._late))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from minutetally.operators.events import parse_events
+from minutetally.operators.sketches import MERGE_LANES
 from minutetally.sources.flush_log import FlushLog
 from minutetally.streaming.runs import Run, start_logging
 
@@ -18,8 +19,8 @@ class HeavyTypes:
     """Lists every type with at least ``share`` of all events, its count right to ``tolerance``.
 
     Both are fractions of the total; a type below ``share - tolerance`` is never listed. Each task
-    fills a Misra-Gries sketch, and the only state is their merger, whose size follows from
-    ``tolerance`` alone.
+    fills a Misra-Gries sketch, whose size follows from ``tolerance`` alone. They are merged into a
+    fixed number of lanes, which are the only state, so no task merges the sketches of all others.
     """
 
     def __init__(
@@ -36,13 +37,22 @@ class HeavyTypes:
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Track a stream, writing the current list with every flush."""
-        top = F.call_function(
-            "approx_top_k", F.col("event_type"), F.lit(self._candidates), F.lit(self._tracked)
+        sketch = F.call_function("approx_top_k_accumulate", "event_type", F.lit(self._tracked))
+        lanes = (
+            parse_events(messages)
+            .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+            .groupBy("lane")
+            .agg(sketch.alias("sketch"), F.count("*").alias("events"))
+        )
+        return start_logging(lanes, run, self._log, self._entries, mode="complete")
+
+    def _entries(self, lanes: DataFrame) -> DataFrame:
+        merged = F.call_function("approx_top_k_combine", "sketch", F.lit(self._tracked))
+        top = F.call_function("approx_top_k_estimate", merged, F.lit(self._candidates))
+        # Grouped by a constant, a stream without events gives no row rather than a missing sketch.
+        summary = lanes.groupBy(F.lit(True)).agg(
+            top.alias("top"), F.sum("events").alias("total_events")
         )
-        summary = parse_events(messages).agg(top.alias("top"), F.count("*").alias("total_events"))
-        return start_logging(summary, run, self._log, self._entries, mode="complete")
-
-    def _entries(self, summary: DataFrame) -> DataFrame:
         listed = summary.select(F.inline("top").alias("event_type", "approx_count"), "total_events")
         return listed.where(F.col("approx_count") >= self._cutoff * F.col("total_events"))
 

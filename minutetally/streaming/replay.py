@@ -1,7 +1,6 @@
 """Run streaming jobs over stored tables, as if the rows were arriving now."""
 
 import math
-import re
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from minutetally import schemas, storage
 from minutetally.session import shuffle_partitions
-from minutetally.sources.topic import read_messages
+from minutetally.sources.topic import ANY_FILE_AGE, read_messages
 from minutetally.streaming.runs import Run
 
 # A table is replayed in a few batches, and in more if that keeps each to a few hundred gigabytes.
@@ -58,7 +57,7 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The stream of the rows delivered."""
-        reader = self._spark.readStream.schema(self._schema)
+        reader = self._spark.readStream.schema(self._schema).options(**ANY_FILE_AGE)
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
     def draining(self, checkpoint: str) -> Run:
@@ -101,7 +100,7 @@ def as_glob(spark: SparkSession, path: str) -> str:
     """
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
-    parent, slash, name = re.sub(r"([\\*?\[\]{}])", r"\\\1", path).rpartition("/")
+    parent, slash, name = storage.escape_glob(path).rpartition("/")
     return f"{parent}{slash}{{{name}}}"
 
 
@@ -111,15 +110,18 @@ def stream_in_place(spark: SparkSession, path: str, batch_files: int = _BATCH_FI
     return read_messages(spark, pattern, "parquet", maxFilesPerTrigger=str(batch_files))
 
 
-def replay_in_batches(spark: SparkSession, path: str, job: Job, checkpoint: str) -> None:
-    """Stream a Parquet table of messages through a job in several batches, in any order.
+def replay_in_batches(
+    spark: SparkSession, path: str, job: Job, checkpoint: str, in_place: bool
+) -> None:
+    """Stream a Parquet table of messages through a job in several batches.
 
-    The table is copied only if it has too few files to keep every core busy in every batch.
+    ``in_place`` reads the table's own files, in any order; that saves a copy, but a table of one
+    file is then one batch. Otherwise it is replayed in arrival order, with restarts.
     """
     messages = spark.read.schema(schemas.MESSAGES).parquet(path)
-    batch_files = min(math.ceil(len(messages.inputFiles()) / _MIN_BATCHES), _BATCH_FILES)
-    if batch_files > 1 and batch_files >= min(spark.sparkContext.defaultParallelism, _BATCH_FILES):
-        stream = stream_in_place(spark, path, batch_files)
+    if in_place:
+        batch_files = min(math.ceil(len(messages.inputFiles()) / _MIN_BATCHES), _BATCH_FILES)
+        stream = stream_in_place(spark, path, max(batch_files, 1))
         job(stream, Run(checkpoint, drain=True)).awaitTermination()
     else:
         replay_in_order(messages, job, checkpoint)

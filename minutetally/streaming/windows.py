@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from minutetally import storage
 from minutetally.functions.keys import minute_bucket
-from minutetally.functions.times import GRAINS, floor_time
-from minutetally.operators.counts import event_minute, minute_counts
+from minutetally.functions.times import GRAINS, MINUTE, SECOND, floor_time, shift
+from minutetally.operators.counts import arrival_window, event_minute, minute_counts
 from minutetally.operators.events import parse_events
 from minutetally.plans.caching import cached
 from minutetally.sources.flush_log import Flush, FlushLog
-from minutetally.streaming.runs import Run, start_flushing, start_logging
+from minutetally.streaming.runs import Run, start_flushing
 
 END_OF_INPUT = Flush("end-of-input")
 
@@ -21,51 +20,71 @@ END_OF_INPUT = Flush("end-of-input")
 class ArrivalWindows:
     """What each one-minute window of arrival time adds to each key, written once when it closes.
 
-    The watermark is on arrival time, so an event's own time never excludes it and only the open
-    windows are held as state. ``disorder`` is how far the source may stray from arrival order.
+    A window closes when the latest arrival is ``disorder_seconds`` past its end, so an event's own
+    time never excludes it. Spark's watermark would silently drop what the source holds back for
+    longer than that. Here such events are kept as ``stragglers``, which with the windows add up to
+    the input. Each flush hands the open windows on to the next.
     """
 
-    def __init__(self, spark: SparkSession, path: str, disorder: str = "1 minute"):
-        self._spark, self._disorder = spark, disorder
+    def __init__(self, spark: SparkSession, path: str, disorder_seconds: int = 60):
+        self._open_for = MINUTE + disorder_seconds * SECOND
         self._log = FlushLog(
             spark,
             path,
-            "window_start TIMESTAMP, window_end TIMESTAMP, bucket STRING, event_type STRING, "
-            "event_count BIGINT",
+            "window_start TIMESTAMP, minute TIMESTAMP, event_type STRING, event_count BIGINT, "
+            "arrival_ts TIMESTAMP, status STRING",
         )
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Count a stream, appending each window as the watermark passes it."""
+        """Count a stream, appending each window as it closes."""
         if self._log.has(END_OF_INPUT):
             raise RuntimeError("these windows have been closed for good")
-        windows = (
-            parse_events(messages)
-            .select("arrival_ts", event_minute(), "event_type")
-            .withWatermark("arrival_ts", self._disorder)
-            .groupBy(F.window("arrival_ts", "1 minute"), "minute", "event_type")
-            .count()
+        events = parse_events(messages).select(
+            arrival_window(), event_minute(), "event_type", "arrival_ts"
         )
-        return start_logging(windows, run, self._log, self._entries, mode="append")
+        return start_flushing(events.withColumn("event_count", F.lit(1)), run, self._write)
 
-    def close(self, checkpoint: str) -> None:
+    def _write(self, batch: DataFrame, flush: Flush) -> None:
+        self._log.require_sole_writer(flush)
+        # The window of the latest arrival is always open, so it carries the clock on.
+        carried = self._log.read_previous(flush).where("status = 'open'").drop("status")
+        counts = (
+            batch.unionByName(carried)
+            .groupBy("window_start", "minute", "event_type")
+            .agg(F.sum("event_count").alias("event_count"), F.max("arrival_ts").alias("arrival_ts"))
+        )
+        deadline = shift("window_start", self._open_for)
+        with cached(counts):
+            before, now = (rows.agg(F.max("arrival_ts")).scalar() for rows in (carried, counts))
+            status = (
+                F.when(deadline.isNull() | (deadline <= before), "straggler")
+                .when(deadline <= now, "closed")
+                .otherwise("open")
+            )
+            self._log.append(counts.withColumn("status", status), flush)
+
+    def close(self) -> None:
         """Once the input has ended and the job has stopped, append the windows still open."""
-        if storage.exists(self._spark, f"{checkpoint}/state"):
-            state = self._spark.read.format("statestore").load(checkpoint)
-            self._log.append(self._entries(state.select("key.*", "value.*")), END_OF_INPUT)
-
-    @staticmethod
-    def _entries(windows: DataFrame) -> DataFrame:
-        return windows.select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+        pending = self._log.read_latest().where("status = 'open'")
+        self._log.append(pending.withColumn("status", F.lit("closed")), END_OF_INPUT)
+
+    def _with_status(self, status: str) -> DataFrame:
+        rows = self._log.read().where(F.col("status") == status)
+        return rows.select(
+            "window_start",
+            shift("window_start", MINUTE).alias("window_end"),
             minute_bucket("minute").alias("bucket"),
             "event_type",
-            F.col("count").alias("event_count"),
+            "event_count",
         )
 
     def read(self) -> DataFrame:
         """The rows of all closed windows."""
-        return self._log.read().drop("writer", "flush")
+        return self._with_status("closed")
+
+    def stragglers(self) -> DataFrame:
+        """What each flush got for windows that had closed, or without a time of arrival."""
+        return self._with_status("straggler")
 
 
 class SlidingCounts:

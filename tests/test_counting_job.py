@@ -1,6 +1,7 @@
 """The counting job, its command line and the event generator."""
 
 import math
+import os
 import threading
 import time
 import uuid
@@ -9,9 +10,12 @@ from datetime import UTC, datetime
 
 import pytest
 
+from minutetally import schemas
 from minutetally.cli import main
 from minutetally.operators.events import parse_events
 from minutetally.queries import counting, publishing
+from minutetally.sources import topic as topics
+from minutetally.sources.cell_store import CellStore
 from minutetally.sources.counts_table import CountsTable
 from minutetally.sources.tables import read_table
 from minutetally.sources.topic import topic_content
@@ -20,7 +24,7 @@ from minutetally.streaming.generator import generate_events
 from minutetally.streaming.runs import Run
 from minutetally.streaming.windows import SlidingCounts
 from tests.feed import Feed
-from tests.rows import bucket, message, tuples
+from tests.rows import at, bucket, frame, message, tuples
 
 
 @pytest.fixture
@@ -66,6 +70,23 @@ def test_a_fresh_checkpoint_adds_to_the_table_instead_of_overwriting_it(spark, f
     assert totals(spark, feed.output) == [(bucket("12:00"), "Green", 2)]
 
 
+def test_a_file_far_older_than_those_already_read_is_still_counted(spark, feed, job):
+    feed.run(job, *[message("12:00", "12:00")] * 100)
+    feed.send(*[message("12:00", "12:00")] * 50)
+    os.utime(max(feed.source.iterdir()), (1000, 1000))
+    feed.run(job)
+    assert totals(spark, feed.output) == [(bucket("12:00"), "Green", 150)]
+
+
+def test_a_backlog_is_drained_in_bounded_flushes(spark, feed, job, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "BATCH_BYTES", 1000)
+    for _ in range(3):
+        feed.send(message("12:00", "12:00"))
+    feed.run(job)
+    assert len(list(tmp_path.glob("output/writer=*/flush=*"))) == 3
+    assert totals(spark, feed.output) == [(bucket("12:00"), "Green", 3)]
+
+
 def test_a_live_job_keeps_flushing_until_it_is_stopped(spark, feed, job):
     flushed = threading.Semaphore(0)
     run = Run(feed.checkpoint, flush_interval="1 second", after_flush=lambda _: flushed.release())
@@ -119,6 +140,84 @@ def test_the_command_line_from_new_topic_to_scan(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "export")).count() == len(rows)
 
 
+@pytest.fixture
+def hundred_events(spark, tmp_path):
+    """The options that drain a topic of 100 generated events."""
+    topic = str(tmp_path / "topic")
+    main(["create-topic", "--topic", topic])
+    main(["generate", "--topic", topic, "--count", "100"])
+    return ["--source", topic, "--checkpoint", str(tmp_path / "progress"), "--drain"]
+
+
+@pytest.fixture
+def shown(capsys):
+    """Run a command, and return the rows of the table that it prints."""
+
+    def run(*command):
+        main(command)
+        lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+        header, *rows = ([cell.strip() for cell in line.split("|")] for line in lines)
+        return [dict(zip(header, row)) for row in rows]
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("name", "column"), [("arrival-windows", "event_count"), ("late-routing", "on_time")]
+)
+def test_closing_publishes_what_a_drain_leaves_pending(
+    hundred_events, shown, tmp_path, capsys, name, column
+):
+    table = ["--table", str(tmp_path / "table")]
+    main(["stream", name, *table, *hundred_events])
+    assert "pending" in capsys.readouterr().out
+    main(["stream", name, *table, *hundred_events, "--close"])
+    assert sum(int(row[column]) for row in shown("show", name, *table)) == 100
+
+
+def test_the_table_commands_work_on_a_cell_store(spark, hundred_events, shown, tmp_path):
+    store, copy, export = (str(tmp_path / name) for name in ("store", "copy", "export"))
+    family = ["--column-family", "cf1"]
+    main(["count", "--table", store, *family, *hundred_events])
+    main(["compact", "--table", store, *family, "--target", copy, "--expire-at", "2024-01-01"])
+    cells = shown("scan", "--table", copy, *family, "--rows", "100")
+    counts = {cell["row_key"]: cell["cell_value"] for cell in cells if cell["qualifier"] == "Count"}
+    assert sum(map(int, counts.values())) == 100
+
+    key = min(counts)
+    (row,) = shown("lookup", "--table", copy, *family, "--bucket", key[:23], "--type", key[24:])
+    assert (row["found"], row["count_text"]) == ("true", counts[key])
+    main(["export", "--table", copy, *family, "--target", export])
+    assert spark.read.parquet(export).count() == len(cells)
+
+
+def test_a_table_of_the_wrong_kind_is_refused(spark, feed, job, tmp_path, capsys):
+    feed.run(job, message("12:00", "12:00"))
+    store = CellStore(spark, str(tmp_path / "store"))
+    store.load(frame(spark, [("key", "cf1", "Count", "1", at("12:00"))], schemas.CELLS))
+    mistakes = {
+        (store.path,): "not a counts table",
+        (f"{store.path}/cells",): "not a counts table",
+        (str(feed.source),): "not a counts table",
+        (feed.output, "--column-family", "cf1"): "not a cell store",
+    }
+    for arguments, complaint in mistakes.items():
+        with pytest.raises(SystemExit):
+            main(["scan", "--table", *arguments])
+        assert complaint in capsys.readouterr().err
+
+
+def test_a_stream_adds_on_top_of_rows_put_from_the_command_line(spark, feed, job, tmp_path):
+    writes = str(tmp_path / "writes")
+    log = [(1, bucket("12:00"), "Green", 40, at("13:00"))]
+    frame(spark, log, schemas.DELTAS).write.parquet(writes)
+    feed.run(job, message("12:00", "12:00"))
+    for _ in range(2):
+        main(["put", "--table", feed.output, "--writes", writes])
+    feed.run(job, *[message("12:00", "14:00")] * 2)
+    assert totals(spark, feed.output) == [(bucket("12:00"), "Green", 42)]
+
+
 def test_other_jobs_and_queries_run_from_the_command_line(spark, feed, sample_dir, tmp_path):
     feed.send(message("12:00", "12:00"))
     locations = ["--source", str(feed.source), "--table", feed.output]
@@ -137,6 +236,7 @@ def test_generated_events_are_fresh_unique_and_evenly_typed(spark, sample_dir):
     assert len(ids) == len(set(ids)) == size
     assert all(str(uuid.UUID(text, version=4)) == text for text in ids)
     assert started <= min(times) <= max(times) <= datetime.now(UTC)
+    assert len(set(times)) > size / 10
     assert set(types) == {"Red", "Orange", "Yellow", "Green", "Blue"}
     assert all(abs(count - size / 5) <= 2 * math.sqrt(size) for count in Counter(types).values())
 

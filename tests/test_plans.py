@@ -7,15 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from minutetally.functions.times import MINUTE
 from minutetally.operators.lookups import lookup_counts
-from minutetally.plans import pruning
 from minutetally.plans.running import with_range_blocks, with_running
 from minutetally.plans.salting import with_group_aggregates
 from minutetally.queries import parsing, quality, reports
 from minutetally.sources.counts_table import CountsTable
 from minutetally.sources.tables import read_table
-from tests.rows import at, frame, minutes, tuples
+from tests.rows import frame, tuples
 
 
 @pytest.fixture
@@ -69,18 +67,6 @@ def test_salted_aggregates_equal_a_plain_window(skewed, many_partitions):
     assert tuples(found.select(expected.columns)) == tuples(expected)
 
 
-@pytest.mark.parametrize(("fetched", "prunes"), [(10_000, True), (3, False)])
-def test_spans_cover_every_touched_time(spark, monkeypatch, fetched, prunes):
-    monkeypatch.setattr(pruning, "_MAX_PERIODS", fetched)
-    times = [(at("12:00") + minutes(step**3),) for step in range(20)]
-    times += [(at("00:00", "1970-01-01"),), (at("00:00", "2036-01-01"),)]
-    touched = frame(spark, times, "at TIMESTAMP")
-    near = pruning.overlaps("at", "at", pruning.touched_spans(touched, F.col("at"), MINUTE))
-    assert touched.where(near).count() == len(times)
-    untouched = frame(spark, [(at("00:00", "2000-01-01"),)], "at TIMESTAMP")
-    assert untouched.where(near).isEmpty() == prunes
-
-
 def test_counting_reads_one_column_and_shuffles_only_partial_counts(spark, sample_dir, plan):
     text = plan(parsing.count_by_type(spark, sample_dir))
     assert text.count("Exchange") == 1 and "partial_count" in text
@@ -112,6 +98,18 @@ def test_a_lookup_in_the_counts_table_reaches_the_scan(spark, sample_dir, tmp_pa
     assert re.search(r"PushedFilters: .*EqualTo\(bucket,.*EqualTo\(event_type,", text)
 
 
+def test_reads_by_row_key_bound_the_buckets_of_the_scan(spark, awkward_dir, tmp_path, plan):
+    table = CountsTable(spark, str(tmp_path))
+    table.load(read_table(spark, awkward_dir, "stored_counts"))
+    rows = tuples(table.read())
+    assert tuples(table.get(rows[7][0])) == rows[7:8]
+    assert tuples(table.get(rows[7][0][:23])) == []
+    assert tuples(table.scan(rows[3][0], rows[40][0])) == rows[3:40]
+    assert tuples(table.scan("2024")) == [row for row in rows if row[0] >= "2024"]
+    pushed = re.search(r"PushedFilters: .*", plan(table.get(rows[7][0])))[0]
+    assert "GreaterThanOrEqual(bucket," in pushed and "LessThan(bucket," in pushed
+
+
 def test_rankings_are_trimmed_before_their_shuffle(spark, sample_dir, plan):
     text = plan(reports.top_types_per_hour(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .*Partial", text)

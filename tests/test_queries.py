@@ -21,20 +21,22 @@ UNSTATED = [query for query, sql in STATEMENTS.items() if not sql]
 
 @pytest.mark.parametrize(("query", "statement"), STATED)
 def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, query, statement):
-    """The three data folders are checked side by side, since none of them fills the cores."""
+    """The data folders are checked side by side, since none of them fills the cores."""
 
-    def check(data_dir, settings):
+    def check(data_dir, settings, arguments):
         session = spark.newSession()
         try:
             with configured(session, settings):
-                assert_same(query(session, data_dir), run_sql(statement, data_dir))
+                assert_same(query(session, data_dir, **arguments), run_sql(statement, data_dir))
         except BaseException as failure:
             failure.add_note(f"on the tables in {data_dir}")
             raise
 
-    cases = {sample_dir: {}, awkward_dir: AS_IF_LARGE, empty_dir: {}}
+    cases = [(sample_dir, {}, {}), (awkward_dir, AS_IF_LARGE, {}), (empty_dir, {}, {})]
+    if "in_place" in inspect.signature(query).parameters:
+        cases.append((awkward_dir, {}, {"in_place": True}))
     with ThreadPoolExecutor() as pool:
-        list(pool.map(check, cases, cases.values()))
+        list(pool.map(check, *zip(*cases)))
 
 
 @pytest.mark.parametrize("tables_fixture", ["sample_dir", "awkward_dir"])

@@ -56,6 +56,12 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.scratch_path(SimpleNamespace(conf={}, sparkContext=cluster), "x")
 
 
+def test_local_scratch_space_leaves_the_checkpoint_directory_unset():
+    laptop = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    path = storage.scratch_path(SimpleNamespace(conf={}, sparkContext=laptop), "x")
+    assert Path(path).parent.is_dir()
+
+
 def test_a_log_takes_each_flush_once_and_ignores_abandoned_attempts(spark, tmp_path):
     log = FlushLog(spark, str(tmp_path / "log"), "id BIGINT")
     assert tuples(log.read()) == tuples(log.read_latest()) == []

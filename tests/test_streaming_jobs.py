@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from minutetally import schemas
-from minutetally.sources.flush_log import FlushLog, merge_files
+from minutetally.sources.compaction import merge_files
+from minutetally.sources.flush_log import FlushLog
 from minutetally.sources.tables import read_table, table_path
 from minutetally.streaming import replay
 from minutetally.streaming.alerts import BaselineSurges, SilenceAlerts, ThresholdAlerts
@@ -17,7 +18,7 @@ from minutetally.streaming.late import LateRouting, RevisionLog
 from minutetally.streaming.runs import start_flushing
 from minutetally.streaming.windows import ArrivalWindows, Rollups
 from tests.feed import Feed, fail
-from tests.rows import at, bucket, count_row, frame, message, tuples, write_tables
+from tests.rows import at, bucket, count_row, frame, message, minutes, payload, tuples, write_tables
 
 NOON = bucket("12:00")
 # A malformed message, made up for the tests.
@@ -30,7 +31,7 @@ def feed(spark, tmp_path):
 
 
 def test_a_window_is_written_once_when_it_closes(spark, feed):
-    windows = ArrivalWindows(spark, feed.output, disorder="0 seconds")
+    windows = ArrivalWindows(spark, feed.output, disorder_seconds=0)
     feed.run(windows.start, message("12:00:10", "12:00:11"))
     assert tuples(windows.read()) == []
 
@@ -39,12 +40,23 @@ def test_a_window_is_written_once_when_it_closes(spark, feed):
     assert tuples(windows.read()) == closed
 
     for _ in range(2):
-        windows.close(feed.checkpoint)
+        windows.close()
     assert tuples(windows.read()) == [*closed, (at("12:01"), at("12:02"), NOON, "Green", 1)]
     with pytest.raises(RuntimeError):
         feed.run(windows.start)
 
 
+def test_arrivals_for_a_closed_window_are_kept_as_stragglers(spark, feed):
+    windows = ArrivalWindows(spark, feed.output)
+    feed.run(windows.start, message("12:00", "12:05"))
+    feed.run(windows.start, JUNK)
+    feed.run_with_crash(windows.start, message("12:00", "12:02"), message("12:00", "12:04:30"))
+    windows.close()
+    closed = windows.read()["window_start", "event_count"]
+    assert tuples(closed) == [(at("12:04"), 1), (at("12:05"), 1)]
+    assert tuples(windows.stragglers()) == [(at("12:02"), at("12:03"), NOON, "Green", 1)]
+
+
 def test_revisions_do_not_depend_on_where_a_batch_ends(spark, feed):
     log = RevisionLog(spark, feed.output)
     feed.run(log.start, message("12:00", "11:58"), message("12:00", "12:30:01"))
@@ -115,16 +127,16 @@ def test_a_large_table_is_replayed_in_more_parts(spark, awkward_dir, tmp_path, m
     assert [row for batch in batches for row in batch] == tuples(messages)
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, monkeypatch):
+def test_a_table_can_be_replayed_where_it_lies(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(replay, "Replay")
-    files, sizes = 6 * spark.sparkContext.defaultParallelism, []
+    files, sizes = 6, []
     data_dir = write_tables(tmp_path / "data", files, topic_messages=[JUNK] * files)
 
     def job(stream, run):
         return start_flushing(stream, run, lambda batch, _: sizes.append(batch.count()))
 
     topic = table_path(data_dir, "topic_messages")
-    replay.replay_in_batches(spark, topic, job, str(tmp_path / "progress"))
+    replay.replay_in_batches(spark, topic, job, str(tmp_path / "progress"), in_place=True)
     assert sizes == [files // 3] * 3
 
 
@@ -136,7 +148,9 @@ def test_seen_events_are_remembered_across_restarts(spark, feed):
     assert tuples(distinct.read()) == [(NOON, "Green", 2, 2)]
 
 
-@pytest.mark.parametrize("job_type", [RevisionLog, LateRouting, SilenceAlerts, ThresholdAlerts])
+@pytest.mark.parametrize(
+    "job_type", [ArrivalWindows, RevisionLog, LateRouting, SilenceAlerts, ThresholdAlerts]
+)
 def test_a_job_with_state_refuses_the_output_of_another_checkpoint(spark, feed, job_type):
     job = job_type(spark, feed.output)
     feed.run(job.start, message("12:00", "12:01"))
@@ -175,6 +189,24 @@ def test_a_late_event_joins_the_bursts_that_it_bridges(spark, feed):
     ]
 
 
+def test_a_burst_runs_on_across_midnight(spark, feed):
+    bursts, midnight = TypeBursts(spark, feed.output, gap_minutes=7), at("00:00", "2024-01-02")
+    for offsets in ([-8, 20], [-1, 1], [8]):
+        feed.run(bursts.start, *((0, 1, payload(midnight + minutes(n)), midnight) for n in offsets))
+    assert tuples(bursts.read()["first_ts", "event_count"]) == [
+        (midnight - minutes(8), 4),
+        (midnight + minutes(20), 1),
+    ]
+
+
+def test_a_high_threshold_is_found_inside_a_flood(spark, feed):
+    alerts, text = ThresholdAlerts(spark, feed.output, thresholds=(100_000,)), payload(at("12:00"))
+    arrivals = [at("12:00") + minutes(number // 3 / 6000) for number in range(120_000)]
+    for part in (arrivals[:30_000], arrivals[:29_999:-1]):
+        feed.run(alerts.start, *((0, 1, text, arrival) for arrival in part))
+    assert tuples(alerts.read()) == [(NOON, "Green", 100_000, arrivals[99_999])]
+
+
 def test_each_threshold_alert_is_raised_once(spark, feed):
     alerts = ThresholdAlerts(spark, feed.output, thresholds=(2, 3, 5, 9))
     feed.run_with_crash(alerts.start, message("12:00", "12:02"), message("12:00", "12:01"))

@@ -104,6 +104,19 @@ def test_putting_replaces_whole_rows(spark):
     assert tuples(once) == tuples(deltas.put_counts(once, writes)) == expected
 
 
+def test_a_put_replaces_live_rows_and_later_additions_go_on_top(spark, table, tmp_path):
+    table.add(counts(spark, Green=5, Red=5), Flush("job", 0), T2)
+    for written in (T1, at("23:00"), at("23:00")):
+        table.put(deltas.last_writes(log(spark, (1, "Green", 2, written), (1, "Blue", 4, NOON))))
+    table = table.compact_into(str(tmp_path / "compact"))
+    table.add(counts(spark, Green=10), Flush("job", 1), T2)
+    assert tuples(table.read()) == [
+        count_row(NOON, "Blue", 4, NOON, NOON),
+        count_row(NOON, "Green", 12, at("23:00"), T2),
+        count_row(NOON, "Red", 6, T1, T2),
+    ]
+
+
 def as_versions(table, family, written):
     encoded = tuples(cells.encode_cells(table, family))
     return [(*cell, written) for cell in encoded]
@@ -134,6 +147,19 @@ def test_a_cell_store_adds_once_and_sets_damaged_rows_aside(spark, tmp_path):
     assert tuples(store.set_aside()) == [(STORED[1][0], 10)]
 
 
+def test_expiry_keeps_values_from_the_cut_on_and_can_be_repeated(spark, tmp_path):
+    key, store = STORED[0][0], CellStore(spark, str(tmp_path / "store"))
+    dump = as_versions(frame(spark, STORED[:1], schemas.COUNTS), "cf1", NOON)
+    later = [(key, "cf1", "Count", "4", T1), (key, "cf1", "Count", "5", T2)]
+    store.load(frame(spark, dump + later * 2, schemas.CELLS))
+    once = store.compact_into(str(tmp_path / "once"), cut=T1)
+    twice = once.compact_into(str(tmp_path / "twice"), cut=T1)
+    assert tuples(once.versions()) == tuples(twice.versions()) == later + dump[1:]
+    twice.add(counts(spark, Green=2), Flush("job"))
+    answers = twice.lookup(frame(spark, [(key,), ("other",), (None,)], "row_key STRING"))
+    assert tuples(answers["found", "count_text"]) == [(False, None), (False, None), (True, "7")]
+
+
 def test_a_cell_store_finds_rows_dated_at_the_end_of_the_calendar(spark, tmp_path):
     buckets = ["+10007-03-01T00:00:00.000", "-0001-11-30T00:00:00.000", "9999-12-31T23:59:00.000"]
     additions = frame(spark, [(label, "Red", 1) for label in buckets], NEW_COUNTS)
