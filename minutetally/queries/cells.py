@@ -1,14 +1,20 @@
 """Moving counts to and from a wide-column store's text cells, and auditing such a store."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from minutetally.operators import cells, lookups
 from minutetally.plans.caching import cached
 from minutetally.queries.shared_sql import AUDIT, CELLS, COUNTS, integer
 from minutetally.schemas import DEFAULT_FAMILY
+from minutetally.sources.cell_store import CellStore
+from minutetally.sources.export import export_in_key_order
 from minutetally.sources.tables import read_table
 from minutetally.storage import scratch_path, write_table
 
+VERSION_CUT = datetime(2024, 3, 9, 21, tzinfo=UTC)
+
 
 def encode_cells(spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY) -> DataFrame:
     """Export the stored table as four text cells per row."""
@@ -35,6 +41,40 @@ def decode_cells(spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMIL
 DECODE_CELLS_SQL = f"WITH {CELLS} SELECT * FROM readable"
 
 
+def _loaded_store(spark: SparkSession, data_dir: str) -> CellStore:
+    store = CellStore(spark, scratch_path(spark, "cell-store"))
+    store.load(read_table(spark, data_dir, "count_cells"))
+    return store.checked()
+
+
+def scan_cell_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dump into a cell store, and list its current cells in key order, numbered."""
+    current = _loaded_store(spark, data_dir).scan()
+    return export_in_key_order(current, scratch_path(spark, "export"), cells.CELL_KEY)
+
+
+SCAN_CELL_STORE_SQL = """
+SELECT row_number() OVER (ORDER BY row_key, column_family, qualifier) AS position,
+    row_key, column_family, qualifier, arg_max_null(cell_value, version_ts) AS cell_value,
+    make_timestamp(epoch_us(max(version_ts))) AS version_ts
+FROM count_cells GROUP BY row_key, column_family, qualifier"""
+
+
+def expire_cell_versions(
+    spark: SparkSession, data_dir: str, cut: datetime = VERSION_CUT
+) -> DataFrame:
+    """Rewrite the cell store without the versions that were already superseded at ``cut``."""
+    store = _loaded_store(spark, data_dir)
+    return store.compact_into(scratch_path(spark, "cell-store"), cut).versions()
+
+
+EXPIRE_CELL_VERSIONS_SQL = f"""
+SELECT * FROM (
+    SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(version_ts)) AS version_ts) FROM count_cells)
+QUALIFY coalesce(lead(version_ts) OVER (PARTITION BY row_key, column_family, qualifier
+    ORDER BY version_ts) > TIMESTAMP '{VERSION_CUT:%F %T}', true)"""
+
+
 def lost_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the cell versions for rows on which racing writers overwrote each other."""
     return cells.lost_updates(read_table(spark, data_dir, "count_cells"))

@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutetally.backfill import BACKLOG, add_backlog, recount_archive
+from minutetally.functions.keys import row_key
 from minutetally.functions.timestamps import Reading
 from minutetally.operators.counts import sum_where
+from minutetally.operators.deltas import last_writes
 from minutetally.operators.events import is_event, parse_events
 from minutetally.queries.shared_sql import BUCKET, CELLS, COUNTS, MESSAGES, SENT, integer
+from minutetally.queries.tables import PUT_COUNTS_SQL
 from minutetally.schemas import DEFAULT_FAMILY, EVENTS, KEY
 from minutetally.sources.archive import write_json_archive
+from minutetally.sources.cell_store import CellStore
 from minutetally.sources.counts_table import CountsTable
 from minutetally.sources.flush_log import Flush
 from minutetally.sources.tables import read_table, table_path
-from minutetally.storage import scratch_path, temporary_folder
+from minutetally.storage import scratch_path, temporary_folder, write_parquet
 from minutetally.streaming import counting
 from minutetally.streaming.counting import CountingSettings, start_counting
 from minutetally.streaming.replay import Replay, as_glob, stream_in_place
@@ -26,6 +30,7 @@ from minutetally.streaming.runs import Run
 
 WRITE_CLOCK = datetime(2024, 3, 11, tzinfo=UTC)
 HAND_OVER = datetime(2024, 3, 10, tzinfo=UTC)
+PUT_TIME = datetime(2024, 3, 10, 6, tzinfo=UTC)
 
 
 def _draining(spark: SparkSession, source: str, **settings) -> CountingSettings:
@@ -121,17 +126,52 @@ COMPACT_COUNTS_TABLE_SQL = f"""
 SELECT * EXCLUDE (created_at, updated_at) FROM ({STREAMING_COUNTS_RESTART_SQL})"""
 
 
-def streaming_counts_to_cells(
-    spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY, clock: datetime = WRITE_CLOCK
+def put_into_live_table(
+    spark: SparkSession, data_dir: str, put_time: datetime = PUT_TIME, clock: datetime = WRITE_CLOCK
 ) -> DataFrame:
-    """Add the topic, with the compat reading, into a copy of a store of text cells."""
+    """Stream into the stored table, overwrite the logged keys at ``put_time``, and stream on."""
+    messages = read_table(spark, data_dir, "topic_messages")
+    is_early = F.col("arrival_ts") < put_time
+    with temporary_folder(spark, "inbox") as inbox:
+        settings = _draining(spark, inbox, clock=clock)
+        table = settings.open_table(spark)
+        table.load(read_table(spark, data_dir, "stored_counts"))
+        write_parquet(messages.where(is_early), f"{inbox}/before")
+        start_counting(spark, settings).awaitTermination()
+        table.put(last_writes(read_table(spark, data_dir, "count_deltas")))
+        write_parquet(messages.where(~is_early.eqNullSafe(True)), f"{inbox}/after")
+        start_counting(spark, settings).awaitTermination()
+    return table.read()
+
+
+PUT_INTO_LIVE_TABLE_SQL = f"""WITH {MESSAGES},
+added AS (
+    SELECT row_key, bucket, event_type, count(*) AS events FROM valid
+    WHERE arrival_ts >= TIMESTAMP '{PUT_TIME:%F %T}'
+        OR row_key NOT IN (SELECT bucket || ':' || event_type FROM count_deltas)
+    GROUP BY ALL
+)
+SELECT row_key, bucket, event_type, coalesce(event_count, 0) + coalesce(events, 0) AS event_count,
+    coalesce(created_at, TIMESTAMP '{WRITE_CLOCK:%F %T}') AS created_at,
+    if(events IS NULL, updated_at, TIMESTAMP '{WRITE_CLOCK:%F %T}') AS updated_at
+FROM ({PUT_COUNTS_SQL}) FULL JOIN added USING (row_key, bucket, event_type)"""
+
+
+def _counted_cells(spark: SparkSession, data_dir: str, family: str, clock: datetime) -> CellStore:
     settings = _draining(
         spark, _source(spark, data_dir), reading=Reading.COMPAT, column_family=family, clock=clock
     )
     store = settings.open_table(spark)
     store.load(read_table(spark, data_dir, "count_cells"))
     start_counting(spark, settings).awaitTermination()
-    return store.read()
+    return store
+
+
+def streaming_counts_to_cells(
+    spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY, clock: datetime = WRITE_CLOCK
+) -> DataFrame:
+    """Add the topic, with the compat reading, into a copy of a store of text cells."""
+    return _counted_cells(spark, data_dir, family, clock).read()
 
 
 STREAMING_COUNTS_TO_CELLS_SQL = f"""WITH {MESSAGES}, {CELLS},
@@ -151,6 +191,25 @@ SELECT * FROM written
 UNION ALL SELECT * FROM latest ANTI JOIN written USING (row_key, qualifier)"""
 
 
+def lookup_cell_store(
+    spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY, clock: datetime = WRITE_CLOCK
+) -> DataFrame:
+    """Count the topic into a copy of the cell store, then fetch every requested row from it."""
+    lookups = read_table(spark, data_dir, "key_lookups")
+    requests = lookups.select("lookup_id", row_key().alias("row_key"))
+    return _counted_cells(spark, data_dir, family, clock).lookup(requests)
+
+
+LOOKUP_CELL_STORE_SQL = f"""
+SELECT lookup_id, row_key, count(qualifier) > 0 AS found,
+    max(cell_value) FILTER (qualifier = 'EventType') AS type_text,
+    max(cell_value) FILTER (qualifier = 'Count') AS count_text,
+    max(cell_value) FILTER (qualifier = 'CreatedAt') AS created_text,
+    max(cell_value) FILTER (qualifier = 'UpdatedAt') AS updated_text
+FROM (SELECT lookup_id, bucket || ':' || event_type AS row_key FROM key_lookups)
+LEFT JOIN ({STREAMING_COUNTS_TO_CELLS_SQL}) USING (row_key) GROUP BY ALL"""
+
+
 def store_counts(spark: SparkSession, data_dir: str, clock: datetime = WRITE_CLOCK) -> DataFrame:
     """Stream the producers' log of typed events straight into the accumulating sink."""
     folder = scratch_path(spark, "counts")

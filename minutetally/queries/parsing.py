@@ -56,6 +56,15 @@ SELECT window_start, bucket, list(event_type ORDER BY event_type) AS event_types
 FROM valid GROUP BY ALL"""
 
 
+def group_by_bucket_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the same groups as rows of type and count, so that a flood is never one huge row."""
+    return counts.bucket_tallies(topic_events(spark, data_dir))
+
+
+GROUP_BY_BUCKET_TALLIES_SQL = f"""WITH {MESSAGES}
+SELECT window_start, bucket, event_type, count(*) AS event_count FROM valid GROUP BY ALL"""
+
+
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the instant of every message with a readable timestamp, whatever its id and type."""
     fields = events.read_fields(read_table(spark, data_dir, "topic_messages"))
