@@ -73,9 +73,9 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``url_key`` and ``CAPTURES``, with ``part`` and ``line``, which give that order. Captures
     of equal key and time follow their order in the archives, and one without URL has the empty key.
     """
-    schema = from_arrow_schema(_RUNS)
-    with workspace(spark, "capture-runs") as store:
-        runs = store(archive_files(spark, folder).mapInArrow(_sorted_runs, schema))
+    archives, schema = archive_files(spark, folder), from_arrow_schema(_RUNS)
+    with workspace(archives, "capture-runs") as store:
+        runs = store(archives.mapInArrow(_sorted_runs, schema), heavy=True)
         parts = max(parts_for(runs.count(), CAPTURES_PER_RANGE), spark.sparkContext.defaultParallelism)
         # A shuffle promises no order, so each run's slice is put back in line before the merge.
         sliced = runs.repartitionByRange(parts, *_ORDER).sortWithinPartitions("archive", "line")

@@ -13,8 +13,10 @@ from minutetally.llm.frames import Store, parts_for
 
 LINKS = "node BIGINT, parent BIGINT"
 
-# Given a column of payloads and two arrays of its rows, tells which of these pairs are linked.
-PairTest = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+# Given two arrays of rows, tells which of these pairs are linked. The left rows come in runs.
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Makes such a test from a column of payloads and the bounds of the tiles that pairs stay within.
+PairTester = Callable[[pa.Array, np.ndarray], PairTest]
 
 LINKS_PER_TASK = 500_000
 BLOCK_BYTES = 8 << 20
@@ -31,12 +33,12 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """
     links = store(links.select("node", "parent").distinct())
     parts = parts_for(links.count(), LINKS_PER_TASK)
-    forest = store(links.repartition(parts).mapInArrow(_stars, LINKS))
+    forest = store(links.repartition(parts).mapInArrow(_stars, LINKS), heavy=True)
     while _stars_touch(forest):
         above = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "above")
         jumped = forest.join(store(above), "parent", "left")
         links = jumped.select("node", F.coalesce("above", "parent").alias("parent"))
-        forest = store(links.repartition(parts, "node").mapInArrow(_stars, LINKS))
+        forest = store(links.repartition(parts, "node").mapInArrow(_stars, LINKS), heavy=True)
     return forest
 
 
@@ -63,8 +65,8 @@ def _stars_touch(forest: DataFrame) -> bool:
     return counted.where("joint").count() > 0
 
 
-def spanning_links(members: DataFrame, linked: PairTest, store: Store) -> DataFrame:
-    """Few links that connect the same nodes as would every ``linked`` pair of every group.
+def spanning_links(members: DataFrame, tester: PairTester, store: Store) -> DataFrame:
+    """Few links that connect the same nodes as would every linked pair of every group.
 
     ``members`` is a stored table of ``group``, ``node`` and ``payload``. Two members are compared
     only while they are not yet connected, so a group of similar members costs linear time.
@@ -83,7 +85,8 @@ def spanning_links(members: DataFrame, linked: PairTest, store: Store) -> DataFr
 
     def connect(rows: DataFrame) -> DataFrame:
         ordered = rows.repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("leads"), "node")
-        return store(ordered.mapInArrow(partial(_connect_tiles, linked), f"group BIGINT, {LINKS}"))
+        links = ordered.mapInArrow(partial(_connect_tiles, tester), f"group BIGINT, {LINKS}")
+        return store(links, heavy=True)
 
     home = F.when(F.col("leads"), _every("blocks")).otherwise(_one_of("blocks"))
     fresh = dealt.withColumn("settled", F.lit(False))
@@ -114,18 +117,18 @@ def _every(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _connect_tiles(linked: PairTest, batches: Batches) -> Batches:
+def _connect_tiles(tester: PairTester, batches: Batches) -> Batches:
     for batch in whole_groups(batches, *_TILE):
         bounds = run_bounds(*numbers(batch, *_TILE))
         firsts = np.repeat(bounds[:-1], np.diff(bounds))
         groups, nodes, settled, seeks = numbers(batch, "group", "node", "settled", "seeks")
-        parents = nodes[_tile_roots(firsts, settled, seeks, partial(linked, batch["payload"]))]
+        parents = nodes[_tile_roots(firsts, settled, seeks, tester(batch["payload"], bounds))]
         new = (parents != nodes) & ~settled
         yield pa.record_batch({"group": groups[new], "node": nodes[new], "parent": parents[new]})
 
 
 def _tile_roots(
-    firsts: np.ndarray, settled: np.ndarray, seeks: np.ndarray, linked: Callable
+    firsts: np.ndarray, settled: np.ndarray, seeks: np.ndarray, linked: PairTest
 ) -> np.ndarray:
     """The first row of each row's component, for many tiles at once.
 

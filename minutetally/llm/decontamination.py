@@ -63,7 +63,7 @@ def find_contamination(
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
     texts = identified(docs)
-    with workspace(docs.sparkSession, "contamination") as store:
+    with workspace(docs, "contamination") as store:
         probes = store(_probes(items, window))
         cut = partial(_probe_shingles, shingle_words)
         shingles = store(probes.select("probe").mapInArrow(cut, _SHINGLES))
@@ -76,7 +76,8 @@ def find_contamination(
         prefixes = store(_prefixes(shingles, tallies, containment).join(probes, "probe"))
 
         wanted = build_filter(prefixes.select("shingle"), _FILTER_BITS)
-        seen = store(texts.mapInArrow(partial(_sight, wanted, widths, window), _SIGHTINGS))
+        sight = partial(_sight, wanted, widths, window)
+        seen = store(texts.mapInArrow(sight, _SIGHTINGS), heavy=True)
         found = _by_document(_occurrences(seen, prefixes))
         rows = seen.where(F.col("shingle").isNull()).select(*IDENTITY, "n_words")
         return materialize(_attach(rows, found), "contamination")

@@ -2,11 +2,12 @@
 
 import math
 import string
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutetally.session import configured
@@ -16,10 +17,8 @@ from minutetally.storage import temporary_folder, write_table
 IDENTITY = ["doc_id", "version"]
 IDENTITY_SCHEMA = "doc_id BIGINT, version BIGINT"
 
-# Writes a table to scratch space and returns it as read back.
-Store = Callable[[DataFrame], DataFrame]
-
 _BROADCAST_BYTES = 16 << 20
+_TASK_BYTES = 32 << 20
 _WORKSPACE_SETTINGS = {
     # Once a pass is written as a table, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -62,9 +61,29 @@ def parts_for(total: float, per_part: float) -> int:
     return max(1, math.ceil(total / per_part))
 
 
+@dataclass(frozen=True)
+class Store:
+    """Writes the tables between an operator's passes into one scratch folder."""
+
+    folder: str
+    tasks: int
+
+    def __call__(self, rows: DataFrame, heavy: bool = False) -> DataFrame:
+        """Write a table and return it as read back.
+
+        Unless its last stage is ``heavy`` work, it takes no more ``tasks``, and so no more files,
+        than the size of the operator's input calls for.
+        """
+        rows = rows if heavy else rows.coalesce(self.tasks)
+        return write_table(rows, f"{self.folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
-def workspace(spark: SparkSession, name: str) -> Iterator[Store]:
-    """Yield a ``Store`` whose tables, in the shared folder, last as long as the ``with`` block."""
-    numbers = count()
+def workspace(source: DataFrame, name: str) -> Iterator[Store]:
+    """Yield a ``Store`` in the shared folder for work on ``source``; it ends with the block."""
+    spark = source.sparkSession
+    size = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    # A source of unknown size reports a huge one, which merges nothing.
+    tasks = min(max(size // _TASK_BYTES, spark.sparkContext.defaultParallelism), 2**31 - 1)
     with temporary_folder(spark, name) as folder, configured(spark, _WORKSPACE_SETTINGS):
-        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+        yield Store(folder, tasks)

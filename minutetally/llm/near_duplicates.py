@@ -11,7 +11,7 @@ Hamming Space with Multi-Index Hashing" (2012).
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from minutetally.llm.batches import (
     Batches,
     binary_rows,
-    bounds_of,
     flat_bytes,
     list_rows,
-    ranges,
+    owners,
     run_bounds,
     slices,
 )
-from minutetally.llm.components import connected_components, spanning_links
+from minutetally.llm.components import PairTest, connected_components, spanning_links
 from minutetally.llm.frames import (
     IDENTITY,
     IDENTITY_SCHEMA,
@@ -99,10 +98,10 @@ class MultiIndex:
         """A binary column of signatures as a matrix."""
         return flat_bytes(signatures)[0].reshape(-1, self.length)
 
-    def close(self, signatures: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which pairs of rows are within ``tolerance``."""
+    def closeness(self, signatures: pa.Array, _tiles: np.ndarray) -> PairTest:
+        """A test of which pairs of rows are within ``tolerance``."""
         matrix = self.unpack(signatures)
-        return (matrix[left] != matrix[right]).sum(axis=1) <= self.tolerance
+        return lambda left, right: (matrix[left] != matrix[right]).sum(axis=1) <= self.tolerance
 
 
 def find_near_duplicates(
@@ -123,17 +122,19 @@ def find_near_duplicates(
     results. Further columns are ignored, and an empty table gives an empty result.
     """
     texts = identified(docs)
-    with workspace(docs.sparkSession, "near-duplicates") as store:
-        sketches = store(texts.mapInArrow(partial(_sketch, shingle_words, index), _SKETCHES))
+    with workspace(docs, "near-duplicates") as store:
+        sketch = partial(_sketch, shingle_words, index)
+        sketches = store(texts.mapInArrow(sketch, _SKETCHES), heavy=True)
         nodes = store(_nodes(sketches.where(_takes_part())))
         neighbourhoods = hamming_components(nodes.select("node", "signature"), index, store)
 
         wanted = store(neighbourhoods.join(nodes, "node").select("group", "node", *IDENTITY))
         chosen = texts.join(broadcast_if_small(wanted), IDENTITY).select("group", "node", "text")
-        sets = chosen.distinct().mapInArrow(
+        chosen = chosen.distinct().coalesce(store.tasks)
+        sets = chosen.mapInArrow(
             partial(_full_sets, shingle_words), "group BIGINT, node BIGINT, payload BINARY"
         )
-        similar = partial(_similar, Fraction(threshold).limit_denominator(10**6))
+        similar = partial(_similarity, Fraction(threshold).limit_denominator(10**6))
         components = connected_components(spanning_links(store(sets), similar, store), store)
         return materialize(_verdicts(sketches, nodes, components), "near-duplicates")
 
@@ -165,7 +166,7 @@ def hamming_components(signatures: DataFrame, index: MultiIndex, store: Store) -
     members = buckets.join(distinct, "group", "left_semi").join(signatures, "node")
     members = store(members.withColumnRenamed("signature", "payload"))
 
-    stars = connected_components(spanning_links(members, index.close, store), store)
+    stars = connected_components(spanning_links(members, index.closeness, store), store)
     centres = stars.select(F.col("parent").alias("node"), "parent").distinct()
     return stars.unionByName(centres).withColumnRenamed("parent", "group")
 
@@ -214,18 +215,35 @@ def _full_sets(shingle_words: int, batches: Batches) -> Batches:
         yield batch.select(["group", "node"]).append_column("payload", sets)
 
 
-def _similar(least: Fraction, sets: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs of sorted sets have at least this Jaccard similarity. ``left`` comes in runs."""
+def _bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sets as rows of bits, with one bit for each shingle that several of them hold."""
+    _, places, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    numbered, shared = np.cumsum(holders > 1), holders[places] > 1
+    words, bits = np.divmod(numbered[places[shared]], 64)
+    rows = np.zeros((len(sizes), numbered[-1] // 64 + 1), np.uint64)
+    np.bitwise_or.at(rows, (owners(sizes)[shared], words), 1 << bits.astype(np.uint64))
+    return rows
+
+
+def _similarity(least: Fraction, sets: pa.Array, tiles: np.ndarray) -> PairTest:
+    """A test of which pairs of full sets have at least this Jaccard similarity."""
     data, bounds = flat_bytes(sets)
-    shingles, starts, sizes = data.view(np.uint64), bounds // 8, np.diff(bounds) // 8
-    shared = np.zeros(len(left), np.int64)
-    runs = run_bounds(left)
-    for first, stop in zip(runs, runs[1:]):
-        own, others = shingles[starts[left[first]] : starts[left[first] + 1]], right[first:stop]
-        theirs = shingles[ranges(starts[others], sizes[others])]
-        common = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        shared[first:stop] = np.add.reduceat(common, bounds_of(sizes[others])[:-1], dtype=np.int64)
-    return least.denominator * shared >= least.numerator * (sizes[left] + sizes[right] - shared)
+    sizes = np.diff(bounds) // 8
+    bitmaps = [
+        _bitmaps(data[bounds[first] : bounds[stop]].view(np.uint64), sizes[first:stop])
+        for first, stop in pairwise(tiles)
+    ]
+
+    def similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        common, runs = np.zeros(len(left), np.int64), run_bounds(left)
+        places = np.searchsorted(tiles, left[runs[:-1]], "right") - 1
+        for (start, stop), tile in zip(pairwise(runs), places):
+            rows, first = bitmaps[tile], tiles[tile]
+            both = rows[left[start] - first] & rows[right[start:stop] - first]
+            common[start:stop] = np.bitwise_count(both).sum(axis=1)
+        return least.denominator * common >= least.numerator * (sizes[left] + sizes[right] - common)
+
+    return similar
 
 
 def _verdicts(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:

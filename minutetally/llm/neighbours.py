@@ -81,8 +81,7 @@ def build_graph(
     neighbours to each other, until no more than the share ``settled`` of all links is new.
     Copies of a vector are one node, and a shorter vector counts as filled up with zeros.
     """
-    spark = rows.sparkSession
-    with workspace(spark, "descent") as store:
+    with workspace(rows, "descent") as store:
         vectors = store(usable_vectors(rows))
         nodes = store(vectors.groupBy("vector").agg(F.min("vec_id").alias("node")))
         members = materialize(vectors.join(nodes, "vector").drop("vector"), "graph-members")
@@ -126,7 +125,7 @@ def search_graph(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double
     precision. Ties go to the smaller id. With fewer than ``k`` other rows, a query gets them all.
     """
-    with workspace(queries.sparkSession, "search") as store:
+    with workspace(graph.nodes, "search") as store:
         beams = store(_first_beams(graph, usable_vectors(queries)))
         advance = partial(_advance, max(beam, k + 1), graph.dimension)
         row_bytes = 8 * graph.dimension + 16 * graph.degree

@@ -94,7 +94,7 @@ def fit_quality(
     spreads = [F.stddev_pop(F.col("statistics")[place]) for place in range(len(STATISTICS))]
     widths = np.array([spread or 1.0 for spread in described.agg(*spreads).first()])
     features = FourierFeatures.draw(bandwidth * widths, n_features)
-    with workspace(described.sparkSession, "quality") as store:
+    with workspace(described, "quality") as store:
         examples = store(described.join(known.agg(F.avg("quality").alias("label")), "doc_id"))
         if not (total := examples.count()):
             return QualityModel(features, np.zeros(n_features + 1), np.zeros(1), np.full(1, 0.5))

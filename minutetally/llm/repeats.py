@@ -119,7 +119,7 @@ def _repeated_spans(texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
     """The ``spans`` of the documents that have any. The last may reach beyond the text's end."""
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = parts_for(2 * total / parser.max_gap, SHARD_PHRASES)
-    with workspace(texts.sparkSession, "repeats") as store:
+    with workspace(texts, "repeats") as store:
         judged = store(
             texts.mapInArrow(partial(_parse, parser, shards), "shard BIGINT, phrases BINARY")
             .repartition("shard")

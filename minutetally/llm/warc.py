@@ -81,7 +81,7 @@ def write_archives(
             if name.endswith(".txt"):
                 move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{_SUFFIX}")
 
-    with workspace(spark, "archives") as store:
+    with workspace(pages, "archives") as store:
         row_bytes = 128 + F.zeroifnull(F.octet_length("original.url"))
         matched = rows.join(broadcast_if_small(store(repeated), row_bytes), "digest", "left")
         records = matched.mapInArrow(partial(_pack, compression_level), "record BINARY")

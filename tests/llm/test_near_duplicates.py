@@ -71,8 +71,8 @@ def test_components_of_paths_and_hubs_spread_over_many_tasks(spark, monkeypatch)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
     nodes = random.Random(4).sample(range(10_000), 500)
     links = [*zip(nodes[:200], nodes[1:201]), *((20_000, node) for node in nodes[250:])]
-    with workspace(spark, "test") as store:
-        frame = spark.createDataFrame(links, components.LINKS)
+    frame = spark.createDataFrame(links, components.LINKS)
+    with workspace(frame, "test") as store:
         result = dict(components.connected_components(frame, store).collect())
     roots = brute_force.smallest_reachable([*nodes, 20_000], links)
     assert result == {node: root for node, root in roots.items() if node != root}
