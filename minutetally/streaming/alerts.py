@@ -11,6 +11,7 @@ from minutetally.functions.times import (
     HOUR,
     MINUTE,
     SECOND,
+    floor_div,
     floor_time,
     micros_between,
     shift,
@@ -20,6 +21,7 @@ from minutetally.operators.events import parse_events
 from minutetally.operators.reports import hourly_totals
 from minutetally.plans.caching import cached
 from minutetally.plans.running import with_running
+from minutetally.session import shuffle_partitions
 from minutetally.sources.dated_log import DatedLog
 from minutetally.sources.flush_log import SNAPSHOT, Flush, FlushLog
 from minutetally.storage import application_path, materialize
@@ -32,67 +34,59 @@ _HOUR_KEY = ["hour_start", "event_type"]
 class ThresholdAlerts:
     """One alert at the arrival with which a key's running count reaches each threshold.
 
-    The running counts are kept in a log and never expire. Messages must come in arrival order.
+    The running counts are streaming state and never expire. Messages must come in arrival order.
     """
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Sequence[int] = (10, 100, 1000)):
         self._thresholds = list(thresholds)
         self._alerts = FlushLog(
-            spark,
-            f"{path}/alerts",
-            "bucket STRING, event_type STRING, threshold INT, reached_at TIMESTAMP",
-        )
-        self._counts = DatedLog(
-            spark,
-            f"{path}/counts",
-            "minute TIMESTAMP, event_type STRING, added BIGINT",
-            F.col("minute"),
-            _MINUTE_KEY,
+            spark, path, "bucket STRING, event_type STRING, threshold INT, reached_at TIMESTAMP"
         )
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Watch a stream."""
-        arrivals = parse_events(messages).select(event_minute(), "event_type", "arrival_ts")
-        return start_flushing(arrivals, run, self._write)
+        """Watch a stream. Each batch holds its arrivals and the new total of each of their keys."""
+        # Two branches share a shuffle, and the parse below it, only if their plans are the same. So
+        # both use all its columns, and none of those comes straight from the source.
+        arrival = F.unix_micros("arrival_ts").alias("arrival")
+        events = parse_events(messages).select(event_minute(), "event_type", arrival)
+        arrivals = events.repartition(shuffle_partitions(messages.sparkSession))
+        totals = arrivals.groupBy(*_MINUTE_KEY).agg(
+            F.count("*").alias("total"), F.max("arrival").alias("arrival")
+        )
+        both = arrivals.unionByName(totals, allowMissingColumns=True)
+        return start_flushing(both, run, self._write, mode="update")
 
     def _write(self, batch: DataFrame, flush: Flush) -> None:
         self._alerts.require_sole_writer(flush)
-        added = batch.groupBy(*_MINUTE_KEY).agg(F.count("*").alias("added"))
-        with cached(batch), cached(added):
-            # The alerts go first, so they are never computed from counts that include this batch.
-            with cached(self._crossings(added)) as crossings:
-                self._alerts.append(self._locate(batch, crossings), flush)
-            self._counts.append(added, flush)
-
-    def _crossings(self, added: DataFrame) -> DataFrame:
+        with cached(batch), cached(self._crossings(batch)) as crossings:
+            # This shows the planner how few keys cross, and advances the state even in a replay.
+            crossings.count()
+            arrivals = batch.where(F.isnull("total")).drop("total")
+            self._alerts.append(self._locate(arrivals, crossings), flush)
+
+    def _crossings(self, batch: DataFrame) -> DataFrame:
         """The keys that reach a threshold, each with the ``place`` of the arrival that does it."""
-        before = (
-            self._counts.read_slots(self._counts.touched_slots(added))
-            .join(added, _MINUTE_KEY, "left_semi")
-            .groupBy(*_MINUTE_KEY)
-            .agg(F.sum("added").alias("before"))
-        )
         return (
-            added.join(before, _MINUTE_KEY, "left")
+            batch.groupBy(*_MINUTE_KEY)
+            .agg(F.max("total").alias("total"), F.count_if(F.isnull("total")).alias("added"))
             .withColumn("threshold", F.explode(F.lit(self._thresholds)))
-            .withColumn("place", F.col("threshold") - F.zeroifnull("before"))
+            .withColumn("place", F.col("threshold") - F.col("total") + F.col("added"))
             .where(F.col("place").between(1, F.col("added")))
         )
 
     @staticmethod
-    def _locate(batch: DataFrame, crossings: DataFrame) -> DataFrame:
+    def _locate(arrivals: DataFrame, crossings: DataFrame) -> DataFrame:
         """Rank the arrival times of the crossing keys only, a second at a time."""
-        moments = batch.join(crossings, _MINUTE_KEY, "left_semi").groupBy(*batch.columns).count()
         ranked = with_running(
-            moments,
+            arrivals.join(crossings, _MINUTE_KEY, "left_semi").groupBy(*arrivals.columns).count(),
             _MINUTE_KEY,
-            order=["arrival_ts"],
-            block=floor_time("arrival_ts", SECOND),
+            order=["arrival"],
+            block=floor_div(F.col("arrival"), SECOND),
             before={"earlier": (F.sum, F.col("count"))},
         )
         within = (F.col("place") - F.zeroifnull("earlier")).between(1, F.col("count"))
         alerts = ranked.join(crossings, _MINUTE_KEY).where(within)
-        return label_minutes(alerts.withColumnRenamed("arrival_ts", "reached_at"))
+        return label_minutes(alerts.withColumn("reached_at", F.timestamp_micros("arrival")))
 
     def read(self) -> DataFrame:
         """All alerts so far."""

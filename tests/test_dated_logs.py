@@ -9,7 +9,7 @@ from minutetally import schemas
 from minutetally.operators.events import parse_events
 from minutetally.sources.cell_store import CellStore
 from minutetally.sources.compaction import merge_files
-from minutetally.streaming.alerts import BaselineSurges, ThresholdAlerts
+from minutetally.streaming.alerts import BaselineSurges
 from minutetally.streaming.bursts import TypeBursts
 from minutetally.streaming.counting import store_counts
 from minutetally.streaming.delivery import DeliveryMatch
@@ -48,14 +48,6 @@ class Bursts(TypeBursts):
         return sum(burst[-1] for burst in tuples(self.read()))
 
 
-class Thresholds(ThresholdAlerts):
-    def __init__(self, spark, path):
-        super().__init__(spark, path, thresholds=range(1, 9))
-
-    def total(self):
-        return len({alert[:3] for alert in tuples(self.read())})
-
-
 class Deliveries(DeliveryMatch):
     def start(self, stream, run):
         return super().start(parse_events(stream), stream, run)
@@ -64,7 +56,7 @@ class Deliveries(DeliveryMatch):
         return sum(match[2] for match in tuples(self.read()))
 
 
-@pytest.mark.parametrize("job_type", [Cells, Bursts, Thresholds, Deliveries])
+@pytest.mark.parametrize("job_type", [Cells, Bursts, Deliveries])
 def test_a_flush_opens_no_file_of_other_days_before_or_after_compaction(spark, tmp_path, job_type):
     feed = Feed(spark, tmp_path)
     job, compacted = job_type(spark, feed.output), f"{feed.output}-compacted"

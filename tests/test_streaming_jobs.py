@@ -15,7 +15,7 @@ from minutetally.streaming.delivery import DeliveryMatch
 from minutetally.streaming.heavy_types import HeavyTypes
 from minutetally.streaming.intake import MessageArchive, Quarantine, Throughput
 from minutetally.streaming.late import LateRouting, RevisionLog
-from minutetally.streaming.runs import start_flushing
+from minutetally.streaming.runs import Run, start_flushing
 from minutetally.streaming.windows import ArrivalWindows, Rollups
 from tests.feed import Feed, fail
 from tests.rows import at, bucket, count_row, frame, message, minutes, payload, tuples, write_tables
@@ -199,6 +199,13 @@ def test_a_burst_runs_on_across_midnight(spark, feed):
     ]
 
 
+def test_threshold_alerts_read_and_parse_each_message_once(spark, feed):
+    feed.send(*[message("12:00", "12:00")] * 7)
+    query = ThresholdAlerts(spark, feed.output).start(feed.stream, Run(feed.checkpoint, drain=True))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 7
+
+
 def test_a_high_threshold_is_found_inside_a_flood(spark, feed):
     alerts, text = ThresholdAlerts(spark, feed.output, thresholds=(100_000,)), payload(at("12:00"))
     arrivals = [at("12:00") + minutes(number // 3 / 6000) for number in range(120_000)]
