@@ -1,37 +1,50 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph, and greedy search on it.
 
-Both work in steps of one shape. Rows that name the vectors they need are dealt into shards, a join
-brings each shard those vectors once, and the shard computes its inner products with numpy. Nothing
-is broadcast, and shards are sized so that what they fetch stays bounded.
+Both work in steps of one shape. The work is dealt into shards of bounded size, a join brings each
+shard the vectors that it needs, and the shard computes its inner products with numpy. Nothing is
+broadcast.
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011).
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutetally.llm.batches import bounds_of, flat_lists, list_rows, numbers, ranges, run_bounds
+from minutetally.llm.batches import (
+    Batches,
+    bounds_of,
+    flat_lists,
+    list_rows,
+    numbers,
+    ranges,
+    run_bounds,
+)
 from minutetally.llm.frames import Store, parts_for, workspace
+from minutetally.llm.words import mix
 from minutetally.storage import materialize
 
-# Neighbours, nearest first. A fresh one has not yet been introduced to the others.
-_LISTS = "node BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, fresh ARRAY<BOOLEAN>"
-_BEAMS = "query_id BIGINT, vector ARRAY<DOUBLE>, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, wanted ARRAY<BIGINT>"
+# A node's links to other nodes. A fresh one has not yet been through a step of the descent.
+_LISTS = "shard BIGINT, node BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, fresh ARRAY<BOOLEAN>"
+_BEAMS = (
+    "query_id BIGINT, vector ARRAY<DOUBLE>, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, "
+    "wanted ARRAY<BIGINT>"
+)
 
 # What a shard may fetch, in bytes, and how many ids its rows may name, repeats included.
 SHARD_BYTES = 128 << 20
-_SHARD_IDS = 2_000_000
-_BLOCK_PAIRS = 1 << 20
-_SEED_GROUP = 1024
+_SHARD_IDS = 1_000_000
+_BLOCK_PAIRS = 1 << 18
+_HELD_PAIRS = 1 << 20
+_SEED_GROUP = 2048
 _ENTRY_NODES = 16
 
 
@@ -59,6 +72,9 @@ class _Edges(NamedTuple):
     def take(self, places: np.ndarray) -> "_Edges":
         return _Edges(*(column[places] for column in self))
 
+    def reversed(self) -> "_Edges":
+        return self._replace(sources=self.targets, targets=self.sources)
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """One ``vector`` per ``vec_id``, from the column ``embedding``.
@@ -73,7 +89,7 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def build_graph(
-    rows: DataFrame, degree: int = 32, settled: float = 0.05, max_steps: int = 20
+    rows: DataFrame, degree: int = 32, settled: float = 0.2, max_steps: int = 20
 ) -> NeighbourGraph:
     """Find about the ``degree`` nearest other vectors of each of the ``usable_vectors``.
 
@@ -84,38 +100,45 @@ def build_graph(
     with workspace(rows, "descent") as store:
         vectors = store(usable_vectors(rows))
         nodes = store(vectors.groupBy("vector").agg(F.min("vec_id").alias("node")))
-        members = materialize(vectors.join(nodes, "vector").drop("vector"), "graph-members")
-        size, dimension = nodes.agg(F.count("*"), F.ifnull(F.max(F.size("vector")), F.lit(0))).first()
-        shards = _shard_count(nodes, size, 2 * degree, size, 8 * dimension + 16)
+        members = vectors.join(nodes, "vector").drop("vector")
+        members = materialize(members.coalesce(store.tasks), "graph-members")
+        longest = F.zeroifnull(F.max(F.size("vector")))
+        size, dimension = nodes.agg(F.count("*"), longest).first()
+        shards = _shard_count(nodes, 2 * degree * size, size, 8 * dimension + 16)
+        descent = _Descent(degree, dimension, shards)
 
-        def merge(proposals: DataFrame) -> DataFrame:
-            dealt = proposals.withColumn("shard", _deal("node", shards)).groupBy("shard")
-            return store(dealt.applyInArrow(lambda part: _merge(degree, part), _LISTS))
+        def merged(lists: DataFrame, limit: int) -> DataFrame:
+            by_shard = lists.groupBy("shard")
+            return by_shard.applyInArrow(lambda part: descent.merge(part, limit), _LISTS)
 
         groups = max(parts_for(size, _SEED_GROUP), min(shards, size // (2 * degree)))
-        draws = F.array(*(_deal("node", groups, draw) + draw * groups for draw in (1, 2)))
-        drawn = nodes.withColumn("group", F.explode(draws)).groupBy("group")
-        lists = merge(drawn.applyInArrow(lambda part: _seed(degree, dimension, part), _LISTS))
-        circles = store(_circles(lists, degree))
+        draws = [F.pmod(F.xxhash64("node", F.lit(n)), F.lit(groups)) + n * groups for n in (0, 1)]
+        drawn = nodes.withColumn("group", F.explode(F.array(draws))).groupBy("group")
+        seeds = drawn.applyInArrow(lambda group: descent.seed(group), _LISTS)
+        lists = store(merged(seeds, degree), heavy=True)
         for _ in range(max_steps):
             worst = F.ifnull(F.get("scores", degree - 1), F.lit(-np.inf)).alias("worst")
-            known = nodes.join(lists.select("node", worst), "node")
-            introduce = partial(_introduce, degree, dimension)
-            active = circles.where(F.array_contains("fresh", True))
-            proposals = _with_vectors(active, "node", shards, known, introduce, _LISTS)
-            lists = merge(proposals.union(lists.withColumn("fresh", F.array_repeat(F.lit(False), F.size("ids")))))
-            circles = store(_circles(lists, degree))
+            guests = nodes.join(lists.select("node", worst), "node")
+            proposals = (
+                lists.mapInArrow(descent.invite, _LISTS)
+                .join(guests.hint("shuffle_hash"), "node")
+                .groupBy("shard")
+                .applyInArrow(lambda invited: descent.introduce(invited), _LISTS)
+            )
+            old = lists.withColumn("fresh", F.array_repeat(F.lit(False), F.size("ids")))
+            lists = store(merged(proposals.union(old), degree), heavy=True)
             new = lists.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
             if new <= settled * size * degree:
                 break
+        circles = merged(lists.mapInArrow(descent.both_ways, _LISTS), 2 * degree)
         linked = nodes.join(circles, "node", "left")
-        links = F.ifnull(F.array_distinct("wanted"), F.array()).alias("links")
-        graph = materialize(linked.select("node", "vector", links), "graph")
+        links = F.ifnull("ids", F.array()).alias("links")
+        graph = materialize(linked.select("node", "vector", links).coalesce(store.tasks), "graph")
     return NeighbourGraph(graph, members, size, dimension, degree)
 
 
 def search_graph(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 100
+    graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 192
 ) -> DataFrame:
     """Find the ``k`` nearest rows for each of the ``usable_vectors`` of ``queries``, but its own id.
 
@@ -128,41 +151,26 @@ def search_graph(
     with workspace(graph.nodes, "search") as store:
         beams = store(_first_beams(graph, usable_vectors(queries)))
         advance = partial(_advance, max(beam, k + 1), graph.dimension)
-        row_bytes = 8 * graph.dimension + 16 * graph.degree
         finished = [beams.limit(0)]
-        while True:
+        while wanted := beams.agg(F.sum(F.size("wanted"))).first()[0]:
+            shards = _shard_count(beams, wanted, graph.size, 8 * graph.dimension + 16 * graph.degree)
+            shard = F.pmod(F.xxhash64("query_id"), F.lit(shards))
             moving = beams.where(F.size("wanted") > 0)
-            count, width = moving.agg(F.count("*"), F.avg(F.size("wanted"))).first()
-            if not count:
-                break
-            shards = _shard_count(moving, count, width, graph.size, row_bytes)
-            beams = store(_with_vectors(moving, "query_id", shards, graph.nodes, advance, _BEAMS))
+            asked = moving.select(shard.alias("asker"), F.explode("wanted").alias("node"))
+            fetched = asked.distinct().join(graph.nodes, "node").groupBy("asker")
+            together = moving.withColumn("shard", shard).groupBy("shard").cogroup(fetched)
+            beams = together.applyInArrow(lambda own, known: advance(own, known), _BEAMS)
+            beams = store(beams, heavy=True)
             finished.append(beams.where(F.size("wanted") == 0))
         return materialize(_ranked(reduce(DataFrame.union, finished), graph, k, store), "neighbours")
 
 
-def _shard_count(rows: DataFrame, count: int, width: float, nodes: int, row_bytes: int) -> int:
-    """How many shards ``count`` rows need that each name ``width`` of the ``nodes``."""
+def _shard_count(rows: DataFrame, ids: int, nodes: int, row_bytes: int) -> int:
+    """How many shards it takes to fetch that many ``ids``, repeats included, of that many ``nodes``."""
     fetchable = SHARD_BYTES // row_bytes
-    # A shard fetches a node once, so it cannot fetch more of them than there are.
-    ids = _SHARD_IDS if nodes <= fetchable else min(fetchable, _SHARD_IDS)
-    return max(parts_for(count * width, ids), 2 * rows.sparkSession.sparkContext.defaultParallelism)
-
-
-def _deal(key: str, shards: int, draw: int = 0) -> Column:
-    return F.pmod(F.xxhash64(F.lit(draw), key), F.lit(shards))
-
-
-def _with_vectors(
-    rows: DataFrame, key: str, shards: int, nodes: DataFrame, work: Callable, schema: str
-) -> DataFrame:
-    """Call ``work`` on each shard of ``rows`` with the ``nodes`` that they list as ``wanted``."""
-    asked = rows.select(_deal(key, shards).alias("asker"), F.explode("wanted").alias("node"))
-    fetched = asked.distinct().join(nodes, "node").groupBy("asker")
-    dealt = rows.withColumn("shard", _deal(key, shards)).groupBy("shard")
-    return dealt.cogroup(fetched).applyInArrow(
-        lambda own, found: work(own, found.sort_by("node")), schema
-    )
+    # Repeats are not fetched, so a shard cannot fetch more nodes than there are.
+    per_shard = _SHARD_IDS if nodes <= fetchable else min(fetchable, _SHARD_IDS)
+    return max(parts_for(ids, per_shard), 2 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _padded(lists: pa.ChunkedArray, width: int, kind: type = np.float64) -> np.ndarray:
@@ -183,81 +191,96 @@ def _nearest(parts: list[_Edges], limit: int) -> _Edges:
     return edges.take(ranges(0, np.diff(run_bounds(edges.sources))) < limit)
 
 
-def _as_lists(edges: _Edges) -> pa.Table:
-    bounds = run_bounds(edges.sources)
-    columns = [edges.sources[bounds[:-1]], *(list_rows(column, bounds) for column in edges[1:])]
-    return pa.table(columns, ["node", "ids", "scores", "fresh"])
-
-
-def _seed(degree: int, dimension: int, group: pa.Table) -> pa.Table:
-    """Each node's nearest within its random group."""
-    (nodes,), vectors = numbers(group, "node"), _padded(group["vector"], dimension)
-    scores = vectors @ vectors.T
-    np.fill_diagonal(scores, -np.inf)
-    count = min(degree, len(nodes) - 1)
-    rows = np.repeat(np.arange(len(nodes)), count)
-    best = np.argpartition(-scores, count, axis=1)[:, :count].ravel()
-    return _as_lists(_Edges(nodes[rows], nodes[best], scores[rows, best], np.ones(len(rows), bool)))
+def _edges(lists: pa.Table | pa.RecordBatch) -> _Edges:
+    ids, rows = flat_lists(lists["ids"])
+    scores, fresh = (flat_lists(lists[name])[0] for name in ("scores", "fresh"))
+    return _Edges(lists["node"].to_numpy()[rows], ids, scores, fresh)
 
 
-def _merge(degree: int, lists: pa.Table) -> pa.Table:
-    """Fold all lists of each node into one."""
-    lists = lists.sort_by("node")
-    cuts = run_bounds(*numbers(lists, "node"))
-    cuts = cuts[run_bounds(cuts[:-1] * degree // _BLOCK_PAIRS)]
-    merged = []
-    for start, stop in zip(cuts, cuts[1:]):
-        part = lists[start:stop]
-        (ids, rows), (scores, _), (fresh, _) = map(flat_lists, part.select(["ids", "scores", "fresh"]))
-        edges = _Edges(part["node"].to_numpy()[rows], ids, scores, fresh)
-        merged.append(_as_lists(_nearest([edges], degree)))
-    return pa.concat_tables(merged)
-
-
-def _circles(lists: DataFrame, degree: int) -> DataFrame:
-    """Each node's neighbours and the nearest of those whose neighbour it is, as ``wanted``.
+@dataclass(frozen=True)
+class _Descent:
+    """What tasks do in the descent. All of it reads and writes rows of ``_LISTS``.
 
-    The limit on the latter applies before the shuffle, so a hub costs no more than another node.
+    A node's *circle* is its neighbours and the nearest of those whose neighbour it is. Circles are
+    cut to size before every shuffle as well as after it, so a hub does not swamp its shard.
     """
-    edges = lists.select(F.col("node").alias("source"), F.inline(F.arrays_zip("ids", "scores", "fresh")))
-    nearest_first = Window.partitionBy("ids").orderBy(F.desc("scores"), "source")
-    reverse = (
-        edges.withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= degree)
-        .groupBy(F.col("ids").alias("node"))
-        .agg(F.collect_list(F.struct("source", "fresh")).alias("back"))
-    )
-    return lists.join(reverse, "node", "left").select(
-        "node",
-        F.concat("ids", F.ifnull("back.source", F.array())).alias("wanted"),
-        F.concat("fresh", F.ifnull("back.fresh", F.array())).alias("fresh"),
-    )
 
-
-def _introduce(degree: int, dimension: int, circles: pa.Table, known: pa.Table) -> pa.Table:
-    """Score the pairs in each circle that hold a fresh member; propose those that beat a list's worst."""
-    nodes, worst = numbers(known, "node", "worst")
-    vectors, width = _padded(known["vector"], dimension), 2 * degree
-    wanted, rows = flat_lists(circles["wanted"])
-    present = np.arange(width) < np.bincount(rows)[:, None]
-    members = np.zeros(present.shape, np.int32)
-    members[present] = np.searchsorted(nodes, wanted)
-    fresh = _padded(circles["fresh"], width, bool)
-
-    found, step = [], max(1, _BLOCK_PAIRS // (width * max(width, dimension)))
-    for start in range(0, len(members), step):
-        circle, here, new = (part[start : start + step] for part in (members, present, fresh))
-        block = vectors[circle]
-        scores = block @ block.transpose(0, 2, 1)
-        better = scores > np.where(here, worst[circle], np.inf)[:, :, None]
-        better &= here[:, None, :] & (new[:, :, None] | new[:, None, :])
-        at, left, right = np.nonzero(better)
-        sources, targets = nodes[circle[at, left]], nodes[circle[at, right]]
-        edges = _Edges(sources, targets, scores[at, left, right], np.ones(len(at), bool))
-        found.append(edges.take(sources != targets))
-        if sum(len(part.sources) for part in found[1:]) > max(_BLOCK_PAIRS, len(found[0].sources)):
-            found = [_nearest(found, degree)]
-    return _as_lists(_nearest(found, degree))
+    degree: int
+    dimension: int
+    shards: int
+
+    def _shard(self, nodes: np.ndarray) -> np.ndarray:
+        return (mix(nodes.view(np.uint64)) % self.shards).view(np.int64)
+
+    def _lists(self, edges: _Edges, shards: np.ndarray | None = None) -> pa.Table:
+        """Sorted edges as a row per source and shard, by default the source's own."""
+        shards = self._shard(edges.sources) if shards is None else shards
+        bounds = run_bounds(edges.sources, shards)
+        keys = shards[bounds[:-1]], edges.sources[bounds[:-1]]
+        lists = (list_rows(column, bounds) for column in edges[1:])
+        return pa.table([*keys, *lists], ["shard", "node", "ids", "scores", "fresh"])
+
+    def _circles(self, lists: pa.RecordBatch) -> _Edges:
+        edges = _edges(lists)
+        return _nearest([edges, edges.reversed()], 2 * self.degree)
+
+    def seed(self, group: pa.Table) -> pa.Table:
+        """Each node's nearest within its random group."""
+        (nodes,), vectors = numbers(group, "node"), _padded(group["vector"], self.dimension)
+        distances = -vectors @ vectors.T
+        np.fill_diagonal(distances, np.inf)
+        count = min(self.degree, len(nodes) - 1)
+        rows = np.repeat(np.arange(len(nodes)), count)
+        best = np.argpartition(distances, count, axis=1)[:, :count].ravel()
+        fresh = np.ones(len(rows), bool)
+        return self._lists(_Edges(nodes[rows], nodes[best], -distances[rows, best], fresh))
+
+    def both_ways(self, batches: Batches) -> Batches:
+        """Each node's circle, as far as these lists show it."""
+        for batch in batches:
+            yield from self._lists(self._circles(batch)).to_batches()
+
+    def invite(self, batches: Batches) -> Batches:
+        """For each node and shard, the nodes there in whose circles it is."""
+        for batch in batches:
+            visits = self._circles(batch).reversed()
+            shards = self._shard(visits.targets)
+            order = np.lexsort((shards, visits.sources))
+            yield from self._lists(visits.take(order), shards[order]).to_batches()
+
+    def introduce(self, invited: pa.Table) -> pa.Table:
+        """Score the pairs in each circle that hold a fresh member; propose those worth keeping."""
+        circles = _nearest([_edges(invited).reversed()], 2 * self.degree)
+        nodes, rows = np.unique(invited["node"], return_index=True)
+        worst = invited["worst"].to_numpy()[rows]
+        vectors = _padded(invited["vector"].take(rows), self.dimension)
+        present = np.arange(2 * self.degree) < np.diff(run_bounds(circles.sources))[:, None]
+        members, fresh = np.zeros(present.shape, np.int32), np.zeros_like(present)
+        members[present], fresh[present] = np.searchsorted(nodes, circles.targets), circles.fresh
+
+        found = []
+        step = max(1, _BLOCK_PAIRS // (2 * self.degree * max(2 * self.degree, self.dimension)))
+        for start in range(0, len(members), step):
+            circle, here, new = (part[start : start + step] for part in (members, present, fresh))
+            block = vectors[circle]
+            scores = block @ block.transpose(0, 2, 1)
+            better = scores > np.where(here, worst[circle], np.inf)[:, :, None]
+            better &= here[:, None, :] & (new[:, :, None] | new[:, None, :])
+            better &= ~np.eye(2 * self.degree, dtype=bool)
+            at, left, right = np.unravel_index(np.flatnonzero(better), better.shape)
+            pair = nodes[circle[at, left]], nodes[circle[at, right]]
+            found.append(_Edges(*pair, scores[better], np.ones(len(at), bool)))
+            if sum(len(part.fresh) for part in found[1:]) > max(_HELD_PAIRS, len(found[0].fresh)):
+                found = [_nearest(found, self.degree)]
+        return self._lists(_nearest(found, self.degree))
+
+    def merge(self, lists: pa.Table, limit: int) -> pa.Table:
+        """Fold all lists of each node into one, of its ``limit`` nearest."""
+        lists = lists.sort_by("node")
+        cuts = run_bounds(*numbers(lists, "node"))
+        cuts = cuts[run_bounds(cuts[:-1] * limit // _HELD_PAIRS)]
+        parts = (_nearest([_edges(lists[start:stop])], limit) for start, stop in pairwise(cuts))
+        return pa.concat_tables(map(self._lists, parts))
 
 
 def _first_beams(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
@@ -274,31 +297,28 @@ def _first_beams(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
 
 def _advance(beam: int, dimension: int, beams: pa.Table, known: pa.Table) -> pa.Table:
     """Score the wanted nodes, and next want the links of those that enter the beam."""
-    (nodes,) = numbers(known, "node")
-    vectors, queries = (_padded(table["vector"], dimension) for table in (known, beams))
-    (held, holders), (held_scores, _), (wanted, askers) = map(flat_lists, beams.select(["ids", "scores", "wanted"]))
-    places = np.split(np.searchsorted(nodes, wanted), run_bounds(askers)[1:-1])
-    scores = np.concatenate([(vectors[at] * query).sum(axis=1) for at, query in zip(places, queries)])
-    old = _Edges(holders, held, held_scores, np.zeros(len(held), bool))
-    best = _nearest([old, _Edges(askers, wanted, scores, np.ones(len(wanted), bool))], beam)
-
-    links, linkers = flat_lists(known["links"])
-    link_bounds, bounds = np.searchsorted(linkers, np.arange(len(nodes) + 1)), run_bounds(best.sources)
-    following = []
-    for start, stop, scored in zip(bounds, bounds[1:], places):
-        ids = best.targets[start:stop]
-        entered = np.searchsorted(nodes, ids[best.fresh[start:stop]])
-        reached = links[ranges(link_bounds[entered], link_bounds[entered + 1] - link_bounds[entered])]
-        following.append(np.setdiff1d(reached, np.concatenate([ids, nodes[scored]])))
-    return pa.table(
-        {
-            "query_id": beams["query_id"],
-            "vector": beams["vector"],
-            "ids": list_rows(best.targets, bounds),
-            "scores": list_rows(best.scores, bounds),
-            "wanted": list_rows(np.concatenate(following), bounds_of(list(map(len, following)))),
-        }
+    known = known.sort_by("node")
+    nodes, vectors = known["node"].to_numpy(), _padded(known["vector"], dimension)
+    lists = ([row.values.to_numpy() for row in beams[name]] for name in ("ids", "scores", "wanted"))
+    advanced = []
+    for query, held, held_scores, wanted in zip(_padded(beams["vector"], dimension), *lists):
+        places = np.searchsorted(nodes, wanted)
+        ids, scores = np.append(wanted, held), np.append(vectors[places] @ query, held_scores)
+        best = np.flatnonzero(scores >= np.sort(scores)[-beam:][0])
+        best = best[np.lexsort((ids[best], -scores[best]))[:beam]]
+        reached, _ = flat_lists(known["links"].take(places[best[best < len(wanted)]]))
+        advanced.append((ids[best], scores[best], _distinct(reached[~np.isin(reached, ids)])))
+    columns = (
+        list_rows(np.concatenate(parts), bounds_of([len(part) for part in parts]))
+        for parts in zip(*advanced)
     )
+    names = ["query_id", "vector", "ids", "scores", "wanted"]
+    return pa.table([beams["query_id"], beams["vector"], *columns], names)
+
+
+def _distinct(ids: np.ndarray) -> np.ndarray:
+    ids = np.sort(ids)
+    return ids[run_bounds(ids)[:-1]]
 
 
 def _ranked(beams: DataFrame, graph: NeighbourGraph, k: int, store: Store) -> DataFrame:
