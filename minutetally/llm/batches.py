@@ -1,6 +1,6 @@
 """Move between Arrow batches and flat numpy arrays inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,19 @@ def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Iterator[
             yield batch.slice(start, stop - start)
 
 
+def gathered[T](parts: Iterable[T], size: Callable[[T], int], enough: int) -> Iterator[list[T]]:
+    """Collect consecutive parts until their sizes add up to ``enough``."""
+    held, total = [], 0
+    for part in parts:
+        held.append(part)
+        total += size(part)
+        if total >= enough:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def whole_groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by the numeric ``keys`` so that no group is divided."""
     held = []

@@ -22,7 +22,7 @@ _TASK_BYTES = 32 << 20
 _WORKSPACE_SETTINGS = {
     # Once a pass is written as a table, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # The default of 4,096 rows holds hundreds of megabytes where long texts lie together.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
@@ -56,6 +56,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parts_for(total: float, per_part: float) -> int:
     """Into how many parts of at most ``per_part`` to cut ``total``; at least one."""
     return max(1, math.ceil(total / per_part))

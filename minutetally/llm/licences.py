@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutetally.llm.frames import let
 from minutetally.llm.licence_notices import UNKNOWN, examples, templates
 
 PARAGRAPH_BREAK = r"[\r\n]+"
@@ -99,9 +100,9 @@ def scan_licences(
             return F.when((best["number"] > 0) & (best["probability"] > 0.5), described)
 
         def classify(grams: Column) -> Column:
-            return _let(_likeliest(model, grams), lambda best: describe(grams, best))
+            return let(_likeliest(model, grams), lambda best: describe(grams, best))
 
-        return _let(_grams(paragraph), classify)
+        return let(_grams(paragraph), classify)
 
     def confirm(found: Column) -> Column:
         return found.withField("confirmed", found["similarity"] >= min_similarity)
@@ -119,11 +120,6 @@ def scan_licences(
     )
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _literal(value: list, kind: str) -> Column:
     """A nested constant, which the optimizer parses once."""
     return F.from_json(F.lit(json.dumps(value)), kind)
@@ -144,7 +140,7 @@ def _grams(paragraph: Column) -> Column:
         return F.replace(F.lower(word), F.lit("licence"), F.lit("license"))
 
     words = F.transform(F.regexp_extract_all(paragraph, F.lit("[0-9A-Za-z]+"), 0), respelled)
-    return _let(F.filter(words, lambda word: ~word.isin(_STOP_WORDS)), with_pairs)
+    return let(F.filter(words, lambda word: ~word.isin(_STOP_WORDS)), with_pairs)
 
 
 def _bucket(gram: Column) -> Column:
@@ -166,7 +162,7 @@ def _likeliest(model: LicenceModel, grams: Column) -> Column:
         number = (F.array_position(logits, top) - 1).cast("int")
         return F.struct(number.alias("number"), (1 / odds).alias("probability"))
 
-    return _let(summed, lambda logits: _let(F.array_max(logits), lambda top: best(logits, top)))
+    return let(summed, lambda logits: let(F.array_max(logits), lambda top: best(logits, top)))
 
 
 def _with_grams(spark: SparkSession, labelled: list[tuple[str, str]]) -> list[tuple[str, list[str]]]:

@@ -24,6 +24,7 @@ from minutetally.llm.batches import (
     binary_rows,
     bounds_of,
     flat_bytes,
+    gathered,
     list_rows,
     numbers,
     over_runs,
@@ -33,13 +34,13 @@ from minutetally.llm.batches import (
     slices,
     whole_groups,
 )
-from minutetally.llm.frames import IDENTITY, broadcast_if_small, parts_for, workspace
+from minutetally.llm.frames import IDENTITY, broadcast_if_small, let, parts_for, workspace
 from minutetally.llm.prefix_free import Contexts, PrefixFreeParser, fixed_strings
 from minutetally.llm.words import mix, span_hashes
 from minutetally.storage import materialize
 
 # How many phrases a task sorts at once, before the shuffle and after it.
-SHARD_PHRASES = 1_000_000
+SHARD_PHRASES = 500_000
 
 _OPEN, _REPEATED, _CONTESTED = range(3)
 _PHRASE = np.dtype(
@@ -73,7 +74,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         "row.doc_id",
         F.length(_utf8("row.text")).cast("long").alias("n_bytes"),
         "spans",
-        _cut(_utf8("row.text"), whole_characters=False).alias("kept"),
+        _outside_spans(_utf8("row.text"), whole_characters=False).cast("binary").alias("kept"),
     )
 
 
@@ -83,13 +84,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     A character that is only partly covered stays, so the text remains valid. Other columns, and
     texts without repeats, including null and empty ones, are returned unchanged.
     """
-    touched = F.size("spans") > 0
-    left = _cut(F.when(touched, _utf8("row.text")), whole_characters=True).cast("string")
+    left = _outside_spans(F.col("row.text").cast("binary"), whole_characters=True)
+    text = F.when(F.size("spans") > 0, left).otherwise(F.col("row.text"))
     emptied = F.exists("spans", lambda span: span["stop"] - span["start"] == F.col("n_bytes"))
     return (
         _with_spans(docs, min_bytes)
         .where(~emptied)
-        .withColumn("row", F.col("row").withField("text", F.when(touched, left).otherwise(F.col("row.text"))))
+        .withColumn("row", F.col("row").withField("text", text))
         .select("row.*")
     )
 
@@ -117,28 +118,10 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
     """The ``spans`` of the documents that have any. The last may reach beyond the text's end."""
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = parts_for(2 * total / parser.max_gap, SHARD_PHRASES)
     with workspace(texts, "repeats") as store:
-        judged = store(
-            texts.mapInArrow(partial(_parse, parser, shards), "shard BIGINT, phrases BINARY")
-            .repartition("shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(_judge_shards, f"{_KEY}, start INT, lead INT, repeated BOOLEAN")
-        )
-        cuts = judged.where("NOT repeated").repartition(*IDENTITY).groupBy(*IDENTITY)
-        cuts = cuts.agg(F.collect_list(F.struct("start", "lead")).alias("cuts"))
-        contexts = store(
-            texts.join(cuts.hint("shuffle_hash"), IDENTITY).mapInArrow(
-                partial(_fetch, parser),
-                f"{_KEY}, start INT, lead INT, trigger BIGINT, context BINARY",
-            )
-        )
-        ordered = store(
-            contexts.repartitionByRange("trigger", *IDENTITY)
-            .sortWithinPartitions("trigger")
-            .mapInArrow(partial(_compare, parser), f"{_KEY}, start BIGINT, stop BIGINT, open BINARY")
-        )
+        judged = store(_judge_parse(texts, parser), heavy=True)
+        contexts = store(_contested_contexts(texts, judged, parser), heavy=True)
+        ordered = store(_in_corpus_order(contexts, parser), heavy=True)
         earliest = F.min("doc_id").over(Window.partitionBy("open"))
         split = ordered.where("open IS NOT NULL").withColumn("earliest", earliest)
         stop = F.col("start") + F.col("lead") + parser.depth
@@ -154,11 +137,42 @@ def _repeated_spans(texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
         return materialize(covered.mapInArrow(_merge_spans, f"{_KEY}, spans {_SPANS}"), "repeats")
 
 
+def _judge_parse(texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
+    """The phrases that are ``repeated`` whole, and those that only their bytes can settle."""
+    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    shards = parts_for(2 * total / parser.max_gap, SHARD_PHRASES)
+    return (
+        texts.mapInArrow(partial(_parse, parser, shards), "shard BIGINT, phrases BINARY")
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(_judge_shards, f"{_KEY}, start INT, lead INT, repeated BOOLEAN")
+    )
+
+
+def _contested_contexts(texts: DataFrame, judged: DataFrame, parser: PrefixFreeParser) -> DataFrame:
+    cuts = (
+        judged.where("NOT repeated")
+        .repartition(*IDENTITY)
+        .groupBy(*IDENTITY)
+        .agg(F.collect_list(F.struct("start", "lead")).alias("cuts"))
+    )
+    schema = f"{_KEY}, start INT, lead INT, trigger BIGINT, context BINARY"
+    return texts.join(cuts.hint("shuffle_hash"), IDENTITY).mapInArrow(partial(_fetch, parser), schema)
+
+
+def _in_corpus_order(contexts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
+    return (
+        contexts.repartitionByRange("trigger", *IDENTITY)
+        .sortWithinPartitions("trigger")
+        .mapInArrow(partial(_compare, parser), f"{_KEY}, start BIGINT, stop BIGINT, open BINARY")
+    )
+
+
 def _parse(parser: PrefixFreeParser, shards: int, batches: Batches) -> Batches:
     """Parse the texts and deal their phrases out to the shards, packed many to a row."""
-    for part in slices(batches, "text", SHARD_PHRASES * parser.max_gap // 2):
-        parsed = [_fingerprint(parser, batch) for batch in slices([part], "text")]
-        phrases, routes = _combine(*map(np.concatenate, zip(*parsed)))
+    parsed = (_fingerprint(parser, batch) for batch in slices(batches, "text"))
+    for some in gathered(parsed, lambda part: len(part[0]), SHARD_PHRASES):
+        phrases, routes = _combine(*map(np.concatenate, zip(*some)))
         places = (routes % shards).astype(np.min_scalar_type(shards))
         order = np.argsort(places, kind="stable")
         bounds = run_bounds(places[order])
@@ -309,25 +323,27 @@ def _merge_spans(batches: Batches) -> Batches:
         yield keys.append_column("spans", list_rows(spans, np.searchsorted(opening, bounds)))
 
 
-def _cut(text: Column, whole_characters: bool) -> Column:
-    """The bytes of ``text`` outside the column ``spans``."""
+def _outside_spans(text: Column, whole_characters: bool) -> Column:
+    """The bytes of ``text`` outside the column ``spans``, as a string that need not be valid."""
 
-    @F.arrow_udf("binary")
-    def remaining(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = []
-        for data, runs in zip(texts.fill_null(b"").to_pylist(), spans.to_pylist()):
-            edges = [0, *(run[edge] for run in runs for edge in ("start", "stop")), len(data)]
-            stretches = list(zip(edges[::2], edges[1::2]))
+    def join(data: Column) -> Column:
+        def stretch(start: Column, stop: Column) -> Column:
             if whole_characters:
-                stretches = [(_align(data, a, -1), _align(data, b, 1)) for a, b in stretches]
-            kept.append(b"".join(data[start:stop] for start, stop in stretches))
-        return pa.array(kept, pa.binary())
+                start, stop = _align(data, start, -1), _align(data, stop, 1)
+            return F.substring(data, start + 1, stop - start).cast("string")
+
+        starts = F.array_prepend("spans.stop", 0)
+        stops = F.array_append("spans.start", F.length(data))
+        return F.array_join(F.zip_with(starts, stops, stretch), "")
 
-    return remaining(text, "spans")
+    return let(text, join)
 
 
-def _align(data: bytes, place: int, step: int) -> int:
+def _align(data: Column, place: Column, step: int) -> Column:
     """Move a place inside a UTF-8 character to its start (``step`` -1) or its end (1)."""
-    while 0 < place < len(data) and data[place] & 0xC0 == 0x80:
-        place += step
-    return place
+
+    def if_between_characters(at: Column) -> Column:
+        continues = F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        return F.when((at == 0) | ~continues, at)
+
+    return F.coalesce(*(if_between_characters(place + step * moved) for moved in range(4)), place)
