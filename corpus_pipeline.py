@@ -19,7 +19,7 @@ from minutetally.storage import materialize, temporary_folder, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Null text is scored as empty; no labels keep all."""
+    """Drop what the quality classifier rejects. Null text scores as empty; no labels keep all."""
     return keep_good(docs, training_labels(spark, sf_dir), GOOD_SCORE)
 
 
@@ -44,7 +44,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item. Wordless ones stay."""
+    """Drop documents that hold ten consecutive words of a benchmark item. Wordless ones stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's output as Parquet for the next to read."""
+    """Apply the stages to ``documents``; each one's output is written as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
     with temporary_folder(spark, "pipeline") as folder:

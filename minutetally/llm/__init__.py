@@ -8,8 +8,9 @@ A table of documents has ``doc_id`` and ``text``. Unless an operator says otherw
 - Further columns are ignored whatever their names, and filters return them unchanged.
 - An empty table gives an empty result.
 
-Operators with several passes write what lies between them to the shared folder that
-``spark.checkpoint.dir`` names, so the loss of an executor costs only its unfinished tasks.
+Most operators read their input more than once, so give them a stored table. What lies between their
+passes goes to the shared folder that ``spark.checkpoint.dir`` names, so the loss of an executor
+never costs more than one pass.
 """
 
 from minutetally.plans.shipping import ship_by_value

@@ -27,7 +27,9 @@ CAPTURES_PER_RANGE = 100_000
 # The place in the archives settles ties, and lets a range end inside a very long history.
 _ORDER = ["url_key", "fetched_at", "archive", "offset"]
 _RUNS = pa.schema([("url_key", pa.string()), *CAPTURES, ("line", pa.int64())])
-_URL = re.compile(r"[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]*)(:\d*)?([^?#]*)\??([^#]*)")
+_URL = re.compile(
+    r"[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#:]*)(:\d*)?([^?#]*)\??([^#]*)"
+)
 
 
 def url_key(url: str | None) -> str:
@@ -36,8 +38,10 @@ def url_key(url: str | None) -> str:
     if not (parts := _URL.match(url)):
         return url
     host, port, path, query = parts.groups("")
-    site = ",".join(reversed(host.strip(".").split("."))) + ("" if port in (":80", ":443") else port)
-    return f"{site}){path.rstrip('/') or '/'}" + (query and "?" + "&".join(sorted(query.split("&"))))
+    site = ",".join(reversed(host.strip(".").split(".")))
+    port = "" if port in (":80", ":443") else port
+    query = query and "?" + "&".join(sorted(query.split("&")))
+    return f"{site}{port}){path.rstrip('/') or '/'}{query}"
 
 
 def merge_runs(runs: Sequence[Iterable]) -> Iterator:
@@ -70,13 +74,14 @@ def merge_runs(runs: Sequence[Iterable]) -> Iterator:
 def index_archives(spark: SparkSession, folder: str) -> DataFrame:
     """List every capture in a folder of archives, stored in order of ``url_key`` and time.
 
-    Returns ``url_key`` and ``CAPTURES``, with ``part`` and ``line``, which give that order. Captures
+    Returns ``url_key`` and ``CAPTURES``, with ``part`` and ``line`` to give that order. Captures
     of equal key and time follow their order in the archives, and one without URL has the empty key.
     """
     archives, schema = archive_files(spark, folder), from_arrow_schema(_RUNS)
     with workspace(archives, "capture-runs") as store:
         runs = store(archives.mapInArrow(_sorted_runs, schema), heavy=True)
-        parts = max(parts_for(runs.count(), CAPTURES_PER_RANGE), spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        parts = max(parts_for(runs.count(), CAPTURES_PER_RANGE), cores)
         # A shuffle promises no order, so each run's slice is put back in line before the merge.
         sliced = runs.repartitionByRange(parts, *_ORDER).sortWithinPartitions("archive", "line")
         merged = sliced.mapInArrow(_merge_range, schema).withColumn("part", F.spark_partition_id())
@@ -92,16 +97,18 @@ def capture_histories(index: DataFrame) -> DataFrame:
 
 def _sorted_runs(batches: Batches) -> Batches:
     for captures in captures_by_archive(batches):
-        run = [capture | {"url_key": url_key(capture["url"]), "payload": None} for capture in captures]
+        run = [entry | {"url_key": url_key(entry["url"]), "payload": None} for entry in captures]
         run.sort(key=itemgetter(*_ORDER))
-        yield pa.RecordBatch.from_pylist([capture | {"line": line} for line, capture in enumerate(run)], _RUNS)
+        numbered = [entry | {"line": line} for line, entry in enumerate(run)]
+        yield pa.RecordBatch.from_pylist(numbered, _RUNS)
 
 
 def _merge_range(batches: Batches) -> Batches:
     if not (batches := list(batches)):
         return
     captures = pa.Table.from_batches(batches)
-    keys = captures.select(_ORDER).set_column(1, "fetched_at", captures["fetched_at"].cast(pa.int64()))
+    micros = captures["fetched_at"].cast(pa.int64())
+    keys = captures.select(_ORDER).set_column(_ORDER.index("fetched_at"), "fetched_at", micros)
     entries = list(zip(*keys.to_pydict().values(), range(len(captures))))
     bounds = run_bounds(captures["archive"].to_numpy())
     merged = merge_runs([entries[start:stop] for start, stop in zip(bounds, bounds[1:])])

@@ -26,7 +26,7 @@ _TILE = ["group", "lot", "block"]
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """Give each linked ``node`` the smallest node of its component as ``parent``; that one has no row.
+    """Give every ``node`` but the smallest of each component that smallest one as ``parent``.
 
     Tasks replace their share of the links by stars, and a join moves each link on to its parent's
     parent, until the stars no longer touch. A node leaves a task with one link, so hubs stay small.
@@ -75,7 +75,8 @@ def spanning_links(members: DataFrame, tester: PairTester, store: Store) -> Data
     Only members that their block does not connect to the leader then visit the other blocks.
     """
     leader = F.min_by("node", F.xxhash64("group", "node")).alias("leader")
-    large = store(members.groupBy("group").agg(_blocks().alias("blocks"), leader).where("blocks > 1"))
+    sized = members.groupBy("group").agg(_blocks().alias("blocks"), leader)
+    large = store(sized.where("blocks > 1"))
     dealt = members.join(large, "group", "left").fillna(1, "blocks")
     dealt = dealt.withColumn("leads", F.col("node").eqNullSafe(F.col("leader")))
 

@@ -30,7 +30,7 @@ from minutetally.llm.frames import (
 from minutetally.llm.words import ALPHANUMERIC, Words, shingle_hashes, split_words
 from minutetally.storage import materialize
 
-# Nearly every shingle of a corpus is a stranger, and a roomy filter refuses those at its first word.
+# Nearly every shingle of a corpus is a stranger, which a roomy filter refuses at its first word.
 _FILTER_BITS = 128
 _SHINGLES = "probe STRING, width BIGINT, size BIGINT, offset BIGINT, shingle BIGINT"
 _SIGHTINGS = (
@@ -207,8 +207,12 @@ def _by_document(occurrences: DataFrame) -> DataFrame:
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
     edges = gathered.withColumns({edge: F.sort_array(f"hits.{edge}") for edge in ("start", "stop")})
-    opening = F.filter("start", lambda start, at: F.ifnull(start > F.get("stop", at - 1), F.lit(True)))
-    closing = F.filter("stop", lambda stop, at: F.ifnull(F.get("start", at + 1) > stop, F.lit(True)))
+
+    def gap_before(place: Column) -> Column:
+        return F.ifnull(F.get("start", place) > F.get("stop", place - 1), F.lit(True))
+
+    opening = F.filter("start", lambda _, place: gap_before(place))
+    closing = F.filter("stop", lambda _, place: gap_before(place + 1))
     spans = F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("stop")))
     return edges.select(F.struct(*IDENTITY).alias("key"), spans.alias("spans"), "item_ids")
 

@@ -30,7 +30,8 @@ _WORKSPACE_SETTINGS = {
 
 def identified(docs: DataFrame) -> DataFrame:
     """Reduce documents to ``IDENTITY`` and their text."""
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text)
 
 
 def same_document(docs: DataFrame, results: DataFrame) -> Column:

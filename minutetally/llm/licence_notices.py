@@ -10,7 +10,13 @@ UNKNOWN = "unknown"
 NAMES = {
     "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPLv3", "AGPL-3.0"],
     "Apache": ["Apache License, Version 2.0", "Apache License", "Apache-2.0"],
-    "BSD": ["BSD License", "BSD-3-Clause", "BSD-2-Clause", "3-clause BSD license", "BSD-style license"],
+    "BSD": [
+        "BSD License",
+        "BSD-3-Clause",
+        "BSD-2-Clause",
+        "3-clause BSD license",
+        "BSD-style license",
+    ],
     "CC-BY": ["CC BY 4.0", "CC-BY-3.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC": [
         "CC BY-NC 4.0",
@@ -94,7 +100,13 @@ _ASIDES = [
     "A fishing license is required under state law.",
     "Release 2.0 and release 4.0 were written by all of us.",
 ]
-_OTHER_NAMES = ["Vendor License", "Eclipse Public License 2.0", "Artistic License", "ISC", "same terms"]
+_OTHER_NAMES = [
+    "Vendor License",
+    "Eclipse Public License 2.0",
+    "Artistic License",
+    "ISC",
+    "same terms",
+]
 
 
 def templates() -> Iterator[tuple[str, str]]:

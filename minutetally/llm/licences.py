@@ -7,7 +7,6 @@ projection, without shuffle and without Python.
 """
 
 import json
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import compress, product
 
@@ -29,7 +28,7 @@ _BUCKETS = 1024
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Calibrated logits of the ``families``, of which the first is ``unknown``, and their templates."""
+    """Calibrated logits and templates of the ``families``, the first of which is ``unknown``."""
 
     families: list[str]
     intercepts: list[float]
@@ -90,7 +89,9 @@ def scan_licences(
     def notice(paragraph: Column, place: Column) -> Column:
         def describe(grams: Column, best: Column) -> Column:
             known = F.get(_literal(model.templates, "ARRAY<ARRAY<ARRAY<STRING>>>"), best["number"])
-            shares = F.transform(known, lambda own: F.size(F.array_intersect(own, grams)) / F.size(own))
+            shares = F.transform(
+                known, lambda own: F.size(F.array_intersect(own, grams)) / F.size(own)
+            )
             described = F.struct(
                 place.alias("paragraph"),
                 F.get(F.lit(model.families), best["number"]).alias("family"),
@@ -109,9 +110,12 @@ def scan_licences(
 
     predicted = F.array_compact(F.transform(_paragraphs(paragraph_break), notice))
     # The generator keeps the optimizer from copying the classification into each of its uses.
-    scanned = docs.select("doc_id", F.explode(F.array(F.transform(predicted, confirm))).alias("notices"))
+    notices = F.explode(F.array(F.transform(predicted, confirm)))
+    scanned = docs.select("doc_id", notices.alias("notices"))
     confirmed = F.filter("notices", lambda found: found["confirmed"])
-    likeliest = F.array_max(F.transform(confirmed, lambda found: F.struct(found["probability"], found.alias("found"))))
+    likeliest = F.array_max(
+        F.transform(confirmed, lambda found: F.struct(found["probability"], found.alias("found")))
+    )
     return scanned.select(
         "doc_id",
         F.ifnull(likeliest["found"]["family"], F.lit(UNKNOWN)).alias("licence"),
@@ -165,9 +169,10 @@ def _likeliest(model: LicenceModel, grams: Column) -> Column:
     return let(summed, lambda logits: let(F.array_max(logits), lambda top: best(logits, top)))
 
 
-def _with_grams(spark: SparkSession, labelled: list[tuple[str, str]]) -> list[tuple[str, list[str]]]:
+def _with_grams(spark: SparkSession, labelled: list[tuple[str, str]]) -> list[tuple[str, list]]:
     """Replace each text by its n-grams, computed by the same expression as in a scan."""
-    pairs = spark.range(1).select(F.explode(_literal(labelled, "ARRAY<ARRAY<STRING>>")).alias("pair"))
+    pair = F.explode(_literal(labelled, "ARRAY<ARRAY<STRING>>"))
+    pairs = spark.range(1).select(pair.alias("pair"))
     return pairs.select(F.col("pair")[0], _grams(F.col("pair")[1])).collect()
 
 
@@ -186,9 +191,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _regress(
-    features: list[list[int]], targets: np.ndarray, width: int, penalty: float = 0.02, steps: int = 200
+    features: list[list[int]],
+    targets: np.ndarray,
+    width: int,
+    penalty: float = 0.02,
+    steps: int = 200,
 ) -> np.ndarray:
-    """Minimise log loss plus an L1 ``penalty`` by proximal AdaGrad. Rows list their non-zero columns."""
+    """Minimise log loss plus an L1 ``penalty`` by proximal AdaGrad. Rows list their columns."""
     columns = np.concatenate(features)
     rows = np.repeat(np.arange(len(features)), [len(row) for row in features])
     by_column = np.argsort(columns, kind="stable")

@@ -140,7 +140,7 @@ def build_graph(
 def search_graph(
     graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 192
 ) -> DataFrame:
-    """Find the ``k`` nearest rows for each of the ``usable_vectors`` of ``queries``, but its own id.
+    """Find the ``k`` nearest rows of another id for each of the ``usable_vectors`` of ``queries``.
 
     A query keeps the ``beam`` nearest nodes seen, and follows the links of each that enters, until
     none does. It starts from a few fixed nodes, and from its own vector if the graph holds that.
@@ -153,7 +153,8 @@ def search_graph(
         advance = partial(_advance, max(beam, k + 1), graph.dimension)
         finished = [beams.limit(0)]
         while wanted := beams.agg(F.sum(F.size("wanted"))).first()[0]:
-            shards = _shard_count(beams, wanted, graph.size, 8 * graph.dimension + 16 * graph.degree)
+            row_bytes = 8 * graph.dimension + 16 * graph.degree
+            shards = _shard_count(beams, wanted, graph.size, row_bytes)
             shard = F.pmod(F.xxhash64("query_id"), F.lit(shards))
             moving = beams.where(F.size("wanted") > 0)
             asked = moving.select(shard.alias("asker"), F.explode("wanted").alias("node"))
@@ -162,11 +163,12 @@ def search_graph(
             beams = together.applyInArrow(lambda own, known: advance(own, known), _BEAMS)
             beams = store(beams, heavy=True)
             finished.append(beams.where(F.size("wanted") == 0))
-        return materialize(_ranked(reduce(DataFrame.union, finished), graph, k, store), "neighbours")
+        nearest = _ranked(reduce(DataFrame.union, finished), graph, k, store)
+        return materialize(nearest, "neighbours")
 
 
 def _shard_count(rows: DataFrame, ids: int, nodes: int, row_bytes: int) -> int:
-    """How many shards it takes to fetch that many ``ids``, repeats included, of that many ``nodes``."""
+    """How many shards it takes to fetch so many ``ids``, repeats included, of so many ``nodes``."""
     fetchable = SHARD_BYTES // row_bytes
     # Repeats are not fetched, so a shard cannot fetch more nodes than there are.
     per_shard = _SHARD_IDS if nodes <= fetchable else min(fetchable, _SHARD_IDS)
@@ -182,11 +184,12 @@ def _padded(lists: pa.ChunkedArray, width: int, kind: type = np.float64) -> np.n
 
 
 def _nearest(parts: list[_Edges], limit: int) -> _Edges:
-    """Each source's ``limit`` best distinct targets. Of a repeated edge, the one not fresh stays."""
+    """Each source's ``limit`` best distinct targets. An edge is fresh if all its repeats are."""
     edges = _Edges(*map(np.concatenate, zip(*parts)))
     table = pa.table(edges._asdict()).group_by(["sources", "targets"], use_threads=False)
     table = table.aggregate([("scores", "max"), ("fresh", "all")])
-    table = table.sort_by([("sources", "ascending"), ("scores_max", "descending"), ("targets", "ascending")])
+    order = [("sources", "ascending"), ("scores_max", "descending"), ("targets", "ascending")]
+    table = table.sort_by(order)
     edges = _Edges(*numbers(table, "sources", "targets", "scores_max", "fresh_all"))
     return edges.take(ranges(0, np.diff(run_bounds(edges.sources))) < limit)
 

@@ -38,13 +38,13 @@ def cut_pieces(
 def pack_pieces(
     pieces: DataFrame, capacity: int = 2048, groups: int = 160, small_share: float = 0.25
 ) -> DataFrame:
-    """Give every piece a ``sequence_id`` and an ``offset`` in it, using as few sequences as possible.
+    """Give every piece a ``sequence_id`` and an ``offset`` in it, using as few sequences as it can.
 
     Lengths above ``small_share`` of the capacity are rounded up within ``groups`` groups of equally
     many pieces, for which the best mix of configurations is found. The actual pieces take the
     places of the rounded ones, and the rest go wherever they fit best.
 
-    Only the histogram of ``length``, at most ``capacity`` rows, is collected to plan this. Pieces of
+    Only the histogram of ``length``, at most ``capacity`` rows, is collected for this. Pieces of
     equal length, also repeated ones, are numbered in salted blocks and take one place each. All
     columns are kept, but the two new ones replace any of their names. No pieces give no rows.
     """
@@ -76,14 +76,15 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join packed pieces into a row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets``."""
+    """Join packed pieces into a row per sequence, with its ``ids``, ``doc_ids`` and ``offsets``."""
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         placed.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -33,7 +33,7 @@ class Lot(NamedTuple):
 
 def plan_lots(histogram: Mapping[int, int], capacity: int, groups: int, small: int) -> list[Lot]:
     """Pack ``histogram[length]`` pieces of every length. Those up to ``small`` only fill gaps."""
-    stock = sorted([length, count] for length, count in histogram.items() if small < length < capacity)
+    stock = [list(entry) for entry in sorted(histogram.items()) if small < entry[0] < capacity]
     left = Counter(histogram) - Counter(dict(stock))
     sizes, demands = _linear_groups(stock, groups)
     lots = []
@@ -89,7 +89,8 @@ def _configurations(
                 direction = inverse[:, held] @ column[held]
                 rising = np.flatnonzero(direction > 1e-7)
                 leaving = rising[np.argmin(uses[rising] / direction[rising])]
-                row, step = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
+                row = inverse[leaving] / direction[leaving]
+                step = uses[leaving] / direction[leaving]
                 direction[leaving] -= 1
                 changed = np.flatnonzero(np.abs(direction) > _TINY)
                 inverse[changed] -= np.outer(direction[changed], row)
@@ -130,7 +131,9 @@ def _substitute(empty: Lot, slots: list[int], stock: list[list[int]]) -> list[Lo
                 length, available = stock[place]
                 taken = min(count, available)
                 lots.append(lot.extended(taken, length))
-                stock[place : place + 1] = [[length, available - taken]] if available > taken else []
+                stock[place][1] -= taken
+                if taken == available:
+                    del stock[place]
                 count -= taken
             if count:
                 lots.append(lot._replace(count=count))

@@ -79,7 +79,7 @@ class PrefixFreeParser:
         return texts[used], Contexts(starts[used], (triggers - starts)[used], stops[used])
 
     def suffix_order(self, data: np.ndarray, contexts: Contexts) -> tuple[np.ndarray, np.ndarray]:
-        """Sort the suffixes that begin in the phrases; return each one's context and offset in it."""
+        """Sort the suffixes that begin in the phrases; return each one's context and offset."""
         starts, leads, stops = contexts
         lengths = leads + self.trigger_bytes
         phrases = fixed_strings(data, starts, lengths)

@@ -160,7 +160,7 @@ def _designs(
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndarray:
-    """The features' Gram matrix over all examples, with their products with the label as last column."""
+    """The features' Gram matrix over all examples, and as last column their sums by label."""
     size = len(features.phases) + 1
 
     def add_up(batches: Batches) -> Batches:
@@ -177,7 +177,8 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndar
         yield pa.record_batch({"equation": batch["equation"][:1], "sums": [total]})
 
     schema = "equation BIGINT, sums ARRAY<DOUBLE>"
-    equations = examples.mapInArrow(add_up, schema).groupBy("equation").applyInArrow(combine, schema)
+    partial_sums = examples.mapInArrow(add_up, schema)
+    equations = partial_sums.groupBy("equation").applyInArrow(combine, schema)
     return flat_lists(equations.toArrow().sort_by("equation")["sums"])[0].reshape(size, -1)
 
 

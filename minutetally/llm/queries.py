@@ -43,7 +43,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share four fifths of their word pairs, and keep each group's first."""
+    """Group documents that share four fifths of their word pairs, and keep each group's first."""
     docs = read_table(spark, data_dir, "documents")
     return find_near_duplicates(docs, shingle_words=2).drop("version")
 
@@ -77,7 +77,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_captures(
     spark: SparkSession, data_dir: str, crawled_at: datetime = datetime(2024, 3, 10, tzinfo=UTC)
 ) -> DataFrame:
-    """Write the pages as WARC archives, and list the captures as read back from their merged index."""
+    """Write the pages as WARC archives, and list the captures as read back into a merged index."""
     pages = read_table(spark, data_dir, "pages").withColumn("fetched_at", F.lit(crawled_at))
     with temporary_folder(spark, "crawl") as folder:
         write_archives(pages, f"{folder}/archives")

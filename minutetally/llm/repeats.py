@@ -157,7 +157,8 @@ def _contested_contexts(texts: DataFrame, judged: DataFrame, parser: PrefixFreeP
         .agg(F.collect_list(F.struct("start", "lead")).alias("cuts"))
     )
     schema = f"{_KEY}, start INT, lead INT, trigger BIGINT, context BINARY"
-    return texts.join(cuts.hint("shuffle_hash"), IDENTITY).mapInArrow(partial(_fetch, parser), schema)
+    marked = texts.join(cuts.hint("shuffle_hash"), IDENTITY)
+    return marked.mapInArrow(partial(_fetch, parser), schema)
 
 
 def _in_corpus_order(contexts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
@@ -282,7 +283,8 @@ def _compare(parser: PrefixFreeParser, batches: Batches) -> Batches:
     """
     for batch in slices(batches, "context", (32 << 20) // parser.depth):
         data, bounds = flat_bytes(batch["context"])
-        ids, versions, starts, leads, triggers = numbers(batch, *IDENTITY, "start", "lead", "trigger")
+        ids, versions = numbers(batch, *IDENTITY)
+        starts, leads, triggers = numbers(batch, "start", "lead", "trigger")
         rows, offsets = parser.suffix_order(data, Contexts(bounds[:-1], leads, bounds[1:]))
         at = bounds[rows] + offsets
         strings = fixed_strings(data, at, parser.depth)

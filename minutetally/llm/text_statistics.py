@@ -49,10 +49,14 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     cuts = np.union1d(bounds, np.flatnonzero(data == ord("\n")) + 1)
     line_bounds = np.searchsorted(cuts, bounds)
     lines = np.maximum(np.diff(line_bounds), 1)
-    distinct_lines = np.diff(distinct_within(span_hashes(data, cuts[:-1], np.diff(cuts)), line_bounds)[1])
+    line_hashes = span_hashes(data, cuts[:-1], np.diff(cuts))
+    distinct_lines = np.diff(distinct_within(line_hashes, line_bounds)[1])
 
     # The square root makes a rare class count for as much as a common one.
-    values = {name: np.sqrt(shares[:, list(members)].sum(axis=1)) for name, members in _BYTE_CLASSES.items()}
+    values = {
+        name: np.sqrt(shares[:, list(members)].sum(axis=1))
+        for name, members in _BYTE_CLASSES.items()
+    }
     values |= {
         "byte_entropy": -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=1),
         "log_words": np.log1p(counts),

@@ -37,13 +37,14 @@ def build_trees(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 def with_edits(trees: DataFrame, log: DataFrame) -> DataFrame:
-    """Attach a log of ``doc_id``, ``edit_no``, ``position``, ``removed`` and ``inserted`` as ``edits``.
+    """Attach as ``edits`` a log with ``doc_id``, ``edit_no`` and the three fields of ``EDITS``.
 
     Edits are ordered by these columns, which settles ties. They apply to every row with their id.
     """
     entry = F.struct("edit_no", "position", "removed", "inserted")
-    ordered = F.transform(F.sort_array(F.collect_list(entry)), lambda edit: edit.dropFields("edit_no"))
-    return trees.drop("edits").join(log.groupBy("doc_id").agg(ordered.alias("edits")), "doc_id", "left")
+    ordered = F.sort_array(F.collect_list(entry))
+    edits = F.transform(ordered, lambda edit: edit.dropFields("edit_no")).alias("edits")
+    return trees.drop("edits").join(log.groupBy("doc_id").agg(edits), "doc_id", "left")
 
 
 def apply_edits(trees: DataFrame, encoder: Encoder) -> DataFrame:
@@ -71,7 +72,7 @@ def _leaves(encoded: Encoded, per_leaf: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grow(leaves: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Build a tree over each text's leaves, level by level; return all sums and the trees' bounds."""
+    """Build a tree over each text's leaves, level by level; return all sums and their bounds."""
     widths = 1 << np.ceil(np.log2(np.maximum(counts, 1))).astype(np.int64)
     bounds = bounds_of(2 * widths)
     sums, bases = np.zeros((2, bounds[-1]), np.int32), bounds[:-1]
@@ -88,7 +89,9 @@ def _build(encoder: Encoder, batches: Batches) -> Batches:
         yield _tree_rows(batch["doc_id"], batch["text"], sums, bounds)
 
 
-def _tree_rows(ids: pa.Array, texts: pa.Array, sums: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+def _tree_rows(
+    ids: pa.Array, texts: pa.Array, sums: np.ndarray, bounds: np.ndarray
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc_id": ids,
@@ -102,7 +105,7 @@ def _tree_rows(ids: pa.Array, texts: pa.Array, sums: np.ndarray, bounds: np.ndar
 
 @dataclass
 class _Document:
-    """A text with its tree. Node 1 is the root, and node ``n`` has the children ``2n`` and ``2n + 1``."""
+    """A text with its tree. Node 1 is the root, and node n has the children 2n and 2n + 1."""
 
     text: str
     sums: np.ndarray
@@ -117,7 +120,9 @@ class _Document:
                 node, start = node + 1, start + characters.item(node)
         return node, start
 
-    def replace(self, position: int, removed: int | None, inserted: str | None) -> tuple[range, str]:
+    def replace(
+        self, position: int, removed: int | None, inserted: str | None
+    ) -> tuple[range, str]:
         """Edit the text; return the leaves that this makes stale, and their new text.
 
         They include the character on either side of the edit, so the cuts around them still hold.

@@ -53,7 +53,7 @@ class Encoded(NamedTuple):
 
 
 class Encoder(NamedTuple):
-    """A tokenizer that tasks can use. Each Python worker remembers some pre-tokens between tasks."""
+    """A tokenizer that tasks can use. A Python worker remembers some pre-tokens between tasks."""
 
     shared: Broadcast
 
@@ -85,7 +85,8 @@ def load_encoder(spark: SparkSession, path: str | None = None) -> Encoder:
     tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    added = {id_: token.content.encode() for id_, token in tokenizer.get_added_tokens_decoder().items()}
+    specials = tokenizer.get_added_tokens_decoder()
+    added = {id_: token.content.encode() for id_, token in specials.items()}
     splitter = json.loads(tokenizer.to_str())["pre_tokenizer"] or {}
     if (
         tokenizer.normalizer
@@ -110,7 +111,7 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     before, after = kinds[:-1], kinds[1:]
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (after == _SPACE) & (before != _SPACE) | (after == _MARK) & (before == _LETTER)
-    # All white space beyond ASCII has the lead byte C2, E1, E2 or E3. No cut follows such a character.
+    # White space beyond ASCII has the lead byte C2, E1, E2 or E3. No cut follows such a character.
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
     cut[bounds] = True

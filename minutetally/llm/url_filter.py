@@ -45,7 +45,8 @@ def canonical_url(url: Column) -> Column:
     and its other parameters are sorted.
     """
     host = F.regexp_replace(url_host(url), r"^(.*@)?(www\.)?|\.?(:80|:443)?$", "")
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda one: (one != "") & ~one.rlike(_TRACKING))
+    written = F.split(_part(url, 3), "&")
+    parameters = F.filter(written, lambda one: (one != "") & ~one.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     page = F.concat(host, F.rtrim(url_path(url), F.lit("/")))
     return F.when(_part(url, 1) != "", F.concat_ws("?", page, query))
@@ -56,7 +57,7 @@ def judge_urls(
 ) -> DataFrame:
     """Give each page the verdict of the longest rule that fits, or else block it if it is listed.
 
-    A page is ``listed`` if ``block_list`` has a ``url`` with the same canonical form. A Bloom filter
+    A page is ``listed`` if ``block_list`` has a ``url`` of the same canonical form. A Bloom filter
     of the list clears most pages where they are read. Only its possible hits are shuffled, into a
     hash join that removes the false ones.
 
@@ -76,7 +77,8 @@ def judge_urls(
         return pa.array(passed)
 
     url = F.col("url")
-    parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), canonical)
+    host, path = url_host(url).alias("host"), url_path(url).alias("path")
+    parsed = pages.select("page_id", host, path, canonical)
     suspect = F.when(may_be_listed(F.xxhash64("canonical")), F.col("canonical"))
     screened = materialize(parsed.withColumn("canonical", suspect), "screened-urls")
     exact = entries.withColumn("listed", F.lit(True)).hint("shuffle_hash")
@@ -86,7 +88,12 @@ def judge_urls(
     rule, listed = _longest_rule(rules), F.col("listed").isNotNull()
     verdict = F.coalesce(rule["verdict"], F.when(listed, BLOCK).otherwise(ALLOW))
     return everything.select(
-        "page_id", "host", "path", rule["name"].alias("rule"), verdict.alias("verdict"), listed.alias("listed")
+        "page_id",
+        "host",
+        "path",
+        rule["name"].alias("rule"),
+        verdict.alias("verdict"),
+        listed.alias("listed"),
     )
 
 
@@ -97,7 +104,8 @@ def _part(url: Column, group: int) -> Column:
 def _longest_rule(rules: Iterable[Rule]) -> Column:
     """The ``name`` and ``verdict`` of the rule that decides, or null."""
     choices = []
-    for verdict, host, path in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)):
+    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
+    for verdict, host, path in ranked:
         if verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {verdict}")
         on_host = (F.col("host") == host) | F.col("host").endswith(f".{host}")

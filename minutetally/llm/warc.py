@@ -53,8 +53,8 @@ def write_archives(
     The payload is the html in UTF-8. Of equal payloads of at least ``min_revisit_bytes``, the one
     with the largest id is a ``response`` and the others ``revisit`` it; the rest are responses.
 
-    Null html is empty, a null time is the epoch, and a null id counts as the smallest. Rows that tie
-    for the largest id are all responses. Spaces and control characters in a URL are percent-encoded.
+    Null html is empty, a null time is the epoch, and a null id is the smallest. Rows that tie for
+    the largest id are all responses. Spaces and control characters in a URL are percent-encoded.
     Further columns are ignored. The folder appears whole or not at all, even for no pages.
     """
     spark = pages.sparkSession
@@ -64,7 +64,7 @@ def write_archives(
         F.make_valid_utf8("url").alias("url"),
         F.zeroifnull(F.unix_micros("fetched_at")).alias("micros"),
     )
-    rows = pages.select(capture.alias("capture"), payload.alias("payload"), F.sha1(payload).alias("digest"))
+    rows = pages.select(capture, payload, F.sha1(payload)).toDF("capture", "payload", "digest")
     repeated = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
@@ -96,7 +96,7 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every response and revisit in a folder, as ``CAPTURES`` and ``payload``; a revisit's is null."""
+    """Every response and revisit in a folder, as ``CAPTURES`` and, for the former, ``payload``."""
     return archive_files(spark, folder).mapInArrow(_unpack, from_arrow_schema(_RECORDS))
 
 
@@ -107,7 +107,8 @@ def restore_pages(records: DataFrame) -> DataFrame:
     revisits = records.where("record_type = 'revisit'").drop("payload")
     revisited = responses.join(revisits.select("payload_digest").distinct(), "payload_digest")
     originals = revisited.select("payload_digest", "payload").distinct()
-    return responses.select(columns).union(revisits.join(originals, "payload_digest", "left").select(columns))
+    resolved = revisits.join(originals, "payload_digest", "left")
+    return responses.select(columns).union(resolved.select(columns))
 
 
 def captures_by_archive(batches: Batches) -> Iterator[Iterator[dict]]:
@@ -146,7 +147,8 @@ def _record(level: int, capture: dict, original: dict | None, digest: str, paylo
         references = ["WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Refers-To-Date"]
         headers.update(zip(references, _names(original, digest)))
     fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
-    return pack_record(headers, with_headers("HTTP/1.1 200 OK", fields, b"" if revisit else payload), level)
+    block = with_headers("HTTP/1.1 200 OK", fields, b"" if revisit else payload)
+    return pack_record(headers, block, level)
 
 
 def _pack(level: int, batches: Batches) -> Batches:

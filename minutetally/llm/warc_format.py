@@ -36,7 +36,7 @@ def pack_record(headers: Mapping[str, object], block: bytes, level: int) -> byte
     """A compressed record. Its last byte is always zero."""
     record = with_headers("WARC/1.1", {**headers, "Content-Length": len(block)}, block)
     member = zlib.compress(record + _BLANK_LINE, level, _GZIP_WINDOW)
-    # A member ends with the high byte of its length, so only a huge one needs an empty one after it.
+    # A member ends with the high byte of its length, so only a huge one needs an empty one added.
     return member + gzip.compress(b"", mtime=0) if member[-1] else member
 
 

@@ -46,7 +46,7 @@ def odd_documents(rng: random.Random, text: str) -> list[tuple]:
         (9006, text),
         (9007, text.upper()),
         (9007, prose(rng, 30)),
-        (9008, "\x00" * 80 + "   😀"),
+        (9008, "\x00" * 80 + "\xa0\N{LINE SEPARATOR} 😀"),
         (None, text),
         (None, None),
         (-9009, prose(rng, 1)),

@@ -53,7 +53,8 @@ def test_lower_containment_allows_replaced_words_wherever_they_stand(spark):
     def replacing(*places):
         return " ".join("other" if place in places else word for place, word in enumerate(item))
 
-    docs = table(spark, [(place, replacing(place)) for place in range(10)] + [(10, replacing(3, 6))])
+    once = [(place, replacing(place)) for place in range(10)]
+    docs = table(spark, [*once, (10, replacing(3, 6))])
     kept = drop_contaminated(docs, table(spark, [(1, replacing())], ITEMS), containment=0.6)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id") == [(10,)]

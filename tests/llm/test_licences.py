@@ -20,7 +20,7 @@ UNSEEN = {
     "Figures and tables are available under CC BY 4.0": "CC-BY",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL",
     "© 2024 Sample Shop. ALL RIGHTS RESERVED.": "proprietary",
-    "I have dedicated this work to the public domain; this work is dedicated to the public domain.": "public-domain",
+    "Do as you please: this work is dedicated to the public domain.": "public-domain",
     "He lost his driving license under the new rules.": "unknown",
     "Licensed under the Sample Shop Customer Agreement.": "unknown",
     "MIT opened a new campus, and an Apache helicopter flew by.": "unknown",

@@ -13,7 +13,8 @@ def recall(result, vectors, queries, k):
     """Check ranks and scores, and return the share of the true ``k`` nearest that was found."""
     ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()))
     rows, hits = sorted(tuples(result, "query_id", "rank", "vec_id", "score")), 0
-    assert [row[:2] for row in rows] == [(q, rank + 1) for q in sorted(queries) for rank in range(k)]
+    places = [(query_id, rank + 1) for query_id in sorted(queries) for rank in range(k)]
+    assert [row[:2] for row in rows] == places
     for query_id, vector in queries.items():
         found = [(-score, vec_id) for asker, _, vec_id, score in rows if asker == query_id]
         assert found == sorted(found)
@@ -54,7 +55,8 @@ def test_odd_rows(spark):
         (None, [9.0, 9.0]),
     ]
     frame = table(spark, rows, VECTORS)
-    result = neighbours.search_graph(neighbours.build_graph(frame), frame.where("vec_id NOT IN (2, 3, 4)"))
+    queries = frame.where("vec_id NOT IN (2, 3, 4)")
+    result = neighbours.search_graph(neighbours.build_graph(frame), queries)
     assert tuples(result, "*") == [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 4, -2.0)]
 
 

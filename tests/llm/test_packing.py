@@ -23,7 +23,7 @@ def expected_pieces(docs, encode_whole, capacity):
 
 
 def gapless_sequences(placed, capacity):
-    """Check that pieces follow each other without gap or overflow; return the number of sequences."""
+    """Check that pieces follow each other without gap or overflow; count the sequences."""
     filled = Counter()
     for sequence, offset, length in sorted(tuples(placed, "sequence_id", "offset", "length")):
         assert offset == filled[sequence]
@@ -37,7 +37,10 @@ def sequences(lots):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 100), st.integers(1, 20) | st.integers(1, 10**11)), st.integers(1, 40))
+@given(
+    st.dictionaries(st.integers(1, 100), st.integers(1, 20) | st.integers(1, 10**11)),
+    st.integers(1, 40),
+)
 def test_a_plan_places_every_piece_once(histogram, groups):
     placed = Counter()
     for lot in plan_lots(histogram, 100, groups, 20):

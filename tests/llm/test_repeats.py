@@ -16,12 +16,12 @@ from tests.llm.corpus import edited, in_order, odd_documents, prose, table, tupl
 
 def found(spark, docs, depth=50):
     rows = repeats.find_repeats(table(spark, docs), depth).collect()
-    return in_order((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in rows)
+    return in_order((doc, size, list(map(tuple, spans)), kept) for doc, size, spans, kept in rows)
 
 
 @settings(deadline=None, max_examples=200)
 @given(
-    st.lists(st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff" * 5])).map(b"".join), max_size=5),
+    st.lists(st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff" * 5])).map(b"".join)),
     st.integers(8, 21),
 )
 def test_dictionary_and_parse_combine_into_corpus_order(texts, depth):

@@ -14,15 +14,16 @@ LOG = "doc_id BIGINT, edit_no INT, position INT, removed INT, inserted STRING"
 
 # Fragments at whose edges the split pattern is easy to get wrong.
 TRICKY = [
-    *" \n\r\t\x0b\x0c\x1c\x00\x85\xa0   　",
+    *" \n\r\t\x0b\x0c\x1c\x00\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}",
     *"  |'s|'|ll|'l|the|A|7|2024|.|?!|_|é|©|語|あ|😀".split("|"),
     "|",
     "<|endoftext|>",
 ]
+FRAGMENTS = st.sampled_from(TRICKY) | st.characters(codec="utf-8")
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.none() | st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join)))
+@given(st.lists(st.none() | st.lists(FRAGMENTS).map("".join)))
 def test_encoding_by_pre_tokens_gives_the_ids_of_the_whole_text(encoder, encode_whole, texts):
     encoded = encoder.encode(pa.array(texts, pa.string()))
     cuts = encoded.id_cuts[encoded.bounds]
@@ -53,7 +54,8 @@ def test_edited_counts_equal_counts_from_scratch(spark, encoder, encode_whole):
     def edit():
         position = rng.choice([None, -5, 0, 10**6, *rng.sample(range(600), 12)])
         removed = rng.choice([None, -1, 0, 1, 1, 3, 40, 700])
-        return position, removed, rng.choice([None, "", fragments(1), fragments(4), prose(rng, 150)])
+        inserted = rng.choice([None, "", fragments(1), fragments(4), prose(rng, 150)])
+        return position, removed, inserted
 
     docs = [(number, fragments(number * 3)) for number in range(150)]
     docs += odd_documents(rng, prose(rng, 50))

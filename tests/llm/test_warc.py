@@ -26,7 +26,8 @@ def test_the_loser_tree_merges_any_number_of_runs(runs):
 
 
 def test_url_keys_keep_a_site_together():
-    assert capture_index.url_key("HTTPS://www.Blog.Example.org:443/A/?y=2&x=1#z") == "org,example,blog)/a?x=1&y=2"
+    untidy = "HTTPS://www.Blog.Example.org:443/A/?y=2&x=1#z"
+    assert capture_index.url_key(untidy) == "org,example,blog)/a?x=1&y=2"
     assert capture_index.url_key("http://example.org:8080") == "org,example:8080)/"
     assert capture_index.url_key("Not a URL") == "not a url"
 
@@ -57,7 +58,10 @@ def test_odd_pages_come_back_exactly_and_large_copies_are_revisits(spark, tmp_pa
         None: (large, 3),
     }
     ids = [*htmls, 2, 3]
-    pages = [(n, None if n == 4 else f"http://ü.org/{n}\r\n", htmls[n][0], None if n == 5 else NOON) for n in ids]
+    pages = [
+        (n, None if n == 4 else f"http://ü.org/{n}\r\n", htmls[n][0], None if n == 5 else NOON)
+        for n in ids
+    ]
     folder = str(tmp_path / "archives")
     warc.write_archives(table(spark, pages, PAGES), folder)
     records = warc.read_records(spark, folder)
@@ -83,9 +87,9 @@ def test_odd_pages_come_back_exactly_and_large_copies_are_revisits(spark, tmp_pa
 
 def test_histories_are_in_order_across_archives_and_ranges(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(capture_index, "CAPTURES_PER_RANGE", 40)
-    rng = random.Random(1)
+    rng, times = random.Random(1), [NOON + timedelta(seconds=step / 2) for step in range(99)]
     pages = [
-        (n, f"http://s{rng.choice([0, rng.randrange(30)])}.org/", str(n), NOON + timedelta(seconds=rng.randrange(99) / 2))
+        (n, f"http://s{rng.choice([0, rng.randrange(30)])}.org/", str(n), rng.choice(times))
         for n in range(500)
     ]
     folder = str(tmp_path / "archives")
