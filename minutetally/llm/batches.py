@@ -1,6 +1,7 @@
 """Move between Arrow batches and flat numpy arrays inside a task."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Iterator[
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         cuts = run_bounds(np.cumsum(sizes, dtype=np.int64) // limit)
-        for start, stop in zip(cuts, cuts[1:]):
+        for start, stop in pairwise(cuts):
             yield batch.slice(start, stop - start)
 
 
@@ -77,6 +78,15 @@ def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def cut_spans(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> Iterator[tuple[slice, pa.Array]]:
+    """Copy spans of ``data`` into binary columns of bounded size; say which spans each holds."""
+    for first, stop in pairwise(run_bounds(np.cumsum(sizes) // SLICE_BYTES)):
+        some = slice(first, stop)
+        yield some, binary_rows(data[ranges(starts[some], sizes[some])], bounds_of(sizes[some]))
+
+
 def list_rows(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """A list column whose rows are the stretches of ``values`` between ``bounds``."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutetally.llm.batches import Batches, binary_rows, bounds_of, owners, ranges, slices
+from minutetally.llm.batches import Batches, cut_spans, owners, ranges, slices
 from minutetally.llm.bloom import build_filter, possible_hits
 from minutetally.llm.frames import (
     IDENTITY,
@@ -169,15 +169,10 @@ def _sight(bloom: Broadcast, widths: list[int], window: int, batches: Batches) -
             first = np.maximum(at - window + 1, words.bounds[rows])
             last = np.minimum(at + window, words.bounds[rows + 1]) - 1
             starts, sizes = words.starts[first], words.stops[last] - words.starts[first]
-            yield pa.record_batch(
-                {
-                    **{name: column.take(rows) for name, column in whose.items()},
-                    "shingle": shingles,
-                    "position": at - words.bounds[rows],
-                    "lead": at - first,
-                    "context": binary_rows(words.data[ranges(starts, sizes)], bounds_of(sizes)),
-                }
-            )
+            places = {"shingle": shingles, "position": at - words.bounds[rows], "lead": at - first}
+            seen = pa.record_batch({name: whose[name].take(rows) for name in whose} | places)
+            for some, contexts in cut_spans(words.data, starts, sizes):
+                yield seen[some].append_column("context", contexts)
 
 
 def _occurrences(seen: DataFrame, prefixes: DataFrame) -> DataFrame:

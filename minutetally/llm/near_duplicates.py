@@ -80,10 +80,11 @@ class MultiIndex:
         """The signatures of the sets between ``bounds``, one per row. An empty set gets zeros."""
         multipliers = mix(np.arange(1, self.length + 1, dtype=np.uint64)).astype(np.uint32) | 1
         values, filled = shingles.astype(np.uint32), np.flatnonzero(np.diff(bounds))
-        signatures = np.zeros((len(bounds) - 1, self.length), np.uint8)
+        minima = np.zeros((len(bounds) - 1, self.length), np.uint64)
         for place, multiplier in enumerate(multipliers):
-            signatures[filled, place] = np.minimum.reduceat(values * multiplier, bounds[filled])
-        return signatures
+            minima[filled, place] = np.minimum.reduceat(values * multiplier, bounds[filled])
+        # Unmixed, the low bits of a product would tell only 256 one-shingle texts apart.
+        return mix(minima).astype(np.uint8)
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """For each signature, a key per chunk and choice of places to leave out."""

@@ -101,7 +101,7 @@ def fixed_strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | in
     """Spans of ``data`` as byte strings of one width, filled up with zeros."""
     width = int(np.max(lengths, initial=1))
     rows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[starts]
-    rows *= np.tri(width + 1, width, -1, np.uint8)[lengths]
+    rows *= np.arange(width, dtype=np.uint16) < np.array(lengths, np.uint16).reshape(-1, 1)
     return rows.view(f"S{width}").ravel()
 
 

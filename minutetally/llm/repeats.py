@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from minutetally.llm.batches import (
     Batches,
     binary_rows,
-    bounds_of,
+    cut_spans,
     flat_bytes,
+    flat_lists,
     gathered,
     list_rows,
     numbers,
@@ -150,11 +151,12 @@ def _judge_parse(texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
 
 
 def _contested_contexts(texts: DataFrame, judged: DataFrame, parser: PrefixFreeParser) -> DataFrame:
+    start_and_lead = F.col("start").cast("long") * parser.max_gap + F.col("lead")
     cuts = (
         judged.where("NOT repeated")
         .repartition(*IDENTITY)
         .groupBy(*IDENTITY)
-        .agg(F.collect_list(F.struct("start", "lead")).alias("cuts"))
+        .agg(F.collect_list(start_and_lead).alias("cuts"))
     )
     schema = f"{_KEY}, start INT, lead INT, trigger BIGINT, context BINARY"
     marked = texts.join(cuts.hint("shuffle_hash"), IDENTITY)
@@ -206,7 +208,7 @@ def _judge(phrases: np.ndarray) -> np.ndarray:
     by_trigger, by_context = run_bounds(triggers), run_bounds(triggers, contexts)
     repeated = ids > over_runs(np.minimum, ids, by_context)
     rivals = ~repeated & (ids > over_runs(np.minimum, ids, by_trigger))
-    contested = over_runs(np.logical_or, rivals, by_trigger)
+    contested = over_runs(np.logical_or, rivals | (phrases["start"][order] < 0), by_trigger)
     states = np.zeros(len(phrases), np.uint8)
     states[order] = np.select([repeated, contested], [_REPEATED, _CONTESTED], _OPEN)
     return states
@@ -216,14 +218,13 @@ def _combine(phrases: np.ndarray, routes: np.ndarray) -> tuple[np.ndarray, np.nd
     """Judge before the shuffle, so that a frequent trigger does not flood its shard.
 
     Phrases that are already settled are scattered over all shards. For a contested trigger, its
-    own shard gets a stand-in from before every document, which contests whatever arrives there.
+    own shard gets a stand-in, marked by a negative start, which contests whatever arrives there.
     """
     phrases["state"] = _judge(phrases)
     contested = np.flatnonzero(phrases["state"] == _CONTESTED)
     triggers = np.unique(routes[contested] << 32 | phrases["trigger"][contested])
     stand_ins = np.zeros(len(triggers), _PHRASE)
     stand_ins["trigger"], stand_ins["start"] = triggers, -1
-    stand_ins["doc_id"] = np.iinfo(np.int64).min
     settled = np.flatnonzero(phrases["state"])
     routes[settled] = mix(phrases["doc_id"][settled].view(np.uint64))
     return np.concatenate([phrases, stand_ins]), np.concatenate([routes, triggers >> 32])
@@ -250,29 +251,19 @@ def _judge_shards(batches: Batches) -> Batches:
             )
 
 
-def _fields(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
-    """For a column of lists of structs, the row of every element and then its fields."""
-    fields = (field.to_numpy() for field in lists.flatten().flatten())
-    return owners(lists.value_lengths().to_numpy()), *fields
-
-
 def _fetch(parser: PrefixFreeParser, batches: Batches) -> Batches:
     """Cut the contested contexts out of their texts."""
     for batch in slices(batches, "text"):
         data, bounds = flat_bytes(batch["text"])
-        rows, starts, leads = _fields(batch["cuts"])
+        cuts, rows = flat_lists(batch["cuts"])
+        starts, leads = (part.astype(np.int32) for part in np.divmod(cuts, parser.max_gap))
         at = bounds[rows] + starts
         sizes = np.minimum(leads + parser.depth, bounds[rows + 1] - at)
         triggers = span_hashes(data, at + leads, np.full(len(rows), parser.trigger_bytes))
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(rows) for name in IDENTITY},
-                "start": starts,
-                "lead": leads,
-                "trigger": triggers.view(np.int64),
-                "context": binary_rows(data[ranges(at, sizes)], bounds_of(sizes)),
-            }
-        )
+        places = {"start": starts, "lead": leads, "trigger": triggers.view(np.int64)}
+        phrases = pa.record_batch({name: batch[name].take(rows) for name in IDENTITY} | places)
+        for some, contexts in cut_spans(data, at, sizes):
+            yield phrases[some].append_column("context", contexts)
 
 
 def _compare(parser: PrefixFreeParser, batches: Batches) -> Batches:

@@ -35,6 +35,17 @@ def test_signatures_within_the_radius_always_share_a_key(index):
     assert (index.keys(signatures) == index.keys(changed)).any(axis=1).all()
 
 
+def test_signature_values_differ_independently_at_the_jaccard_distance():
+    index, pairs = MultiIndex(), 5000
+    shingles = np.random.default_rng(2).integers(0, 2**64, (pairs, 100), np.uint64)
+    bounds = np.arange(pairs + 1)
+    left, right = (index.sign(shingles[:, at : at + 90].ravel(), 90 * bounds) for at in (0, 10))
+    distances = (left != right).sum(axis=1)
+    assert distances.mean() == pytest.approx(index.length * 0.2, rel=0.02)
+    assert distances.var() == pytest.approx(index.length * 0.2 * 0.8, rel=0.08)
+    assert len(np.unique(index.sign(shingles[:, 0], bounds), axis=0)) == pairs
+
+
 def test_matches_brute_force_on_odd_rows(spark):
     rng = random.Random(2)
     base, line = prose(rng, 200), [f"w{place}" for place in range(104)]
