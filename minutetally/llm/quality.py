@@ -100,7 +100,9 @@ def fit_quality(
             return QualityModel(features, np.zeros(n_features + 1), np.zeros(1), np.full(1, 0.5))
         examples = examples.repartition(parts_for(total, _EXAMPLES_PER_TASK))
         sums = _normal_equations(examples, features)
-        inverse = np.linalg.inv(sums[:, :-1] + ridge * np.eye(len(sums)))
+        # Not ``inv``: OpenBLAS's threaded LU can deadlock in a process that has forked a JVM.
+        strengths, axes = np.linalg.eigh(sums[:, :-1])
+        inverse = axes / (strengths + ridge) @ axes.T
         weights = inverse @ sums[:, -1]
         left_out = partial(_left_out_scores, features, inverse, weights)
         bins = (
