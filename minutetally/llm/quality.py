@@ -30,13 +30,15 @@ from minutetally.storage import materialize
 
 _EXAMPLES_PER_TASK = 20_000
 _BLOCK_ROWS = 2048
-# Scores from 0 to 1 are pooled into this many bins for calibration.
+# Without a floor, a statistic that hardly varies would turn a trifle into a vast distance.
+_MIN_SPREAD = 0.1
+# For calibration, scores are pooled into this many bins per unit.
 _BINS = 1000
 
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """Maps statistics to features whose inner products approximate a Gaussian kernel, plus one."""
+    """Maps statistics to features whose inner products approximate a Gaussian kernel."""
 
     frequencies: np.ndarray
     phases: np.ndarray
@@ -49,8 +51,7 @@ class FourierFeatures:
         return cls(frequencies, rng.uniform(0, 2 * np.pi, count))
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        waves = np.cos(statistics @ self.frequencies + self.phases) * np.sqrt(2 / len(self.phases))
-        return np.column_stack([waves, np.ones(len(waves))])
+        return np.cos(statistics @ self.frequencies + self.phases) * np.sqrt(2 / len(self.phases))
 
 
 @dataclass(frozen=True)
@@ -88,16 +89,19 @@ def fit_quality(
     """Fit on all described documents that ``labels`` gives a ``quality`` of 0 or 1 by ``doc_id``.
 
     ``bandwidth`` is the kernel's, in standard deviations of each statistic over all documents.
+    Labels are fitted less their mean, so a text unlike all examples counts as average.
     Several labels of one id are averaged, and null ones ignored. With none, every score is 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     spreads = [F.stddev_pop(F.col("statistics")[place]) for place in range(len(STATISTICS))]
-    widths = np.array([spread or 1.0 for spread in described.agg(*spreads).first()])
+    widths = np.array([max(spread or 0, _MIN_SPREAD) for spread in described.agg(*spreads).first()])
     features = FourierFeatures.draw(bandwidth * widths, n_features)
     with workspace(described, "quality") as store:
         examples = store(described.join(known.agg(F.avg("quality").alias("label")), "doc_id"))
-        if not (total := examples.count()):
-            return QualityModel(features, np.zeros(n_features + 1), np.zeros(1), np.full(1, 0.5))
+        total, mean = examples.agg(F.count("*"), F.avg("label")).first()
+        if not total:
+            return QualityModel(features, np.zeros(n_features), np.zeros(1), np.full(1, 0.5))
+        examples = examples.withColumn("target", F.col("label") - mean)
         examples = examples.repartition(parts_for(total, _EXAMPLES_PER_TASK))
         sums = _normal_equations(examples, features)
         # Not ``inv``: OpenBLAS's threaded LU can deadlock in a process that has forked a JVM.
@@ -162,13 +166,13 @@ def _designs(
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndarray:
-    """The features' Gram matrix over all examples, and as last column their sums by label."""
-    size = len(features.phases) + 1
+    """The features' Gram matrix over all examples, and as last column their sums by target."""
+    size = len(features.phases)
 
     def add_up(batches: Batches) -> Batches:
         total = np.zeros((size, size + 1))
         for block, design in _designs(features, batches):
-            total += design.T @ np.column_stack([design, *numbers(block, "label")])
+            total += design.T @ np.column_stack([design, *numbers(block, "target")])
         sums = list_rows(total.ravel(), np.arange(size + 1) * (size + 1))
         yield pa.record_batch({"equation": np.arange(size), "sums": sums})
 
@@ -189,7 +193,7 @@ def _left_out_scores(
 ) -> Batches:
     """What ridge regression would have scored each example, had it been fitted without it."""
     for block, design in _designs(features, batches):
-        (labels,) = numbers(block, "label")
+        labels, targets = numbers(block, "label", "target")
         leverage = ((design @ inverse) * design).sum(axis=1)
-        scores = (design @ weights - leverage * labels) / (1 - leverage)
-        yield pa.record_batch({"score": np.clip(scores, -1, 2), "label": labels})
+        scores = (design @ weights - leverage * targets) / (1 - leverage)
+        yield pa.record_batch({"score": np.clip(scores, -2, 2), "label": labels})

@@ -13,7 +13,7 @@ LABELS = "doc_id BIGINT, quality INT"
 
 def test_features_approximate_the_gaussian_kernel():
     points, widths = np.random.default_rng(1).normal(size=(30, 3)), np.array([1.0, 2.0, 3.0])
-    features = quality.FourierFeatures.draw(widths, 20_000)(points)[:, :-1]
+    features = quality.FourierFeatures.draw(widths, 20_000)(points)
     distances = (((points[:, None] - points) / widths) ** 2).sum(axis=2)
     np.testing.assert_allclose(features @ features.T, np.exp(-distances / 2), atol=0.03)
 
