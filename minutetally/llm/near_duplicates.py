@@ -158,7 +158,7 @@ def hamming_components(signatures: DataFrame, index: MultiIndex, store: Store) -
     keyed = signatures.mapInArrow(partial(_keys, index), "node BIGINT, keys ARRAY<BIGINT>")
     entries = keyed.select("node", F.explode("keys").alias("group"))
     shared = store(entries.groupBy("group").count().where("count > 1").select("group"))
-    buckets = store(entries.join(broadcast_if_small(shared, 16).hint("shuffle_hash"), "group"))
+    buckets = store(entries.join(shared.hint("shuffle_hash"), "group"))
 
     # Close signatures share most of their keys. One bucket does for all with the same members.
     sums = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"sum_{seed}") for seed in (0, 1)]
