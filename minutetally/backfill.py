@@ -49,5 +49,5 @@ def recount_archive(
         span = groups.agg(minute_bucket(F.min("first")), minute_bucket(F.max("last")))
         first, last = span.first()
         if first is not None:
-            CountsTable(spark, table).replace_span(label_minutes(groups), first, last)
+            CountsTable(spark, table).checked().replace_span(label_minutes(groups), first, last)
     return first, last
