@@ -35,7 +35,7 @@ from minutetally.llm.batches import (
     slices,
     whole_groups,
 )
-from minutetally.llm.frames import IDENTITY, broadcast_if_small, let, parts_for, workspace
+from minutetally.llm.frames import IDENTITY, let, parts_for, workspace
 from minutetally.llm.prefix_free import Contexts, PrefixFreeParser, fixed_strings
 from minutetally.llm.words import mix, span_hashes
 from minutetally.storage import materialize
@@ -113,7 +113,7 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     inside = F.transform(
         "spans", lambda span: span.withField("stop", F.least(span["stop"], "n_bytes"))
     )
-    joined = rows.join(broadcast_if_small(found, 64 + 32 * F.size("spans")), IDENTITY, "left")
+    joined = rows.join(found.hint("shuffle_hash"), IDENTITY, "left")
     return joined.select("row", "n_bytes", F.ifnull(inside, F.array()).alias("spans"))
 
 
