@@ -20,6 +20,8 @@ def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Iterator[
         cuts = run_bounds(np.cumsum(sizes, dtype=np.int64) // limit)
         for start, stop in pairwise(cuts):
             yield batch.slice(start, stop - start)
+    # The worker lives on, and should not carry what Arrow has freed into its next task.
+    pa.default_memory_pool().release_unused()
 
 
 def gathered[T](parts: Iterable[T], size: Callable[[T], int], enough: int) -> Iterator[list[T]]:

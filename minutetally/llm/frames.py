@@ -19,9 +19,11 @@ IDENTITY_SCHEMA = "doc_id BIGINT, version BIGINT"
 
 _BROADCAST_BYTES = 16 << 20
 _TASK_BYTES = 32 << 20
-_WORKSPACE_SETTINGS = {
-    # Once a pass is written as a table, nothing reads its shuffle files again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+# Once a pass is written as a table, nothing reads its shuffle files again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Settings under which a task holds only a few megabytes of text at a time.
+SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # The default of 4,096 rows holds hundreds of megabytes where long texts lie together.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
@@ -91,5 +93,5 @@ def workspace(source: DataFrame, name: str) -> Iterator[Store]:
     size = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     # A source of unknown size reports a huge one, which merges nothing.
     tasks = min(max(size // _TASK_BYTES, spark.sparkContext.defaultParallelism), 2**31 - 1)
-    with temporary_folder(spark, name) as folder, configured(spark, _WORKSPACE_SETTINGS):
+    with temporary_folder(spark, name) as folder, configured(spark, SMALL_BATCHES | _FREE_SHUFFLES):
         yield Store(folder, tasks)

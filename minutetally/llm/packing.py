@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutetally.llm.batches import Batches, binary_rows, bounds_of, owners, ranges, slices
+from minutetally.llm.frames import SMALL_BATCHES
 from minutetally.llm.packing_plan import Lot, plan_lots
 from minutetally.llm.tokenizer import ENCODED_SLICE_BYTES, Encoder
 from minutetally.plans.running import with_running
-from minutetally.session import shuffle_partitions
+from minutetally.session import configured, shuffle_partitions
 from minutetally.storage import materialize
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
@@ -52,7 +53,8 @@ def pack_pieces(
     rows = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("serial")
     )
-    rows = materialize(rows, "pieces")
+    with configured(spark, SMALL_BATCHES):
+        rows = materialize(rows, "pieces")
     fits = F.col("length").between(1, capacity)
     histogram = dict(rows.groupBy(F.when(fits, F.col("length"))).count().collect())
     if None in histogram:

@@ -23,7 +23,7 @@ from minutetally.llm.batches import binary_rows, bounds_of, flat_bytes
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID = np.dtype("<u4")
 # Larger slices repeat more of their pre-tokens.
-ENCODED_SLICE_BYTES = 6 << 20
+ENCODED_SLICE_BYTES = 5 << 20
 
 _MEMORY_BYTES = 6 << 20
 _PER_TEXT = 128
