@@ -30,7 +30,6 @@ from minutetally.llm.batches import (
     numbers,
     over_runs,
     owners,
-    ranges,
     run_bounds,
     slices,
     whole_groups,
