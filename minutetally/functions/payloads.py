@@ -28,8 +28,10 @@ def _mark_strings(payload: Column) -> Column:
 
 def _without_long_names(payload: Column) -> Column:
     """In a payload large enough to exceed the limit, empty the valid names that no event needs."""
-    character = r'[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}'
-    long_name = rf'(")(?:{character}){{16,}}+(")(?=[ \t\r\n]*+:)'
+    # Even with every character escaped, the names that matter are shorter than this.
+    is_long = r'(?=(?:[^"\\]|\\.){64})'
+    valid_text = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+    long_name = rf'("){is_long}{valid_text}(")(?=[ \t\r\n]*+:)'
     emptied = F.regexp_replace(payload, f'(?s){long_name}|("{_STRING_REST})', "$1$2$3")
     return F.when(F.octet_length(payload) >= _MAX_NAME_LENGTH, emptied).otherwise(payload)
 
