@@ -1,13 +1,14 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph, and greedy search on it.
 
 Both work in steps of one shape. The work is dealt into shards of bounded size, a join brings each
-shard the vectors that it needs, and the shard computes its inner products with numpy. Nothing is
-broadcast.
+shard the vectors that it needs, and the shard computes its inner products with numpy. Only the
+fixed number of queries by which a search measures its own recall goes to every task.
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011).
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -16,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutetally.llm.batches import (
@@ -46,6 +47,10 @@ _BLOCK_PAIRS = 1 << 18
 _HELD_PAIRS = 1 << 20
 _SEED_GROUP = 2048
 _ENTRY_NODES = 16
+# Inner products that differ by less than this share of the two norms' product tie.
+_ROUNDING = 1e-12
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,7 @@ class NeighbourGraph:
     """An index over every usable row.
 
     ``nodes`` has a row per distinct ``vector``: ``node``, its smallest id, and ``links`` to near
-    nodes in both directions. ``members`` gives each ``vec_id`` its ``node``.
+    nodes in both directions and to one far node. ``members`` gives each ``vec_id`` its ``node``.
     """
 
     nodes: DataFrame
@@ -131,40 +136,91 @@ def build_graph(
             if new <= settled * size * degree:
                 break
         circles = merged(lists.mapInArrow(descent.both_ways, _LISTS), 2 * degree)
-        linked = nodes.join(circles, "node", "left")
-        links = F.ifnull("ids", F.array()).alias("links")
+        linked = nodes.join(circles.withColumn("far", _next_in_ring()), "node", "left")
+        links = F.ifnull(F.array_union("ids", F.array("far")), F.array()).alias("links")
         graph = materialize(linked.select("node", "vector", links).coalesce(store.tasks), "graph")
     return NeighbourGraph(graph, members, size, dimension, degree)
 
 
 def search_graph(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 192
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 20,
+    beam: int = 192,
+    min_recall: float = 0.93,
+    probes: int = 128,
 ) -> DataFrame:
     """Find the ``k`` nearest rows of another id for each of the ``usable_vectors`` of ``queries``.
 
     A query keeps the ``beam`` nearest nodes seen, and follows the links of each that enters, until
     none does. It starts from a few fixed nodes, and from its own vector if the graph holds that.
 
+    The results of ``probes`` randomly drawn queries are then held against all nodes. While their
+    recall is below ``min_recall``, all queries go on from where they are with a beam twice as wide.
+    So a larger or harder table costs time rather than recall.
+
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double
     precision. Ties go to the smaller id. With fewer than ``k`` other rows, a query gets them all.
     """
+    beam = max(beam, k + 1)
     with workspace(graph.nodes, "search") as store:
-        beams = store(_first_beams(graph, usable_vectors(queries)))
-        advance = partial(_advance, max(beam, k + 1), graph.dimension)
-        finished = [beams.limit(0)]
-        while wanted := beams.agg(F.sum(F.size("wanted"))).first()[0]:
-            row_bytes = 8 * graph.dimension + 16 * graph.degree
-            shards = _shard_count(beams, wanted, graph.size, row_bytes)
-            shard = F.pmod(F.xxhash64("query_id"), F.lit(shards))
-            moving = beams.where(F.size("wanted") > 0)
-            asked = moving.select(shard.alias("asker"), F.explode("wanted").alias("node"))
-            fetched = asked.distinct().join(graph.nodes, "node").groupBy("asker")
-            together = moving.withColumn("shard", shard).groupBy("shard").cogroup(fetched)
-            beams = together.applyInArrow(lambda own, known: advance(own, known), _BEAMS)
-            beams = store(beams, heavy=True)
-            finished.append(beams.where(F.size("wanted") == 0))
-        nearest = _ranked(reduce(DataFrame.union, finished), graph, k, store)
-        return materialize(nearest, "neighbours")
+        beams = _walk(graph, _first_beams(graph, usable_vectors(queries)), beam, store)
+        while beam < graph.size and (recall := _recall(graph, beams, k, probes)) < min_recall:
+            _log.info("recall is %.3f with a beam of %d, which is doubled", recall, beam)
+            beam *= 2
+            beams = _walk(graph, beams.withColumns(_starting_at(F.col("ids"))), beam, store)
+        return materialize(_ranked(beams, graph, k, store), "neighbours")
+
+
+def _next_in_ring() -> Column:
+    """Each node's successor in a random ring of its shard, which leads out of a closed cluster."""
+    ring = Window.partitionBy("shard").orderBy(F.xxhash64("node"), "node")
+    return F.coalesce(F.lead("node").over(ring), F.first("node").over(ring))
+
+
+def _walk(graph: NeighbourGraph, beams: DataFrame, beam: int, store: Store) -> DataFrame:
+    """Advance all beams in step, until none wants another node."""
+    beams, advance = store(beams), partial(_advance, beam, graph.dimension)
+    finished, row_bytes = [beams.limit(0)], 8 * graph.dimension + 16 * graph.degree
+    moves = F.size("wanted") > 0
+    while named := beams.where(moves).agg(F.sum(F.size("wanted") + beam)).first()[0]:
+        shards = _shard_count(beams, named, graph.size, row_bytes)
+        shard, moving = F.pmod(F.xxhash64("query_id"), F.lit(shards)), beams.where(moves)
+        asked = moving.select(shard.alias("asker"), F.explode("wanted").alias("node"))
+        fetched = asked.distinct().join(graph.nodes, "node").groupBy("asker")
+        together = moving.withColumn("shard", shard).groupBy("shard").cogroup(fetched)
+        beams = together.applyInArrow(lambda own, known: advance(own, known), _BEAMS)
+        beams = store(beams, heavy=True)
+        finished.append(beams.where(~moves))
+    return store(reduce(DataFrame.union, finished))
+
+
+def _recall(graph: NeighbourGraph, beams: DataFrame, k: int, probes: int) -> float:
+    """Estimate the share of true neighbours in the beams, from at most ``probes`` of them.
+
+    Each block of nodes counts how many of its own beat each node found. One of the first ``k + 1``,
+    which may include the query itself, is a miss if more than ``k`` do so in all.
+    """
+    best = F.slice("scores", 1, k + 1).alias("scores")
+    drawn = beams.orderBy(F.xxhash64("query_id")).limit(probes).select("vector", best).toArrow()
+    if not len(drawn):
+        return 1.0
+    queries, found = _padded(drawn["vector"], graph.dimension), _padded(drawn["scores"], k + 1)
+    found[np.arange(k + 1) >= pc.list_value_length(drawn["scores"]).to_numpy()[:, None]] = -np.inf
+    count = partial(_count_nearer, queries, found)
+    counted = graph.nodes.select("vector").mapInArrow(count, "place BIGINT, nearer BIGINT")
+    misses = counted.groupBy("place").agg(F.sum("nearer").alias("nearer")).where(f"nearer > {k}")
+    return 1 - misses.count() / (len(drawn) * k)
+
+
+def _count_nearer(queries: np.ndarray, found: np.ndarray, batches: Batches) -> Batches:
+    nearer, norms = np.zeros(found.shape, np.int64), np.linalg.norm(queries, axis=1)
+    for batch in batches:
+        vectors = _padded(batch["vector"], queries.shape[1])
+        scores = queries @ vectors.T - _ROUNDING * np.outer(norms, np.linalg.norm(vectors, axis=1))
+        for place, bars in enumerate(found.T):
+            nearer[:, place] += (scores > bars[:, None]).sum(axis=1)
+    yield pa.record_batch({"place": np.arange(nearer.size), "nearer": nearer.ravel()})
 
 
 def _shard_count(rows: DataFrame, ids: int, nodes: int, row_bytes: int) -> int:
@@ -289,13 +345,19 @@ class _Descent:
 def _first_beams(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     entries = graph.nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_NODES)
     starts = F.array("node", *(F.lit(row.node).cast("long") for row in entries))
-    return queries.join(graph.nodes, "vector", "left").select(
-        F.col("vec_id").alias("query_id"),
-        F.col("vector").cast("array<double>"),
-        F.array().cast("array<bigint>").alias("ids"),
-        F.array().cast("array<double>").alias("scores"),
-        F.array_compact(starts).alias("wanted"),
+    located = queries.join(graph.nodes, "vector", "left").select(
+        F.col("vec_id").alias("query_id"), F.col("vector").cast("array<double>"), "node"
     )
+    return located.withColumns(_starting_at(F.array_compact(starts))).drop("node")
+
+
+def _starting_at(nodes: Column) -> dict[str, Column]:
+    """The columns of an empty beam that wants these nodes."""
+    return {
+        "ids": F.array().cast("array<bigint>"),
+        "scores": F.array().cast("array<double>"),
+        "wanted": F.array_distinct(nodes),
+    }
 
 
 def _advance(beam: int, dimension: int, beams: pa.Table, known: pa.Table) -> pa.Table:

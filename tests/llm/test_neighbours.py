@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -38,6 +40,25 @@ def test_recall_with_uneven_norms_a_hot_vector_and_queries_from_outside(spark, m
     assert recall(result, vectors, queries, 10) >= 0.95
 
 
+def test_a_narrow_beam_is_widened_until_the_recall_is_met(spark):
+    matrix = np.random.default_rng(2).normal(size=(1540, 24)).astype(np.float32)
+    rows = list(enumerate(matrix.tolist()))
+    vectors, queries = dict(rows[:1500]), dict(rows[1500:])
+    graph = neighbours.build_graph(table(spark, rows[:1500], VECTORS), degree=6)
+    search = partial(neighbours.search_graph, graph, table(spark, rows[1500:], VECTORS), 10, 11)
+    assert recall(search(min_recall=0), vectors, queries, 10) < 0.9
+    assert recall(search(min_recall=0.9), vectors, queries, 10) >= 0.9
+
+
+def test_queries_from_outside_reach_clusters_that_no_near_link_enters(spark):
+    rng = np.random.default_rng(3)
+    centres = np.eye(60)[np.arange(1260) % 60]
+    rows = list(enumerate((centres + rng.normal(0, 0.01, (1260, 60))).astype(np.float32).tolist()))
+    graph = neighbours.build_graph(table(spark, rows[:1200], VECTORS), degree=8)
+    result = neighbours.search_graph(graph, table(spark, rows[1200:], VECTORS), k=5)
+    assert recall(result, dict(rows[:1200]), dict(rows[1200:]), 5) >= 0.9
+
+
 def test_odd_rows(spark):
     rows = [
         (1, [1.0, 0.0]),
