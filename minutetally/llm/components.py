@@ -17,6 +17,8 @@ LINKS = "node BIGINT, parent BIGINT"
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Makes such a test from a column of payloads and the bounds of the tiles that pairs stay within.
 PairTester = Callable[[pa.Array, np.ndarray], PairTest]
+# Picks, from all members of some groups, rows among which every linked pair has at least one end.
+Cover = Callable[[DataFrame], DataFrame]
 
 LINKS_PER_TASK = 500_000
 BLOCK_BYTES = 8 << 20
@@ -65,14 +67,17 @@ def _stars_touch(forest: DataFrame) -> bool:
     return counted.where("joint").count() > 0
 
 
-def spanning_links(members: DataFrame, tester: PairTester, store: Store) -> DataFrame:
+def spanning_links(
+    members: DataFrame, tester: PairTester, store: Store, cover: Cover | None = None
+) -> DataFrame:
     """Few links that connect the same nodes as would every linked pair of every group.
 
     ``members`` is a stored table of ``group``, ``node`` and ``payload``. Two members are compared
     only while they are not yet connected, so a group of similar members costs linear time.
 
     A large group is cut into blocks of bounded size, each joined by one randomly chosen leader.
-    Only members that their block does not connect to the leader then visit the other blocks.
+    Only members that their block does not connect to the leader then visit the other blocks, or
+    those of a ``cover`` if they are fewer. Either way no link is lost.
     """
     leader = F.min_by("node", F.xxhash64("group", "node")).alias("leader")
     sized = members.groupBy("group").agg(_blocks().alias("blocks"), leader)
@@ -98,13 +103,36 @@ def spanning_links(members: DataFrame, tester: PairTester, store: Store) -> Data
     reached = near.withColumnRenamed("parent", "leader").withColumn("settled", F.lit(True))
     crowd = dealt.where("blocks > 1").join(reached, ["group", "node", "leader"], "left")
     crowd = store(crowd.withColumn("settled", F.ifnull("settled", "leads")))
-    lots = store(crowd.where("NOT settled").groupBy("group").agg(_blocks().alias("lots")))
-    crowd = crowd.join(lots, "group")
-    hosts = tiles(crowd, _every("lots"), home, F.lit(False))
-    visitors = tiles(crowd.where("NOT settled"), _one_of("lots"), _every("blocks"), F.lit(True))
+    crowd = _plan_visits(crowd, cover, store)
+    hosts = tiles(crowd, _every("lots"), home, F.col("covered"))
+    visitors = tiles(crowd.where("visits"), _one_of("lots"), _every("blocks"), F.lit(True))
     return near.unionByName(connect(hosts.unionByName(visitors)))
 
 
+def _plan_visits(crowd: DataFrame, cover: Cover | None, store: Store) -> DataFrame:
+    """Mark who ``visits``, in how many ``lots``, and whether that is because they are the cover.
+
+    Groups that need no visits are left out.
+    """
+    unsettled = ~F.col("settled")
+    lots = store(crowd.where(unsettled).groupBy("group").agg(_blocks().alias("lots")))
+    costly = lots.where("lots > 1")
+    if cover is None or costly.isEmpty():
+        return crowd.join(lots, "group").withColumns({"visits": unsettled, "covered": F.lit(False)})
+
+    ends = store(cover(crowd.join(costly, "group", "left_semi")))
+    filled = ends.groupBy("group").agg(_blocks().alias("filled"))
+    covered = (F.col("lots") > 1) & (F.zeroifnull("filled") < F.col("lots"))
+    fewest = F.when(covered, F.col("filled")).otherwise(F.col("lots")).alias("lots")
+    plans = lots.join(filled, "group", "left").select("group", fewest, covered.alias("covered"))
+    marks = ends.select("group", "node", F.lit(True).alias("is_end"))
+    return (
+        crowd.join(store(plans.dropna()), "group")
+        .join(marks, ["group", "node"], "left")
+        .withColumn("visits", F.when(F.col("covered"), F.isnotnull("is_end")).otherwise(unsettled))
+    )
+
+
 def _blocks() -> Column:
     """The number of blocks that a group's members fill."""
     return F.ceil(F.sum(F.greatest(F.length("payload"), F.lit(_MEMBER_BYTES))) / BLOCK_BYTES)

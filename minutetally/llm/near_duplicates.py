@@ -135,8 +135,9 @@ def find_near_duplicates(
         sets = chosen.mapInArrow(
             partial(_full_sets, shingle_words), "group BIGINT, node BIGINT, payload BINARY"
         )
-        similar = partial(_similarity, Fraction(threshold).limit_denominator(10**6))
-        components = connected_components(spanning_links(store(sets), similar, store), store)
+        least = Fraction(threshold).limit_denominator(10**6)
+        similar, cover = partial(_similarity, least), partial(_mostly_shared, least)
+        components = connected_components(spanning_links(store(sets), similar, store, cover), store)
         return materialize(_verdicts(sketches, nodes, components), "near-duplicates")
 
 
@@ -247,6 +248,37 @@ def _similarity(least: Fraction, sets: pa.Array, tiles: np.ndarray) -> PairTest:
     return similar
 
 
+def _mostly_shared(least: Fraction, members: DataFrame) -> DataFrame:
+    """The members with few shingles that nobody else in their group holds.
+
+    Linked sets differ in at most the share ``(1 - least) / (1 + least)`` of their summed sizes, so
+    one of the two has no more than that share to itself. Pages that fill one template with text of
+    their own fail this test, and need not be compared with each other however many they are.
+    """
+    key = ["group", "node"]
+    schema = "group BIGINT, node BIGINT, shingles ARRAY<BIGINT>"
+    own = (
+        members.select(*key, "payload")
+        .mapInArrow(_shingle_lists, schema)
+        .select(*key, F.explode("shingles").alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy(key)
+        .agg(F.count("*").alias("own"))
+    )
+    share, size = (1 - least) / (1 + least), (F.length("payload") / 8).cast("long")
+    few = F.zeroifnull("own") * share.denominator <= size * share.numerator
+    return members.join(own, key, "left").where(few)
+
+
+def _shingle_lists(batches: Batches) -> Batches:
+    for batch in batches:
+        data, bounds = flat_bytes(batch["payload"])
+        shingles = list_rows(data.view(np.int64), bounds // 8)
+        yield batch.drop_columns("payload").append_column("shingles", shingles)
+
+
 def _verdicts(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     roots = nodes.select(F.col("node").alias("root"), F.col("doc_id").alias("component_id"))
     classes = (

@@ -78,6 +78,33 @@ def test_large_groups_and_chains_are_split_without_losing_a_link(spark, monkeypa
     assert found(spark, docs, 2) == expected(docs, 2)
 
 
+@pytest.mark.parametrize("twins", [0, 4])
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch, twins):
+    monkeypatch.setattr(components, "BLOCK_BYTES", 200_000)
+    plan_visits, visitors = components._plan_visits, []
+
+    def counting(*arguments):
+        crowd = plan_visits(*arguments)
+        visitors.append(crowd.where("visits").count())
+        return crowd
+
+    monkeypatch.setattr(components, "_plan_visits", counting)
+    rng = random.Random(6)
+    template = [f"t{place}" for place in range(161)]
+
+    def page(number, own):
+        return " ".join(template + [f"p{number}w{place}" for place in range(own)])
+
+    # Two pages link if they have at most 40 words of their own between them.
+    texts = [page(number, 21 + number % 8) for number in range(200)]
+    texts += [page(number, 30) for number in range(twins)] + [page(200, 19)] * bool(twins)
+    docs = list(zip(rng.sample(range(1000), len(texts)), texts))
+    result = found(spark, docs, 2)
+    assert result == expected(docs, 2)
+    assert sum(not kept for *_, kept in result) == (25 + twins if twins else 0)
+    assert visitors[-1] == 2 * twins + bool(twins)
+
+
 def test_components_of_paths_and_hubs_spread_over_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
     nodes = random.Random(4).sample(range(10_000), 500)
