@@ -6,6 +6,8 @@ included. Null and empty texts, very long ones, repeated rows, missing ids and e
 through every stage as its docstring says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from minutetally.llm.quality import keep_good
 from minutetally.llm.queries import GOOD_SCORE, packing_layout, training_labels
 from minutetally.llm.repeats import remove_repeats
 from minutetally.llm.tables import read_table
-from minutetally.storage import materialize, temporary_folder, write_table
+from minutetally.session import build_session
+from minutetally.storage import materialize, temporary_folder, write_once, write_parquet
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +65,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each one's output is written as Parquet for the next."""
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Apply the stages to ``documents``, keeping each one's output as Parquet in ``folder/<name>``.
+
+    An output appears whole or not at all, and a stage whose output is there is not run again. So a
+    run that failed resumes at the stage that it was in. Use a new folder for a new corpus.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    *filters, (last_name, last_stage) = STAGES
+    for name, stage in STAGES:
+        output = f"{folder}/{name}"
+        write_once(spark, output, lambda path: write_parquet(stage(spark, docs, sf_dir), path))
+        docs = spark.read.parquet(output)
+    return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages in scratch space, and keep only the last one's output."""
     with temporary_folder(spark, "pipeline") as folder:
-        for name, stage in filters:
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        return materialize(run_into(spark, sf_dir, folder), "layout")
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder that gets a table for each stage")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run_into(spark, options.corpus, options.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

@@ -53,3 +53,27 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 def test_a_run_over_no_rows_or_no_text(spark, tmp_path, ids):
     folder = write_corpus(spark, tmp_path, documents=[(n, None, None, None, None) for n in ids])
     assert tuples(corpus_pipeline.run(spark, folder), "doc_id", "length") == [(n, 1) for n in ids]
+
+
+def test_a_failed_run_resumes_at_the_stage_that_it_was_in(spark, tmp_path, monkeypatch, capsys):
+    folder = write_corpus(spark, tmp_path, documents=[(n, "", None, None, 0) for n in range(5)])
+    arguments, ran = [folder, str(tmp_path / "output")], []
+
+    def keeping(name, condition):
+        def stage(_spark, docs, _folder):
+            ran.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    first = keeping("first", "doc_id > 0")
+    failing = keeping("second", "if(doc_id = 4, raise_error('made up for the test'), true)")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="made up for the test"):
+        corpus_pipeline.main(arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "doc_id < 4")])
+    capsys.readouterr()
+    corpus_pipeline.main(arguments)
+    assert ran == ["first", "second", "second"]
+    assert capsys.readouterr().out == "first 4\nsecond 3\n"
