@@ -173,29 +173,33 @@ def lost_updates(cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
     A sound write raises Count and keeps CreatedAt, so a *stall* (a count no greater than the one
     before) or a second CreatedAt value betrays a race.
     """
-    versions = with_running(
-        count_versions(cells, family).dropna(subset="event_count"),
+    is_count, text = F.col("qualifier") == COUNT, F.col("cell_value")
+    # A row per Count version and per CreatedAt value, so that one pass over the cells serves both.
+    writes = (
+        cells.where((F.col("column_family") == family) & F.col("qualifier").isin(COUNT, CREATED_AT))
+        .groupBy(
+            "row_key",
+            F.when(is_count, F.col("version_ts")).alias("counted_at"),
+            F.when(is_count, parse_count(text)).alias("event_count"),
+            F.when(~is_count, text).alias("created_text"),
+        )
+        .agg(F.min("version_ts").alias("version_ts"))
+    )
+    readable = F.when(F.isnotnull("event_count"), F.struct("version_ts", "event_count"))
+    ordered = with_running(
+        writes,
         ["row_key"],
         order=["version_ts"],
         block=floor_time("version_ts", SECOND),
-        before={"previous": (F.max, F.struct("version_ts", "event_count"))},
-    )
-    stalled = F.col("event_count") <= F.col("previous.event_count")
-    writes = versions.select(
-        "row_key", "version_ts", F.when(stalled, F.col("version_ts")).alias("stalled_at")
-    )
-    creations = (
-        cells.where((F.col("column_family") == family) & (F.col("qualifier") == CREATED_AT))
-        .select("row_key", F.col("cell_value").alias("created_text"))
-        .distinct()
+        before={"previous": (F.max, readable)},
     )
+    stalled_at = F.when(F.col("event_count") <= F.col("previous.event_count"), F.col("version_ts"))
     return (
-        writes.unionByName(creations, allowMissingColumns=True)
-        .groupBy("row_key")
+        ordered.groupBy("row_key")
         .agg(
-            F.count("version_ts").alias("versions"),
-            F.count("stalled_at").alias("stalls"),
-            F.min("stalled_at").alias("first_stall_at"),
+            F.count(readable["version_ts"]).alias("versions"),
+            F.count(stalled_at).alias("stalls"),
+            F.min(stalled_at).alias("first_stall_at"),
             F.count("created_text").alias("created_values"),
         )
         .where((F.col("stalls") > 0) | (F.col("created_values") > 1))

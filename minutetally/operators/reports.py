@@ -10,6 +10,7 @@ from minutetally.functions.times import DAY, HOUR, MINUTE, floor_time, shift, ut
 from minutetally.operators.counts import sum_where
 from minutetally.plans.salting import with_group_aggregates
 from minutetally.schemas import DOCUMENTED_TYPES
+from minutetally.storage import materialize
 
 
 def between(table: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -205,7 +206,7 @@ def type_correlation(
     other type add nothing to the covariance, so the sparse rows are all that is needed.
     """
     hours = hours_between(start, end)
-    hourly = hourly_totals(between(table, start, end))
+    hourly = materialize(hourly_totals(between(table, start, end)), "hourly-totals")
     busiest = (
         hourly.groupBy("event_type")
         .agg(F.sum("event_count").alias("total"))

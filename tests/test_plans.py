@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from minutetally.operators.lookups import lookup_counts
 from minutetally.plans.running import with_range_blocks, with_running
 from minutetally.plans.salting import with_group_aggregates
-from minutetally.queries import parsing, quality, reports
+from minutetally.queries import cells, parsing, quality, reports
 from minutetally.sources.counts_table import CountsTable
 from minutetally.sources.tables import read_table
 from tests.rows import frame, tuples
@@ -110,6 +110,16 @@ def test_reads_by_row_key_bound_the_buckets_of_the_scan(spark, awkward_dir, tmp_
     assert "GreaterThanOrEqual(bucket," in pushed and "LessThan(bucket," in pushed
 
 
+def test_the_audit_of_lost_updates_scans_the_cells_once(spark, sample_dir, plan):
+    audit = cells.lost_update_audit(spark, sample_dir)
+    assert audit.collect()
+    assert plan(audit).partition("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_correlations_do_not_go_back_to_the_minute_counts(spark, sample_dir, plan):
+    assert "stored_counts" not in plan(reports.type_correlation(spark, sample_dir))
+
+
 def test_rankings_are_trimmed_before_their_shuffle(spark, sample_dir, plan):
     text = plan(reports.top_types_per_hour(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .*Partial", text)
