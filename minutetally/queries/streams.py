@@ -30,10 +30,16 @@ from minutetally.streaming.windows import ArrivalWindows, Rollups, SlidingCounts
 _CONTENT = ["payload", "arrival_ts"]
 
 
-def _in_order(spark: SparkSession, data_dir: str, job: Job, columns: list[str] = _CONTENT) -> None:
+def _in_order(
+    spark: SparkSession,
+    data_dir: str,
+    job: Job,
+    columns: list[str] = _CONTENT,
+    restart: bool = False,
+) -> None:
     """Replay the topic's ``columns`` in arrival order."""
     messages = read_table(spark, data_dir, "topic_messages").select(columns)
-    replay_in_order(messages, job, scratch_path(spark, "progress"))
+    replay_in_order(messages, job, scratch_path(spark, "progress"), restart)
 
 
 def _in_batches(spark: SparkSession, data_dir: str, job: Job, in_place: bool) -> None:
@@ -44,7 +50,7 @@ def _in_batches(spark: SparkSession, data_dir: str, job: Job, in_place: bool) ->
 def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every raw message in an archive by arrival date and hour, through stops and restarts."""
     archive = MessageArchive(spark, scratch_path(spark, "archive"))
-    _in_order(spark, data_dir, archive.start, ["*"])
+    _in_order(spark, data_dir, archive.start, ["*"], restart=True)
     return archive.read()
 
 
@@ -163,7 +169,7 @@ FROM valid GROUP BY ALL"""
 def stream_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each event once, however often it is repeated and also across restarts."""
     distinct = DistinctCounts(spark, scratch_path(spark, "distinct"))
-    _in_order(spark, data_dir, distinct.start)
+    _in_order(spark, data_dir, distinct.start, restart=True)
     return distinct.read()
 
 
@@ -195,7 +201,7 @@ FROM bursts GROUP BY event_type, burst"""
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert at the moment a minute's count for a type reaches 10, 100 and 1,000."""
     alerts = ThresholdAlerts(spark, scratch_path(spark, "thresholds"))
-    _in_order(spark, data_dir, alerts.start)
+    _in_order(spark, data_dir, alerts.start, restart=True)
     return alerts.read()
 
 

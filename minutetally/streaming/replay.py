@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,20 +61,18 @@ class Replay:
         reader = self._spark.readStream.schema(self._schema).options(**ANY_FILE_AGE)
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
-    def draining(self, checkpoint: str) -> Run:
-        """How to run a job over each part.
+    def following(self, checkpoint: str) -> Run:
+        """How to run a job that takes each part as soon as it is delivered.
 
         Stateful shuffles are not merged at run time, so they get no more partitions than a part
         fills. Windows that a part closes are left to the next one, which saves an empty batch.
-        State is saved whole, because each restart would otherwise redo all the changes so far.
         """
         useful = max(self._cores, self._part_rows // _MIN_PARTITION_ROWS)
         settings = {
             "spark.sql.shuffle.partitions": str(min(useful, shuffle_partitions(self._spark))),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
         }
-        return Run(checkpoint, drain=True, spark_settings=settings)
+        return Run(checkpoint, flush_interval="0 seconds", spark_settings=settings)
 
     def deliveries(self) -> Iterator[int]:
         """Deliver the next part at each step, and yield its number."""
@@ -84,13 +83,28 @@ class Replay:
             yield part
 
 
-def replay_in_order(messages: DataFrame, job: Job, checkpoint: str) -> None:
-    """Stream messages through a job in arrival order, stopping and restarting it between parts."""
+def replay_in_order(messages: DataFrame, job: Job, checkpoint: str, restart: bool = False) -> None:
+    """Stream messages through a job in arrival order, a part to a batch.
+
+    With ``restart``, the job is stopped after the first part and resumed from its checkpoint.
+    """
     with storage.temporary_folder(messages.sparkSession, "replay") as folder:
         replay = Replay(messages, "arrival_ts", folder)
-        stream, run = replay.stream(), replay.draining(checkpoint)
-        for _ in replay.deliveries():
-            job(stream, run).awaitTermination()
+        stream, run, parts = replay.stream(), replay.following(checkpoint), replay.deliveries()
+        if restart:
+            _follow(job(stream, run), islice(parts, 1))
+        _follow(job(stream, run), parts)
+
+
+def _follow(query: StreamingQuery, deliveries: Iterator[int]) -> None:
+    """Let a running job finish each delivery before the next is made, and then stop it."""
+    try:
+        for _ in deliveries:
+            # The first wait can be ended by a listing of the source from before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def as_glob(spark: SparkSession, path: str) -> str:
@@ -116,7 +130,7 @@ def replay_in_batches(
     """Stream a Parquet table of messages through a job in several batches.
 
     ``in_place`` reads the table's own files, in any order; that saves a copy, but a table of one
-    file is then one batch. Otherwise it is replayed in arrival order, with restarts.
+    file is then one batch. Otherwise it is replayed in arrival order.
     """
     messages = spark.read.schema(schemas.MESSAGES).parquet(path)
     if in_place:

@@ -127,6 +127,27 @@ def test_a_large_table_is_replayed_in_more_parts(spark, awkward_dir, tmp_path, m
     assert [row for batch in batches for row in batch] == tuples(messages)
 
 
+@pytest.mark.parametrize("restart", [False, True])
+def test_a_replay_restarts_its_job_only_if_asked(spark, awkward_dir, tmp_path, restart):
+    messages, events = read_table(spark, awkward_dir, "topic_messages").select("arrival_ts"), []
+
+    def job(stream, run):
+        events.append("start")
+        return start_flushing(stream, run, lambda _, flush: events.append(flush.number))
+
+    replay.replay_in_order(messages, job, str(tmp_path), restart)
+    assert events == ["start", 0, *["start"] * restart, 1, 2]
+    assert not spark.streams.active
+
+
+def test_a_job_that_fails_ends_its_replay(spark, awkward_dir, tmp_path):
+    def job(stream, run):
+        return start_flushing(stream, run, lambda _, flush: fail(flush))
+
+    with pytest.raises(StreamingQueryException, match="crash made up"):
+        replay.replay_in_order(read_table(spark, awkward_dir, "topic_messages"), job, str(tmp_path))
+
+
 def test_a_table_can_be_replayed_where_it_lies(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(replay, "Replay")
     files, sizes = 6, []
