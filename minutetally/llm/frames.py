@@ -4,7 +4,7 @@ import math
 import string
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,6 +86,16 @@ class Store:
         return write_table(rows, f"{self.folder}/{uuid.uuid4().hex}")
 
 
+class Latest(ExitStack):
+    """Keeps only the newest version of a scratch table that a loop writes again and again."""
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """Write a version and return it as read back. The one before can no longer be read."""
+        with self.pop_all():
+            folder = self.enter_context(temporary_folder(rows.sparkSession, "latest"))
+            return write_table(rows, f"{folder}/table")
+
+
 @contextmanager
 def workspace(source: DataFrame, name: str) -> Iterator[Store]:
     """Yield a ``Store`` in the shared folder for work on ``source``; it ends with the block."""

@@ -1,16 +1,19 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph, and greedy search on it.
 
-Both work in steps of one shape. The work is dealt into shards of bounded size, a join brings each
-shard the vectors that it needs, and the shard computes its inner products with numpy. Only the
-fixed number of queries by which a search measures its own recall goes to every task.
+Both work in steps on shards of bounded size, which compute their inner products with numpy. The
+descent brings vectors to the shards that need them; the search brings queries to the vectors.
+Either would shuffle many times the table at once, so shards and queries take turns in *waves*, and
+a scratch table goes as soon as the next is written. The disk in use thus follows the table's size.
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011).
 """
 
 import logging
+from collections import defaultdict
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -29,20 +32,26 @@ from minutetally.llm.batches import (
     ranges,
     run_bounds,
 )
-from minutetally.llm.frames import Store, parts_for, workspace
+from minutetally.llm.frames import Latest, Store, parts_for, workspace
+from minutetally.llm.parcels import addressed, by_shard, dealt, pack, unpack, unpack_all
 from minutetally.llm.words import mix
 from minutetally.storage import materialize
 
-# A node's links to other nodes. A fresh one has not yet been through a step of the descent.
-_LISTS = "shard BIGINT, node BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, fresh ARRAY<BOOLEAN>"
+_GUESTS = "shard INT, guests BINARY"
+_EDGES = "shard INT, edges BINARY"
+_LINKS = "shard INT, links BINARY"
+# A query's nearest nodes so far, at most ``width``, and those whose links it has yet to follow.
 _BEAMS = (
-    "query_id BIGINT, vector ARRAY<DOUBLE>, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, "
-    "wanted ARRAY<BIGINT>"
+    "query_id BIGINT, vector ARRAY<DOUBLE>, width INT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, "
+    "frontier ARRAY<BIGINT>"
 )
+_OFFERS = "query_id BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 
 # What a shard may fetch, in bytes, and how many ids its rows may name, repeats included.
 SHARD_BYTES = 128 << 20
 _SHARD_IDS = 1_000_000
+# What a query and a shard of the graph exchange in a whole walk, for each place in its beam.
+_PLACE_BYTES = 32
 _BLOCK_PAIRS = 1 << 18
 _HELD_PAIRS = 1 << 20
 _SEED_GROUP = 2048
@@ -102,43 +111,32 @@ def build_graph(
     neighbours to each other, until no more than the share ``settled`` of all links is new.
     Copies of a vector are one node, and a shorter vector counts as filled up with zeros.
     """
-    with workspace(rows, "descent") as store:
-        vectors = store(usable_vectors(rows))
-        nodes = store(vectors.groupBy("vector").agg(F.min("vec_id").alias("node")))
-        members = vectors.join(nodes, "vector").drop("vector")
-        members = materialize(members.coalesce(store.tasks), "graph-members")
+    with workspace(rows, "descent") as store, Latest() as keep_nodes, Latest() as keep_lists:
+        with Latest() as keep_vectors:
+            vectors = keep_vectors(usable_vectors(rows).coalesce(store.tasks))
+            nodes = vectors.groupBy("vector").agg(F.min("vec_id").alias("node"))
+            nodes = keep_nodes(nodes.coalesce(store.tasks))
+            members = vectors.join(nodes, "vector").drop("vector")
+            members = materialize(members.coalesce(store.tasks), "graph-members")
         longest = F.zeroifnull(F.max(F.size("vector")))
         size, dimension = nodes.agg(F.count("*"), longest).first()
         shards = _shard_count(nodes, 2 * degree * size, size, 8 * dimension + 16)
-        descent = _Descent(degree, dimension, shards)
-
-        def merged(lists: DataFrame, limit: int) -> DataFrame:
-            by_shard = lists.groupBy("shard")
-            return by_shard.applyInArrow(lambda part: descent.merge(part, limit), _LISTS)
+        fetched = (4 * dimension + 16) * min(size * shards, 2 * degree * size)
+        wave = parts_for(shards, parts_for(fetched, _wave_bytes(size, dimension)))
+        descent = _Descent(degree, dimension, shards, max(wave // _cores(rows), 1) * _cores(rows))
 
         groups = max(parts_for(size, _SEED_GROUP), min(shards, size // (2 * degree)))
-        draws = [F.pmod(F.xxhash64("node", F.lit(n)), F.lit(groups)) + n * groups for n in (0, 1)]
-        drawn = nodes.withColumn("group", F.explode(F.array(draws))).groupBy("group")
-        seeds = drawn.applyInArrow(lambda group: descent.seed(group), _LISTS)
-        lists = store(merged(seeds, degree), heavy=True)
+        lists = keep_lists(descent.first_lists(nodes, groups))
+        guests = keep_nodes(descent.guests(nodes))
         for _ in range(max_steps):
-            worst = F.ifnull(F.get("scores", degree - 1), F.lit(-np.inf)).alias("worst")
-            guests = nodes.join(lists.select("node", worst), "node")
-            proposals = (
-                lists.mapInArrow(descent.invite, _LISTS)
-                .join(guests.hint("shuffle_hash"), "node")
-                .groupBy("shard")
-                .applyInArrow(lambda invited: descent.introduce(invited), _LISTS)
-            )
-            old = lists.withColumn("fresh", F.array_repeat(F.lit(False), F.size("ids")))
-            lists = store(merged(proposals.union(old), degree), heavy=True)
-            new = lists.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
-            if new <= settled * size * degree:
+            lists = descent.step(lists, guests, keep_lists)
+            if (lists.agg(F.sum("new")).first()[0] or 0) <= settled * size * degree:
                 break
-        circles = merged(lists.mapInArrow(descent.both_ways, _LISTS), 2 * degree)
-        linked = nodes.join(circles.withColumn("far", _next_in_ring()), "node", "left")
-        links = F.ifnull(F.array_union("ids", F.array("far")), F.array()).alias("links")
-        graph = materialize(linked.select("node", "vector", links).coalesce(store.tasks), "graph")
+        linked = keep_lists(descent.linked(lists, guests, dict(nodes.dtypes)["vector"]))
+        keep_nodes.close()
+        links = F.when(F.size("ids") > 0, F.array_union("ids", F.array(_next_in_ring())))
+        graph = linked.select("node", "vector", links.otherwise(F.col("ids")).alias("links"))
+        graph = materialize(graph.coalesce(store.tasks), "graph")
     return NeighbourGraph(graph, members, size, dimension, degree)
 
 
@@ -155,20 +153,26 @@ def search_graph(
     A query keeps the ``beam`` nearest nodes seen, and follows the links of each that enters, until
     none does. It starts from a few fixed nodes, and from its own vector if the graph holds that.
 
-    The results of ``probes`` randomly drawn queries are then held against all nodes. While their
-    recall is below ``min_recall``, all queries go on from where they are with a beam twice as wide.
-    So a larger or harder table costs time rather than recall.
+    First ``probes`` randomly drawn queries walk, and their results are held against all nodes.
+    While their recall is below ``min_recall``, they go on from where they are with a beam twice as
+    wide. All others then do the same. So a larger or harder table costs time rather than recall.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double
     precision. Ties go to the smaller id. With fewer than ``k`` other rows, a query gets them all.
     """
-    beam = max(beam, k + 1)
+    width = beam = max(beam, k + 1)
     with workspace(graph.nodes, "search") as store:
-        beams = _walk(graph, _first_beams(graph, usable_vectors(queries)), beam, store)
-        while beam < graph.size and (recall := _recall(graph, beams, k, probes)) < min_recall:
-            _log.info("recall is %.3f with a beam of %d, which is doubled", recall, beam)
-            beam *= 2
-            beams = _walk(graph, beams.withColumns(_starting_at(F.col("ids"))), beam, store)
+        search = _Search.on(graph, store)
+        starts = store(_first_beams(graph, usable_vectors(queries), beam))
+        drawn = store(starts.orderBy(F.xxhash64("query_id")).limit(probes))
+        drawn = search.walk(drawn, width, keep=width)
+        while width < graph.size and (recall := _recall(graph, drawn, k, probes)) < min_recall:
+            _log.info("recall is %.3f with a beam of %d, which is doubled", recall, width)
+            width *= 2
+            wider = drawn.withColumns({"width": F.lit(width), "frontier": F.col("ids")})
+            drawn = search.walk(wider, width, keep=width)
+        others = store(starts.join(drawn, "query_id", "left_anti"))
+        beams = drawn.unionByName(search.walk(others, width, keep=k + 1))
         return materialize(_ranked(beams, graph, k, store), "neighbours")
 
 
@@ -178,23 +182,6 @@ def _next_in_ring() -> Column:
     return F.coalesce(F.lead("node").over(ring), F.first("node").over(ring))
 
 
-def _walk(graph: NeighbourGraph, beams: DataFrame, beam: int, store: Store) -> DataFrame:
-    """Advance all beams in step, until none wants another node."""
-    beams, advance = store(beams), partial(_advance, beam, graph.dimension)
-    finished, row_bytes = [beams.limit(0)], 8 * graph.dimension + 16 * graph.degree
-    moves = F.size("wanted") > 0
-    while named := beams.where(moves).agg(F.sum(F.size("wanted") + beam)).first()[0]:
-        shards = _shard_count(beams, named, graph.size, row_bytes)
-        shard, moving = F.pmod(F.xxhash64("query_id"), F.lit(shards)), beams.where(moves)
-        asked = moving.select(shard.alias("asker"), F.explode("wanted").alias("node"))
-        fetched = asked.distinct().join(graph.nodes, "node").groupBy("asker")
-        together = moving.withColumn("shard", shard).groupBy("shard").cogroup(fetched)
-        beams = together.applyInArrow(lambda own, known: advance(own, known), _BEAMS)
-        beams = store(beams, heavy=True)
-        finished.append(beams.where(~moves))
-    return store(reduce(DataFrame.union, finished))
-
-
 def _recall(graph: NeighbourGraph, beams: DataFrame, k: int, probes: int) -> float:
     """Estimate the share of true neighbours in the beams, from at most ``probes`` of them.
 
@@ -228,17 +215,61 @@ def _shard_count(rows: DataFrame, ids: int, nodes: int, row_bytes: int) -> int:
     fetchable = SHARD_BYTES // row_bytes
     # Repeats are not fetched, so a shard cannot fetch more nodes than there are.
     per_shard = _SHARD_IDS if nodes <= fetchable else min(fetchable, _SHARD_IDS)
-    return max(parts_for(ids, per_shard), 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    return max(parts_for(ids, per_shard), 2 * _cores(rows))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _wave_bytes(size: int, dimension: int) -> int:
+    """What a wave may shuffle: about twice the vectors, unless these are few."""
+    return max(SHARD_BYTES, size * (8 * dimension + 16))
+
+
+def _shard_of(column: str, shards: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(shards)).cast("int")
+
+
+def _home(nodes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that holds each of these nodes."""
+    return (mix(nodes.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+
+
+def _sent_home(shards: int, batches: Batches) -> Batches:
+    """Nodes and their vectors, as parcels of ``guests``."""
+    for batch in batches:
+        rows = pa.table(batch).select(["node", "vector"])
+        yield from dealt("guests", _home(*numbers(rows, "node"), shards), rows).to_batches()
+
+
+def _settle(rows: pa.Table) -> pa.Table:
+    """A shard's ``guests`` as one parcel, in order."""
+    guests = unpack_all(rows["guests"]).sort_by("node")
+    return addressed("guests", rows["shard"][:1].to_numpy(), [pack(guests, None)])
 
 
 def _padded(lists: pa.ChunkedArray, width: int, kind: type = np.float64) -> np.ndarray:
     """A column of lists as a matrix, cut to ``width`` or filled up with zeros."""
+    if (pc.list_value_length(lists).to_numpy() == width).all():
+        return np.array(pc.list_flatten(lists).to_numpy(), kind).reshape(len(lists), width)
     values, rows = flat_lists(pc.list_slice(lists, 0, width))
     matrix = np.zeros((len(lists), width), kind)
     matrix[np.arange(width) < np.bincount(rows, minlength=len(lists))[:, None]] = values
     return matrix
 
 
+def _each(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    """A column of lists as an array per row."""
+    values, sizes = pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()
+    return [values[start:stop] for start, stop in pairwise(bounds_of(sizes))]
+
+
+def _list_column(rows: list[np.ndarray], kind: type) -> pa.Array:
+    values = np.concatenate([np.empty(0, kind), *rows])
+    return list_rows(values, bounds_of([len(row) for row in rows]))
+
+
 def _nearest(parts: list[_Edges], limit: int) -> _Edges:
     """Each source's ``limit`` best distinct targets. An edge is fresh if all its repeats are."""
     edges = _Edges(*map(np.concatenate, zip(*parts)))
@@ -250,40 +281,85 @@ def _nearest(parts: list[_Edges], limit: int) -> _Edges:
     return edges.take(ranges(0, np.diff(run_bounds(edges.sources))) < limit)
 
 
-def _edges(lists: pa.Table | pa.RecordBatch) -> _Edges:
-    ids, rows = flat_lists(lists["ids"])
-    scores, fresh = (flat_lists(lists[name])[0] for name in ("scores", "fresh"))
-    return _Edges(lists["node"].to_numpy()[rows], ids, scores, fresh)
+def _edges(rows: pa.Table) -> _Edges:
+    return _Edges(*numbers(rows, *_Edges._fields))
+
+
+def _received(parcels: pa.ChunkedArray) -> _Edges:
+    """The edges in these parcels, if there are any."""
+    if parcels.null_count == len(parcels):
+        return _Edges(*(np.empty(0, kind) for kind in (np.int64, np.int64, np.float64, bool)))
+    return _edges(unpack_all(parcels))
 
 
 @dataclass(frozen=True)
 class _Descent:
-    """What tasks do in the descent. All of it reads and writes rows of ``_LISTS``.
+    """The descent, on tables with a row per shard. A ``wave`` of shards fetches vectors at a time.
 
-    A node's *circle* is its neighbours and the nearest of those whose neighbour it is. Circles are
-    cut to size before every shuffle as well as after it, so a hub does not swamp its shard.
+    A shard's ``lists`` are its nodes' edges; a fresh one has not yet been through a step. Its
+    ``bars`` are the scores to beat to enter these. A node's *circle* is its neighbours and the
+    nearest of those whose neighbour it is. Circles are cut to size before every shuffle as well as
+    after it, so a hub does not swamp its shard.
     """
 
     degree: int
     dimension: int
     shards: int
+    wave: int
 
-    def _shard(self, nodes: np.ndarray) -> np.ndarray:
-        return (mix(nodes.view(np.uint64)) % self.shards).view(np.int64)
-
-    def _lists(self, edges: _Edges, shards: np.ndarray | None = None) -> pa.Table:
-        """Sorted edges as a row per source and shard, by default the source's own."""
-        shards = self._shard(edges.sources) if shards is None else shards
-        bounds = run_bounds(edges.sources, shards)
-        keys = shards[bounds[:-1]], edges.sources[bounds[:-1]]
-        lists = (list_rows(column, bounds) for column in edges[1:])
-        return pa.table([*keys, *lists], ["shard", "node", "ids", "scores", "fresh"])
+    def guests(self, nodes: DataFrame) -> DataFrame:
+        """The vectors of each shard's nodes."""
+        sent = nodes.mapInArrow(partial(_sent_home, self.shards), _GUESTS)
+        return by_shard([sent], _settle, _GUESTS, self.wave)
 
-    def _circles(self, lists: pa.RecordBatch) -> _Edges:
-        edges = _edges(lists)
-        return _nearest([edges, edges.reversed()], 2 * self.degree)
-
-    def seed(self, group: pa.Table) -> pa.Table:
+    def first_lists(self, nodes: DataFrame, groups: int) -> DataFrame:
+        """Each node's nearest in two draws of so many random ``groups``."""
+        draws = [F.pmod(F.xxhash64("node", F.lit(n)), F.lit(groups)) + n * groups for n in (0, 1)]
+        drawn = nodes.withColumn("shard", F.explode(F.array(draws).cast("array<int>")))
+        seeds = by_shard([drawn], self._seed, _EDGES, self.wave)
+        return self._merged([seeds], aged=False)
+
+    def step(self, lists: DataFrame, guests: DataFrame, keep_lists: Latest) -> DataFrame:
+        """The lists after every node has introduced the members of its circle to each other."""
+        enough = lists.agg(F.sum(F.length("lists"))).first()[0] or 0
+        with Latest() as keep_circles, ExitStack() as pending:
+            both_ways = lists.select("lists").mapInArrow(self._both_ways, _EDGES)
+            circles = by_shard([both_ways], self._encircle, "shard INT, circles BINARY", self.wave)
+            circles, proposals, held, aged = keep_circles(circles), [], 0, True
+            for first in range(0, self.shards, self.wave):
+                hosts = circles.where(F.col("shard").between(first, first + self.wave - 1))
+                keep_proposals = pending.enter_context(Latest())
+                proposals.append(keep_proposals(self._proposals(hosts, guests, lists)))
+                held += proposals[-1].agg(F.sum(F.length("edges"))).first()[0] or 0
+                # A merge writes all lists anew, so proposals wait until they are half as large.
+                if 2 * held >= enough or first + self.wave >= self.shards:
+                    edges = [*proposals, lists.select("shard", "lists")]
+                    lists = keep_lists(self._merged(edges, aged))
+                    pending.close()
+                    proposals, held, aged = [], 0, False
+        return lists
+
+    def linked(self, lists: DataFrame, guests: DataFrame, vector_type: str) -> DataFrame:
+        """A row per ``node``, with its ``shard``, its ``vector`` and its circle as ``ids``."""
+        both_ways = lists.select("lists").mapInArrow(self._both_ways, _EDGES)
+        schema = f"shard INT, node BIGINT, vector {vector_type}, ids ARRAY<BIGINT>"
+        return by_shard([both_ways, guests], self._link, schema, self.wave)
+
+    def _proposals(self, hosts: DataFrame, guests: DataFrame, lists: DataFrame) -> DataFrame:
+        asks = hosts.mapInArrow(self._invite, "shard INT, asks BINARY, asker INT")
+        homes = [asks, guests, lists.select("shard", "bars")]
+        invited = by_shard(homes, self._attend, "shard INT, invited BINARY", self.wave)
+        return by_shard([hosts, invited], self._introduce, _EDGES, self.wave)
+
+    def _merged(self, tables: list[DataFrame], aged: bool) -> DataFrame:
+        schema = "shard INT, lists BINARY, bars BINARY, new BIGINT"
+        return by_shard(tables, partial(self._merge, aged), schema, self.wave)
+
+    def _sent(self, edges: _Edges) -> pa.Table:
+        """Edges as parcels for the shards of their sources."""
+        return dealt("edges", _home(edges.sources, self.shards), pa.table(edges._asdict()))
+
+    def _seed(self, group: pa.Table) -> pa.Table:
         """Each node's nearest within its random group."""
         (nodes,), vectors = numbers(group, "node"), _padded(group["vector"], self.dimension)
         distances = -vectors @ vectors.T
@@ -292,30 +368,55 @@ class _Descent:
         rows = np.repeat(np.arange(len(nodes)), count)
         best = np.argpartition(distances, count, axis=1)[:, :count].ravel()
         fresh = np.ones(len(rows), bool)
-        return self._lists(_Edges(nodes[rows], nodes[best], -distances[rows, best], fresh))
+        return self._sent(_Edges(nodes[rows], nodes[best], -distances[rows, best], fresh))
 
-    def both_ways(self, batches: Batches) -> Batches:
-        """Each node's circle, as far as these lists show it."""
+    def _both_ways(self, batches: Batches) -> Batches:
+        """Each node's circle, as far as one shard's lists show it."""
         for batch in batches:
-            yield from self._lists(self._circles(batch)).to_batches()
+            for parcel in batch["lists"]:
+                edges = _edges(unpack(parcel))
+                circles = _nearest([edges, edges.reversed()], 2 * self.degree)
+                yield from self._sent(circles).to_batches()
 
-    def invite(self, batches: Batches) -> Batches:
-        """For each node and shard, the nodes there in whose circles it is."""
-        for batch in batches:
-            visits = self._circles(batch).reversed()
-            shards = self._shard(visits.targets)
-            order = np.lexsort((shards, visits.sources))
-            yield from self._lists(visits.take(order), shards[order]).to_batches()
+    def _circles(self, rows: pa.Table) -> _Edges:
+        return _nearest([_received(rows["edges"])], 2 * self.degree)
 
-    def introduce(self, invited: pa.Table) -> pa.Table:
+    def _encircle(self, rows: pa.Table) -> pa.Table:
+        """A shard's circles as one parcel."""
+        circles = pa.table(self._circles(rows)._asdict()).drop_columns("scores")
+        return addressed("circles", rows["shard"][:1].to_numpy(), [pack(circles)])
+
+    def _invite(self, batches: Batches) -> Batches:
+        """Ask for the members of a shard's circles where they are at home, once for each."""
+        for batch in batches:
+            for asker, parcel in zip(batch["shard"], batch["circles"]):
+                nodes = _distinct(*numbers(unpack(parcel), "targets"))
+                asks = dealt("asks", _home(nodes, self.shards), pa.table({"node": nodes}))
+                yield from asks.append_column("asker", pa.repeat(asker, len(asks))).to_batches()
+
+    def _attend(self, rows: pa.Table) -> pa.Table:
+        """Send each asker the ``vector`` and ``worst`` score of the nodes that it asks for."""
+        asks = rows.select(["asker", "asks"]).drop_null()
+        if not len(asks):
+            return addressed("invited", [], [])
+        guests, bars = unpack_all(rows["guests"]), unpack_all(rows["bars"])
+        (known,), (listed,), parcels = numbers(guests, "node"), numbers(bars, "node"), []
+        for ask in asks["asks"]:
+            (nodes,) = numbers(unpack(ask), "node")
+            worst = bars["worst"].take(np.searchsorted(listed, nodes))
+            invited = guests.take(np.searchsorted(known, nodes)).append_column("worst", worst)
+            parcels.append(pack(invited, None))
+        return addressed("invited", *numbers(asks, "asker"), parcels)
+
+    def _introduce(self, rows: pa.Table) -> pa.Table:
         """Score the pairs in each circle that hold a fresh member; propose those worth keeping."""
-        circles = _nearest([_edges(invited).reversed()], 2 * self.degree)
-        nodes, rows = np.unique(invited["node"], return_index=True)
-        worst = invited["worst"].to_numpy()[rows]
-        vectors = _padded(invited["vector"].take(rows), self.dimension)
-        present = np.arange(2 * self.degree) < np.diff(run_bounds(circles.sources))[:, None]
+        circles, invited = unpack_all(rows["circles"]), unpack_all(rows["invited"])
+        hosts, targets, is_fresh = numbers(circles, "sources", "targets", "fresh")
+        nodes, worst = numbers(invited, "node", "worst")
+        vectors = _padded(invited["vector"], self.dimension)
+        present = np.arange(2 * self.degree) < np.diff(run_bounds(hosts))[:, None]
         members, fresh = np.zeros(present.shape, np.int32), np.zeros_like(present)
-        members[present], fresh[present] = np.searchsorted(nodes, circles.targets), circles.fresh
+        members[present], fresh[present] = pc.index_in(targets, invited["node"]), is_fresh
 
         found = []
         step = max(1, _BLOCK_PAIRS // (2 * self.degree * max(2 * self.degree, self.dimension)))
@@ -331,54 +432,188 @@ class _Descent:
             found.append(_Edges(*pair, scores[better], np.ones(len(at), bool)))
             if sum(len(part.fresh) for part in found[1:]) > max(_HELD_PAIRS, len(found[0].fresh)):
                 found = [_nearest(found, self.degree)]
-        return self._lists(_nearest(found, self.degree))
+        return self._sent(_nearest(found, self.degree))
+
+    def _merge(self, aged: bool, rows: pa.Table) -> pa.Table:
+        """Fold edges into a shard's lists. If these have ``aged``, none of theirs stays fresh."""
+        parts = [_received(rows["edges"])]
+        if "lists" in rows.column_names:
+            old = _received(rows["lists"])
+            parts.append(old._replace(fresh=old.fresh & (not aged)))
+        edges = _nearest(parts, self.degree)
+        bounds = run_bounds(edges.sources)
+        worst = np.where(np.diff(bounds) == self.degree, edges.scores[bounds[1:] - 1], -np.inf)
+        bars = pa.table({"node": edges.sources[bounds[:-1]], "worst": worst})
+        columns = [pack(pa.table(edges._asdict()))], [pack(bars)], [int(edges.fresh.sum())]
+        return pa.table([rows["shard"][:1], *columns], ["shard", "lists", "bars", "new"])
+
+    def _link(self, rows: pa.Table) -> pa.Table:
+        guests, circles = unpack_all(rows["guests"]), self._circles(rows)
+        ends = np.searchsorted(circles.sources, *numbers(guests, "node"), side="right")
+        ids = list_rows(circles.targets, np.append(0, ends))
+        shard = pa.repeat(rows["shard"][0], len(guests))
+        return guests.add_column(0, "shard", shard).append_column("ids", ids)
 
-    def merge(self, lists: pa.Table, limit: int) -> pa.Table:
-        """Fold all lists of each node into one, of its ``limit`` nearest."""
-        lists = lists.sort_by("node")
-        cuts = run_bounds(*numbers(lists, "node"))
-        cuts = cuts[run_bounds(cuts[:-1] * limit // _HELD_PAIRS)]
-        parts = (_nearest([_edges(lists[start:stop])], limit) for start, stop in pairwise(cuts))
-        return pa.concat_tables(map(self._lists, parts))
 
+@dataclass(frozen=True)
+class _Search:
+    """A graph laid out for walks: each of its ``shards`` holds some nodes and the links into them.
+
+    So a shard can tell which of its nodes a query reaches next, and no vector has to go to a query.
+    """
 
-def _first_beams(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    table: DataFrame
+    shards: int
+    dimension: int
+    wave_bytes: int
+    store: Store
+
+    @classmethod
+    def on(cls, graph: NeighbourGraph, store: Store) -> "_Search":
+        """Deal a graph into shards, which leave most of a task's memory to the queries."""
+        needed = parts_for(graph.size * (4 * graph.dimension + 8 * graph.degree), SHARD_BYTES // 4)
+        shards = max(needed, min(_cores(graph.nodes), graph.size // _SEED_GROUP))
+        sent = [
+            graph.nodes.drop("links").mapInArrow(partial(_sent_home, shards), _GUESTS),
+            graph.nodes.drop("vector").mapInArrow(partial(_sent_links, shards), _LINKS),
+        ]
+        table = by_shard(sent, _lay_out, f"{_GUESTS}, links BINARY", shards)
+        wave_bytes = _wave_bytes(graph.size, graph.dimension)
+        return cls(store(table, heavy=True), shards, graph.dimension, wave_bytes, store)
+
+    def walk(self, starts: DataFrame, widest: int, keep: int) -> DataFrame:
+        """Advance beams until they rest at the ``widest``; return the ``keep`` nearest of each.
+
+        With every step, another wave of them sets out.
+        """
+        exchanged = starts.count() * self.shards * (_PLACE_BYTES * widest + 64 * self.dimension)
+        waves = parts_for(exchanged, min(self.wave_bytes, self.shards * SHARD_BYTES))
+        wave = F.pmod(F.xxhash64("query_id", F.lit("wave")), F.lit(waves))
+        beams, step = starts.where(wave == 0), 0
+        with Latest() as keep_beams:
+            while (step := step + 1) < waves or not beams.where(_moves()).isEmpty():
+                advanced = self._advanced(beams.where(_moves()), widest, keep)
+                idle = beams.where(~_moves()).unionByName(starts.where(wave == step))
+                beams = keep_beams(advanced.unionByName(idle.coalesce(self.shards)))
+            return self.store(beams)
+
+    def _advanced(self, beams: DataFrame, widest: int, keep: int) -> DataFrame:
+        asks = beams.select(
+            "query_id",
+            "vector",
+            "width",
+            "frontier",
+            (F.size("ids") == 0).alias("starting"),
+            F.ifnull(F.get("scores", F.col("width") - 1), F.lit(-np.inf)).alias("bar"),
+            F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))).alias("shard"),
+        )
+        offers = by_shard([asks, self.table], partial(_offer, self.dimension), _OFFERS, self.shards)
+        shard = _shard_of("query_id", self.shards)
+        together = [rows.withColumn("shard", shard) for rows in (beams, offers)]
+        return by_shard(together, partial(_advance, widest, keep), _BEAMS, self.shards)
+
+
+def _moves() -> Column:
+    return F.size("frontier") > 0
+
+
+def _sent_links(shards: int, batches: Batches) -> Batches:
+    """Links as parcels for the shards of their targets."""
+    for batch in batches:
+        targets, rows = flat_lists(batch["links"])
+        links = pa.table({"source": batch["node"].to_numpy()[rows], "target": targets})
+        yield from dealt("links", _home(targets, shards), links).to_batches()
+
+
+def _lay_out(rows: pa.Table) -> pa.Table:
+    """A shard's nodes in order, and for every ``source`` the ``places`` of those it links to."""
+    settled = _settle(rows)
+    sources = places = np.empty(0, np.int64)
+    if rows["links"].null_count < len(rows):
+        links = unpack_all(rows["links"]).combine_chunks().sort_by("source")
+        nodes = unpack_all(settled["guests"])["node"]
+        sources, places = links["source"].to_numpy(), pc.index_in(links["target"], nodes).to_numpy()
+    bounds = run_bounds(sources)
+    links = pa.table({"source": sources[bounds[:-1]], "places": list_rows(places, bounds)})
+    return settled.append_column("links", pa.array([pack(links)]))
+
+
+def _first_beams(graph: NeighbourGraph, queries: DataFrame, width: int) -> DataFrame:
+    """Empty beams, whose frontier is the nodes to score first."""
     entries = graph.nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_NODES)
     starts = F.array("node", *(F.lit(row.node).cast("long") for row in entries))
-    located = queries.join(graph.nodes, "vector", "left").select(
-        F.col("vec_id").alias("query_id"), F.col("vector").cast("array<double>"), "node"
-    )
-    return located.withColumns(_starting_at(F.array_compact(starts))).drop("node")
-
-
-def _starting_at(nodes: Column) -> dict[str, Column]:
-    """The columns of an empty beam that wants these nodes."""
-    return {
-        "ids": F.array().cast("array<bigint>"),
-        "scores": F.array().cast("array<double>"),
-        "wanted": F.array_distinct(nodes),
-    }
-
-
-def _advance(beam: int, dimension: int, beams: pa.Table, known: pa.Table) -> pa.Table:
-    """Score the wanted nodes, and next want the links of those that enter the beam."""
-    known = known.sort_by("node")
-    nodes, vectors = known["node"].to_numpy(), _padded(known["vector"], dimension)
-    lists = ([row.values.to_numpy() for row in beams[name]] for name in ("ids", "scores", "wanted"))
-    advanced = []
-    for query, held, held_scores, wanted in zip(_padded(beams["vector"], dimension), *lists):
-        places = np.searchsorted(nodes, wanted)
-        ids, scores = np.append(wanted, held), np.append(vectors[places] @ query, held_scores)
-        best = np.flatnonzero(scores >= np.sort(scores)[-beam:][0])
-        best = best[np.lexsort((ids[best], -scores[best]))[:beam]]
-        reached, _ = flat_lists(known["links"].take(places[best[best < len(wanted)]]))
-        advanced.append((ids[best], scores[best], _distinct(reached[~np.isin(reached, ids)])))
-    columns = (
-        list_rows(np.concatenate(parts), bounds_of([len(part) for part in parts]))
-        for parts in zip(*advanced)
+    return queries.join(graph.nodes, "vector", "left").select(
+        F.col("vec_id").alias("query_id"),
+        F.col("vector").cast("array<double>"),
+        F.lit(width).alias("width"),
+        F.array().cast("array<bigint>").alias("ids"),
+        F.array().cast("array<double>").alias("scores"),
+        F.array_distinct(F.array_compact(starts)).alias("frontier"),
     )
-    names = ["query_id", "vector", "ids", "scores", "wanted"]
-    return pa.table([beams["query_id"], beams["vector"], *columns], names)
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
+    """The places of the ``limit`` highest scores, highest first. Ties go to the smaller id."""
+    bar = np.partition(scores, -limit)[-limit] if len(scores) > limit else -np.inf
+    best = np.flatnonzero(scores >= bar)
+    return best[np.lexsort((ids[best], -scores[best]))[:limit]]
+
+
+def _offer(dimension: int, rows: pa.Table) -> pa.Table:
+    """Score a shard's nodes that each frontier links to; offer those that may enter its beam."""
+    asks, ids, offered = rows.drop_columns(["guests", "links"]).drop_null(), [], []
+    if len(asks) < len(rows):
+        guests, links = unpack_all(rows["guests"]), unpack_all(rows["links"])
+        (nodes,), vectors = numbers(guests, "node"), _padded(guests["vector"], dimension)
+        targets = pc.list_flatten(links["places"]).to_numpy()
+        # The last, empty list stands for all nodes without a link into this shard.
+        sizes = np.append(pc.list_value_length(links["places"]).to_numpy(), 0)
+        firsts, named = bounds_of(sizes), pc.list_flatten(asks["frontier"])
+        sources = pc.index_in(named, links["source"]).fill_null(len(links)).to_numpy()
+        own = pc.index_in(named, guests["node"]).fill_null(-1).to_numpy()
+        spans = pairwise(bounds_of(pc.list_value_length(asks["frontier"]).to_numpy()))
+        queries = _padded(asks["vector"], dimension), *numbers(asks, "width", "bar", "starting")
+        for (start, stop), query, width, bar, starting in zip(spans, *queries):
+            if starting:
+                places = own[start:stop][own[start:stop] >= 0]
+            else:
+                frontier = sources[start:stop]
+                places = _distinct(targets[ranges(firsts[frontier], sizes[frontier])])
+            scores = vectors.take(places, axis=0) @ query
+            good = np.flatnonzero(scores >= bar)
+            if len(good) > width:
+                good = good[_best(nodes[places[good]], scores[good], width)]
+            ids.append(nodes[places[good]])
+            offered.append(scores[good])
+    columns = _list_column(ids, np.int64), _list_column(offered, np.float64)
+    return pa.table([asks["query_id"][: len(ids)], *columns], ["query_id", "ids", "scores"])
+
+
+def _advance(widest: int, keep: int, rows: pa.Table) -> pa.Table:
+    """Let the best offers into each beam, as its next frontier. Without any, it widens or rests."""
+    beams = rows.filter(rows["width"].is_valid())
+    offers = rows.select(["query_id", "ids", "scores"]).filter(rows["width"].is_null())
+    by_query = defaultdict(list)
+    for query_id, *offer in zip(
+        offers["query_id"].to_pylist(), _each(offers["ids"]), _each(offers["scores"])
+    ):
+        by_query[query_id].append(offer)
+    advanced, held = [], zip(_each(beams["ids"]), _each(beams["scores"]))
+    for query_id, width, own in zip(*numbers(beams, "query_id", "width"), held):
+        ids, scores = map(np.concatenate, zip(own, *by_query[query_id]))
+        ids, places = np.unique(ids, return_index=True)
+        best = _best(ids, scores[places], width)
+        ids, scores, entered = ids[best], scores[places[best]], places[best] >= len(own[0])
+        if entered.any():
+            advanced.append((width, ids, scores, ids[entered]))
+        elif width < widest:
+            advanced.append((2 * width, ids, scores, ids))
+        else:
+            advanced.append((width, ids[:keep], scores[:keep], ids[:0]))
+    widths, *lists = zip(*advanced)
+    columns = map(_list_column, lists, (np.int64, np.float64, np.int64))
+    names = ["query_id", "vector", "width", "ids", "scores", "frontier"]
+    return pa.table([beams["query_id"], beams["vector"], np.int32(widths), *columns], names)
 
 
 def _distinct(ids: np.ndarray) -> np.ndarray:

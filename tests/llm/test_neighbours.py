@@ -1,3 +1,6 @@
+import os
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from functools import partial
 
 import numpy as np
@@ -27,6 +30,29 @@ def recall(result, vectors, queries, k):
     return hits / len(rows)
 
 
+def scratch_files(spark):
+    """The size of every shuffle file and scratch table of a local session."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for top in [spark.conf.get("spark.checkpoint.dir"), *blocks.localDirsString()]:
+        for folder, _, names in os.walk(top):
+            for name in names:
+                with suppress(FileNotFoundError):
+                    sizes[folder, name] = os.path.getsize(os.path.join(folder, name))
+    return sizes
+
+
+def with_peak_disk(spark, work):
+    """The result of ``work``, and the most bytes that its files were seen to take at once."""
+    before, peak = scratch_files(spark), 0
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(work)
+        while wait([running], 0.05).not_done:
+            new = (size for file, size in scratch_files(spark).items() if file not in before)
+            peak = max(peak, sum(new))
+    return running.result(), peak
+
+
 def test_recall_with_uneven_norms_a_hot_vector_and_queries_from_outside(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_BYTES", 1 << 20)
     rng = np.random.default_rng(1)
@@ -59,6 +85,26 @@ def test_queries_from_outside_reach_clusters_that_no_near_link_enters(spark):
     assert recall(result, dict(rows[:1200]), dict(rows[1200:]), 5) >= 0.9
 
 
+def test_waves_keep_the_disk_near_the_size_of_the_vectors_and_change_no_result(
+    spark, monkeypatch, configure
+):
+    # In few partitions, copies of a vector lie side by side and compression hides them.
+    configure({"spark.sql.shuffle.partitions": "200"})
+    matrix = np.random.default_rng(4).normal(size=(1000, 512)).astype(np.float32)
+    rows = table(spark, list(enumerate(matrix.tolist())), VECTORS)
+    search = partial(neighbours.search_graph, queries=rows.where("vec_id < 200"), k=5, beam=48)
+    limit = 8 * matrix.nbytes + (spark.sparkContext.defaultParallelism << 21)
+    with monkeypatch.context() as patch:
+        patch.setattr(neighbours, "SHARD_BYTES", 3 << 20)
+        graph, peak = with_peak_disk(spark, lambda: neighbours.build_graph(rows, 24, max_steps=1))
+        assert peak <= limit
+        in_waves, peak = with_peak_disk(spark, lambda: search(graph, min_recall=0, probes=8))
+        assert peak <= limit
+    at_once, columns = search(graph, min_recall=0, probes=200), ["query_id", "rank", "vec_id"]
+    assert in_waves.count() == 1000
+    assert sorted(tuples(in_waves, *columns)) == sorted(tuples(at_once, *columns))
+
+
 def test_odd_rows(spark):
     rows = [
         (1, [1.0, 0.0]),
