@@ -1,13 +1,15 @@
 """A durable store of versioned text cells, laid out like a wide-column table."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutetally import storage
-from minutetally.functions.keys import bucket_start, key_bucket
+from minutetally.functions.keys import bucket_start, key_bucket, row_key
 from minutetally.operators.cells import (
+    CELL_KEY,
     added_versions,
     current_cells,
     current_rows,
@@ -22,6 +24,10 @@ from minutetally.sources.flush_log import SNAPSHOT, Flush, FlushLog
 
 _PARTS = ("cells", "set_aside")
 
+# How many cells a task is given to sort. Cells compress so well that tasks sized by bytes, as Spark
+# sizes them, would each sort gigabytes.
+TASK_CELLS = 500_000
+
 
 class CellStore:
     """Cells with all their versions, for consumers that expect the wide-column layout.
@@ -60,20 +66,32 @@ class CellStore:
         clock = F.lit(now or datetime.now(UTC))
         with cached(counts):
             nearby = self._near(counts.withColumn("row_key", F.col("bucket")))
-            with cached(plan_additions(nearby, counts, self.family)) as planned:
+            tasks = self._tasks(nearby.count() + 4 * counts.count())
+            nearby = nearby.repartition(tasks, "row_key")
+            added = counts.repartition(tasks, row_key())
+            with cached(plan_additions(nearby, added, self.family)) as planned:
                 self._set_aside.append(planned.where("damaged"), flush)
                 return self._cells.append(added_versions(planned, clock, self.family), flush)
 
     def _near(self, keys: DataFrame) -> DataFrame:
         return self._cells.read_slots(self._cells.touched_slots(keys))
 
+    def _tasks(self, cells: int) -> int:
+        """Enough tasks for so many cells; idle cores share the work unless it is very little."""
+        spread = min(self.spark.sparkContext.defaultParallelism, 20 * cells // TASK_CELLS)
+        return max(1, spread, math.ceil(cells / TASK_CELLS))
+
+    def _dealt(self, cells: DataFrame, *keys: str) -> DataFrame:
+        """Stored cells, dealt out so that grouping them by ``keys`` sorts only bounded parts."""
+        return cells.repartition(self._tasks(cells.count()), *keys)
+
     def versions(self) -> DataFrame:
         """Every version of every cell, in all families."""
         return self._cells.read().drop("writer", "flush")
 
     def scan(self) -> DataFrame:
         """The newest version of every cell, in all families."""
-        return newest_versions(self.versions())
+        return newest_versions(self._dealt(self.versions(), *CELL_KEY))
 
     def lookup(self, requests: DataFrame) -> DataFrame:
         """Add to each request whether its ``row_key`` is ``found``, and its four current texts.
@@ -88,7 +106,7 @@ class CellStore:
 
     def read(self) -> DataFrame:
         """The current value of every cell in the store's family."""
-        return current_cells(self._cells.read(), self.family)
+        return current_cells(self._dealt(self.versions(), "row_key", "qualifier"), self.family)
 
     def set_aside(self) -> DataFrame:
         """The events per damaged row that are still to be added once the row is repaired."""
@@ -103,7 +121,9 @@ class CellStore:
 
         def fold(cells: DataFrame) -> DataFrame:
             versions = cells.drop("writer", "flush")
-            return _in_key_ranges(expire_versions(versions, cut) if cut else versions)
+            if cut:
+                versions = expire_versions(self._dealt(versions, *CELL_KEY), cut)
+            return _in_key_ranges(versions)
 
         def write(folder: str) -> None:
             self._cells.compact_into(f"{folder}/cells", fold)
