stream_delivery_match: drop repeated passes over each flush

Symptom: Delivery matching read 14.1 million rows for 2.3 million rows of input, and shuffled over four times the input's size.
Evidence: Each flush of about 730,000 rows was read back three times, its ids were shuffled three times, and the recount scanned its cached input four times.
Fix: Drop the passes that repeat another: note a flush's time slots while writing it, send its distinct ids straight to the join, and lay out both sides of the recount in one projection. The join still splits a busy id, and the files keep their layout.
Effect: at 1 GB of input CPU 653 -> 667 s, shuffle 4.42 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 7.13 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 664 -> 525 MB; at 6 GB of input CPU 2744 -> 2470 s, shuffle 26.26 -> 22.06 GB, spill 0.00 -> 0.00 GB, read 67.16 -> 43.65 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 753 -> 610 MB; with hot keys, at 1 GB of input CPU 713 -> 634 s, shuffle 4.42 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 11.05 -> 7.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 664 -> 525 MB.

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from minutetally import storage
 from minutetally.functions.times import DAY, MINUTE, floor_div, floor_time
-from minutetally.sources.flush_log import FlushLog
+from minutetally.sources.flush_log import Flush, FlushLog
 
 # The columns that a dated log adds to its files: the UTC day since the epoch, and the slot's start.
 DATING = ["day", "slot"]
@@ -45,11 +45,24 @@ class DatedLog(FlushLog):
     def _read(self, folder: str, schema: str) -> DataFrame:
         return super()._read(folder, schema).drop("day")
 
-    def touched_slots(self, rows: DataFrame, reach: int = 0) -> set[int]:
-        """The slots within ``reach`` of any row's ``instant``. The calendar bounds their number."""
-        own = rows.select(self._slot_start(self._instant)).distinct().collect()
+    def append_noting_slots(self, rows: DataFrame, flush: Flush) -> list[int] | None:
+        """Append a flush and return the slots that it fills, or None if it was written before."""
+        written = Observation()
+        starts = F.collect_set(self._slot_start(self._instant)).alias("starts")
+        return written.get["starts"] if self.append(rows.observe(written, starts), flush) else None
+
+    def touched_slots(
+        self, rows: DataFrame, reach: int = 0, noted: list[int] | None = None
+    ) -> set[int]:
+        """The slots within ``reach`` of any row's ``instant``. The calendar bounds their number.
+
+        The rows are not read if their own slots were ``noted`` as they were appended.
+        """
+        if noted is None:
+            own = rows.select(self._slot_start(self._instant)).distinct().collect()
+            noted = [start for (start,) in own]
         steps = -(-reach // self._slot)
-        return {start + step * self._slot for (start,) in own for step in range(-steps, steps + 1)}
+        return {start + step * self._slot for start in noted for step in range(-steps, steps + 1)}
 
     def read_slots(self, slots: set[int]) -> DataFrame:
         """The rows of all flushes in these ``touched_slots``."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from minutetally.functions.times import MINUTE, SECOND, floor_time, shift
+from minutetally.functions.times import MINUTE, SECOND, floor_time, shift, utc_date
 from minutetally.operators.events import parse_events
 from minutetally.plans.caching import cached
 from minutetally.plans.running import with_running
@@ -50,25 +50,29 @@ class DeliveryMatch:
         return start_flushing(sent.union(arrived).toDF("event_id", "at", "sent"), run, self._write)
 
     def _write(self, batch: DataFrame, flush: Flush) -> None:
-        self._sightings.append(batch.groupBy(*batch.columns).count(), flush)
+        noted = self._sightings.append_noting_slots(batch.groupBy(*batch.columns).count(), flush)
         new = self._sightings.read_flush(flush)
-        slots = self._sightings.touched_slots(new, reach=self._early + self._late)
+        slots = self._sightings.touched_slots(new, reach=self._early + self._late, noted=noted)
         history = self._sightings.read_slots(slots)
-        # Rebalanced, the ids are shuffled for the join itself, which may then split a busy one.
-        ids = new.select("event_id").distinct().hint("rebalance")
+        # Listed per day, the ids are shuffled for the join itself, which may then split a busy one.
+        ids = new.select("event_id", utc_date("at")).distinct()
         with cached(history.join(ids, "event_id", "left_semi")) as near:
-            self._matches.append(self._recount(near.where("sent"), near.where("NOT sent")), flush)
+            self._matches.append(self._recount(near), flush)
 
-    def _recount(self, logged: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _recount(self, sightings: DataFrame) -> DataFrame:
         """Count arrivals in an interval as those after its start less those after its end."""
-        sent = logged.select("event_id", F.col("at").alias("event_ts")).distinct()
-        arrivals = arrived.select("event_id", "at", F.lit(_ARRIVES).alias("step"), "count")
-        opens = F.col("step") == _OPENS
-        ends = sent.withColumn("step", F.explode(F.lit([_OPENS, _CLOSES]))).withColumn(
-            "at", shift("event_ts", F.when(opens, -self._early).otherwise(self._late))
+        opens, closes = F.col("step") == _OPENS, F.col("step") == _CLOSES
+        steps = F.when(F.col("sent"), F.lit([_OPENS, _CLOSES])).otherwise(F.lit([_ARRIVES]))
+        offset = F.when(opens, -self._early).when(closes, self._late).otherwise(0)
+        moments = sightings.withColumn("step", F.explode(steps)).withColumns(
+            {
+                "event_ts": F.when(F.col("sent"), F.col("at")),
+                "at": shift("at", offset),
+                "count": F.when(~F.col("sent"), F.col("count")),
+            }
         )
         timeline = with_running(
-            arrivals.unionByName(ends, allowMissingColumns=True),
+            moments,
             ["event_id"],
             order=["at", "step"],
             block=floor_time("at", SECOND),
@@ -77,7 +81,9 @@ class DeliveryMatch:
                 "next_arrival": (F.min, F.when(F.col("step") == _ARRIVES, F.col("at"))),
             },
         )
-        deliveries = F.sum(F.when(opens, 1).otherwise(-1) * F.zeroifnull("to_come"))
+        # An event that several flushes logged has each end several times, all with the same value.
+        to_come = F.zeroifnull("to_come")
+        deliveries = F.max(F.when(opens, to_come)) - F.max(F.when(closes, to_come))
         return (
             timeline.where(F.col("step") != _ARRIVES)
             .groupBy("event_id", "event_ts")

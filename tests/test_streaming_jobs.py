@@ -19,6 +19,7 @@ from minutetally.streaming.runs import Run, start_flushing
 from minutetally.streaming.windows import ArrivalWindows, Rollups
 from tests.feed import Feed, fail
 from tests.rows import at, bucket, count_row, frame, message, minutes, payload, tuples, write_tables
+from tests.work import measured
 
 NOON = bucket("12:00")
 # A malformed message, made up for the tests.
@@ -282,6 +283,81 @@ def test_deliveries_match_whichever_side_comes_first(spark, feed, tmp_path):
     ]
 
 
+@pytest.fixture
+def delivery(spark, feed, tmp_path):
+    """The producers' log, a matching, and the job that runs it over that log and a topic."""
+    log, matching = Feed(spark, tmp_path / "log", schemas.EVENTS), DeliveryMatch(spark, feed.output)
+    return log, matching, lambda messages, run: matching.start(log.stream, messages, run)
+
+
+def test_matching_reads_a_flush_back_twice_at_most(spark, feed, delivery, many_partitions):
+    (log, matching, job), size = delivery, 1000
+    log.send(("7", at("12:00"), "Green"))
+    with measured(spark) as work:
+        feed.run(job, *(message("12:00", "12:01", event_id=str(n)) for n in range(size)))
+    assert tuples(matching.read()) == [("7", at("12:00"), 1, at("12:01"), False)]
+    # The topic, and the flush for its ids and for its sightings.
+    assert 1 <= work.rows_read // size <= 3
+    # The sightings to be combined and to be joined, and the same for their ids.
+    assert 1 <= work.rows_shuffled // size <= 4
+
+
+def test_the_sightings_of_a_busy_id_are_split(
+    feed, delivery, many_partitions, configure, monkeypatch, capsys
+):
+    (log, matching, job), append = delivery, FlushLog.append
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+
+    def append_and_explain(table, rows, flush):
+        written = append(table, rows, flush)
+        rows.explain()
+        return written
+
+    monkeypatch.setattr(FlushLog, "append", append_and_explain)
+    noon = at("12:00")
+    log.send(("a", noon, "Green"))
+    feed.run(job, *((0, 1, payload(noon), noon + minutes(n / 1000)) for n in range(20_000)))
+    assert tuples(matching.read()) == [("a", noon, 10_001, noon, False)]
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_repeats_and_nulls_on_either_side_are_matched_across_flushes(feed, delivery):
+    log, matching, job = delivery
+    logged = [("a", at("12:00"), "Green"), ("a", at("12:05"), None), ("", at("12:00"), "Red")]
+    incomplete = [(None, at("12:00"), "Green"), ("a", None, "Green")]
+    untimed = (0, 1, payload(at("12:00")), None)
+    for arrival in ("12:10", "11:59"):
+        log.send(*logged, *logged, *incomplete)
+        feed.run(job, *[message("12:00", arrival)] * 2, untimed, (0, 1, None, at("12:00")))
+    for lone in (JUNK, untimed):
+        feed.run(job, lone)
+    assert tuples(matching.read()) == [
+        ("", at("12:00"), 0, None, True),
+        ("a", at("12:00"), 4, at("11:59"), False),
+        ("a", at("12:05"), 2, at("12:10"), False),
+    ]
+
+
+def test_matching_catches_up_after_a_crash_between_its_writes(feed, delivery, monkeypatch):
+    (log, matching, job), append = delivery, FlushLog.append
+
+    def append_except_matches(table, rows, flush):
+        return fail(flush) if table.path.endswith("matches") else append(table, rows, flush)
+
+    log.send(("a", at("12:00"), "Green"))
+    feed.run(job)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(FlushLog, "append", append_except_matches)
+        feed.run(job, message("12:00", "12:09"))
+    feed.run(job)
+    assert tuples(matching.read()) == [("a", at("12:00"), 1, at("12:09"), False)]
+
+
 def test_a_replay_doubles_neither_events_nor_rejects(spark, feed):
     quarantine = Quarantine(spark, feed.output)
     feed.run_with_crash(quarantine.start, JUNK, message("12:00", "12:01"))
