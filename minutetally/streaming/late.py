@@ -107,26 +107,37 @@ class LateRouting:
 
     def _write(self, batch: DataFrame, flush: Flush) -> None:
         self._counts.require_sole_writer(flush)
-        previous = self._counts.read_previous(flush)
-        clock_before = previous.agg(F.max("arrival_ts")).scalar()
-        is_late = F.greatest("arrival_ts", clock_before) >= self._deadline("event_ts")
-        with cached(batch):
-            self._late.append(batch.where(is_late), flush)
-            arrivals = batch.withColumns({"minute": event_minute(), "on_time": F.lit(1)})
-            clock = F.greatest(clock_before, batch.agg(F.max("arrival_ts")).scalar())
+        # The counts are written last, so a replayed batch that has them need not be read.
+        if self._counts.has(flush):
+            return
+        # Carried counts join the batch as events without an id, so that each is read only once.
+        previous = self._counts.read_previous(flush).withColumnRenamed("minute", "event_ts")
+        carried = self._still_open(previous, ~F.col("published"))
+        arrivals, is_new = batch.withColumn("on_time", F.lit(1)), F.isnotnull("event_id")
+        with cached(arrivals.unionByName(carried, allowMissingColumns=True)) as rows:
+            clock_before, clock = self._clocks(rows, is_new)
+            seen_at = F.greatest("arrival_ts", clock_before)
+            is_late = is_new & (seen_at >= self._deadline("event_ts"))
+            self._late.append(rows.where(is_late), flush)
             counts = (
-                self._still_open(arrivals, ~is_late)
-                .unionByName(self._still_open(previous, ~F.col("published")))
-                .groupBy("minute", "event_type")
+                self._still_open(rows, ~is_late)
+                .groupBy(event_minute(), "event_type")
                 .agg(F.sum("on_time").alias("on_time"), F.max("arrival_ts").alias("arrival_ts"))
                 .withColumn("published", clock >= self._deadline("minute"))
             )
             self._counts.append(counts, flush)
 
+    @staticmethod
+    def _clocks(rows: DataFrame, is_new: Column) -> list[Column]:
+        """The latest arrival without and with the new rows, as constants that both writes share."""
+        arrival = F.unix_micros("arrival_ts")
+        latest = rows.agg(F.max(F.when(~is_new, arrival)), F.max(arrival)).first()
+        return [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in latest]
+
     @staticmethod
     def _still_open(rows: DataFrame, is_open: Column) -> DataFrame:
         """Blank the other rows rather than drop them: folded into one, they carry the clock on."""
-        counted = ("minute", "event_type", "on_time")
+        counted = ("event_ts", "event_type", "on_time")
         return rows.select("arrival_ts", *(F.when(is_open, rows[n]).alias(n) for n in counted))
 
     def close(self) -> None:

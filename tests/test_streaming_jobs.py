@@ -92,6 +92,53 @@ def test_an_event_held_back_by_the_source_does_not_reopen_its_minute(spark, feed
     assert tuples(routing.read()) == [(NOON, "Green", 1, 2)]
 
 
+def test_routing_reads_the_previous_flush_once(spark, feed):
+    routing, size = LateRouting(spark, feed.output), 1000
+    feed.run(routing.start, *(message("12:00", "12:00", str(n)) for n in range(size)))
+    with measured(spark) as work:
+        feed.run(routing.start, message("12:00", "12:11"))
+    assert routing.published().count() == size
+    assert work.rows_read // size == 1
+
+
+def test_routing_does_not_read_a_batch_that_it_has_written(spark, feed):
+    routing = LateRouting(spark, feed.output)
+    feed.crash(routing.start, message("12:00", "12:11"))
+    with measured(spark) as work:
+        feed.run(routing.start)
+    assert tuples(routing.read()) == [(NOON, "Green", 0, 1)]
+    assert work.rows_read == 0
+
+
+def test_routing_counts_repeats_and_judges_untimed_arrivals_by_its_clock(spark, feed):
+    routing, untimed = LateRouting(spark, feed.output), (0, 1, payload(at("12:00")), None)
+    # Without any clock, an event is neither on time nor late.
+    feed.run(routing.start, untimed, (0, 1, None, at("13:00")))
+    for arrival in ("12:01", "12:11"):
+        feed.run(routing.start, *[message("12:00", arrival, "", "")] * 2)
+        feed.run(routing.start, untimed)
+    routing.close()
+    assert tuples(routing.read()) == [(NOON, "", 2, 2), (NOON, "Green", 1, 1)]
+    assert tuples(routing.late_events()) == [
+        *[(at("12:11"), "", at("12:00"), "")] * 2,
+        (None, "a", at("12:00"), "Green"),
+    ]
+
+
+def test_routing_catches_up_after_a_crash_between_its_writes(spark, feed, monkeypatch):
+    routing, append = LateRouting(spark, feed.output), FlushLog.append
+
+    def append_except_counts(log, rows, flush):
+        return fail(flush) if log.path.endswith("counts") else append(log, rows, flush)
+
+    feed.run(routing.start, message("12:00", "12:00"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(FlushLog, "append", append_except_counts)
+        feed.run(routing.start, message("12:00", "12:10"), message("12:00", "12:11"))
+    feed.run(routing.start)
+    assert tuples(routing.read()) == [(NOON, "Green", 2, 1)]
+
+
 def test_a_job_resumes_on_its_merged_files_even_after_a_crash(spark, feed):
     routing = LateRouting(spark, feed.output)
     feed.run(routing.start, message("11:00", "11:00"), message("23:00", "11:00"))
